@@ -1,0 +1,25 @@
+"""Placing each row among a fixed list of boundary values."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+
+def boundaries_passed(value: Column, boundaries: Sequence[str], data_type: StructType) -> Column:
+    """How many of the ascending `boundaries` are at most `value`, found by binary search.
+
+    This is MLlib's `Bucketizer` for struct values. Each boundary is given as the text that
+    `to_json` makes of it, so that the whole list enters the plan as a single constant.
+    """
+    if not boundaries:
+        return F.lit(0)
+    ascending = F.from_json(F.lit(f"[{','.join(boundaries)}]"), ArrayType(data_type))
+    strides = [2**power for power in reversed(range(len(boundaries).bit_length()))]
+
+    def advance(passed: Column, stride: Column) -> Column:
+        ahead = passed + stride
+        return F.when(F.get(ascending, ahead - 1) <= value, ahead).otherwise(passed)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)

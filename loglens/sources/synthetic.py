@@ -1,0 +1,51 @@
+"""Seeded practice tables of any size, for trying the jobs out.
+
+Every value is a hash of the seed and the row's id, so it does not depend on the partitioning.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+CATEGORIES = ("A", "B", "C")
+
+
+def _uniform(seed: int, stream: str) -> Column:
+    """A draw from the open interval between 0 and 1."""
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(stream), "id"), 12)
+    return (bits + 0.5) / 2**52
+
+
+def _normal(seed: int, stream: str) -> Column:
+    """A standard normal draw, by the Box-Muller transform."""
+    radius = F.sqrt(-2 * F.log(_uniform(seed, f"{stream} radius")))
+    return radius * F.cos(2 * math.pi * _uniform(seed, f"{stream} angle"))
+
+
+def generate_values(
+    spark: SparkSession, n_rows: int = 100, seed: int = 0, categories: Sequence[str] = CATEGORIES
+) -> DataFrame:
+    """Readings with a `row_id`, a standard normal `value` and a uniformly drawn `category`."""
+    choice = (_uniform(seed, "category") * len(categories)).cast("int")
+    return spark.range(1, n_rows + 1).select(
+        F.col("id").alias("row_id"),
+        _normal(seed, "value").alias("value"),
+        F.get(F.lit(list(categories)), choice).alias("category"),
+    )
+
+
+def generate_labelled(
+    spark: SparkSession, n_rows: int = 400, n_features: int = 5, n_informative: int = 3, seed: int = 0
+) -> DataFrame:
+    """Points in two normal clusters, which lie apart along the first `n_informative` features."""
+    label = (_uniform(seed, "label") < 0.5).cast("int")
+    centre = 2 * label - 1
+    features = [
+        (_normal(seed, f"f{index}") + (centre if index < n_informative else 0)).alias(f"f{index}")
+        for index in range(n_features)
+    ]
+    return spark.range(1, n_rows + 1).select(
+        F.col("id").alias("point_id"), *features, label.alias("label")
+    )
