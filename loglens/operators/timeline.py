@@ -122,7 +122,7 @@ class Timelines:
         """Add the key's number of rows. `also_by` may name columns that have only a few values."""
         keys = [*self.keys, *also_by]
         ordinary = self.ordinary.withColumn(name, F.count("*").over(Window.partitionBy(*keys)))
-        return self._with_total(ordinary, keys, F.count("*").alias(name))
+        return self._with_total(ordinary, keys, name, F.count("*"))
 
     def with_distinct_count(self, name: str, of: str) -> "Timelines":
         """Add the number of distinct non-null values that the key has in a column."""
@@ -131,14 +131,17 @@ class Timelines:
         ordinary = self.ordinary.withColumn(
             name, F.when(F.col(of).isNull(), 0).otherwise(rank).cast("long")
         ).withColumn(name, F.max(name).over(by_key))
-        return self._with_total(ordinary, list(self.keys), F.count_distinct(of).alias(name))
+        return self._with_total(ordinary, list(self.keys), name, F.count_distinct(of))
 
-    def _with_total(self, ordinary: DataFrame, keys: list[str], total: Column) -> "Timelines":
+    def _with_total(
+        self, ordinary: DataFrame, keys: list[str], name: str, total: Column
+    ) -> "Timelines":
         if self.oversized is None:
             return replace(self, ordinary=ordinary)
         # No more keys than there are tasks can be oversized, whatever the size of the log.
-        totals = F.broadcast(self.oversized_input.groupBy(*keys).agg(total))
-        return replace(self, ordinary=ordinary, oversized=self.oversized.join(totals, keys, "left"))
+        totals = F.broadcast(self.oversized_input.groupBy(*keys).agg(total.alias(name)))
+        oversized = self.oversized.drop(name).join(totals, keys, "left")
+        return replace(self, ordinary=ordinary, oversized=oversized)
 
 
 def _sum_by_window(

@@ -149,7 +149,8 @@ def run_scoring(spark: SparkSession, input_path: str, output_path: str, model_pa
 
 def run_evaluation(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Write one JSON document per run of a score table, and return the documents as read back."""
-    scores = require_columns(read_input(spark, input_path), ["run_id", "fold", "label", "score"])
-    documents = runs.evaluation_documents(scores.withColumn("run_id", scores.run_id.cast("string")))
+    scores = read_input(spark, input_path, number_rows=False)
+    require_columns(scores, ["run_id", "fold", "label", "score"])
+    documents = runs.evaluation_documents(scores)
     write_run_documents(documents, output_dir)
     return read_run_documents(spark, output_dir, documents.schema)

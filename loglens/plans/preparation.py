@@ -21,12 +21,14 @@ def run_load_files(spark: SparkSession, input_path: str, output_dir: str) -> Dat
 
     One pass fills the subfolders `outcome=loaded` and `outcome=quarantined`. Returns the former.
     """
+    files.require_apart(spark, input_path, output_dir)
     parsed = deliveries.parse_deliveries(deliveries.read_deliveries(spark, input_path))
     return deliveries.loaded_records(write_parquet(parsed, output_dir, deliveries.OUTCOME))
 
 
 def run_clean(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Drop incomplete and repeated rows from a log and save the rest as CSV."""
+    files.require_apart(spark, input_path, output_path)
     logs = read_input(spark, input_path, infer_types=False)
     log_shape("Before cleaning", logs, logs.count())
     cleaned, written = clean(logs).sortWithinPartitions(ROW_ID), Observation()
@@ -37,6 +39,7 @@ def run_clean(spark: SparkSession, input_path: str, output_path: str) -> DataFra
 
 def run_export(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Export a log as CSV, with missing values as empty fields, and return it as read back."""
+    files.require_apart(spark, input_path, output_path)
     logs = mark_missing(read_input(spark, input_path, infer_types=False))
     write_csv(logs, output_path)
     return read_written_csv(spark, output_path, logs.schema)
@@ -44,6 +47,7 @@ def run_export(spark: SparkSession, input_path: str, output_path: str) -> DataFr
 
 def run_features(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Derive the feature table of a log and save it as CSV, ordered by address and time."""
+    files.require_apart(spark, input_path, output_path)
     # A global sort samples its input first, which would run all the windows twice.
     features = materialize(build_features(read_input(spark, input_path)))
     in_order = features.orderBy(ADDRESS, F.asc_nulls_last(TIME), ROW_ID)
@@ -53,17 +57,21 @@ def run_features(spark: SparkSession, input_path: str, output_path: str) -> Data
 
 def run_cleaned_features(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Clean a log, derive the features of the rows that remain and save them as Parquet."""
+    files.require_apart(spark, input_path, output_path)
     logs = require_columns(read_input(spark, input_path), LOG_COLUMNS)
     return write_parquet(build_features(materialize(clean(logs))), output_path)
 
 
 def run_store_by_date(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Store a log in `logs`, one folder per event date, and its untimed rows in `quarantine`."""
+    stored, quarantine = files.join(output_dir, "logs"), files.join(output_dir, "quarantine")
+    for path in (stored, quarantine):
+        files.require_apart(spark, input_path, path)
     rows = with_time(read_input(spark, input_path))
     timed = F.col(TIME).isNotNull()
-    write_parquet(rows.where(~timed).drop(TIME), files.join(output_dir, "quarantine"))
+    write_parquet(rows.where(~timed).drop(TIME), quarantine)
     dated = rows.where(timed).withColumn("date", utc_date(F.col(TIME)))
-    return write_parquet(clustered_by(dated, "date"), files.join(output_dir, "logs"), "date")
+    return write_parquet(clustered_by(dated, "date"), stored, "date")
 
 
 def describe_dates(stored: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Headed UTF-8 CSV in which quotes are doubled and a backslash is plain text."""
 
+import csv
 from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from loglens.schema import column
 from loglens.sources import files
@@ -14,7 +15,8 @@ from loglens.sources import files
 FILE, BLOCK, OFFSET = "_file", "_block", "_offset"
 HAS_SURPLUS = "_has_surplus_fields"
 
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+# Left unset, the escape of the escape is the NUL character, which would then vanish from values.
+_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _INSTANTS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
 _RAGGED = "_ragged_record"
 
@@ -93,12 +95,20 @@ def _scan_layout(spark: SparkSession, layout: Row) -> DataFrame:
         # Left to detect the line ending itself, the parser would rewrite it inside values too.
         options.update(multiLine=True, lineSep="\r\n" if layout.header.endswith("\r") else "\n")
     paths = [files.literal_pattern(unquote(uri)) for uri in layout.files]
-    fields = spark.read.options(**options).csv(paths[0]).schema.fields
-    values = [column(field.name) for field in fields]
-    has_surplus = F.col(_RAGGED).isNotNull() & values[-1].isNotNull()
+    names = _column_names(layout.header)
+    schema = StructType([StructField(name, StringType()) for name in [*names, _RAGGED]])
+    # Spark marks short and overlong records alike, but a short one lacks its last value.
+    has_surplus = F.col(_RAGGED).isNotNull() & column(names[-1]).isNotNull()
     return (
         spark.read.options(**options, columnNameOfCorruptRecord=_RAGGED)
-        .schema(StructType(list(fields)).add(_RAGGED, StringType()))
-        .csv(paths)
-        .select(*values, *file_position(), has_surplus.alias(HAS_SURPLUS))
+        .csv(paths, schema)
+        .select(*map(column, names), *file_position(), has_surplus.alias(HAS_SURPLUS))
     )
+
+
+def _column_names(header: str) -> list[str]:
+    fields = next(csv.reader([header.removesuffix("\r")]))
+    names = [name or f"_c{index}" for index, name in enumerate(fields)]
+    if len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"A column name occurs twice in the header {header!r}")
+    return names

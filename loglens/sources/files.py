@@ -97,6 +97,16 @@ def require_replaceable(spark: SparkSession, path: str, also: tuple[str, ...] =
         raise FileExistsError(f"Not replacing {path}: it is not the output of an earlier run")
 
 
+def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Refuse an output path that is, or contains, the input: replacing it would lose the input."""
+    source, target = (
+        join(system.makeQualified(location).toString(), "")
+        for system, location in (_locate(spark, input_path), _locate(spark, output_path))
+    )
+    if source.startswith(target):
+        raise ValueError(f"A job can't replace its own input {input_path}")
+
+
 class OwnFolder:
     """A new, uniquely named folder. It is the only kind of path that this library removes."""
 

@@ -7,10 +7,16 @@ from loglens.functions.csv_text import inferred_type
 from loglens.operators import running
 from loglens.operators.cleaning import mark_missing
 from loglens.operators.skew import broadcast_if_small
-from loglens.schema import ROW_ID, TEXT_COLUMNS, column, require_columns
+from loglens.schema import LOAD_DATE, ROW_ID, TEXT_COLUMNS, column, require_columns
 from loglens.sources import csv, files
 from loglens.sources.scratch import materialize
 
+_KNOWN_TYPES = {
+    ROW_ID: "bigint",
+    LOAD_DATE: "date",
+    **dict.fromkeys([*TEXT_COLUMNS, "category", "run_id", csv.FILE], "string"),
+}
+
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Whether the input is Parquet rather than CSV, going by the names of its files."""
@@ -21,8 +27,10 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return any(name.endswith(".parquet") for name in spark.read.text(path).inputFiles()[:1])
 
 
-def read_input(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
-    """Read a file or a folder. Where it has no `row_id`, the rows are numbered in file order.
+def read_input(
+    spark: SparkSession, path: str, *, infer_types: bool = True, number_rows: bool = True
+) -> DataFrame:
+    """Read a file or a folder. With `number_rows`, file order stands in for an absent `row_id`.
 
     In CSV the missing markers become null. With `infer_types`, columns other than the log's text
     columns become numbers or booleans if all their values are. CSV is parsed once, into a scratch
@@ -30,13 +38,13 @@ def read_input(spark: SparkSession, path: str, infer_types: bool = True) -> Data
     """
     if is_parquet(spark, path):
         table = spark.read.parquet(path)
-        if ROW_ID in table.columns:
+        if ROW_ID in table.columns or not number_rows:
             return table
         return _numbered(materialize(table.select("*", *csv.file_position())))
 
     text = materialize(mark_missing(csv.scan_csv(spark, path)))
     table = _typed(text, path, infer_types).drop(csv.HAS_SURPLUS)
-    if ROW_ID in table.columns:
+    if ROW_ID in table.columns or not number_rows:
         return table.drop(csv.FILE, csv.BLOCK, csv.OFFSET)
     return _numbered(table)
 
@@ -49,25 +57,16 @@ def read_raw_column(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def _typed(text: DataFrame, path: str, infer_types: bool) -> DataFrame:
     """Check the records' widths and find the columns' types, both in one pass."""
-    names = [
-        name
-        for name, data_type in text.dtypes
-        if data_type == "string"
-        and name not in (csv.FILE, *TEXT_COLUMNS)
-        and (infer_types or name == ROW_ID)
-    ]
-    n_surplus, *types = text.agg(
-        F.count_if(csv.HAS_SURPLUS), *[inferred_type(column(name)) for name in names]
+    types = {name: _KNOWN_TYPES.get(name) for name, kind in text.dtypes if kind == "string"}
+    unknown = [name for name, kind in types.items() if kind is None] if infer_types else []
+    n_surplus, *inferred = text.agg(
+        F.count_if(csv.HAS_SURPLUS), *[inferred_type(column(name)) for name in unknown]
     ).first()
     if n_surplus:
         raise ValueError(f"{n_surplus} record(s) in {path} have more fields than their header")
     # A column without any value is numeric, so that an unused label or feature is filled with 0.
-    return text.withColumns(
-        {
-            name: column(name).cast("double" if data_type == "empty" else data_type)
-            for name, data_type in zip(names, types)
-        }
-    )
+    types |= {name: "bigint" if kind == "empty" else kind for name, kind in zip(unknown, inferred)}
+    return text.withColumns({name: column(name).cast(kind) for name, kind in types.items() if kind})
 
 
 def _numbered(rows: DataFrame) -> DataFrame:

@@ -50,10 +50,16 @@ class Store:
         """The last stream batch that was committed; -1 before the first."""
         return self._manifest()["batch_id"]
 
-    def read(self, table: Table) -> DataFrame | None:
-        """The table's current rows; None if it has never been written."""
+    def holds(self, table: Table) -> bool:
+        """Whether any load has written the table."""
+        return table.name in self._manifest()["tables"]
+
+    def read(self, table: Table) -> DataFrame:
+        """The table's current rows."""
         entry = self._manifest()["tables"].get(table.name)
-        return entry and _read(self, table, StructType.fromJson(entry["schema"]), entry["folders"])
+        if entry is None:
+            raise FileNotFoundError(f"No load has written the table {table.name} in {self.path}")
+        return _read(self, table, StructType.fromJson(entry["schema"]), entry["folders"])
 
     @contextmanager
     def commit(self, batch_id: int | None = None) -> Iterator["Commit"]:
@@ -101,7 +107,7 @@ class Commit:
 
     def before(self, table: Table) -> DataFrame | None:
         """The table as it was before this load; None if it has never been written."""
-        return self._store.read(table)
+        return self._store.read(table) if self._store.holds(table) else None
 
     def write(self, table: Table, rows: DataFrame, remove: DataFrame | None = None) -> DataFrame:
         """Add or upsert `rows`, and return them as read back.
