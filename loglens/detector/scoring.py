@@ -1,7 +1,8 @@
 """Applying detectors. A detector is a handful of numbers, so its score is a column expression."""
 
+import json
 import operator
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
@@ -18,7 +19,8 @@ from loglens.sources.scratch import materialize
 # Terms are held within this bound so that two that overflow can't add up to NaN.
 _LARGEST_TERM = 1e300
 
-MODELS_PER_PASS = 32
+# The most models whose numbers are put into one plan.
+MODELS_PER_PASS = 1000
 
 
 class Term(NamedTuple):
@@ -44,14 +46,7 @@ class Detector:
 
     def score(self) -> Column:
         """The probability of an attack, for rows whose features are not null."""
-        parts = [
-            F.greatest(
-                F.least(weight * (column(feature) - mean) / scale, F.lit(_LARGEST_TERM)),
-                F.lit(-_LARGEST_TERM),
-            )
-            for feature, mean, scale, weight in self.terms
-        ]
-        return sigmoid(reduce(operator.add, parts, F.lit(self.intercept)))
+        return score_of([self], F.lit(0))
 
     def apply(self, features: DataFrame) -> DataFrame:
         """Add `score` and `prediction` to a feature table."""
@@ -59,6 +54,30 @@ class Detector:
         return scored.withColumn("prediction", predict(F.col("score")))
 
 
+def score_of(detectors: Sequence[Detector], index: Column) -> Column:
+    """Each row's score under the detector that `index` picks for it.
+
+    The numbers are looked up in one constant, so the generated code is as short for many detectors
+    as for one. A detector gets the weight 0 for any feature that only the others use.
+    """
+    names = list(dict.fromkeys(name for detector in detectors for name in detector.features))
+
+    def as_numbers(detector: Detector) -> list[float]:
+        known = {feature: numbers for feature, *numbers in detector.terms}
+        return [detector.intercept, *(x for name in names for x in known.get(name, (0, 1, 0)))]
+
+    table = json.dumps([as_numbers(detector) for detector in detectors])
+    chosen = F.get(F.from_json(F.lit(table), "array<array<double>>"), index)
+
+    def term(place: int, name: str) -> Column:
+        mean, scale, weight = (F.get(chosen, 3 * place + offset) for offset in (1, 2, 3))
+        value = weight * (column(name) - mean) / scale
+        return F.greatest(F.least(value, F.lit(_LARGEST_TERM)), F.lit(-_LARGEST_TERM))
+
+    terms = [term(place, name) for place, name in enumerate(names)]
+    return sigmoid(reduce(operator.add, terms, F.get(chosen, 0)))
+
+
 def read_detectors(models: DataFrame) -> Iterator[tuple[str, Detector]]:
     """The rows of a model registry, which has `model_id`, `intercept` and `terms`."""
     for model in models.select("model_id", "intercept", "terms").toLocalIterator():
@@ -77,9 +96,10 @@ def score_with_all(features: DataFrame, models: DataFrame) -> DataFrame:
 
     def score_batch(batch: tuple[tuple[str, Detector], ...]) -> DataFrame:
         require_columns(features, [name for _, detector in batch for name in detector.features])
-        scores = F.array(*[F.struct(F.lit(name), detector.score()) for name, detector in batch])
-        typed = scores.cast("array<struct<model_id: string, score: double>>")
-        return features.select(ROW_ID, F.inline(typed))
+        model_ids = F.from_json(F.lit(json.dumps([name for name, _ in batch])), "array<string>")
+        per_model = features.select("*", F.posexplode(model_ids).alias("_model", "model_id"))
+        score = score_of([detector for _, detector in batch], F.col("_model"))
+        return per_model.select(ROW_ID, "model_id", score.alias("score"))
 
     scored = reduce(DataFrame.unionByName, map(score_batch, passes))
     return scored.select("model_id", ROW_ID, "score", predict(F.col("score")).alias("prediction"))

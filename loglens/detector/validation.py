@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loglens.detector.examples import Examples, make_examples
 from loglens.detector.scaling import TrainingStatistics
+from loglens.detector.scoring import score_of
 from loglens.detector.training import DEFAULT_C, Fit, fit_logistic, fit_plain
 from loglens.functions.labels import DEFAULT_THRESHOLD
 from loglens.functions.numbers import flag
@@ -48,16 +49,14 @@ def _outside_each_fold(folds: int, c: float) -> list[tuple[Column, float]]:
     return [(F.col("fold") != fold, c) for fold in range(folds)]
 
 
-def _score_by_fold(fits: Sequence[Fit]) -> Column:
-    """Each row's score from the fit that left out its fold; null for rows without a fold."""
-    return F.coalesce(
-        *[F.when(F.col("fold") == fold, fit.detector.score()) for fold, fit in enumerate(fits)]
-    )
+def _score(fits: Sequence[Fit], index: Column) -> Column:
+    return score_of([fit.detector for fit in fits], index).alias("score")
 
 
 def _in_folds(examples: Examples, folds: int, seed: int) -> Examples:
     TrainingStatistics.of(Examples(examples.rows, ())).require_rows_per_class(2)
-    return examples.with_rows(splits.with_stratified_folds(examples.rows, folds, seed))
+    rows = splits.with_stratified_folds(examples.rows, folds, seed)
+    return examples.with_rows(rows).materialized()
 
 
 def out_of_fold(
@@ -66,7 +65,7 @@ def out_of_fold(
     """Every row's `fold` and its `score` under a detector fitted to the other folds alone."""
     dealt = _in_folds(examples, folds, seed)
     fits = fit_each(dealt, _outside_each_fold(folds, DEFAULT_C))
-    return dealt.rows.select(ROW_ID, "label", "fold", _score_by_fold(fits).alias("score"))
+    return dealt.rows.select(ROW_ID, "label", "fold", _score(fits, F.col("fold")))
 
 
 def hold_out_and_cross_validate(
@@ -76,11 +75,12 @@ def hold_out_and_cross_validate(
 
     Test rows, whose `fold` is null, get that detector's score; training rows an out-of-fold one.
     """
-    dealt = examples.with_rows(splits.with_holdout_and_folds(examples.rows, test_share, folds, seed))
+    rows = splits.with_holdout_and_folds(examples.rows, test_share, folds, seed)
+    dealt = examples.with_rows(rows).materialized()
     all_training_rows = (F.col("fold").isNotNull(), DEFAULT_C)
-    final, *fits = fit_each(dealt, [all_training_rows, *_outside_each_fold(folds, DEFAULT_C)])
-    score = F.coalesce(_score_by_fold(fits), final.detector.score())
-    return final, dealt.rows.select(ROW_ID, "label", "fold", score.alias("score"))
+    fits = fit_each(dealt, [*_outside_each_fold(folds, DEFAULT_C), all_training_rows])
+    score = _score(fits, F.coalesce("fold", F.lit(folds)))
+    return fits[-1], dealt.rows.select(ROW_ID, "label", "fold", score)
 
 
 def tune(
@@ -92,8 +92,9 @@ def tune(
     """Compare named values of `c` on the same folds; the best average precision wins."""
     dealt = _in_folds(examples, folds, seed)
     fits = fit_each(dealt, [t for c in settings.values() for t in _outside_each_fold(folds, c)])
-    scores = [_score_by_fold(fits[start : start + folds]) for start in range(0, len(fits), folds)]
-    scored = dealt.rows.select("label", F.posexplode(F.array(*scores)).alias("index", "score"))
+    per_setting = dealt.rows.withColumn("index", F.explode(F.lit(list(range(len(settings))))))
+    score = _score(fits, F.col("index") * folds + F.col("fold"))
+    scored = per_setting.select("index", "label", score)
     results = sorted(metrics.evaluate(scored, ["index"]).collect())
     best, _ = max(zip(settings, results), key=lambda pair: (pair[1].pr_auc, -settings[pair[0]]))
     return constant_table(

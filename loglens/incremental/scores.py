@@ -1,12 +1,14 @@
 """Scoring each row once, on arrival, with what is known by the end of its `load_date`.
 
-Loads must hold whole load dates and come in ascending order. A load may hold several dates: each
-is then given its own view of every address, so that the scores are those of date-by-date arrival.
+Loads must hold whole load dates and come in ascending order. A load may hold several dates, and
+gives the same scores as if they had come one by one.
 """
 
-from functools import reduce
+from collections.abc import Sequence
+from datetime import date
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.detector.scoring import Detector
@@ -16,7 +18,6 @@ from loglens.operators import features
 from loglens.operators.cleaning import fill_numeric, mark_missing
 from loglens.operators.timeline import SPAN_MICROS, Timelines
 from loglens.schema import ADDRESS, LOAD_DATE, ROW_ID, TIME, require_columns
-from loglens.sources.scratch import materialize
 from loglens.sources.store import Commit, Table
 
 SCORES = Table("scores")
@@ -25,32 +26,34 @@ HISTORY = Table("history", partition_by="date")
 # The last time of each address on each date, per load date: all that a long gap needs to know.
 LAST_SEEN = Table("last_seen")
 
-_AS_OF = "as_of"
-_LARGEST_ROW_ID = 2**63 - 1
+# Each load date of a pass adds a few columns to its windows, but no rows to its shuffle.
+LOAD_DATES_PER_PASS = 12
 
 
 def merge_scores(commit: Commit, load: DataFrame, detector: Detector) -> None:
     """Add the `score` and `prediction` of every row of the load."""
     require_columns(load, [ROW_ID, LOAD_DATE, "timestamp", "user", "ip"])
     rows = features.with_row_features(mark_missing(load))
-    new, history = _append(
-        commit, HISTORY, rows.select(ROW_ID, LOAD_DATE, TIME, "date", ADDRESS, "user")
-    )
-    timed = new.where(F.col(TIME).isNotNull())
-    _, last_seen = _append(
-        commit, LAST_SEEN, timed.groupBy(ADDRESS, "date", LOAD_DATE).agg(F.max(TIME).alias(TIME))
-    )
-    if set(detector.features) <= set(features.BACKWARD_FEATURES):
-        known = _looking_back(new, history, last_seen)
-    else:
-        known = _from_whole_history(new, history)
-    known = features.with_time_parts(known).withColumn("is_valid_ipv4", is_valid_ipv4(F.col(ADDRESS)))
-    scored = detector.apply(fill_numeric(known))
-    commit.write(SCORES, scored.select(ROW_ID, LOAD_DATE, "score", "prediction"))
+    kept = rows.select(ROW_ID, LOAD_DATE, TIME, "date", ADDRESS, "user")
+    new, history = _append(commit, HISTORY, kept)
+    latest = new.groupBy(ADDRESS, "date", LOAD_DATE).agg(F.max(TIME).alias(TIME))
+    _, last_seen = _append(commit, LAST_SEEN, latest)
+
+    looks_back_only = set(detector.features) <= set(features.BACKWARD_FEATURES)
+    load_dates = sorted(distinct_dates(new, F.col(LOAD_DATE))) or [None]
+    for group in batched(load_dates, LOAD_DATES_PER_PASS if looks_back_only else 1):
+        is_due = F.col("is_new") & is_on(F.col(LOAD_DATE), group)
+        if looks_back_only:
+            known = _looking_back(new.where(is_due), history, last_seen, group)
+        else:
+            known = _from_whole_history(new.where(is_due), history, *group)
+        due = features.with_time_parts(known.where(is_due))
+        due = fill_numeric(due.withColumn("is_valid_ipv4", is_valid_ipv4(F.col(ADDRESS))))
+        commit.write(SCORES, detector.apply(due).select(ROW_ID, LOAD_DATE, "score", "prediction"))
 
 
 def _append(commit: Commit, table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Write rows; return them, and the whole table with them."""
+    """Write rows; return them, and the whole table with them, both marked by `is_new`."""
     stored, written = commit.before(table), commit.write(table, rows)
     added = written.withColumn("is_new", F.lit(True))
     if stored is None:
@@ -58,43 +61,40 @@ def _append(commit: Commit, table: Table, rows: DataFrame) -> tuple[DataFrame, D
     return added, added.unionByName(stored.withColumn("is_new", F.lit(False)))
 
 
-def _looking_back(new: DataFrame, history: DataFrame, last_seen: DataFrame) -> DataFrame:
-    """The new rows with their gap and ten-minute count, from the dates that these can reach."""
-    timed = F.col(TIME).isNotNull()
-    reach = F.explode(F.array(date_at(F.col(TIME), -SPAN_MICROS), "date")).alias("date")
-    views = materialize(
-        new.where(timed).select(ADDRESS, F.col(LOAD_DATE).alias(_AS_OF), reach).distinct()
-    )
-    arrived = F.col(LOAD_DATE) <= F.col(_AS_OF)
-    # An address and date has at most one view per load date; Spark splits the busy ones itself.
-    nearby = (
-        history.where(is_on(F.col("date"), distinct_dates(views, F.col("date"))))
-        .join(views, [ADDRESS, "date"])
-        .where(arrived)
-    )
-    # Stand-ins for all other rows. They end gaps, but are not counted and lose every tie.
-    distant = (
-        last_seen.join(views.select(ADDRESS, _AS_OF).distinct(), ADDRESS)
-        .where(arrived)
-        .select(ADDRESS, _AS_OF, TIME, F.lit(_LARGEST_ROW_ID).alias(ROW_ID))
-    )
+def _looking_back(
+    due: DataFrame, history: DataFrame, last_seen: DataFrame, load_dates: Sequence[date]
+) -> DataFrame:
+    """The gap and the ten-minute count of the due rows, each among the rows loaded no later.
+
+    Only the event dates that their spans touch are read in full. Every other date is stood in for
+    by its last rows, which can end a gap but fall into no span.
+    """
+    dates = distinct_dates(due, F.col("date"), date_at(F.col(TIME), -SPAN_MICROS))
+    touched = is_on(F.col("date"), dates)
+    stand_ins = last_seen.where(~touched).withColumn("is_new", F.lit(False))
+    rows = history.where(touched).drop("user").unionByName(stand_ins, allowMissingColumns=True)
+
+    loaded = F.col(LOAD_DATE)
+    views = {f"load{index}_row": F.lit(day) for index, day in enumerate(load_dates)}
+
+    def in_own_view(pattern: str) -> Column:
+        return F.coalesce(
+            *[F.when(loaded == day, F.col(pattern.format(view))) for view, day in views.items()]
+        )
+
     return (
-        Timelines.of(nearby.unionByName(distant, allowMissingColumns=True), ADDRESS, _AS_OF)
-        .with_neighbours({"row": F.col(LOAD_DATE).isNotNull()})
+        Timelines.of(near_addresses_of(rows, due), ADDRESS)
+        .with_neighbours({view: loaded <= day for view, day in views.items()})
         .rows()
-        .where(F.col("is_new") & (F.col(LOAD_DATE) == F.col(_AS_OF)))
-        .withColumn("events_prev_10min", F.col("rows_prev_10min"))
-        .unionByName(new.where(~timed), allowMissingColumns=True)
+        .select(
+            *rows.columns,
+            in_own_view("secs_since_prev_{}").alias("secs_since_prev_event"),
+            in_own_view("{}s_prev_10min").alias("events_prev_10min"),
+        )
     )
 
 
-def _from_whole_history(new: DataFrame, history: DataFrame) -> DataFrame:
-    """The new rows with all features, for a detector that needs totals or looks ahead."""
-    relevant = features.with_time_parts(near_addresses_of(history, new))
-    per_date = [
-        features.with_address_activity(relevant.where(F.col(LOAD_DATE) <= F.lit(day))).where(
-            F.col("is_new") & (F.col(LOAD_DATE) == F.lit(day))
-        )
-        for day in distinct_dates(new, F.col(LOAD_DATE)) or [None]
-    ]
-    return reduce(DataFrame.unionByName, map(materialize, per_date))
+def _from_whole_history(due: DataFrame, history: DataFrame, load_date: date) -> DataFrame:
+    """All features as of one load date, for a detector that needs totals or looks ahead."""
+    so_far = near_addresses_of(history.where(F.col(LOAD_DATE) <= F.lit(load_date)), due)
+    return features.with_address_activity(features.with_time_parts(so_far))

@@ -108,7 +108,7 @@ def with_running(
     if slicing is None:
         return rows.withColumns(within(*keys))
 
-    sliced = rows.withColumn(_SLICE, slicing.slice_number)
+    sliced = slicing.with_slice_number(rows, _SLICE)
     carry = F.col("_carry")
     corrected = {
         name: F.when(carry.isNull(), F.col(name)).otherwise(spec.combine(F.col(name), carry[name]))

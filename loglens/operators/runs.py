@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from loglens.functions.labels import DEFAULT_THRESHOLD
 from loglens.functions.missing import is_finite, present_text
 from loglens.functions.numbers import flag, or_zero
-from loglens.functions.search import boundaries_passed
 from loglens.operators import metrics
 from loglens.operators.features import with_row_features
+from loglens.operators.search import with_boundaries_passed
 from loglens.operators.skew import sort_key
 from loglens.schema import ADDRESS, ROW_ID, require_columns
 
@@ -189,9 +189,10 @@ def estimated_areas(scores: DataFrame) -> DataFrame:
     # A score equal to a cut passes the first of its two edges, and a higher score passes both.
     place = sort_key([run, score, F.lit(0)])
     edges = [edge for _, run_edges in sorted(largest) for edge in run_edges or ()]
-    bin_number = boundaries_passed(place, edges, counted.select(place).schema[0].dataType)
     is_binned = run.isin([name for name, _ in largest])
-    binned = counted.withColumn("bin", F.when(is_binned, bin_number).otherwise(score))
+    binned = with_boundaries_passed(counted, "bin", place, edges).withColumn(
+        "bin", F.when(is_binned, F.col("bin")).otherwise(score)
+    )
     counts = metrics.score_counts(binned, metrics.RUN, level="bin")
     return metrics.evaluate_counts(counts, metrics.RUN).select(
         "run_id",

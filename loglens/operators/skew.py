@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.search import boundaries_passed
+from loglens.operators.search import with_boundaries_passed
 
 # Groups up to this size are never split: one task sorts them faster than extra stages could.
 MIN_TASK_ROWS_SETTING = "spark.loglens.minTaskRows"
@@ -43,12 +43,17 @@ def sort_key(order: Sequence[Column]) -> Column:
 class Slicing:
     """A division of the oversized groups of a table into consecutive slices.
 
-    Both columns depend on a row's values alone, so every pass over the table, and every retried
+    A row's slice depends on its values alone, so every pass over the table, and every retried
     task, puts the row in the same place.
     """
 
     is_oversized: Column
-    slice_number: Column
+    place: Column
+    cuts: Sequence[str]
+
+    def with_slice_number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a number that rises along an oversized group, and is 0 throughout any other."""
+        return with_boundaries_passed(rows, name, F.when(self.is_oversized, self.place), self.cuts)
 
 
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Slicing | None:
@@ -88,11 +93,7 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
         )
         .first()
     )
-    if not cuts.groups:
-        return None
-    is_oversized = group.isin(cuts.groups)
-    passed = boundaries_passed(place, cuts.places, sample.schema["place"].dataType)
-    return Slicing(is_oversized, F.when(is_oversized, passed).otherwise(0))
+    return Slicing(group.isin(cuts.groups), place, cuts.places) if cuts.groups else None
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

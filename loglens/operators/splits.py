@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.numbers import flag
-from loglens.operators.skew import SLICES_PER_TASK, parallel_tasks, plan_slices, sort_key
+from loglens.operators import running
+from loglens.operators.skew import SLICES_PER_TASK, parallel_tasks, sort_key
 from loglens.schema import ROW_ID, TIME
 
 DEFAULT_SEED = 42
@@ -28,15 +29,17 @@ TRAIN, TEST = "train", "test"
 
 
 class _Lineup:
-    """The rows of each class in the order of a unique `place`.
-
-    `bucket` must take a bounded number of values and never fall as `place` grows.
-    """
-
-    def __init__(self, rows: DataFrame, label: Column, place: Column, bucket: Column):
-        self._label, self._place = label, place
-        binary = F.when(label.isin(0, 1), label).otherwise(-1)
-        self._rows = rows.select(binary.alias("label"), bucket.alias("bucket"), place.alias("place"))
+    """The rows of each class in a seeded random order, counted in buckets of the hash's top bits."""
+
+    def __init__(self, rows: DataFrame, label: Column, id_column: str, seed: int):
+        draw = F.xxhash64(F.lit(seed).cast("long"), id_column)
+        bucket_bits = max(8, (SLICES_PER_TASK * parallel_tasks(rows.sparkSession)).bit_length())
+        self._label, self._place = label, sort_key([draw, F.col(id_column)])
+        self._rows = rows.select(
+            F.when(label.isin(0, 1), label).otherwise(-1).alias("label"),
+            F.shiftright(draw, 64 - bucket_bits).alias("bucket"),
+            self._place.alias("place"),
+        )
         self._buckets: dict[int, list[tuple[int, int]]] = {}
         for value, number, size in sorted(self._rows.groupBy("label", "bucket").count().collect()):
             self._buckets.setdefault(value, []).append((number, size))
@@ -85,13 +88,6 @@ class _Lineup:
         return {tuple(spot): F.from_json(F.lit(text), place_type) for *spot, text in found}
 
 
-def _shuffled(rows: DataFrame, label: Column, id_column: str, seed: int) -> _Lineup:
-    draw = F.xxhash64(F.lit(seed).cast("long"), id_column)
-    bucket_bits = (SLICES_PER_TASK * parallel_tasks(rows.sparkSession)).bit_length()
-    place = sort_key([draw, F.col(id_column)])
-    return _Lineup(rows, label, place, F.shiftright(draw, 64 - max(bucket_bits, 8)))
-
-
 def held_out_quotas(class_sizes: Mapping[int, int], test_share: float) -> dict[int, int]:
     """Share `ceil(n * test_share)` test rows among the classes, by largest remainder."""
     if not 0 < test_share < 1:
@@ -137,7 +133,7 @@ def with_random_split(
     id_column: str = ROW_ID,
 ) -> DataFrame:
     """Add `split`, `train` or `test`, drawn from the unique ids alone."""
-    lineup = _shuffled(rows, F.lit(0), id_column, seed)
+    lineup = _Lineup(rows, F.lit(0), id_column, seed)
     return rows.withColumn("split", _test_first(lineup, test_share))
 
 
@@ -145,7 +141,7 @@ def with_stratified_split(
     rows: DataFrame, test_share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add `split`, `train` or `test`, so that both keep the table's share of each `label`."""
-    lineup = _shuffled(rows, F.col("label"), ROW_ID, seed)
+    lineup = _Lineup(rows, F.col("label"), ROW_ID, seed)
     _require_pairs(lineup.class_sizes)
     return rows.withColumn("split", _test_first(lineup, test_share))
 
@@ -154,7 +150,7 @@ def with_stratified_folds(
     rows: DataFrame, folds: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add `fold`, from 0, so that every fold keeps the table's share of each `label`."""
-    lineup = _shuffled(rows, F.col("label"), ROW_ID, seed)
+    lineup = _Lineup(rows, F.col("label"), ROW_ID, seed)
     return rows.withColumn("fold", lineup.part(fold_sizes(lineup.class_sizes, folds)))
 
 
@@ -165,7 +161,7 @@ def with_holdout_and_folds(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Add `fold`: null on the test rows of `with_stratified_split`, stratified on the others."""
-    lineup = _shuffled(rows, F.col("label"), ROW_ID, seed)
+    lineup = _Lineup(rows, F.col("label"), ROW_ID, seed)
     _require_pairs(lineup.class_sizes)
     quotas = held_out_quotas(lineup.class_sizes, test_share)
     training = {label: size - quotas[label] for label, size in lineup.class_sizes.items()}
@@ -176,11 +172,15 @@ def with_holdout_and_folds(
 
 def with_chronological_split(rows: DataFrame, test_share: float = DEFAULT_TEST_SHARE) -> DataFrame:
     """Add `split` to timed rows: `test` for the last ones by time and `row_id`, else `train`."""
-    latest_first = [-F.unix_micros(TIME), F.bitwise_not(ROW_ID)]
-    slicing = plan_slices(rows, [], latest_first)
-    bucket = slicing.slice_number if slicing else F.lit(0)
-    lineup = _Lineup(rows, F.lit(0), sort_key(latest_first), bucket)
-    return rows.withColumn("split", _test_first(lineup, test_share))
+    order = [F.unix_micros(TIME), F.col(ROW_ID)]
+    n_rows = rows.count()
+    if not n_rows:
+        return rows.withColumn("split", F.lit(TRAIN))
+    n_train = n_rows - held_out_quotas({0: n_rows}, test_share)[0]
+    ranked = running.with_running(rows.select(TIME, ROW_ID), [], order, {"rank": running.position()})
+    first_test_row = ranked.where(F.col("rank") == n_train + 1).select(*order).collect()[0]
+    is_test = sort_key(order) >= sort_key([F.lit(value).cast("long") for value in first_test_row])
+    return rows.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
 
 
 def class_balance(rows: DataFrame) -> DataFrame:

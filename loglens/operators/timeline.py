@@ -78,9 +78,7 @@ class Timelines:
         slicing = plan_slices(logs, keys, [F.col(_MICROS), F.col(ROW_ID)])
         if slicing is None:
             return cls(keys, logs)
-        oversized = materialize(
-            logs.where(slicing.is_oversized).withColumn(_SLICE, slicing.slice_number)
-        )
+        oversized = materialize(slicing.with_slice_number(logs.where(slicing.is_oversized), _SLICE))
         return cls(keys, logs.where(~slicing.is_oversized), oversized, oversized)
 
     def rows(self) -> DataFrame:

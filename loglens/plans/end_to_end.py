@@ -66,7 +66,7 @@ def run_files_to_detector(
         return counts.first().asDict()
 
     def detector() -> dict:
-        examples = make_examples(spark.read.parquet(folder("features"))).materialized()
+        examples = make_examples(spark.read.parquet(folder("features")))
         document = train_and_save(examples, folder("detector"), seed=seed)
         return {key: document[key] for key in ("n_train", "n_test", "roc_auc_test", "pr_auc_test")}
 

@@ -52,7 +52,7 @@ def train_and_save(
     seed: int = DEFAULT_SEED,
     folds: int = DEFAULT_FOLDS,
 ) -> dict:
-    """Train and evaluate the baseline detector on materialized examples; return its metrics.
+    """Train and evaluate the baseline detector, and return its metrics.
 
     The folder gets the `model`, the test rows' `roc_curve` and `pr_curve`, and `metrics.json`.
     """
@@ -90,7 +90,7 @@ def run_training(
 ) -> dict:
     """Train the detector on a saved feature table, check it and save model, metrics and curves."""
     with scratch_scope(spark):
-        examples = make_examples(read_input(spark, input_path), label_column).materialized()
+        examples = make_examples(read_input(spark, input_path), label_column)
         return train_and_save(examples, output_dir, test_share, seed, folds)
 
 

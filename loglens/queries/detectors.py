@@ -42,8 +42,7 @@ def _flattened(document: dict) -> dict:
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the baseline detector on the raw log; one row with its held-out and pooled metrics."""
-    examples = attack_examples(spark, data_dir).materialized()
-    document = experiments.train_and_save(examples, scratch_path(spark))
+    document = experiments.train_and_save(attack_examples(spark, data_dir), scratch_path(spark))
     cells = "tn bigint, fp bigint, fn bigint, tp bigint"
     schema = f"features_used array<string>, {_SIZES}, {cells}, {_QUALITY}"
     return constant_table(spark, [_flattened(document)], schema)
@@ -96,12 +95,12 @@ def train_plain_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row scored by a detector that was not trained on it."""
-    return validation.out_of_fold(attack_examples(spark, data_dir).materialized())
+    return validation.out_of_fold(attack_examples(spark, data_dir))
 
 
 def tune_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default regularisation compared with a stronger and a weaker one by cross-validation."""
-    return validation.tune(attack_examples(spark, data_dir).materialized())
+    return validation.tune(attack_examples(spark, data_dir))
 
 
 def backtest_detector(spark: SparkSession, data_dir: str) -> DataFrame:

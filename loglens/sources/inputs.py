@@ -50,9 +50,9 @@ def read_input(
 
 
 def read_raw_column(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one column by name, leaving its text as it is."""
+    """Read one column by name as raw text, in which nothing is missing and null is empty."""
     table = spark.read.parquet(path) if is_parquet(spark, path) else csv.scan_csv(spark, path)
-    return require_columns(table, [name]).select(column(name))
+    return require_columns(table, [name]).select(F.coalesce(column(name), F.lit("")).alias(name))
 
 
 def _typed(text: DataFrame, path: str, infer_types: bool) -> DataFrame:

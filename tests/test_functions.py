@@ -13,8 +13,6 @@ from loglens.functions import csv_text, times
 from loglens.functions.addresses import clean_address, is_valid_ipv4
 from loglens.functions.labels import predict, proxy_label
 from loglens.functions.missing import MISSING_MARKERS, present_number, present_text
-from loglens.functions.search import boundaries_passed
-from loglens.operators.skew import sort_key
 from tests.support import records
 
 
@@ -108,16 +106,6 @@ def test_a_score_on_the_threshold_is_an_attack(spark):
     check(spark, predict, {0.5: 1, 0.49999999: 0, 1.0: 1}, "double")
 
 
-@pytest.mark.parametrize("n_boundaries", [0, 1, 2, 7, 8, 9])
-def test_binary_search_counts_boundaries(spark, n_boundaries):
-    table, place = spark.range(-1, 20), sort_key([F.col("id")])
-    boundaries = [2 * index for index in range(n_boundaries)]
-    texts = [f'{{"k0": {value}}}' for value in boundaries]
-    passed = boundaries_passed(place, texts, table.select(place).schema[0].dataType)
-    for value, count in table.select("id", passed).collect():
-        assert count == sum(boundary <= value for boundary in boundaries)
-
-
 def parsed_fields(content):
     return F.transform(
         csv_text.split_records(content),

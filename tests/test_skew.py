@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loglens.operators import running, skew
+from loglens.operators.search import with_boundaries_passed
 from loglens.operators.timeline import NEIGHBOUR_COLUMNS, Timelines
 from loglens.schema import TIME
 from tests import brute_force
@@ -100,6 +101,14 @@ def test_running_columns_equal_plain_windows(spark, sliced, keys):
     assert_same_rows(records(result), records(expected))
 
 
+@pytest.mark.parametrize("n_boundaries", [0, 1, 2, 7, 8, 9, 65_536])
+def test_binary_search_counts_boundaries(spark, n_boundaries):
+    boundaries = [f'{{"k0": {2 * index}}}' for index in range(n_boundaries)]
+    values, place = spark.range(-1, 2 * n_boundaries + 3), skew.sort_key([F.col("id")])
+    for value, passed in with_boundaries_passed(values, "passed", place, boundaries).collect():
+        assert passed == min(value // 2 + 1, n_boundaries)
+
+
 def test_small_tables_and_even_keys_are_not_sliced(spark):
     order = [F.col("id")]
     one_key = spark.range(10_000).withColumn("key", F.lit("a"))
