@@ -1,6 +1,7 @@
 """Fitting, saving and loading L2-regularised logistic regressions with MLlib."""
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
@@ -23,6 +24,9 @@ DEFAULT_C = 1.0
 MAX_ITERATIONS = 1000
 TOLERANCE = 1e-6
 
+# Every iteration is a job, and a task with fewer rows takes longer to launch than to run.
+MIN_ROWS_PER_TASK = 200_000
+
 
 class FeatureScaler(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Pipeline stage that fills, centres and scales named columns into the vector `features`."""
@@ -79,6 +83,11 @@ def fit_logistic(
         dict(statistics.scales) if standardized else dict.fromkeys(examples.features, Scale())
     )
     weight = statistics.balanced_weight() if balanced else F.lit(1.0)
+    training_rows = (
+        scaler.transform(examples.rows)
+        .select("label", "features", weight.alias("weight"))
+        .coalesce(math.ceil(statistics.n_rows / MIN_ROWS_PER_TASK))
+    )
     # MLlib averages the loss over the weights, which add up to the number of rows either way.
     classifier = LogisticRegression(
         regParam=1 / (c * statistics.n_rows),
@@ -87,7 +96,7 @@ def fit_logistic(
         weightCol="weight",
         maxIter=max_iterations,
         tol=TOLERANCE,
-    ).fit(scaler.transform(examples.rows).select("label", "features", weight.alias("weight")))
+    ).fit(training_rows)
 
     converged = classifier.summary.totalIterations < max_iterations
     if not converged:

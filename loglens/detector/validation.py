@@ -2,12 +2,12 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.concurrency import side_by_side
 from loglens.detector.examples import Examples, make_examples
 from loglens.detector.scaling import TrainingStatistics
 from loglens.detector.scoring import score_of
@@ -18,6 +18,7 @@ from loglens.operators import metrics, splits
 from loglens.operators.features import BACKWARD_FEATURES, with_row_features
 from loglens.operators.timeline import Timelines
 from loglens.schema import ADDRESS, ROW_ID, TIME
+from loglens.sources.scratch import materialize
 from loglens.sources.tables import constant_table
 
 logger = logging.getLogger(__name__)
@@ -36,13 +37,8 @@ def fit_each(examples: Examples, tasks: Sequence[tuple[Column, float]]) -> list[
     """
     spark = examples.rows.sparkSession
     parallel = int(spark.conf.get(PARALLEL_FITS_SETTING, str(DEFAULT_PARALLEL_FITS)))
-
-    def fit(condition: Column, c: float) -> Fit:
-        return fit_logistic(examples.where(condition), c)
-
-    with ThreadPoolExecutor(parallel) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(fit), *task) for task in tasks]
-        return [future.result() for future in running]
+    fits = [partial(fit_logistic, examples.where(condition), c) for condition, c in tasks]
+    return side_by_side(spark, *fits, at_most=parallel)
 
 
 def _outside_each_fold(folds: int, c: float) -> list[tuple[Column, float]]:
@@ -94,7 +90,7 @@ def tune(
     fits = fit_each(dealt, [t for c in settings.values() for t in _outside_each_fold(folds, c)])
     per_setting = dealt.rows.withColumn("index", F.explode(F.lit(list(range(len(settings))))))
     score = _score(fits, F.col("index") * folds + F.col("fold"))
-    scored = per_setting.select("index", "label", score)
+    scored = materialize(per_setting.select("index", "label", score))
     results = sorted(metrics.evaluate(scored, ["index"]).collect())
     best, _ = max(zip(settings, results), key=lambda pair: (pair[1].pr_auc, -settings[pair[0]]))
     return constant_table(
@@ -140,7 +136,8 @@ def backtest(
     )
     rows = splits.with_chronological_split(examples.rows, test_share)
     fit = fit_logistic(examples.with_rows(rows.where(F.col("split") == splits.TRAIN)))
-    scored = fit.detector.apply(rows.where(F.col("split") == splits.TEST))
+    later = fit.detector.apply(rows.where(F.col("split") == splits.TEST))
+    scored = materialize(later.select(ROW_ID, "label", "score", "prediction", "split"))
     quality = metrics.evaluate(scored, ["split"]).select("roc_auc", "pr_auc", *metrics.CELLS)
     logger.info("Backtest on the later rows: %s", quality.first().asDict())
-    return scored.select(ROW_ID, "label", "score", "prediction")
+    return scored.drop("split")

@@ -30,10 +30,14 @@ class LoadReport:
 
 
 def merge_entries(commit: Commit, load: DataFrame) -> LoadReport:
-    """Add the load's complete entries that are not stored yet, each as its first copy."""
-    require_columns(load, [ROW_ID, LOAD_DATE, "timestamp"])
+    """Add the load's complete entries that are not stored yet, each as its first copy.
+
+    The first copy has the earliest `load_date` and then the smallest `row_id`, if there are such.
+    """
+    require_columns(load, ["timestamp"])
     event_date = utc_date(parse_time(F.col("timestamp")))
-    entries = drop_duplicates(drop_missing(load), first_by=[LOAD_DATE, ROW_ID])
+    arrival = [name for name in (LOAD_DATE, ROW_ID) if name in load.columns]
+    entries = drop_duplicates(drop_missing(load), first_by=arrival)
     stored = commit.before(ENTRIES)
     if stored is not None:
         same_dates = stored.where(is_on(F.col(_EVENT_DATE), distinct_dates(load, event_date)))

@@ -8,7 +8,7 @@ are upserted per `row_id`, totals are upserted once per address, and reading put
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.addresses import is_valid_ipv4
+from loglens.concurrency import side_by_side
 from loglens.incremental import neighbours, totals
 from loglens.incremental.pruning import distinct_dates, is_on
 from loglens.operators import features
@@ -31,9 +31,12 @@ def merge_features(commit: Commit, load: DataFrame) -> None:
         same_dates = stored.where(is_on(F.col("date"), distinct_dates(rows, F.col("date"))))
         rows = rows.join(same_dates, ROW_ID, "anti")
     rows = materialize(rows)
-    neighbours.merge_neighbours(commit, rows)
     by_hour = {name: F.col("hour") == hour for hour, name in enumerate(_ROWS_BY_HOUR)}
-    totals.merge_totals(commit, rows, also=by_hour)
+    side_by_side(
+        rows.sparkSession,
+        lambda: neighbours.merge_neighbours(commit, rows),
+        lambda: totals.merge_totals(commit, rows, also=by_hour),
+    )
 
 
 def read_features(store: Store) -> DataFrame:
@@ -41,7 +44,6 @@ def read_features(store: Store) -> DataFrame:
     per_address = materialize(
         store.read(totals.TOTALS).select(
             ADDRESS,
-            is_valid_ipv4(F.col(ADDRESS)).alias("is_valid_ipv4"),
             "count_per_ip",
             "unique_users_per_ip",
             F.array(*_ROWS_BY_HOUR).alias("rows_by_hour"),
@@ -56,7 +58,7 @@ def read_features(store: Store) -> DataFrame:
         neighbours.read_neighbours(store), per_address, ADDRESS, "count_per_ip", spread_by=ROW_ID
     )
     table = (
-        features.with_time_parts(rows)
+        features.with_validity(features.with_time_parts(rows))
         .withColumn("events_per_ip_hour", F.get("rows_by_hour", "hour"))
         .transform(features.with_peak_hour_flag, hour_counts)
     )

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.detector.scoring import Detector
-from loglens.functions.addresses import is_valid_ipv4
 from loglens.incremental.pruning import date_at, distinct_dates, is_on, near_addresses_of
 from loglens.operators import features
 from loglens.operators.cleaning import fill_numeric, mark_missing
@@ -47,8 +46,7 @@ def merge_scores(commit: Commit, load: DataFrame, detector: Detector) -> None:
             known = _looking_back(new.where(is_due), history, last_seen, group)
         else:
             known = _from_whole_history(new.where(is_due), history, *group)
-        due = features.with_time_parts(known.where(is_due))
-        due = fill_numeric(due.withColumn("is_valid_ipv4", is_valid_ipv4(F.col(ADDRESS))))
+        due = fill_numeric(features.with_validity(features.with_time_parts(known.where(is_due))))
         commit.write(SCORES, detector.apply(due).select(ROW_ID, LOAD_DATE, "score", "prediction"))
 
 

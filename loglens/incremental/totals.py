@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.addresses import is_valid_ipv4
 from loglens.functions.numbers import or_zero
 from loglens.operators.cleaning import drop_missing
+from loglens.operators.features import with_validity
 from loglens.schema import ADDRESS, TIME, require_columns
 from loglens.sources.store import Commit, Store, Table
 
@@ -54,10 +54,6 @@ def merge_totals(commit: Commit, rows: DataFrame, also: Mapping[str, Column] | N
 
 def read_totals(store: Store) -> DataFrame:
     """Each address's validity, rows, distinct users and latest time."""
-    return store.read(TOTALS).select(
-        ADDRESS,
-        is_valid_ipv4(F.col(ADDRESS)).alias("is_valid_ipv4"),
-        "count_per_ip",
-        "unique_users_per_ip",
-        "last_time",
+    return with_validity(store.read(TOTALS)).select(
+        ADDRESS, "is_valid_ipv4", "count_per_ip", "unique_users_per_ip", "last_time"
     )

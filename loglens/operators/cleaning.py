@@ -53,6 +53,8 @@ def drop_duplicates(logs: DataFrame, first_by: Sequence[str] = (ROW_ID,)) -> Dat
     The result holds the data columns and `first_by`. Being an aggregate and not a window, this
     collapses a large group of copies before the shuffle.
     """
+    if not first_by:
+        return logs.select(*_entry(logs)).distinct()
     entries = logs.groupBy(*_entry(logs))
     if len(first_by) == 1:
         firsts = entries.agg(F.min(first_by[0]).alias(first_by[0]))

@@ -65,13 +65,15 @@ def with_time_parts(logs: DataFrame) -> DataFrame:
     )
 
 
+def with_validity(logs: DataFrame) -> DataFrame:
+    """Add `is_valid_ipv4` for `ip_clean`."""
+    return logs.withColumn("is_valid_ipv4", is_valid_ipv4(F.col(ADDRESS)))
+
+
 def with_address(logs: DataFrame) -> DataFrame:
     """Add `ip_clean` and `is_valid_ipv4`. Invalid addresses are flagged, never dropped."""
-    return (
-        require_columns(logs, ["ip"])
-        .withColumn(ADDRESS, clean_address(F.col("ip")))
-        .withColumn("is_valid_ipv4", is_valid_ipv4(F.col(ADDRESS)))
-    )
+    require_columns(logs, ["ip"])
+    return with_validity(logs.withColumn(ADDRESS, clean_address(F.col("ip"))))
 
 
 def with_address_activity(logs: DataFrame) -> DataFrame:
@@ -129,6 +131,8 @@ def build_features(logs: DataFrame, peak_hours: int = PEAK_HOURS) -> DataFrame:
     require_columns(logs, LOG_COLUMNS)
     rows = with_row_features(mark_missing(logs))
     features = with_peak_hour_flag(with_address_activity(rows), hour_counts(rows), peak_hours)
+    # Deriving these again lets Spark drop them before the shuffle and the sorts.
+    features = with_validity(with_time_parts(features))
     own = (ROW_ID, TIME, *DERIVED_COLUMNS)
     passed = [column(name) for name in logs.columns if name not in own]
     return fill_numeric(features.select(ROW_ID, TIME, *passed, *DERIVED_COLUMNS))

@@ -130,8 +130,11 @@ def _slice_id(keys: Sequence[str]) -> Column:
 
 
 def _carries(sliced: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
-    across_slices = Window.partitionBy(*keys).orderBy(_SLICE)
-    summaries = [spec.slice_summary.alias(name) for name, spec in columns.items()]
+    """What the other slices of its group add to each slice, from one summary row per slice."""
+    # The constant spares a table without keys Spark's warning about sorting it in one task.
+    summaries = [F.first(F.lit(0)).alias("_constant")]
+    summaries += [spec.slice_summary.alias(name) for name, spec in columns.items()]
+    across_slices = Window.partitionBy(*keys, "_constant").orderBy(_SLICE)
     carried = [
         spec.carried_over(F.col(name), across_slices).alias(name) for name, spec in columns.items()
     ]

@@ -22,10 +22,14 @@ SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 16
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def parallel_tasks(spark: SparkSession) -> int:
-    """The number of tasks over which a shuffle should be spread."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(partitions, spark.sparkContext.defaultParallelism), MAX_TASKS)
+    """The number of tasks among which a table's rows should be shared."""
+    return min(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), MAX_TASKS)
 
 
 def fair_share(spark: SparkSession, n_rows: int) -> int:
@@ -63,9 +67,10 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     work is spread and never what the result is. `order` may hold numbers, text and structs of them.
     """
     n_rows = rows.count()
-    spark = rows.sparkSession
-    # Without keys nothing else would spread the rows, so even a small table is cut.
-    share = fair_share(spark, n_rows) if keys else math.ceil(n_rows / parallel_tasks(spark))
+    share = fair_share(rows.sparkSession, n_rows)
+    if not keys:
+        # Nothing else would spread these rows, so even a small table is cut.
+        share = min(share, math.ceil(n_rows / 2))
     if n_rows <= share:
         return None
 

@@ -6,6 +6,7 @@ the few rows at which one part ends and the next begins. A row's part is then a
 so the table itself is never shuffled.
 """
 
+import logging
 import math
 import operator
 from collections.abc import Mapping, Sequence
@@ -21,6 +22,8 @@ from loglens.operators import running
 from loglens.operators.skew import SLICES_PER_TASK, parallel_tasks, sort_key
 from loglens.schema import ROW_ID, TIME
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_SEED = 42
 DEFAULT_TEST_SHARE = 0.25
 DEFAULT_FOLDS = 5
@@ -114,14 +117,23 @@ def fold_sizes(class_sizes: Mapping[int, int], folds: int) -> dict[int, list[int
     return sizes
 
 
-def _require_pairs(class_sizes: Mapping[int, int]) -> None:
-    for label, size in class_sizes.items():
+def _stratified_quotas(lineup: _Lineup, test_share: float) -> dict[int, int]:
+    for label, size in lineup.class_sizes.items():
         if size < 2:
             raise ValueError(f"Class {label} has only one row; stratifying needs at least two")
+    quotas = held_out_quotas(lineup.class_sizes, test_share)
+    n_test = sum(quotas.values())
+    logger.info(
+        "Split into %d training rows and %d test rows, of which %d positives and %d negatives",
+        sum(lineup.class_sizes.values()) - n_test,
+        n_test,
+        quotas.get(1, 0),
+        quotas.get(0, 0),
+    )
+    return quotas
 
 
-def _test_first(lineup: _Lineup, test_share: float) -> Column:
-    quotas = held_out_quotas(lineup.class_sizes, test_share)
+def _test_first(lineup: _Lineup, quotas: Mapping[int, int]) -> Column:
     part = lineup.part({label: [quota] for label, quota in quotas.items()})
     return F.when(part == 0, TEST).otherwise(TRAIN)
 
@@ -134,7 +146,8 @@ def with_random_split(
 ) -> DataFrame:
     """Add `split`, `train` or `test`, drawn from the unique ids alone."""
     lineup = _Lineup(rows, F.lit(0), id_column, seed)
-    return rows.withColumn("split", _test_first(lineup, test_share))
+    quotas = held_out_quotas(lineup.class_sizes, test_share)
+    return rows.withColumn("split", _test_first(lineup, quotas))
 
 
 def with_stratified_split(
@@ -142,8 +155,7 @@ def with_stratified_split(
 ) -> DataFrame:
     """Add `split`, `train` or `test`, so that both keep the table's share of each `label`."""
     lineup = _Lineup(rows, F.col("label"), ROW_ID, seed)
-    _require_pairs(lineup.class_sizes)
-    return rows.withColumn("split", _test_first(lineup, test_share))
+    return rows.withColumn("split", _test_first(lineup, _stratified_quotas(lineup, test_share)))
 
 
 def with_stratified_folds(
@@ -162,8 +174,7 @@ def with_holdout_and_folds(
 ) -> DataFrame:
     """Add `fold`: null on the test rows of `with_stratified_split`, stratified on the others."""
     lineup = _Lineup(rows, F.col("label"), ROW_ID, seed)
-    _require_pairs(lineup.class_sizes)
-    quotas = held_out_quotas(lineup.class_sizes, test_share)
+    quotas = _stratified_quotas(lineup, test_share)
     training = {label: size - quotas[label] for label, size in lineup.class_sizes.items()}
     sizes = fold_sizes(training, folds)
     part = lineup.part({label: [quotas[label], *sizes[label]] for label in quotas})

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from loglens.functions.numbers import flag, or_zero
 from loglens.functions.times import MICROS_PER_MINUTE, seconds_between
 from loglens.operators import running
-from loglens.operators.skew import plan_slices
+from loglens.operators.skew import plan_slices, shuffle_partitions
 from loglens.schema import ROW_ID, TIME
 from loglens.sources.scratch import materialize
 
@@ -210,7 +210,9 @@ def _sum_by_instant(
         tied = F.last(counter.time_if_counted(), True).over(running.rows_before(in_instant))
         columns[counter.so_far] = F.col(counter.so_far) + own
         columns[counter.previous] = F.coalesce(tied, counter.previous)
-    return rows.join(surroundings, instant, "left").withColumns(columns)
+    # Copies compress so well that Spark, going by bytes, would merge the slices into one task again.
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *instant)
+    return spread.join(surroundings, instant, "left").withColumns(columns)
 
 
 def _neighbour_columns(sums: DataFrame, counters: Sequence[_Counter], minutes: int) -> DataFrame:

@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.concurrency import side_by_side
 from loglens.detector import training
 from loglens.detector.examples import Examples, feature_value, make_examples
 from loglens.detector.validation import hold_out_and_cross_validate
@@ -59,13 +60,13 @@ def train_and_save(
     spark = examples.rows.sparkSession
     with scratch_scope(spark):
         fit, scored = hold_out_and_cross_validate(examples, test_share, folds, seed)
-        training.save_model(spark, fit.model, files.join(output_dir, MODEL_FOLDER))
-
         scores = materialize(scored.drop(ROW_ID).withColumn("run_id", F.lit(f"seed_{seed}")))
-        points = metrics.curve_points(scores.where(F.col("fold").isNull()))
-        for name, curve in (("roc_curve", metrics.roc_curve), ("pr_curve", metrics.pr_curve)):
-            write_csv(curve(points, keys=()).orderBy("point_no"), files.join(output_dir, name))
-        evaluation = runs.evaluation_documents(scores).drop("run_id").first()
+        evaluation, *_ = side_by_side(
+            spark,
+            lambda: runs.evaluation_documents(scores).drop("run_id").first(),
+            lambda: _save_curves(scores.where(F.col("fold").isNull()), output_dir),
+            lambda: training.save_model(spark, fit.model, files.join(output_dir, MODEL_FOLDER)),
+        )
 
     document = {"features_used": list(examples.features), **evaluation.asDict(recursive=True)}
     files.write_text(spark, files.join(output_dir, METRICS_FILE), json.dumps(document, indent=2))
@@ -79,6 +80,12 @@ def train_and_save(
     return document
 
 
+def _save_curves(scores: DataFrame, output_dir: str) -> None:
+    points = metrics.curve_points(scores).orderBy("point_no")
+    write_csv(metrics.roc_curve(points, keys=()), files.join(output_dir, "roc_curve"))
+    write_csv(metrics.pr_curve(points, keys=()), files.join(output_dir, "pr_curve"))
+
+
 def run_training(
     spark: SparkSession,
     input_path: str,

@@ -1,7 +1,5 @@
 """Queries that prepare and inspect training data: labels, splits, weights, scales and features."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +17,6 @@ from loglens.operators.features import build_features
 from loglens.schema import MODEL_FEATURES, POINT_FEATURES, ROW_ID
 from loglens.sources.tables import read_table
 
-logger = logging.getLogger(__name__)
-
 
 def raw_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of the raw log, not saved."""
@@ -56,10 +52,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test rows of exact sizes, with the same share of attacks in both."""
-    rows = splits.with_stratified_split(_labels(spark, data_dir))
-    for part in splits.class_balance(rows).collect():
-        logger.info("%s: %d rows, %d negatives, %d positives", *part)
-    return rows
+    return splits.with_stratified_split(_labels(spark, data_dir))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
