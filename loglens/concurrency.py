@@ -13,8 +13,7 @@ def side_by_side(spark: SparkSession, *steps: Callable, at_most: int | None = No
 
     Returns their results in order once all have ended, or raises the first one's error.
     """
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(at_most or len(steps)) as pool:
-        started = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
-        ]
+        started = [pool.submit(copy_context().run, step) for step in inheriting]
     return [future.result() for future in started]

@@ -50,7 +50,9 @@ def ensure_label(table: DataFrame, label_column: str | None = None) -> tuple[Dat
     return table.withColumn(PROXY_LABEL, proxy_label(F.col("event"))), PROXY_LABEL
 
 
-def select_features(table: DataFrame, candidates: Sequence[str] = MODEL_FEATURES) -> tuple[str, ...]:
+def select_features(
+    table: DataFrame, candidates: Sequence[str] = MODEL_FEATURES
+) -> tuple[str, ...]:
     """The candidates that exist as numeric or boolean columns, in candidate order."""
     usable = {f.name for f in table.schema if isinstance(f.dataType, (NumericType, BooleanType))}
     features = tuple(name for name in candidates if name in usable)

@@ -64,7 +64,7 @@ class TrainingStatistics:
             )
 
     def balanced_weight(self) -> Column:
-        """The row weight that gives each class the same total, and all rows together their count."""
+        """The row weight that gives each class the same total and has the mean 1."""
         sizes = (self.negatives, self.positives)
         n_classes = sum(size > 0 for size in sizes)
         harmless, attack = (self.n_rows / (n_classes * size) if size else 0.0 for size in sizes)
@@ -81,6 +81,5 @@ def standardize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     filled = rows.withColumns({name: feature_value(name) for name in features})
     training = Examples(filled.where(F.col("label").isin(0, 1)), tuple(features))
     scales = TrainingStatistics.of(training).scales
-    return filled.withColumns(
-        {name: (column(name) - F.lit(mean)) / F.lit(scale) for name, (mean, scale) in scales.items()}
-    )
+    scaled = {name: (column(name) - mean) / scale for name, (mean, scale) in scales.items()}
+    return filled.withColumns(scaled)

@@ -22,7 +22,11 @@ logger = logging.getLogger(__name__)
 
 DEFAULT_C = 1.0
 MAX_ITERATIONS = 1000
-TOLERANCE = 1e-6
+
+# MLlib judges convergence in standardised units. A penalty on raw coefficients can all but vanish
+# in those, when a few far outliers inflate a deviation, so such a fit must be driven much further.
+STANDARDIZED_TOLERANCE = 1e-6
+UNSCALED_TOLERANCE = 1e-12
 
 # Every iteration is a job, and a task with fewer rows takes longer to launch than to run.
 MIN_ROWS_PER_TASK = 200_000
@@ -95,7 +99,7 @@ def fit_logistic(
         family="binomial",
         weightCol="weight",
         maxIter=max_iterations,
-        tol=TOLERANCE,
+        tol=STANDARDIZED_TOLERANCE if standardized else UNSCALED_TOLERANCE,
     ).fit(training_rows)
 
     converged = classifier.summary.totalIterations < max_iterations

@@ -127,7 +127,7 @@ def plain_holdout(
 def backtest(
     logs: DataFrame, label_column: str | None, test_share: float = splits.DEFAULT_TEST_SHARE
 ) -> DataFrame:
-    """Train on the earlier timed rows and score the later ones, with no feature that looks ahead."""
+    """Train on the earlier timed rows and score the later ones, without looking ahead."""
     features = Timelines.of(with_row_features(logs), ADDRESS).with_neighbours().rows()
     examples = (
         make_examples(features, label_column, BACKWARD_FEATURES, keep=(ROW_ID, TIME))

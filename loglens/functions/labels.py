@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loglens.functions.missing import present_number
 from loglens.functions.numbers import flag, or_zero
 
 # The events that stand in for attacks when a log has no true labels.
@@ -25,7 +26,7 @@ def proxy_label(event: Column, attack_events: Collection[str] = PROXY_ATTACK_EVE
 
 def as_label(verdict: Column) -> Column:
     """A verdict as an integer label. Rows that nobody has judged count as harmless."""
-    return or_zero(verdict.cast("int"))
+    return or_zero(present_number(verdict.cast("double"))).cast("int")
 
 
 def predict(score: Column, threshold: float = DEFAULT_THRESHOLD) -> Column:

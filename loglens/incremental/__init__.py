@@ -1,4 +1,4 @@
-"""Keeping stored results right as loads arrive, with work that follows the load and not the history.
+"""Keeping stored results right as loads arrive, without recomputing the history.
 
 Each `merge_` function applies one load within a `Commit` of a store. Scheduled batch jobs call
 them directly, and `loglens.streaming` calls them once per micro-batch. No row is ever too late.

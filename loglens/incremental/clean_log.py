@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.times import parse_time, utc_date
-from loglens.incremental.pruning import distinct_dates, is_on
+from loglens.incremental.pruning import distinct_days, is_on
 from loglens.operators.cleaning import drop_duplicates, drop_missing, is_complete
 from loglens.schema import LOAD_DATE, ROW_ID, column, data_columns, require_columns
 from loglens.sources.store import Commit, Store, Table
@@ -40,7 +40,7 @@ def merge_entries(commit: Commit, load: DataFrame) -> LoadReport:
     entries = drop_duplicates(drop_missing(load), first_by=arrival)
     stored = commit.before(ENTRIES)
     if stored is not None:
-        same_dates = stored.where(is_on(F.col(_EVENT_DATE), distinct_dates(load, event_date)))
+        same_dates = stored.where(is_on(F.col(_EVENT_DATE), distinct_days(load, event_date)))
         entries = entries.join(same_dates, data_columns(load), "anti")
     dated = entries.select(*map(column, load.columns), event_date.alias(_EVENT_DATE))
     added = commit.write(ENTRIES, dated).count()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loglens.concurrency import side_by_side
 from loglens.incremental import neighbours, totals
-from loglens.incremental.pruning import distinct_dates, is_on
+from loglens.incremental.pruning import distinct_days, is_on
 from loglens.operators import features
 from loglens.operators.activity import HOURS_PER_DAY
 from loglens.operators.cleaning import fill_numeric
@@ -28,7 +28,7 @@ def merge_features(commit: Commit, load: DataFrame) -> None:
     rows = features.with_row_features(load).select(ROW_ID, TIME, "date", "hour", ADDRESS, "user")
     stored = commit.before(neighbours.ROWS)
     if stored is not None:
-        same_dates = stored.where(is_on(F.col("date"), distinct_dates(rows, F.col("date"))))
+        same_dates = stored.where(is_on(F.col("date"), distinct_days(rows, F.col("date"))))
         rows = rows.join(same_dates, ROW_ID, "anti")
     rows = materialize(rows)
     by_hour = {name: F.col("hour") == hour for hour, name in enumerate(_ROWS_BY_HOUR)}

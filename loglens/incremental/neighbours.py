@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.times import MICROS_PER_DAY, seconds_between
-from loglens.incremental.pruning import date_at, distinct_dates, is_on, near_addresses_of
+from loglens.incremental.pruning import date_at, distinct_days, is_on, near_addresses_of
 from loglens.operators.cleaning import fill_numeric
 from loglens.operators.timeline import NEIGHBOUR_COLUMNS, SPAN_MICROS, Timelines
 from loglens.schema import ADDRESS, ROW_ID, TIME
@@ -56,8 +56,8 @@ def _is_edge() -> Column:
 def _affected(commit: Commit, new: DataFrame) -> DataFrame:
     """The stored rows that the new ones may change or depend on."""
     time = F.col(TIME)
-    dates = distinct_dates(new, date_at(time, -SPAN_MICROS), date_at(time, SPAN_MICROS)) - {None}
-    touched = is_on(F.col("date"), dates)
+    days = distinct_days(new, date_at(time, -SPAN_MICROS), date_at(time, SPAN_MICROS)) - {None}
+    touched = is_on(F.col("date"), days)
     near = commit.before(ROWS).where(touched).select(*_COLUMNS)
     return near_addresses_of(near.unionByName(commit.before(DAY_EDGES).where(~touched)), new)
 
@@ -75,9 +75,8 @@ def _revise(new: DataFrame, affected: DataFrame) -> DataFrame:
     )
     # A new row sees all of its surroundings here. A stored row may not, so its counts grow by the
     # arrivals that it sees, and its gaps can only shrink.
-    revised = {
-        name: F.least(name, before[name]) for name in ("secs_since_prev_event", "secs_to_next_event")
-    }
+    gaps = ("secs_since_prev_event", "secs_to_next_event")
+    revised = {name: F.least(name, before[name]) for name in gaps}
     for side in ("prev_10min", "next_10min"):
         grown = before[f"events_{side}"] + F.col(f"arrivals_{side}")
         revised[f"events_{side}"] = F.coalesce(grown, f"events_{side}")

@@ -1,7 +1,6 @@
 """Narrowing a stored table to the part that a load can affect."""
 
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +9,20 @@ from loglens.functions.times import utc_date
 from loglens.operators.skew import MAX_BROADCAST_ROWS
 from loglens.schema import ADDRESS
 
+# A date as days since 1970, or None for null. Python's dates end where placeholder times such as
+# 9999-12-31 23:59:59 begin to look for their neighbours.
+Day = int | None
 
-def distinct_dates(rows: DataFrame, *dates: Column) -> set[date | None]:
+
+def distinct_days(rows: DataFrame, *dates: Column) -> set[Day]:
     """The values that the date expressions take. The calendar bounds their number."""
-    return {value for (value,) in rows.select(F.explode(F.array(*dates))).distinct().collect()}
+    days = F.explode(F.array(*map(F.unix_date, dates)))
+    return {day for (day,) in rows.select(days).distinct().collect()}
+
+
+def as_date(day: Day) -> Column:
+    """A day as a date constant."""
+    return F.date_from_unix_date(F.lit(day))
 
 
 def date_at(time: Column, offset_micros: int) -> Column:
@@ -21,10 +30,10 @@ def date_at(time: Column, offset_micros: int) -> Column:
     return utc_date(F.timestamp_micros(F.unix_micros(time) + offset_micros))
 
 
-def is_on(value: Column, dates: Collection[date | None]) -> Column:
-    """Whether a date is one of `dates`, in a form that prunes partitions. None matches null."""
-    listed = value.isin(sorted(day for day in dates if day is not None))
-    return listed | value.isNull() if None in dates else listed
+def is_on(date: Column, days: Collection[Day]) -> Column:
+    """Whether a date is one of `days`, in a form that prunes partitions."""
+    listed = date.isin([as_date(day) for day in sorted(set(days) - {None})])
+    return listed | date.isNull() if None in days else listed
 
 
 def near_addresses_of(stored: DataFrame, load: DataFrame) -> DataFrame:

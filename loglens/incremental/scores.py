@@ -5,14 +5,13 @@ gives the same scores as if they had come one by one.
 """
 
 from collections.abc import Sequence
-from datetime import date
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.detector.scoring import Detector
-from loglens.incremental.pruning import date_at, distinct_dates, is_on, near_addresses_of
+from loglens.incremental import pruning
 from loglens.operators import features
 from loglens.operators.cleaning import fill_numeric, mark_missing
 from loglens.operators.timeline import SPAN_MICROS, Timelines
@@ -39,9 +38,9 @@ def merge_scores(commit: Commit, load: DataFrame, detector: Detector) -> None:
     _, last_seen = _append(commit, LAST_SEEN, latest)
 
     looks_back_only = set(detector.features) <= set(features.BACKWARD_FEATURES)
-    load_dates = sorted(distinct_dates(new, F.col(LOAD_DATE))) or [None]
+    load_dates = sorted(pruning.distinct_days(new, F.col(LOAD_DATE))) or [None]
     for group in batched(load_dates, LOAD_DATES_PER_PASS if looks_back_only else 1):
-        is_due = F.col("is_new") & is_on(F.col(LOAD_DATE), group)
+        is_due = F.col("is_new") & pruning.is_on(F.col(LOAD_DATE), group)
         if looks_back_only:
             known = _looking_back(new.where(is_due), history, last_seen, group)
         else:
@@ -60,20 +59,20 @@ def _append(commit: Commit, table: Table, rows: DataFrame) -> tuple[DataFrame, D
 
 
 def _looking_back(
-    due: DataFrame, history: DataFrame, last_seen: DataFrame, load_dates: Sequence[date]
+    due: DataFrame, history: DataFrame, last_seen: DataFrame, load_dates: Sequence[pruning.Day]
 ) -> DataFrame:
     """The gap and the ten-minute count of the due rows, each among the rows loaded no later.
 
     Only the event dates that their spans touch are read in full. Every other date is stood in for
     by its last rows, which can end a gap but fall into no span.
     """
-    dates = distinct_dates(due, F.col("date"), date_at(F.col(TIME), -SPAN_MICROS))
-    touched = is_on(F.col("date"), dates)
+    days = pruning.distinct_days(due, F.col("date"), pruning.date_at(F.col(TIME), -SPAN_MICROS))
+    touched = pruning.is_on(F.col("date"), days)
     stand_ins = last_seen.where(~touched).withColumn("is_new", F.lit(False))
     rows = history.where(touched).drop("user").unionByName(stand_ins, allowMissingColumns=True)
 
     loaded = F.col(LOAD_DATE)
-    views = {f"load{index}_row": F.lit(day) for index, day in enumerate(load_dates)}
+    views = {f"load{index}_row": pruning.as_date(day) for index, day in enumerate(load_dates)}
 
     def in_own_view(pattern: str) -> Column:
         return F.coalesce(
@@ -81,7 +80,7 @@ def _looking_back(
         )
 
     return (
-        Timelines.of(near_addresses_of(rows, due), ADDRESS)
+        Timelines.of(pruning.near_addresses_of(rows, due), ADDRESS)
         .with_neighbours({view: loaded <= day for view, day in views.items()})
         .rows()
         .select(
@@ -92,7 +91,8 @@ def _looking_back(
     )
 
 
-def _from_whole_history(due: DataFrame, history: DataFrame, load_date: date) -> DataFrame:
+def _from_whole_history(due: DataFrame, history: DataFrame, load_date: pruning.Day) -> DataFrame:
     """All features as of one load date, for a detector that needs totals or looks ahead."""
-    so_far = near_addresses_of(history.where(F.col(LOAD_DATE) <= F.lit(load_date)), due)
-    return features.with_address_activity(features.with_time_parts(so_far))
+    so_far = history.where(F.col(LOAD_DATE) <= pruning.as_date(load_date))
+    relevant = pruning.near_addresses_of(so_far, due)
+    return features.with_address_activity(features.with_time_parts(relevant))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.numbers import flag
 from loglens.functions.times import MICROS_PER_MINUTE, period_number, utc_date
-from loglens.incremental.pruning import date_at, distinct_dates, near_addresses_of
+from loglens.incremental.pruning import date_at, distinct_days, near_addresses_of
 from loglens.operators.features import with_row_features
 from loglens.operators.running import rows_before, rows_so_far
 from loglens.schema import ADDRESS, TIME, require_columns
@@ -59,8 +59,9 @@ def _within_reach(stored: DataFrame, fragments: DataFrame) -> DataFrame:
     """The stored sessions that run through a date on which a fragment could join them."""
     start, end = F.col(_START), F.col(_END)
     reach = date_at(start, -LONGEST_PAUSE_MICROS), date_at(end, LONGEST_PAUSE_MICROS)
-    dates = F.lit(sorted(distinct_dates(fragments, *reach))).cast("array<date>")
-    overlaps = F.exists(dates, lambda day: day.between(utc_date(start), utc_date(end)))
+    days = F.lit(sorted(distinct_days(fragments, *reach))).cast("array<int>")
+    first_day, last_day = F.unix_date(utc_date(start)), F.unix_date(utc_date(end))
+    overlaps = F.exists(days, lambda day: day.between(first_day, last_day))
     return near_addresses_of(stored.where(overlaps), fragments)
 
 

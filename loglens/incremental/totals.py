@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.numbers import or_zero
+from loglens.incremental.pruning import near_addresses_of
 from loglens.operators.cleaning import drop_missing
 from loglens.operators.features import with_validity
 from loglens.schema import ADDRESS, TIME, require_columns
@@ -26,7 +27,7 @@ def merge_totals(commit: Commit, rows: DataFrame, also: Mapping[str, Column] | N
     pairs = drop_missing(rows, ["user"]).select(ADDRESS, "user").distinct()
     known_pairs = commit.before(ADDRESS_USERS)
     if known_pairs is not None:
-        pairs = pairs.join(known_pairs, [ADDRESS, "user"], "anti")
+        pairs = pairs.join(near_addresses_of(known_pairs, rows), [ADDRESS, "user"], "anti")
     new_users = commit.write(ADDRESS_USERS, pairs).select(
         ADDRESS, F.lit(1).alias("unique_users_per_ip")
     )
@@ -43,7 +44,7 @@ def merge_totals(commit: Commit, rows: DataFrame, also: Mapping[str, Column] | N
     )
     stored = commit.before(TOTALS)
     if stored is not None:
-        parts = parts.unionByName(stored, allowMissingColumns=True)
+        parts = parts.unionByName(near_addresses_of(stored, rows), allowMissingColumns=True)
     totals = parts.groupBy(ADDRESS).agg(
         *[or_zero(F.sum(name)).alias(name) for name in [*counted, "unique_users_per_ip"]],
         F.max("last_time").alias("last_time"),

@@ -80,8 +80,9 @@ def peak_hour_shares(logs: DataFrame, top_k: int = PEAK_HOURS) -> DataFrame:
     """The busiest hours of day, with their `count` and their `share` of all timed rows."""
     counts = hour_counts(with_time_parts(with_time(logs)))
     # There are 24 hours at most, so they can be gathered beside their total.
+    hours = F.collect_list(F.struct("hour", "count"))
     shares = (
-        counts.agg(F.collect_list(F.struct("hour", "count")).alias("hours"), F.sum("count").alias("n"))
+        counts.agg(hours.alias("hours"), F.sum("count").alias("n"))
         .select(F.inline("hours"), "n")
         .select("hour", "count", (F.col("count") / F.col("n")).alias("share"))
     )

@@ -104,8 +104,8 @@ def classification_report(
 ) -> DataFrame:
     """Four rows per group, one per `entry` of `report_entries`, each with the group's accuracy."""
     entries = [
-        F.struct(F.lit(entry).alias("entry"), *[value.alias(name) for name, value in values.items()])
-        for entry, values in report_entries().items()
+        F.struct(F.lit(entry).alias("entry"), *[value.alias(name) for name, value in row.items()])
+        for entry, row in report_entries().items()
     ]
     return confusion_counts(scores, keys, threshold).select(
         *keys, F.inline(F.array(*entries)), accuracy().alias("accuracy")
@@ -216,7 +216,7 @@ def pr_curve(points: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
 
 
 def best_f1_threshold(scores: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
-    """The highest threshold with the best F1 for each group with positives, and the default's F1."""
+    """Per group with positives: the highest threshold with the best F1, and the default's F1."""
     tp, fp = F.col("tp"), F.col("fp")
     fn = F.col("all_positives") - tp
     f1 = (2 * tp / (2 * tp + fp + fn)).alias("f1")

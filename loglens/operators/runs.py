@@ -1,4 +1,7 @@
-"""Reports on detector runs: scores with a `run_id`, a `row_id` and a `fold` that is null on test rows."""
+"""Reports on detector runs.
+
+Their scores have a `run_id`, the `row_id` of a log row, and a `fold` that is null on test rows.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,7 +42,11 @@ def cross_validation_report(scores: DataFrame) -> DataFrame:
 
 def run_comparison(scores: DataFrame) -> DataFrame:
     """Per metric, its spread over the runs' test rows and the run that does best."""
-    values = {"accuracy": metrics.accuracy(), "roc_auc": F.col("roc_auc"), "pr_auc": F.col("pr_auc")}
+    values = {
+        "accuracy": metrics.accuracy(),
+        "roc_auc": F.col("roc_auc"),
+        "pr_auc": F.col("pr_auc"),
+    }
 
     def spread(metric: str, value: Column) -> Column:
         # Sums of doubles differ in their last bits from run to run; that must not break a tie.
@@ -60,7 +67,7 @@ def run_comparison(scores: DataFrame) -> DataFrame:
 
 
 def evaluation_documents(scores: DataFrame) -> DataFrame:
-    """One nested record per run: all measures of its test rows, and its pooled out-of-fold areas."""
+    """One nested record per run: the measures of its test rows and its out-of-fold areas."""
     is_test = F.col("is_test")
 
     def of_test(value: Column) -> Column:
@@ -70,8 +77,9 @@ def evaluation_documents(scores: DataFrame) -> DataFrame:
         return F.max(F.when(~is_test, value))
 
     n_rows = F.col("positives") + F.col("negatives")
+    sides = scores.withColumn("is_test", F.col("fold").isNull())
     per_run = (
-        metrics.evaluate(scores.withColumn("is_test", F.col("fold").isNull()), ["run_id", "is_test"])
+        metrics.evaluate(sides, ["run_id", "is_test"])
         .groupBy("run_id")
         .agg(
             or_zero(of_training(n_rows)).alias("n_train"),

@@ -25,7 +25,8 @@ def with_boundaries_passed(
     array_type = ArrayType(rows.schema[_VALUE].dataType)
     for level in reversed(range(len(boundaries).bit_length())):
         stride = 2**level
-        pivots = F.from_json(F.lit(f"[{','.join(boundaries[stride - 1 :: 2 * stride])}]"), array_type)
+        at_level = ",".join(boundaries[stride - 1 :: 2 * stride])
+        pivots = F.from_json(F.lit(f"[{at_level}]"), array_type)
         goes_right = flag(F.get(pivots, name) <= F.col(_VALUE))
         rows = rows.withColumn(name, 2 * F.col(name) + goes_right)
     return rows.drop(_VALUE)

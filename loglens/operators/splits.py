@@ -32,7 +32,7 @@ TRAIN, TEST = "train", "test"
 
 
 class _Lineup:
-    """The rows of each class in a seeded random order, counted in buckets of the hash's top bits."""
+    """The rows of each class in a seeded random order, counted by the hash's top bits."""
 
     def __init__(self, rows: DataFrame, label: Column, id_column: str, seed: int):
         draw = F.xxhash64(F.lit(seed).cast("long"), id_column)
@@ -188,7 +188,7 @@ def with_chronological_split(rows: DataFrame, test_share: float = DEFAULT_TEST_S
     if not n_rows:
         return rows.withColumn("split", F.lit(TRAIN))
     n_train = n_rows - held_out_quotas({0: n_rows}, test_share)[0]
-    ranked = running.with_running(rows.select(TIME, ROW_ID), [], order, {"rank": running.position()})
+    ranked = running.with_running(rows, [], order, {"rank": running.position()})
     first_test_row = ranked.where(F.col("rank") == n_train + 1).select(*order).collect()[0]
     is_test = sort_key(order) >= sort_key([F.lit(value).cast("long") for value in first_test_row])
     return rows.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))

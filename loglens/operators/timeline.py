@@ -210,7 +210,7 @@ def _sum_by_instant(
         tied = F.last(counter.time_if_counted(), True).over(running.rows_before(in_instant))
         columns[counter.so_far] = F.col(counter.so_far) + own
         columns[counter.previous] = F.coalesce(tied, counter.previous)
-    # Copies compress so well that Spark, going by bytes, would merge the slices into one task again.
+    # Copies compress so well that Spark, going by bytes, would merge their slices again.
     spread = rows.repartition(shuffle_partitions(rows.sparkSession), *instant)
     return spread.join(surroundings, instant, "left").withColumns(columns)
 

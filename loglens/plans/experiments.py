@@ -114,7 +114,8 @@ def sweep_seeds(
     for seed in dict.fromkeys(seeds):
         folder = files.join(run_folder, f"seed_{seed}")
         try:
-            result = SeedResult(seed, folder, train_and_save(examples, folder, seed=seed, folds=folds))
+            document = train_and_save(examples, folder, seed=seed, folds=folds)
+            result = SeedResult(seed, folder, document)
         except Exception as error:
             logger.exception("Seed %d failed; going on with the next", seed)
             result = SeedResult(seed, folder, error=str(error))
@@ -146,8 +147,11 @@ def _new_run_folder(spark: SparkSession, output_root: str) -> str:
     return folder
 
 
-def run_scoring(spark: SparkSession, input_path: str, output_path: str, model_path: str) -> DataFrame:
+def run_scoring(
+    spark: SparkSession, input_path: str, output_path: str, model_path: str
+) -> DataFrame:
     """Score a saved feature table with a saved model, and save the scores as Parquet."""
+    files.require_apart(spark, input_path, output_path)
     detector = training.as_detector(training.load_model(spark, model_path))
     table = require_columns(read_input(spark, input_path), detector.features)
     values = table.select(ROW_ID, *[feature_value(name).alias(name) for name in detector.features])

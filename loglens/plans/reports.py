@@ -74,7 +74,7 @@ def run_activity_report(spark: SparkSession, input_path: str, output_dir: str) -
 
 
 def save_profile(table: DataFrame, path: str) -> DataFrame:
-    """Save a table's profile as a sheet with a line per statistic; return it with a row per column."""
+    """Save a table's profile with a line per statistic; return it with a row per column."""
     profile = materialize(profiling.describe_all(table))
     write_csv(profiling.as_sheet(profile, table), path)
     return profile

@@ -36,13 +36,14 @@ RESULTS = {
 
 
 def run_merge_clean(spark: SparkSession, input_path: str, store_path: str) -> clean_log.LoadReport:
-    """Merge one load into a stored cleaned log. The load needs `row_id` and `load_date`."""
+    """Add the complete entries of one load that a stored cleaned log doesn't hold yet."""
     with Store(spark, store_path).commit() as commit:
-        return clean_log.merge_entries(commit, read_input(spark, input_path, number_rows=False))
+        load = read_input(spark, input_path, infer_types=False, number_rows=False)
+        return clean_log.merge_entries(commit, load)
 
 
 def run_refresh_features(spark: SparkSession, input_path: str, store_path: str) -> None:
-    """Bring a stored feature table up to date with one load, whose `row_id`s must be its own."""
+    """Bring a stored feature table up to date with one load, which must have `row_id`s."""
     with Store(spark, store_path).commit() as commit:
         feature_table.merge_features(commit, read_input(spark, input_path, number_rows=False))
 
@@ -60,7 +61,7 @@ def _trigger(every: str | None) -> Trigger:
 def run_stream(
     spark: SparkSession, input_path: str, store_path: str, job: str, every: str | None = None
 ) -> None:
-    """Run a streaming job on the files that arrive in a folder: at intervals, or until caught up."""
+    """Run a streaming job on the files that arrive in a folder, at intervals or until done."""
     chosen = STREAMING_JOBS[job]
     if chosen is jobs.LOG_FILES and not is_parquet(spark, input_path):
         stream = feeds.delivery_stream(spark, input_path)

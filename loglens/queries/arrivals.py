@@ -1,4 +1,4 @@
-"""Queries that feed a table to an incremental or streaming job and return what the job then holds."""
+"""Queries that feed a table to an incremental or streaming job and return its final result."""
 
 from collections.abc import Callable, Iterable
 
@@ -31,7 +31,7 @@ def _merged(
 
 
 def _streamed(spark: SparkSession, data_dir: str, table: str, job: jobs.StreamingJob) -> DataFrame:
-    stream = feeds.parquet_stream(spark, table_path(data_dir, table))
+    stream = feeds.table_stream(spark, table_path(data_dir, table))
     return job.catch_up(stream, Store(spark, scratch_path(spark)))
 
 
@@ -48,9 +48,10 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of each file's newest accepted delivery, after all loads of deliveries."""
+    """The records of each file's newest accepted delivery, after two loads in mixed order."""
     table = read_table(spark, data_dir, "log_files")
-    loads = feeds.loads_by_date(table, F.to_date("delivered_at"), n_loads=2)
+    comes_first = F.xxhash64("file_id") < 0
+    loads = [table.where(comes_first), table.where(~comes_first)]
     records = _merged(spark, loads, log_files.merge_deliveries).read(log_files.CURRENT_RECORDS)
     return records.select("file_name", "record_no", "file_id", *TEXT_COLUMNS)
 
@@ -105,7 +106,8 @@ def stream_score_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     models = read_table(spark, data_dir, "saved_models").where(F.col("model_id") == ONLINE_MODEL)
     detector = dict(read_detectors(models)).get(ONLINE_MODEL)
     if detector is None:
-        return constant_table(spark, [], "row_id bigint, load_date date, score double, prediction int")
+        schema = "row_id bigint, load_date date, score double, prediction int"
+        return constant_table(spark, [], schema)
     job, store = jobs.online_scoring(detector), Store(spark, scratch_path(spark))
     feeds.replay(_daily_loads(spark, data_dir), lambda stream: job.start(stream, store))
     return job.read(store)

@@ -67,13 +67,16 @@ SELECT
     coalesce(tp / nullif(tp + fp, 0), 0) AS "precision",
     coalesce(tp / nullif(tp + fn, 0), 0) AS recall
 FROM (
-    SELECT
-        *, CASE WHEN label IN (0, 1) AND isfinite(score) THEN (score >= 0.5)::INTEGER END AS prediction
+    SELECT *, CASE
+        WHEN label IN (0, 1) AND isfinite(score) THEN (score >= 0.5)::INTEGER
+    END AS prediction
     FROM detector_scores
 )
 GROUP BY run_id
 """
 
+_BACKWARD_VALUES = ", ".join(f"coalesce({name}, 0)" for name in BACKWARD_FEATURES)
+
 ARRIVAL_SCORES = f"""
 WITH logs AS {RAW_EVENTS},
 known AS (
@@ -89,7 +92,7 @@ known AS (
 cells AS (
     SELECT
         row_id, load_date, unnest({list(BACKWARD_FEATURES)}) AS feature,
-        unnest([{", ".join(f"coalesce({name}, 0)" for name in BACKWARD_FEATURES)}]::DOUBLE[]) AS value
+        unnest([{_BACKWARD_VALUES}]::DOUBLE[]) AS value
     FROM known
 )
 SELECT row_id, load_date, {SCORE} AS score, (score >= 0.5)::INTEGER AS prediction

@@ -23,12 +23,14 @@ def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copy of every entry of the status log; missing values equal each other."""
-    return cleaning.drop_duplicates(cleaning.mark_missing(read_table(spark, data_dir, "status_logs")))
+    logs = read_table(spark, data_dir, "status_logs")
+    return cleaning.drop_duplicates(cleaning.mark_missing(logs))
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the status log repeat an earlier one."""
-    return cleaning.duplicate_count(cleaning.mark_missing(read_table(spark, data_dir, "status_logs")))
+    logs = read_table(spark, data_dir, "status_logs")
+    return cleaning.duplicate_count(cleaning.mark_missing(logs))
 
 
 def fill_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +39,7 @@ def fill_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete entries that were recorded more than once, and how many copies cleaning drops."""
+    """The complete entries recorded more than once, and how many copies cleaning drops."""
     return cleaning.repeated_entries(read_table(spark, data_dir, "raw_logs"))
 
 

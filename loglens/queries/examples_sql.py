@@ -51,8 +51,8 @@ WHERE n_rows > 0
 
 BALANCED_WEIGHTS = """
 SELECT
-    row_id, label,
-    count(*) OVER () / (count(DISTINCT label) OVER () * count(*) OVER (PARTITION BY label)) AS weight
+    row_id, label, count(*) OVER ()
+        / (count(DISTINCT label) OVER () * count(*) OVER (PARTITION BY label)) AS weight
 FROM (SELECT row_id, coalesce(is_attack, 0) AS label FROM raw_logs)
 """
 
@@ -71,7 +71,8 @@ SELECT point_id, label, {_SCALED} FROM filled
 """
 
 FEATURES_BY_LABEL = f"""
-SELECT feature, is_attack AS label, {NUMBER_SUMMARY} FROM {FEATURE_CELLS} GROUP BY feature, is_attack
+SELECT feature, is_attack AS label, {NUMBER_SUMMARY}
+FROM {FEATURE_CELLS} GROUP BY feature, is_attack
 """
 
 FEATURE_HISTOGRAMS = f"SELECT * FROM {histogram(FEATURE_CELLS)}"

@@ -21,12 +21,13 @@ PARSED_FILES = r"""(
     )
 )"""
 
-_FIELDS = ", ".join(
-    f"""{present(f"fields[list_position(header, '{name}')]")} AS "{name}\"""" for name in TEXT_COLUMNS
-)
+
+def _field(name: str) -> str:
+    return present(f"fields[list_position(header, '{name}')]") + f' AS "{name}"'
+
 
 DELIVERED_RECORDS = f"""
-SELECT file_id, record_no, file_name, {_FIELDS}
+SELECT file_id, record_no, file_name, {", ".join(map(_field, TEXT_COLUMNS))}
 FROM (
     SELECT *, unnest(records) AS fields, generate_subscripts(records, 1) AS record_no
     FROM {PARSED_FILES} WHERE absent = []

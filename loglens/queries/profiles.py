@@ -25,7 +25,8 @@ def events_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per event and events per minute in one table, told apart by `report`."""
-    found = reports.run_activity_report(spark, table_path(data_dir, "raw_logs"), scratch_path(spark))
+    source = table_path(data_dir, "raw_logs")
+    found = reports.run_activity_report(spark, source, scratch_path(spark))
 
     def as_report(counts: DataFrame, name: str) -> DataFrame:
         return counts.select(F.lit(name).alias("report"), F.col(name).alias("bucket"), "count")
@@ -87,8 +88,9 @@ def profile_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, deviation, extremes and exact quartiles of each feature of the labelled points."""
-    return profiling.describe_numeric(read_table(spark, data_dir, "labelled_points"), POINT_FEATURES)
+    """Count, mean, deviation, extremes and exact quartiles of each feature of the points."""
+    points = read_table(spark, data_dir, "labelled_points")
+    return profiling.describe_numeric(points, POINT_FEATURES)
 
 
 def describe_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +100,8 @@ def describe_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean reading of each category."""
-    return distributions.group_means(read_table(spark, data_dir, "measurements"), "category", "value")
+    readings = read_table(spark, data_dir, "measurements")
+    return distributions.group_means(readings, "category", "value")
 
 
 def value_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,9 @@ _TIME = r"""
         WHEN regexp_full_match("timestamp",
             '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)?')
         THEN try_cast(regexp_extract("timestamp", '^.{19}(\.\d+)?') AS TIMESTAMP) - coalesce(
-            try_cast(ltrim(regexp_extract("timestamp", '[+-]\d\d:\d\d$'), '+') || ':00' AS INTERVAL),
+            try_cast(
+                ltrim(regexp_extract("timestamp", '[+-]\d\d:\d\d$'), '+') || ':00' AS INTERVAL
+            ),
             INTERVAL 0 SECOND)
         WHEN regexp_full_match("timestamp", '\d\d?/\d\d?/\d\d ([01]?\d|2[0-3]):[0-5]\d')
         THEN try_strptime(regexp_replace("timestamp", '/(\d\d) ', '/20\1 '), '%m/%d/%Y %H:%M')
@@ -62,7 +64,8 @@ READINGS = f"""(
 ENTRY = '"timestamp", event, "user", ip, is_attack'
 COMPLETE_ROWS = f"(SELECT * FROM {RAW_ROWS} WHERE COLUMNS(*) IS NOT NULL)"
 CLEAN_ROWS = f"""(
-    SELECT * FROM {COMPLETE_ROWS} QUALIFY row_number() OVER (PARTITION BY {ENTRY} ORDER BY row_id) = 1
+    SELECT * FROM {COMPLETE_ROWS}
+    QUALIFY row_number() OVER (PARTITION BY {ENTRY} ORDER BY row_id) = 1
 )"""
 
 # The same with the time as `ts` and, in microseconds, `us`, and with `ip_clean`, `is_valid_ipv4`.
@@ -113,7 +116,8 @@ def feature_table(events: str) -> str:
         count(ts) OVER (PARTITION BY ip_clean, hour(ts)) AS events_per_ip_hour,
         {neighbour_columns("ip_clean")},
         coalesce(hour(ts) IN (
-            SELECT hour(ts) FROM logs WHERE ts IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 3
+            SELECT hour(ts) FROM logs WHERE ts IS NOT NULL
+            GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 3
         ), false)::INTEGER AS is_peak_hour
     FROM logs
 )"""

@@ -20,7 +20,8 @@ ABSENT_COLUMNS, SURPLUS_FIELDS = "absent columns", "surplus fields"
 def as_deliveries(whole_files: DataFrame) -> DataFrame:
     """Deliveries from a batch or streaming text scan that has one row per file.
 
-    A file's id is a hash of its path and its time, so it is the same on every run.
+    A file's id is a hash of its path and its time, so it is the same on every run. Spark skips
+    files of zero bytes.
     """
     path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
     return whole_files.select(
@@ -67,14 +68,12 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
         for name in TEXT_COLUMNS
     }
     accepted, reason = F.col("accepted"), F.col("reason")
+    too_wide = F.size("fields") > F.col("width")
     checked = with_header_check(deliveries).withColumns(places)
     records = (
         _with_records(checked, F.when(accepted, F.col("content")))
         .where(~F.col("record_no").eqNullSafe(0))
-        .withColumn(
-            "reason",
-            F.when(~accepted, ABSENT_COLUMNS).when(F.size("fields") > F.col("width"), SURPLUS_FIELDS),
-        )
+        .withColumn("reason", F.when(~accepted, ABSENT_COLUMNS).when(too_wide, SURPLUS_FIELDS))
         .withColumns({n: csv_text.unquote(F.get("fields", f"{n}_index")) for n in TEXT_COLUMNS})
     )
     return records.select(

@@ -70,7 +70,7 @@ def _typed(text: DataFrame, path: str, infer_types: bool) -> DataFrame:
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
-    """Turn file positions into a `row_id` from 1, by shifting each block past the ones before it."""
+    """Turn file positions into a `row_id` from 1, shifting each block past those before it."""
     block = [csv.FILE, csv.BLOCK]
     blocks = materialize(
         rows.groupBy(*block).agg(F.count("*").alias("size"), F.max(csv.OFFSET).alias("last"))

@@ -70,8 +70,8 @@ class Store:
             manifest["batch_id"] = batch_id
         with scratch_scope(self.spark):
             yield Commit(self, manifest)
-        name = f"{manifest['version']:010d}.json"
-        files.publish_text(self.spark, files.join(self.path, _MANIFESTS, name), json.dumps(manifest))
+        path = files.join(self.path, _MANIFESTS, f"{manifest['version']:010d}.json")
+        files.publish_text(self.spark, path, json.dumps(manifest))
 
     def compact(self) -> None:
         """Rewrite every table as one folder, so that reads no longer have to merge commits."""
@@ -92,7 +92,8 @@ class Store:
 
     def _manifest(self) -> dict:
         folder = files.join(self.path, _MANIFESTS)
-        published = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
+        names = files.list_names(self.spark, folder)
+        published = [name for name in names if name.endswith(".json")]
         if not published:
             return {"version": 0, "batch_id": -1, "tables": {}}
         return json.loads(files.read_text(self.spark, files.join(folder, published[-1])))
@@ -115,6 +116,9 @@ class Commit:
         Earlier rows with a key that `remove` holds are gone, whether or not `rows` replaces them.
         """
         schema = rows.schema
+        earlier = self._manifest["tables"].get(table.name)
+        if earlier and _types(StructType.fromJson(earlier["schema"])) != _types(schema):
+            raise ValueError(f"The load's columns differ from those stored in {table.name}")
         if remove is not None:
             markers = remove.select(*table.key, F.lit(True).alias(_REMOVED))
             rows = rows.unionByName(markers, allowMissingColumns=True)
@@ -124,12 +128,11 @@ class Commit:
         path = files.join(self._store.path, table.name, folder)
         rows.write.parquet(path, partitionBy=table.partition_by)
 
-        earlier = self._manifest["tables"].get(table.name, {"folders": []})["folders"]
         self._manifest["tables"][table.name] = {
             "key": table.key,
             "partition_by": table.partition_by,
             "schema": schema.jsonValue(),
-            "folders": [*earlier, folder],
+            "folders": [*earlier["folders"], folder] if earlier else [folder],
         }
         return _read(self._store, table, schema, [folder])
 
@@ -139,6 +142,10 @@ class Commit:
         self.write(table, rows)
 
 
+def _types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 def _read(store: Store, table: Table, schema: StructType, folders: list[str]) -> DataFrame:
     base = files.join(store.path, table.name)
     stored_schema = StructType(list(schema)).add(_REMOVED, "boolean").add(_COMMIT, "string")

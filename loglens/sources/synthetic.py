@@ -37,7 +37,11 @@ def generate_values(
 
 
 def generate_labelled(
-    spark: SparkSession, n_rows: int = 400, n_features: int = 5, n_informative: int = 3, seed: int = 0
+    spark: SparkSession,
+    n_rows: int = 400,
+    n_features: int = 5,
+    n_informative: int = 3,
+    seed: int = 0,
 ) -> DataFrame:
     """Points in two normal clusters, which lie apart along the first `n_informative` features."""
     label = (_uniform(seed, "label") < 0.5).cast("int")

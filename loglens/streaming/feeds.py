@@ -1,14 +1,14 @@
 """Streams to run the jobs on: folders that files arrive in, and replays of stored tables."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from loglens.incremental.pruning import distinct_dates
+from loglens.incremental.pruning import as_date, distinct_days
 from loglens.operators.skew import parallel_tasks
-from loglens.sources import files
 from loglens.sources.deliveries import as_deliveries
 from loglens.sources.scratch import scratch_path, scratch_scope
 
@@ -22,15 +22,26 @@ def _batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_TASK * parallel_tasks(spark)
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The Parquet files at a path, present and future, read in place in batches of bounded size."""
-    schema = schema or spark.read.parquet(path).schema
-    if files.is_file(spark, path):
-        # The file source takes folders and patterns, but not a plain file.
-        folder, slash, name = path.rpartition("/")
-        path = f"{files.literal_pattern(folder)}{slash}{{{files.literal_pattern(name)}}}"
+def parquet_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The Parquet files of a folder, present and future, in batches of bounded size."""
     reader = spark.readStream.option("maxBytesPerTrigger", _batch_bytes(spark))
-    return reader.schema(schema).parquet(path)
+    return reader.schema(spark.read.parquet(folder).schema).parquet(folder)
+
+
+def table_stream(spark: SparkSession, path: str, n_batches: int = REPLAY_LOADS) -> DataFrame:
+    """A stored table as a stream of a few micro-batches, to backfill a job or to rehearse it.
+
+    Batches consist of whole files. A table with enough files is read in place; a smaller one is
+    first copied into more files, with its rows unchanged.
+    """
+    table = spark.read.parquet(path)
+    if len(table.inputFiles()) < n_batches:
+        path = scratch_path(spark)
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(path)
+        table = spark.read.schema(table.schema).parquet(path)
+    per_batch = math.ceil(len(table.inputFiles()) / n_batches)
+    reader = spark.readStream.option("maxFilesPerTrigger", per_batch)
+    return reader.schema(table.schema).parquet(path)
 
 
 def load_stream(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
@@ -46,17 +57,17 @@ def delivery_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def loads_by_date(table: DataFrame, date: Column, n_loads: int = REPLAY_LOADS) -> list[DataFrame]:
     """Cut a table into loads of whole, ascending, non-null dates; fewer if it has fewer dates."""
-    dates = sorted(distinct_dates(table, date))
-    n_loads = min(n_loads, len(dates))
-    groups = [
-        dates[index * len(dates) // n_loads : (index + 1) * len(dates) // n_loads]
-        for index in range(n_loads)
-    ]
-    return [table.where(date.between(group[0], group[-1])) for group in groups] or [table]
+    days = sorted(distinct_days(table, date))
+    n_loads = min(n_loads, len(days))
+    loads = []
+    for index in range(n_loads):
+        own = days[index * len(days) // n_loads : (index + 1) * len(days) // n_loads]
+        loads.append(table.where(date.between(as_date(own[0]), as_date(own[-1]))))
+    return loads or [table]
 
 
 def replay(loads: Sequence[DataFrame], start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Backfill a job that depends on the order of arrival: deliver each load, then let it catch up."""
+    """Backfill a job that depends on the order of arrival: it catches up after each load."""
     spark = loads[0].sparkSession
     with scratch_scope(spark):
         inbox = scratch_path(spark)

@@ -16,11 +16,14 @@ NAN, INFINITY = float("nan"), float("inf")
 GATEWAY = "192.0.2.1"
 
 ODD_TIMESTAMPS = [
-    *(None, "", "NA", "2025", "10:05", "2025-03-07", " 2025-03-07 09:00:00", "2025-03-07 09:00:00\n"),
+    *(None, "", "NA", "2025", "10:05", "2025-03-07"),
+    *(" 2025-03-07 09:00:00", "2025-03-07 09:00:00\n"),
     *("2025-02-30 08:15:00", "2025-03-07 24:00:00", "2025-03-07 23:59:60", "0000-00-00 00:00:00"),
     *("2025-03-07 09:00:00.1234567", "13/1/25 9:05", "2/29/25 9:05", "3/7/2025 9:05", "3/7/25 9:5"),
-    *("2/29/24 0:00", "12/31/99 23:59", "03/07/25 09:05", "2000-01-01 00:00:07", "٢٠٢٥-03-07 09:00:00"),
-    *("1969-12-31 23:59:59.5", "2025-03-09 02:30:00", "2025-03-08T01:00:00+14:00"),
+    *("2/29/24 0:00", "12/31/99 23:59", "03/07/25 09:05", "2000-01-01 00:00:07"),
+    *("٢٠٢٥-03-07 09:00:00", "1969-12-31 23:59:59.5"),
+    *("2025-03-09 02:30:00", "2025-03-08T01:00:00+14:00"),
+    *("0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-31 23:59:59"),
 ]
 EVENTS = [
     *["sign_in", "file_read", "error", "admin"] * 5,
@@ -33,6 +36,7 @@ OTHER_IPS = [
     *(f" {GATEWAY}\t", f"\u00a0{GATEWAY}\n", "07.0.2.1", "007.0.2.1", "192.0.2.256", "2001:db8::1"),
     *("192.0.2.1:22", "host-a", " ", " nan ", "N/A", None),
 ]
+NUMBER_COLUMNS = [["1", "-20", "+3"], ["1", ".5", "1e-04", "2."], ["9" * 19], ["1,000"], ["NA"]]
 STATUSES = [*["ok", "warning", "error"] * 4, "Error", "error ", "WARNING", "NULL", None]
 
 
@@ -87,7 +91,7 @@ def _file_content(rng):
             ["event"],
         ]
     )
-    sizes = rng.choice([["1", "-20", "+3"], ["1", ".5", "1e-04", "2."], ["9" * 19], ["1,000"], ["NA"]])
+    sizes = rng.choice(NUMBER_COLUMNS)
     flags = rng.choice([["true", "FALSE", ""], ["true", "1"]])
     ending = rng.choice(["\n", "\r\n"])
     text = io.StringIO()

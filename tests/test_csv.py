@@ -41,7 +41,8 @@ def test_files_bind_by_their_own_header_and_are_numbered_in_name_order(spark, tm
 
 
 def test_a_large_file_is_divided_among_tasks_and_keeps_its_order(spark, tmp_path):
-    path = write_files(tmp_path, big="n,event\n" + "".join(f'{n},"a, b"\n' for n in range(1, 20_001)))
+    lines = [f'{n},"a, b"' for n in range(1, 20_001)]
+    path = write_files(tmp_path, big="\n".join(["n,event", *lines]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
         assert scan_csv(spark, path).rdd.getNumPartitions() > 10
         assert rows_of(read_input(spark, path)) == [(n, n, "a, b") for n in range(1, 20_001)]

@@ -10,26 +10,33 @@ from pyspark.sql import functions as F
 from loglens.detector import scoring, training, validation
 from loglens.detector.anomaly import anomaly_scores
 from loglens.detector.examples import ensure_label, make_examples, select_features
-from loglens.detector.scaling import with_balanced_weights
+from loglens.detector.scaling import standardize, with_balanced_weights
 from loglens.operators import splits
 from loglens.operators.features import BACKWARD_FEATURES
 from loglens.queries import behaviour_sql, detectors
 from loglens.schema import MODEL_FEATURES, POINT_FEATURES
 from loglens.sources.synthetic import generate_labelled, generate_values
-from loglens.sources.tables import read_table
 from tests.brute_force import ExactLogistic, average_precision, roc_auc
 from tests.support import by_key, run_sql
 
+NOT_FINITE = [np.nan, np.inf, -np.inf]
+
 
 @pytest.fixture(scope="module")
 def table(data_dir):
-    return run_sql(behaviour_sql.FEATURE_TABLE, data_dir).to_pandas().set_index("row_id").sort_index()
+    features = run_sql(behaviour_sql.FEATURE_TABLE, data_dir)
+    return features.to_pandas().set_index("row_id").sort_index()
 
 
-@pytest.fixture(scope="module")
-def points(data_dir):
-    labelled = run_sql("SELECT * FROM labelled_points WHERE label IN (0, 1)", data_dir)
-    return labelled.to_pandas().set_index("point_id").fillna(0).sort_index()
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def points_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def points(points_dir):
+    labelled = run_sql("SELECT * FROM labelled_points WHERE label IN (0, 1)", points_dir)
+    return labelled.to_pandas().set_index("point_id").replace(NOT_FINITE, 0).sort_index()
 
 
 @pytest.fixture
@@ -73,17 +80,18 @@ def test_the_detector_reaches_the_minimum(spark, data_dir, table):
     assert reached == pytest.approx(exact.minimum, rel=1e-5)
 
 
-def test_plain_coefficients_reach_the_minimum(spark, data_dir, points):
-    terms = by_key(detectors.fit_plain_coefficients(spark, data_dir), "term")
-    exact = ExactLogistic(matrix(points, POINT_FEATURES), points["label"].to_numpy(), baseline=False)
+def test_plain_coefficients_reach_the_minimum(spark, points_dir, points):
+    terms = by_key(detectors.fit_plain_coefficients(spark, points_dir), "term")
+    values = matrix(points, POINT_FEATURES)
+    exact = ExactLogistic(values, points["label"].to_numpy(), baseline=False)
     assert list(terms) == [*POINT_FEATURES, "intercept"]
     assert {term["n_rows"] for term in terms.values()} == {len(points)}
     reached = exact.objective([term["coefficient"] for term in terms.values()])
     assert reached == pytest.approx(exact.minimum, rel=1e-6)
 
 
-def test_the_plain_classifier_learns_from_its_training_rows(spark, data_dir, points):
-    found = indexed(detectors.train_plain_classifier(spark, data_dir), "point_id")
+def test_the_plain_classifier_learns_from_its_training_rows(spark, points_dir, points):
+    found = indexed(detectors.train_plain_classifier(spark, points_dir), "point_id")
     is_test = found["split"] == "test"
     assert found["label"].equals(points["label"])
     assert is_test.sum() == math.ceil(len(points) / 4)
@@ -201,6 +209,14 @@ def test_training_needs_both_classes(clusters):
         validation.out_of_fold(clusters.with_rows(lone_attack))
 
 
+def test_scaling_needs_labelled_rows_and_ignores_the_others(clusters):
+    unlabelled = clusters.rows.withColumns({"label": F.lit(None).cast("int"), "f0": F.lit(1e9)})
+    alone = standardize(clusters.rows, ["f0"]).collect()
+    together = standardize(clusters.rows.union(unlabelled), ["f0"]).take(400)
+    assert [row.f0 for row in together] == pytest.approx([row.f0 for row in alone])
+    assert {row.f0 for row in standardize(unlabelled, ["f0"]).collect()} == {None}
+
+
 def test_a_single_class_weighs_one(clusters):
     weighted = with_balanced_weights(clusters.rows.where("label = 1"))
     assert {row.weight for row in weighted.collect()} == {1.0}
@@ -246,5 +262,6 @@ def test_practice_tables_have_their_distributions(spark):
     shares = values["category"].value_counts(normalize=True).to_dict()
     assert shares == pytest.approx(dict.fromkeys("ABC", 1 / 3), abs=0.02)
     assert values.equals(generate_values(spark, 30_000, seed=1).toPandas())
-    means = generate_labelled(spark, 30_000).toPandas().groupby("label")[list(POINT_FEATURES)].mean()
+    labelled = generate_labelled(spark, 30_000).toPandas()
+    means = labelled.groupby("label")[list(POINT_FEATURES)].mean()
     assert (means.loc[1] - means.loc[0]).tolist() == pytest.approx([2, 2, 2, 0, 0], abs=0.05)

@@ -18,7 +18,8 @@ from tests.support import records
 
 def evaluate(spark, function, values, data_type="string"):
     table = spark.createDataFrame([(value,) for value in values], f"value {data_type}")
-    return [row["result"] for row in records(table.select(function(F.col("value")).alias("result")))]
+    results = table.select(function(F.col("value")).alias("result"))
+    return [row["result"] for row in records(results)]
 
 
 def check(spark, function, cases, data_type="string"):
@@ -56,8 +57,9 @@ def test_other_text_gives_no_time(spark):
         *(None, "", "x", "10:05", "2025", "2025-03-07", "2025-03-07 09:05", "2025-3-7 09:05:01"),
         *(" 2025-03-07 09:05:01", "2025-03-07 09:05:01\n", "2025-03-07 09:05:01 UTC"),
         *("2025-03-07 09:05:01.", "2025-03-07 09:05:01.1234567", "2025-03-07t09:05:01"),
-        *("2025-02-29 00:00:00", "2025-03-07 24:00:00", "2025-03-07 23:59:60", "0000-01-01 00:00:00"),
-        *("2025-03-07T09:05:01+02:60", "13/1/25 9:05", "2/29/25 9:05", "3/7/25 24:00", "3/7/2025 9:05"),
+        *("2025-02-29 00:00:00", "2025-03-07 24:00:00", "2025-03-07 23:59:60"),
+        *("0000-01-01 00:00:00", "2025-03-07T09:05:01+02:60"),
+        *("13/1/25 9:05", "2/29/25 9:05", "3/7/25 24:00", "3/7/2025 9:05"),
     ]
     check(spark, times.parse_time, dict.fromkeys(texts))
 
@@ -93,8 +95,8 @@ def test_addresses_lose_unicode_white_space(spark):
 
 def test_ipv4_validity(spark):
     valid = ["0.0.0.0", "255.255.255.255", "01.2.3.4", "199.249.250.99"]
-    invalid = ["001.2.3.4", "1.2.3.256", "1.2.3", "1.2.3.4.5", "1.2.3.4\n", "::1", "١.2.3.4", "", None]
-    check(spark, is_valid_ipv4, {**dict.fromkeys(valid, 1), **dict.fromkeys(invalid, 0)})
+    invalid = ["001.2.3.4", "1.2.3.256", "1.2.3", "1.2.3.4.5", "1.2.3.4\n", "::1", "١.2.3.4", ""]
+    check(spark, is_valid_ipv4, {**dict.fromkeys(valid, 1), **dict.fromkeys(invalid, 0), None: 0})
 
 
 def test_proxy_label_ignores_case_only(spark):

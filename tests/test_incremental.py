@@ -1,4 +1,4 @@
-"""Merges and streams give the whole-table result however the rows are cut, ordered or interrupted."""
+"""Merges and streams give the whole-table result however they are cut, ordered or stopped."""
 
 from dataclasses import replace
 from datetime import date
@@ -8,9 +8,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from loglens import cli
+from loglens.detector import training
+from loglens.detector.examples import make_examples
 from loglens.detector.scoring import read_detectors
 from loglens.incremental import clean_log, feature_table, log_files, neighbours, scores, sessions
-from loglens.operators.features import build_features
+from loglens.operators.features import BACKWARD_FEATURES, build_features
 from loglens.queries import arrivals_sql, files_sql, profiles_sql
 from loglens.schema import BOOKKEEPING_COLUMNS
 from loglens.sources.store import Store
@@ -86,7 +88,8 @@ def test_merging_a_load_twice_adds_nothing(logs, awkward_dir, store):
     assert_matches_sql(clean_log.read_entries(store), arrivals_sql.FIRST_LOADED_COPIES, awkward_dir)
     assert reports[0].received + reports[1].received == logs.count()
     assert reports[0].added + reports[1].added == clean_log.read_entries(store).count()
-    assert reports[2] == replace(reports[1], repeated=reports[1].repeated + reports[1].added, added=0)
+    complete = reports[1].received - reports[1].incomplete
+    assert reports[2] == replace(reports[1], repeated=complete, added=0)
 
 
 def test_the_feature_table_is_right_after_every_load(logs, store):
@@ -105,7 +108,8 @@ def made_up_log(spark, timestamps):
 
 
 def test_a_late_row_rewrites_only_its_neighbours(spark, store):
-    times = {100 * day + hour: f"3/{day}/25 {hour}:00" for day in (1, 2, 8, 9) for hour in (6, 7, 8)}
+    days, hours = (1, 2, 8, 9), (6, 7, 8)
+    times = {100 * day + hour: f"3/{day}/25 {hour}:00" for day in days for hour in hours}
     merge(store, feature_table.merge_features, made_up_log(spark, times))
     earlier_files = set(store.read(neighbours.ROWS).inputFiles())
     merge(store, feature_table.merge_features, made_up_log(spark, {1: "3/5/25 12:00"}))
@@ -128,7 +132,8 @@ def test_the_newest_delivery_wins_in_any_order(spark, awkward_dir, store):
     expected = records(run_sql(arrivals_sql.NEWEST_DELIVERY_RECORDS, awkward_dir))
     assert_same_rows(records(store.read(log_files.CURRENT_RECORDS)), expected)
     refused = store.read(log_files.QUARANTINE).where("record_no IS NULL")
-    statement = f"SELECT file_id, absent_columns FROM ({files_sql.FILE_VALIDATION}) WHERE NOT accepted"
+    statement = f"""
+        SELECT file_id, absent_columns FROM ({files_sql.FILE_VALIDATION}) WHERE NOT accepted"""
     assert_matches_sql(refused.select("file_id", "absent_columns"), statement, awkward_dir)
 
 
@@ -161,8 +166,38 @@ def test_csv_files_are_streamed_from_a_folder_once_each(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     for user in ("ann", "ben"):
         # A made-up delivery of one record.
-        (tmp_path / "inbox" / f"{user}.csv").write_text(f"timestamp,event,user,ip\nt,login,{user},x\n")
+        content = f"timestamp,event,user,ip\nt,login,{user},x\n"
+        (tmp_path / "inbox" / f"{user}.csv").write_text(content)
         cli.run(spark, ["stream", inbox, store, "log-files"])
     assert len(cli.run(spark, ["compact", store])) == 4
     loaded = cli.run(spark, ["snapshot", store, snapshot, "log-files"])
     assert sorted(row.user for row in loaded.collect()) == ["ann", "ben"]
+
+
+def test_csv_loads_are_merged_from_the_command_line(spark, tmp_path):
+    # Made-up loads: the second repeats an entry of the first and adds one a minute before it.
+    header, entry = "row_id,timestamp,event,user,ip\n", "3/7/25 9:01,login,ann,192.0.2.1\n"
+    loads = [f"{header}1,{entry}", f"{header}2,{entry}3,{entry.replace('9:01', '9:00')}"]
+    commands = {
+        "merge-clean": ("clean-log", "row_id", [1, 3]),
+        "refresh-features": ("features", "events_prev_10min", [0, 1, 2]),
+        "upsert-files": ("current-files", "timestamp", ["3/7/25 9:00", "3/7/25 9:01"]),
+    }
+    for load in loads:
+        (tmp_path / "load.csv").write_text(load)
+        for command in commands:
+            cli.run(spark, [command, str(tmp_path / "load.csv"), str(tmp_path / command)])
+    for command, (result, name, expected) in commands.items():
+        table = cli.run(spark, ["snapshot", str(tmp_path / command), str(tmp_path / "out"), result])
+        assert sorted(row[name] for row in table.collect()) == expected
+
+
+def test_a_trained_model_scores_a_stream(spark, logs, tmp_path):
+    inbox, store, model = (str(tmp_path / name) for name in ("inbox", "store", "model"))
+    logs.where("load_date = DATE '2025-03-07'").write.parquet(inbox)
+    features = build_features(spark.read.parquet(inbox))
+    fit = training.fit_logistic(make_examples(features, "is_attack", BACKWARD_FEATURES))
+    training.save_model(spark, fit.model, model)
+    cli.run(spark, ["stream-score", inbox, store, model])
+    found = cli.run(spark, ["snapshot", store, str(tmp_path / "out"), "scores"])
+    assert_same_rows(records(found), records(fit.detector.apply(features).select(found.columns)))

@@ -42,12 +42,12 @@ def log(tmp_path):
 
 @pytest.fixture
 def feature_file(tmp_path):
-    lines = [
-        f"{'error' if n % 5 == 0 else 'login'},{n % 24},{n % 7 + 3 * (n % 5 == 0) or ''},x,{int(n == 0)}"
-        for n in range(200)
-    ]
+    lines = ["event,hour,count_per_ip,weekday,one_attack"]
+    for n in range(200):
+        event, count = ("error", n % 7 + 3) if n % 5 == 0 else ("login", n % 7 or "")
+        lines.append(f"{event},{n % 24},{count},x,{int(n == 0)}")
     path = tmp_path / "features.csv"
-    path.write_text("\n".join(["event,hour,count_per_ip,weekday,one_attack", *lines]))
+    path.write_text("\n".join(lines))
     return path
 
 
@@ -96,7 +96,9 @@ def test_the_profile_of_a_text_log_has_four_lines(run, tmp_path, caplog):
 
 def test_activity_is_saved_in_chart_order(run, log, tmp_path):
     run("activity", log, tmp_path)
-    assert csv_text(tmp_path / "event_counts") == "event,count\nlogin,3\ndownload,1\nlogn,1\nlogout,1\n"
+    assert csv_text(tmp_path / "event_counts") == (
+        "event,count\nlogin,3\ndownload,1\nlogn,1\nlogout,1\n"
+    )
     assert csv_text(tmp_path / "events_per_minute") == (
         "minute,count\n2025-03-07 08:10,0\n2025-03-07 10:00,1\n"
         "2025-03-07 10:05,2\n2025-03-07 10:10,2\n"

@@ -45,7 +45,8 @@ def test_trillions_of_rows_do_not_overflow(spark):
 
 def test_report_of_a_rare_class(spark):
     rows = [(0.0, 0)] * 2554 + [(1.0, 0)] * 2204 + [(0.0, 1)] * 124 + [(1.0, 1)] * 118
-    report = {row.entry: row for row in metrics.classification_report(scores_of(spark, rows)).collect()}
+    entries = metrics.classification_report(scores_of(spark, rows)).collect()
+    report = {row.entry: row for row in entries}
     assert report["0"][2:] == pytest.approx((0.953697, 0.536780, 0.686928, 4758, 0.5344), abs=1e-6)
     assert report["1"][2:] == pytest.approx((0.050818, 0.487603, 0.092044, 242, 0.5344), abs=1e-6)
     assert report["macro avg"].f1 == pytest.approx(0.389486, abs=1e-6)

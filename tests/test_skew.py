@@ -68,7 +68,8 @@ def test_timelines_equal_brute_force(spark, either_route, pattern):
 
 def test_the_span_is_a_parameter(spark):
     rows = [(index, "a", index * 30 * MINUTE, None) for index in range(4)]
-    result = Timelines.of(timeline_table(spark, rows), "key").with_neighbours(span_minutes=60).rows()
+    timelines = Timelines.of(timeline_table(spark, rows), "key")
+    result = timelines.with_neighbours(span_minutes=60).rows()
     assert [row.events_prev_60min for row in result.orderBy("row_id").collect()] == [0, 1, 2, 2]
 
 

@@ -91,7 +91,8 @@ def test_folds_lie_within_the_training_rows_of_the_same_split(spark):
 
 
 def test_fewer_rows_than_folds(spark):
-    assert sorted(assignment(splits.with_stratified_folds(labelled(spark, 2, 1))).values()) == [0, 1, 2]
+    folds = assignment(splits.with_stratified_folds(labelled(spark, 2, 1)))
+    assert sorted(folds.values()) == [0, 1, 2]
 
 
 def test_a_chronological_split_breaks_ties_by_row_id(spark):
@@ -100,7 +101,8 @@ def test_a_chronological_split_breaks_ties_by_row_id(spark):
         F.timestamp_seconds((F.col("id") < -40).cast("int")).alias("timestamp_parsed"),
     )
     sides = assignment(splits.with_chronological_split(table))
-    assert {key for key, side in sides.items() if side == "test"} == {*range(-50, -40), *range(35, 51)}
+    held_out = {key for key, side in sides.items() if side == "test"}
+    assert held_out == {*range(-50, -40), *range(35, 51)}
 
 
 def test_bad_input_fails_clearly(spark):

@@ -52,6 +52,12 @@ def test_an_unwritten_table_is_reported(store):
         store.read(COUNTS)
 
 
+def test_a_load_with_other_columns_is_refused(store):
+    fill(store)
+    with pytest.raises(ValueError, match="columns differ"), store.commit() as commit:
+        commit.write(COUNTS, store.spark.createDataFrame([("a", 0.5)], "name string, n double"))
+
+
 def test_a_stopped_load_changes_no_table(store):
     fill(store)
     with pytest.raises(KeyboardInterrupt), store.commit(batch_id=5) as commit:
