@@ -11,7 +11,14 @@ from loglens.concurrency import side_by_side
 from loglens.detector.examples import Examples, make_examples
 from loglens.detector.scaling import TrainingStatistics
 from loglens.detector.scoring import score_of
-from loglens.detector.training import DEFAULT_C, Fit, fit_logistic, fit_plain
+from loglens.detector.training import (
+    DEFAULT_C,
+    Fit,
+    fit_baseline,
+    fit_logistic,
+    fit_plain,
+    principal_axes,
+)
 from loglens.functions.labels import DEFAULT_THRESHOLD
 from loglens.functions.numbers import flag
 from loglens.operators import metrics, splits
@@ -37,7 +44,8 @@ def fit_each(examples: Examples, tasks: Sequence[tuple[Column, float]]) -> list[
     """
     spark = examples.rows.sparkSession
     parallel = int(spark.conf.get(PARALLEL_FITS_SETTING, str(DEFAULT_PARALLEL_FITS)))
-    fits = [partial(fit_logistic, examples.where(condition), c) for condition, c in tasks]
+    axes = principal_axes(examples)
+    fits = [partial(fit_logistic, examples.where(rows), c, axes=axes) for rows, c in tasks]
     return side_by_side(spark, *fits, at_most=parallel)
 
 
@@ -135,7 +143,7 @@ def backtest(
         .materialized()
     )
     rows = splits.with_chronological_split(examples.rows, test_share)
-    fit = fit_logistic(examples.with_rows(rows.where(F.col("split") == splits.TRAIN)))
+    fit = fit_baseline(examples.with_rows(rows.where(F.col("split") == splits.TRAIN)))
     later = fit.detector.apply(rows.where(F.col("split") == splits.TEST))
     scored = materialize(later.select(ROW_ID, "label", "score", "prediction", "split"))
     quality = metrics.evaluate(scored, ["split"]).select("roc_auc", "pr_auc", *metrics.CELLS)

@@ -72,7 +72,7 @@ def files_to_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the detector to the whole log and save it; the terms of the model as loaded again."""
     path = scratch_path(spark)
-    fit = training.fit_logistic(attack_examples(spark, data_dir).materialized())
+    fit = training.fit_baseline(attack_examples(spark, data_dir).materialized())
     training.save_model(spark, fit.model, path)
     detector = training.as_detector(training.load_model(spark, path))
     rows = [*detector.terms, ("intercept", None, None, detector.intercept)]

@@ -14,6 +14,7 @@ from loglens.detector.scaling import standardize, with_balanced_weights
 from loglens.operators import splits
 from loglens.operators.features import BACKWARD_FEATURES
 from loglens.queries import behaviour_sql, detectors
+from loglens.queries.examples import attack_examples
 from loglens.schema import MODEL_FEATURES, POINT_FEATURES
 from loglens.sources.synthetic import generate_labelled, generate_values
 from tests.brute_force import ExactLogistic, average_precision, roc_auc
@@ -183,7 +184,7 @@ def test_a_planted_outlier_ranks_first_with_its_reason(clusters):
 def test_a_saved_model_replaces_the_last_and_scores_the_same(spark, clusters, tmp_path):
     path = str(tmp_path / "model")
     training.save_model(spark, training.fit_plain(clusters).model, path)
-    fit = training.fit_logistic(clusters)
+    fit = training.fit_logistic(clusters, axes=training.principal_axes(clusters, min_rows=0))
     training.save_model(spark, fit.model, path)
     model = training.load_model(spark, path)
     assert training.as_detector(model) == fit.detector
@@ -193,7 +194,23 @@ def test_a_saved_model_replaces_the_last_and_scores_the_same(spark, clusters, tm
 
 def test_a_constant_feature_gets_scale_one_and_no_weight(clusters):
     constant = clusters.with_rows(clusters.rows.withColumn("f4", F.lit(0.1)))
-    assert training.fit_logistic(constant).detector.terms[-1] == ("f4", 0.1, 1.0, 0.0)
+    assert training.fit_baseline(constant).detector.terms[-1] == ("f4", 0.1, 1.0, 0.0)
+
+
+def test_rotated_features_reach_the_same_minimum_in_fewer_passes(spark, data_dir, table):
+    examples = attack_examples(spark, data_dir).materialized()
+    direct = training.fit_logistic(examples)
+    rotated = training.fit_logistic(examples, axes=training.principal_axes(examples, min_rows=0))
+    exact, detector = exact_detector(table), rotated.detector
+    reached = exact.objective([*(term.weight for term in detector.terms), detector.intercept])
+    assert reached == pytest.approx(exact.minimum, rel=1e-8)
+    passes = [fit.model.stages[-1].summary.totalIterations for fit in (rotated, direct)]
+    assert passes[0] < passes[1]
+
+
+def test_collinear_features_are_not_rotated(clusters):
+    twins = clusters.rows.withColumn("f4", 3 * F.col("f0"))
+    assert training.principal_axes(clusters.with_rows(twins), min_rows=0) is None
 
 
 def test_a_fit_that_is_cut_short_says_so(clusters, caplog):
