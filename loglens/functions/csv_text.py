@@ -14,6 +14,7 @@ BYTE_ORDER_MARK = "\ufeff"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_LEFT_OPEN = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 _INTEGER = r"\A[+-]?[0-9]{1,18}\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -22,9 +23,8 @@ _INTEGER_BIT, _DECIMAL_BIT, _BOOLEAN_BIT, _TEXT_BIT = 1, 2, 4, 8
 
 
 def _without_mark(content: Column) -> Column:
-    return F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(
-        content
-    )
+    has_mark = content.startswith(BYTE_ORDER_MARK)
+    return F.when(has_mark, F.substr(content, F.lit(2))).otherwise(content)
 
 
 def split_records(content: Column) -> Column:
@@ -46,6 +46,16 @@ def unquote(field: Column) -> Column:
     return F.when(in_quotes, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def has_odd_quotes(line: Column) -> Column:
+    """Whether a line holds an odd number of quotes, as one that opens or closes a value does."""
+    return F.regexp_count(line, F.lit('"')) % 2 == 1
+
+
+def ends_in_quotes(record_start: Column) -> Column:
+    """Whether the beginning of a record breaks off inside a quoted value."""
+    return record_start.rlike(_LEFT_OPEN)
+
+
 def header_names(content: Column) -> Column:
     """The column names of a file; empty if it has no record at all."""
     header = F.regexp_extract(_without_mark(content), _NEXT_RECORD, 1)

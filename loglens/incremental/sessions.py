@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loglens.functions.numbers import flag
 from loglens.functions.times import MICROS_PER_MINUTE, period_number, utc_date
 from loglens.incremental.pruning import date_at, distinct_days, near_addresses_of
-from loglens.operators.features import with_row_features
+from loglens.operators.features import timed_rows, with_address
 from loglens.operators.running import rows_before, rows_so_far
 from loglens.schema import ADDRESS, TIME, require_columns
 from loglens.sources.scratch import materialize
@@ -43,7 +43,7 @@ def _fragments(load: DataFrame) -> DataFrame:
 
     However many rows an address has, it is left with at most 144 pieces a day to sort.
     """
-    rows = with_row_features(require_columns(load, ["timestamp", "ip", "is_attack"]))
+    rows = with_address(timed_rows(require_columns(load, ["is_attack"])))
     pieces = rows.select(
         ADDRESS,
         period_number(F.col(TIME), LONGEST_PAUSE_MICROS).alias("number"),
@@ -52,7 +52,7 @@ def _fragments(load: DataFrame) -> DataFrame:
         F.lit(1).alias("n_rows"),
         flag(F.col("is_attack") == 1).alias("n_attacks"),
     )
-    return _united(pieces).where(F.col(_START).isNotNull())
+    return _united(pieces)
 
 
 def _within_reach(stored: DataFrame, fragments: DataFrame) -> DataFrame:

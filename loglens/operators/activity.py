@@ -12,8 +12,8 @@ from loglens.operators.cleaning import fill_numeric, mark_missing
 from loglens.operators.features import (
     PEAK_HOURS,
     hour_counts,
-    with_row_features,
-    with_time,
+    timed_rows,
+    with_address,
     with_time_parts,
 )
 from loglens.operators.ranking import first_rows
@@ -42,12 +42,9 @@ def event_counts(logs: DataFrame) -> DataFrame:
 def events_per_minute(logs: DataFrame) -> DataFrame:
     """Non-missing events in each UTC minute that has rows. Works on streams as well."""
     return (
-        with_time(require_columns(logs, ["event"]))
+        timed_rows(require_columns(logs, ["event"]))
         .groupBy(floor_minute(F.col(TIME)).alias("minute_start"))
-        .agg(F.count(present_text(F.col("event"))).alias("count"), F.count(TIME).alias("n_timed"))
-        # A filter on the minute itself would be pushed to the scan and parse every time again.
-        .where(F.col("n_timed") > 0)
-        .drop("n_timed")
+        .agg(F.count(present_text(F.col("event"))).alias("count"))
     )
 
 
@@ -78,7 +75,7 @@ def ranked_value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def peak_hour_shares(logs: DataFrame, top_k: int = PEAK_HOURS) -> DataFrame:
     """The busiest hours of day, with their `count` and their `share` of all timed rows."""
-    counts = hour_counts(with_time_parts(with_time(logs)))
+    counts = hour_counts(logs)
     # There are 24 hours at most, so they can be gathered beside their total.
     hours = F.collect_list(F.struct("hour", "count"))
     shares = (
@@ -92,10 +89,9 @@ def peak_hour_shares(logs: DataFrame, top_k: int = PEAK_HOURS) -> DataFrame:
 def weekly_grid(logs: DataFrame) -> DataFrame:
     """Rows, addresses, users and attacks for each of the 168 hours of the week."""
     require_columns(logs, ["timestamp", "user", "ip", "is_attack"])
-    # Rows without a time gather in a cell of their own, which the join below leaves behind.
-    cell = F.coalesce(F.col("weekday") * HOURS_PER_DAY + F.col("hour"), F.lit(-1))
+    cell = F.col("weekday") * HOURS_PER_DAY + F.col("hour")
     cells = (
-        with_row_features(mark_missing(logs))
+        with_address(with_time_parts(timed_rows(mark_missing(logs))))
         .groupBy(cell.alias("id"))
         .agg(
             F.count("*").alias("n_rows"),

@@ -1,6 +1,6 @@
 """The feature table: calendar fields and the behaviour of each row's address."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -38,17 +38,22 @@ BACKWARD_FEATURES = (
 )
 
 
-def with_time(logs: DataFrame) -> DataFrame:
-    """Add `timestamp_parsed`, which is null where `timestamp` can't be read."""
+def _time(logs: DataFrame) -> Column:
     require_columns(logs, ["timestamp"])
     if isinstance(logs.schema["timestamp"].dataType, TimestampType):
-        return logs.withColumn(TIME, F.col("timestamp"))
-    return logs.withColumn(TIME, times.parse_time(F.col("timestamp").cast("string")))
+        return F.col("timestamp")
+    return times.parse_time(F.col("timestamp").cast("string"))
+
+
+def with_time(logs: DataFrame) -> DataFrame:
+    """Add `timestamp_parsed`, which is null where `timestamp` can't be read."""
+    return logs.withColumn(TIME, _time(logs))
 
 
 def timed_rows(logs: DataFrame) -> DataFrame:
     """Add `timestamp_parsed` and drop the rows that have none."""
-    return with_time(logs).where(F.col(TIME).isNotNull())
+    # Spark would copy a plain column's expression into the filter, and parse every text twice.
+    return logs.withColumn(TIME, F.explode(F.array(_time(logs)))).where(F.col(TIME).isNotNull())
 
 
 def with_time_parts(logs: DataFrame) -> DataFrame:
@@ -97,9 +102,7 @@ def with_address_activity(logs: DataFrame) -> DataFrame:
 
 def hour_counts(logs: DataFrame) -> DataFrame:
     """The number of timed rows in each `hour` of day that has any."""
-    # Counting the column, and filtering afterwards, keeps Spark from parsing each time twice.
-    counts = require_columns(logs, ["hour"]).groupBy("hour").agg(F.count("hour").alias("count"))
-    return counts.where(F.col("count") > 0)
+    return timed_rows(logs).groupBy(times.utc_hour(F.col(TIME)).alias("hour")).count()
 
 
 def busiest_hours(counts: DataFrame, top_k: int = PEAK_HOURS) -> DataFrame:
@@ -130,7 +133,7 @@ def build_features(logs: DataFrame, peak_hours: int = PEAK_HOURS) -> DataFrame:
     """
     require_columns(logs, LOG_COLUMNS)
     rows = with_row_features(mark_missing(logs))
-    features = with_peak_hour_flag(with_address_activity(rows), hour_counts(rows), peak_hours)
+    features = with_peak_hour_flag(with_address_activity(rows), hour_counts(logs), peak_hours)
     # Deriving these again lets Spark drop them before the shuffle and the sorts.
     features = with_validity(with_time_parts(features))
     own = (ROW_ID, TIME, *DERIVED_COLUMNS)

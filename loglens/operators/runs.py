@@ -10,7 +10,7 @@ from loglens.functions.labels import DEFAULT_THRESHOLD
 from loglens.functions.missing import is_finite, present_text
 from loglens.functions.numbers import flag, or_zero
 from loglens.operators import metrics
-from loglens.operators.features import with_row_features
+from loglens.operators.features import timed_rows, with_address, with_time_parts
 from loglens.operators.search import with_boundaries_passed
 from loglens.operators.skew import sort_key
 from loglens.schema import ADDRESS, ROW_ID, require_columns
@@ -147,19 +147,18 @@ def daily_work_list(scores: DataFrame, logs: DataFrame, top_k: int = ALERTS_PER_
         .groupBy("run_id", ROW_ID)
         .agg(F.max(score).alias("score"))
     )
-    needed = [ROW_ID, "timestamp", "user", "ip"]
-    alerts = with_row_features(flagged.join(require_columns(logs, needed).select(needed), ROW_ID))
+    rows = require_columns(logs, ["user"]).select(ROW_ID, "timestamp", "user", "ip")
+    alerts = with_address(with_time_parts(timed_rows(flagged.join(rows, ROW_ID))))
     most_urgent = Window.partitionBy("run_id", "date").orderBy(
         F.desc("n_flagged"), F.desc("max_score"), ADDRESS
     )
     return (
         alerts.groupBy("run_id", "date", ADDRESS)
         .agg(
-            F.count("date").alias("n_flagged"),
+            F.count("*").alias("n_flagged"),
             F.count_distinct(present_text(F.col("user"))).alias("n_users"),
             F.max(score).alias("max_score"),
         )
-        .where(F.col("n_flagged") > 0)
         # Spark applies this limit within each task before the shuffle, so no day is sorted whole.
         .withColumn("position", F.row_number().over(most_urgent))
         .where(F.col("position") <= top_k)

@@ -63,16 +63,16 @@ class Slicing:
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Slicing | None:
     """Find the groups that exceed a task's fair share and cut them along `order`.
 
-    Returns None if there are none. The cuts come from a sample, which decides only how evenly the
-    work is spread and never what the result is. `order` may hold numbers, text and structs of them.
+    Returns None if there are none. Without keys nothing else would spread the rows, so even a small
+    table is cut. The cuts come from a sample, which decides only how evenly the work is spread and
+    never what the result is. `order` may hold numbers, text and structs of them.
     """
     n_rows = rows.count()
     share = fair_share(rows.sparkSession, n_rows)
+    if n_rows <= (share if keys else 0):
+        return None
     if not keys:
-        # Nothing else would spread these rows, so even a small table is cut.
         share = min(share, math.ceil(n_rows / 2))
-    if n_rows <= share:
-        return None
 
     samples_per_share = min(share, SLICES_PER_TASK * SAMPLES_PER_SLICE)
     samples_per_slice = max(1, samples_per_share // SLICES_PER_TASK)
@@ -82,23 +82,16 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
         group.alias("group"), place.alias("place")
     )
     in_group = Window.partitionBy("group")
-    cuts = (
-        sample.withColumns(
-            {
-                "size": F.count("*").over(in_group),
-                "rank": F.row_number().over(in_group.orderBy("place")),
-            }
-        )
-        .where((F.col("size") > samples_per_share) & (F.col("rank") % samples_per_slice == 0))
-        .agg(
-            F.collect_set("group").alias("groups"),
-            F.transform(F.sort_array(F.collect_set("place")), lambda cut: F.to_json(cut)).alias(
-                "places"
-            ),
-        )
+    is_large = F.count("*").over(in_group) > (samples_per_share if keys else 0)
+    ends_slice = F.row_number().over(in_group.orderBy("place")) % samples_per_slice == 0
+    in_order = F.sort_array(F.collect_set("place"))
+    groups, cuts = (
+        sample.withColumn("is_cut", is_large & ends_slice)
+        .where("is_cut")
+        .agg(F.collect_set("group"), F.transform(in_order, lambda cut: F.to_json(cut)))
         .first()
     )
-    return Slicing(group.isin(cuts.groups), place, cuts.places) if cuts.groups else None
+    return Slicing(group.isin(groups), place, cuts) if groups else None
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loglens.functions.addresses import clean_address
 from loglens.functions.times import utc_date
 from loglens.operators.cleaning import clean, mark_missing
-from loglens.operators.features import build_features, with_time
+from loglens.operators.features import build_features, timed_rows, with_time
 from loglens.plans.reports import log_shape
 from loglens.schema import ADDRESS, LOAD_DATE, LOG_COLUMNS, ROW_ID, TIME, require_columns
 from loglens.sources import deliveries, files
@@ -67,10 +67,9 @@ def run_store_by_date(spark: SparkSession, input_path: str, output_dir: str) ->
     stored, quarantine = files.join(output_dir, "logs"), files.join(output_dir, "quarantine")
     for path in (stored, quarantine):
         files.require_apart(spark, input_path, path)
-    rows = with_time(read_input(spark, input_path))
-    timed = F.col(TIME).isNotNull()
-    write_parquet(rows.where(~timed).drop(TIME), quarantine)
-    dated = rows.where(timed).withColumn("date", utc_date(F.col(TIME)))
+    logs = read_input(spark, input_path)
+    write_parquet(with_time(logs).where(F.col(TIME).isNull()).drop(TIME), quarantine)
+    dated = timed_rows(logs).withColumn("date", utc_date(F.col(TIME)))
     return write_parquet(clustered_by(dated, "date"), stored, "date")
 
 

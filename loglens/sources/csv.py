@@ -1,18 +1,21 @@
 """Headed UTF-8 CSV in which quotes are doubled and a backslash is plain text."""
 
 import csv
+from collections import defaultdict
 from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from loglens.functions import csv_text
+from loglens.operators.skew import fair_share
 from loglens.schema import column
-from loglens.sources import files
+from loglens.sources import files, large_csv
+from loglens.sources.positions import BLOCK, FILE, OFFSET, POSITION, file_position
 
-# Where a row lies in the input. The offset rises by one from row to row within a block.
-FILE, BLOCK, OFFSET = "_file", "_block", "_offset"
 HAS_SURPLUS = "_has_surplus_fields"
 
 # Left unset, the escape of the escape is the NUL character, which would then vanish from values.
@@ -21,6 +24,14 @@ _INSTANTS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXX
 _RAGGED = "_ragged_record"
 
 
+class _Layout(NamedTuple):
+    """What files must have in common to share a scan."""
+
+    header: str
+    spans_lines: bool
+    is_oversized: bool
+
+
 def write_csv(table: DataFrame, path: str) -> None:
     """Write a folder of CSV files, each with a header, in place of earlier output.
 
@@ -46,63 +57,65 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.options(**options).schema(schema).csv(path)
 
 
-def file_position() -> list[Column]:
-    """The columns `FILE`, `BLOCK` and `OFFSET`, to be selected straight from a file scan."""
-    return [
-        F.col("_metadata.file_path").alias(FILE),
-        F.col("_metadata.file_block_start").alias(BLOCK),
-        F.monotonically_increasing_id().alias(OFFSET),
-    ]
-
-
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file or folder as raw text by column name, with `file_position` and `HAS_SURPLUS`.
+    """A CSV file or folder as raw text by column name, with file positions and `HAS_SURPLUS`.
 
     Spark alone would bind every file by the first one's header, and must be told whether values
-    span lines, in which case it can't divide a file among tasks. A first pass over the lines finds
-    out both, and each group of like files gets its own scan. Columns that a file lacks are null.
+    span lines. A first pass over the lines finds out both, and each group of like files gets its
+    own scan. Columns that a file lacks are null.
     """
-    scans = [_scan_layout(spark, layout) for layout in _find_layouts(spark, path)]
+    scans = [_scan(spark, layout, paths) for layout, paths in _find_layouts(spark, path).items()]
     if not scans:
         raise ValueError(f"There is no CSV header in {path}")
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
 
 
-def _find_layouts(spark: SparkSession, path: str) -> list[Row]:
-    """The files by `header` line and by `spans_lines`; no more than Spark lists for any scan."""
+def _find_layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
+    """Group the files by layout, from one row per file: no more than Spark lists for any scan."""
     line = F.col("value")
     may_be_header = (F.col(BLOCK) == 0) & ~line.isin("", "\r")
-    breaks_in_value = (F.regexp_count(line, F.lit('"')) % 2 == 1) | line.rlike(r"\r(?!\z)")
-    layouts = (
+    breaks_in_value = csv_text.has_odd_quotes(line) | line.rlike(r"\r(?!\z)")
+    found = (
         spark.read.text(path, lineSep="\n")
         .select(line, *file_position())
         .groupBy(FILE)
         .agg(
             F.min_by(line, F.when(may_be_header, F.col(OFFSET))).alias("header"),
             # With a set among the aggregates Spark hashes the lines; otherwise it would sort them.
-            F.array_max(F.collect_set(breaks_in_value)).alias("spans_lines"),
+            F.array_max(F.collect_set(breaks_in_value)),
+            F.count("*").alias("n_lines"),
         )
         .where(F.col("header").isNotNull())
-        .groupBy("header", "spans_lines")
-        .agg(F.sort_array(F.collect_list(FILE)).alias("files"))
+        .collect()
     )
-    return sorted(layouts.collect(), key=lambda layout: layout.files[0])
+    share = fair_share(spark, sum(file.n_lines for file in found))
+    layouts = defaultdict(list)
+    for uri, header, spans_lines, n_lines in sorted(found):
+        layout = _Layout(header, spans_lines, is_oversized=spans_lines and n_lines > share)
+        layouts[layout].append(files.literal_pattern(unquote(uri)))
+    return layouts
 
 
-def _scan_layout(spark: SparkSession, layout: Row) -> DataFrame:
-    options = dict(_DIALECT)
+def _scan(spark: SparkSession, layout: _Layout, paths: list[str]) -> DataFrame:
+    names = _column_names(layout.header)
+    records = large_csv.read_records(spark, paths) if layout.is_oversized else None
+    if records is not None:
+        fields = F.col("_fields")
+        return records.withColumn("_fields", csv_text.split_fields(F.col("record"))).select(
+            *[csv_text.unquote(F.get(fields, i)).alias(name) for i, name in enumerate(names)],
+            *POSITION,
+            (F.size(fields) > len(names)).alias(HAS_SURPLUS),
+        )
+
+    reader = spark.read.options(**_DIALECT, columnNameOfCorruptRecord=_RAGGED)
     if layout.spans_lines:
         # Left to detect the line ending itself, the parser would rewrite it inside values too.
-        options.update(multiLine=True, lineSep="\r\n" if layout.header.endswith("\r") else "\n")
-    paths = [files.literal_pattern(unquote(uri)) for uri in layout.files]
-    names = _column_names(layout.header)
+        reader.options(multiLine=True, lineSep="\r\n" if layout.header.endswith("\r") else "\n")
     schema = StructType([StructField(name, StringType()) for name in [*names, _RAGGED]])
     # Spark marks short and overlong records alike, but a short one lacks its last value.
     has_surplus = F.col(_RAGGED).isNotNull() & column(names[-1]).isNotNull()
-    return (
-        spark.read.options(**options, columnNameOfCorruptRecord=_RAGGED)
-        .csv(paths, schema)
-        .select(*map(column, names), *file_position(), has_surplus.alias(HAS_SURPLUS))
+    return reader.csv(paths, schema).select(
+        *map(column, names), *file_position(), has_surplus.alias(HAS_SURPLUS)
     )
 
 

@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.csv_text import inferred_type
-from loglens.operators import running
 from loglens.operators.cleaning import mark_missing
-from loglens.operators.skew import broadcast_if_small
 from loglens.schema import LOAD_DATE, ROW_ID, TEXT_COLUMNS, column, require_columns
 from loglens.sources import csv, files
+from loglens.sources.positions import FILE, POSITION, file_position, numbered_in_file_order
 from loglens.sources.scratch import materialize
 
 _KNOWN_TYPES = {
     ROW_ID: "bigint",
     LOAD_DATE: "date",
-    **dict.fromkeys([*TEXT_COLUMNS, "category", "run_id", csv.FILE], "string"),
+    **dict.fromkeys([*TEXT_COLUMNS, "category", "run_id", FILE], "string"),
 }
 
 
@@ -40,13 +39,13 @@ def read_input(
         table = spark.read.parquet(path)
         if ROW_ID in table.columns or not number_rows:
             return table
-        return _numbered(materialize(table.select("*", *csv.file_position())))
+        return numbered_in_file_order(materialize(table.select("*", *file_position())))
 
     text = materialize(mark_missing(csv.scan_csv(spark, path)))
     table = _typed(text, path, infer_types).drop(csv.HAS_SURPLUS)
     if ROW_ID in table.columns or not number_rows:
-        return table.drop(csv.FILE, csv.BLOCK, csv.OFFSET)
-    return _numbered(table)
+        return table.drop(*POSITION)
+    return numbered_in_file_order(table)
 
 
 def read_raw_column(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -67,18 +66,3 @@ def _typed(text: DataFrame, path: str, infer_types: bool) -> DataFrame:
     # A column without any value is numeric, so that an unused label or feature is filled with 0.
     types |= {name: "bigint" if kind == "empty" else kind for name, kind in zip(unknown, inferred)}
     return text.withColumns({name: column(name).cast(kind) for name, kind in types.items() if kind})
-
-
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Turn file positions into a `row_id` from 1, shifting each block past those before it."""
-    block = [csv.FILE, csv.BLOCK]
-    blocks = materialize(
-        rows.groupBy(*block).agg(F.count("*").alias("size"), F.max(csv.OFFSET).alias("last"))
-    )
-    shifts = running.with_running(
-        blocks, [], [F.col(name) for name in block], {"end": running.running_sum(F.col("size"))}
-    ).select(*block, (F.col("end") - F.col("last")).alias("_shift"))
-    data = [column(name) for name in rows.columns if name not in (*block, csv.OFFSET)]
-    return rows.join(broadcast_if_small(shifts), block).select(
-        (F.col(csv.OFFSET) + F.col("_shift")).alias(ROW_ID), *data
-    )

@@ -1,0 +1,55 @@
+"""Reading a large CSV file in parallel although its values hold line breaks.
+
+Spark gives such a file to a single task, since a task that starts in the middle can't know whether
+it is inside quotes. But a line is inside quotes exactly if an odd number of quotes precede it, and
+that number is a running sum: per block, plus the total of the blocks before.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from loglens.functions import csv_text
+from loglens.functions.numbers import flag
+from loglens.operators.running import rows_so_far
+from loglens.sources.positions import BLOCK, FILE, OFFSET, file_position, with_earlier_blocks
+from loglens.sources.scratch import materialize
+
+
+def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame | None:
+    """Each data `record` with its file position; None if stray quotes upset the count."""
+    line, toggles = F.col("value"), F.col("toggles")
+    toggle = flag(csv_text.has_odd_quotes(line))
+    starts_inside, ends_inside = (toggles - F.col("toggle")) % 2 == 1, toggles % 2 == 1
+    opens_record = ~starts_inside & ~line.isin("", "\r")
+    in_block = rows_so_far(Window.partitionBy(FILE, BLOCK).orderBy(OFFSET))
+
+    # Scanned once only: where blocks begin can change with the number of live executors.
+    scan = spark.read.text(list(paths), lineSep="\n")
+    lines = materialize(scan.select(line, toggle.alias("toggle"), *file_position()))
+    lines = materialize(
+        with_earlier_blocks(lines, "toggles", F.col("toggle"), per=[FILE])
+        .withColumn("toggles", toggles + F.sum("toggle").over(in_block))
+        .withColumn("number", F.sum(flag(opens_record)).over(in_block))
+    )
+    continued = F.when(starts_inside, F.concat(F.lit('"'), line)).otherwise(line)
+    miscounted = line.contains('"') & (csv_text.ends_in_quotes(continued) != ends_inside)
+    if lines.where(miscounted).count():
+        return None
+
+    one_line = lines.where(opens_record & ~ends_inside).select(FILE, BLOCK, "number", line)
+    pieces = F.sort_array(F.collect_list(F.struct(BLOCK, OFFSET, "number", line)))
+    several_lines = (
+        lines.where(starts_inside | ends_inside)
+        .groupBy(FILE, F.ceil(toggles / 2).alias("pair"))
+        .agg(pieces[0][BLOCK], pieces[0]["number"], F.array_join(pieces["value"], "\n"))
+        .drop("pair")
+    )
+    is_header = (F.col(BLOCK) == 0) & (F.col("number") == 1)
+    record = F.regexp_replace(line, r"\r\z", "")
+    return (
+        one_line.union(several_lines)
+        .where(~is_header)
+        .select(record.alias("record"), FILE, BLOCK, F.col("number").alias(OFFSET))
+    )

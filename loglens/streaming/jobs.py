@@ -10,13 +10,12 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.detector.scoring import Detector
 from loglens.incremental import clean_log, log_files, neighbours, scores, sessions, totals
 from loglens.operators import activity, runs, triage
-from loglens.operators.features import with_row_features
+from loglens.operators.features import timed_rows, with_address, with_row_features, with_time_parts
 from loglens.schema import ADDRESS, ROW_ID, TIME, require_columns
 from loglens.sources.scratch import materialize
 from loglens.sources.store import Commit, Store, Table
@@ -62,8 +61,8 @@ def _merge_address_totals(commit: Commit, batch: DataFrame) -> None:
 
 
 def _merge_backward_features(commit: Commit, batch: DataFrame) -> None:
-    rows = materialize(with_row_features(batch).select(ROW_ID, ADDRESS, TIME, "date"))
-    neighbours.merge_neighbours(commit, rows.where(F.col(TIME).isNotNull()))
+    rows = with_address(with_time_parts(timed_rows(batch))).select(ROW_ID, ADDRESS, TIME, "date")
+    neighbours.merge_neighbours(commit, materialize(rows))
 
 
 def _read_backward_features(store: Store) -> DataFrame:

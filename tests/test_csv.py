@@ -1,9 +1,11 @@
 """Reading and writing CSV. All log lines are made up."""
 
+import csv
 import random
 
 import pytest
 
+from loglens.sources import large_csv
 from loglens.sources.csv import read_written_csv, scan_csv, write_csv
 from loglens.sources.inputs import read_input
 from tests.support import csv_text, settings
@@ -20,7 +22,9 @@ def rows_of(table):
     return [tuple(row) for row in table.orderBy("row_id").collect()]
 
 
-def test_files_bind_by_their_own_header_and_are_numbered_in_name_order(spark, tmp_path):
+def test_files_bind_by_their_own_header_and_are_numbered_in_name_order(
+    spark, tmp_path, either_route
+):
     contents = {
         "a": "event,user\nlogin,ann\n\nlogout,NA\n",
         "b [1] 100%+": '\ufeff"user",status,event\r\nben,ok,"one\r\ntwo"\r\n"c""y"\r\n',
@@ -48,6 +52,27 @@ def test_a_large_file_is_divided_among_tasks_and_keeps_its_order(spark, tmp_path
         assert rows_of(read_input(spark, path)) == [(n, n, "a, b") for n in range(1, 20_001)]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_values_may_span_the_blocks_of_a_large_file(spark, tmp_path, sliced, ending):
+    rng = random.Random(1)
+    rows = [
+        (n, *("".join(rng.choices('ab,"\n\n\r', k=rng.choice([1, 4, 300]))) for _ in range(2)))
+        for n in range(1, 501)
+    ]
+    path = tmp_path / "log.csv"
+    with path.open("w", newline="") as file:
+        csv.writer(file, lineterminator=ending).writerows([("n", "event", "user"), (), *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        assert large_csv.read_records(spark, [str(path)]).select("_block").distinct().count() > 20
+        assert rows_of(read_input(spark, str(path))) == [(row[0], *row) for row in rows]
+
+
+def test_a_stray_quote_in_a_large_file_joins_no_records(spark, tmp_path, sliced):
+    path = write_files(tmp_path, log='event,user\n3" disk,ann\nlogin,ben\n"a\nb",cy\n')
+    assert large_csv.read_records(spark, [path]) is None
+    assert [row[1] for row in rows_of(read_input(spark, path))] == ['3" disk', "login", "a\nb"]
+
+
 def test_numbers_and_booleans_are_inferred_but_log_text_is_not(spark, tmp_path):
     path = write_files(
         tmp_path,
@@ -67,7 +92,7 @@ def test_parquet_without_row_ids_is_numbered_too(spark, tmp_path):
 
 
 @pytest.mark.parametrize("value", ["b", '"b\nc"'])
-def test_overlong_records_are_refused(spark, tmp_path, value):
+def test_overlong_records_are_refused(spark, tmp_path, either_route, value):
     with pytest.raises(ValueError, match="1 record.* more fields"):
         read_input(spark, write_files(tmp_path, log=f"event,user\nshort\na,{value},surplus\n"))
 
@@ -79,7 +104,7 @@ def test_absent_and_headless_inputs_fail_clearly(spark, tmp_path):
         read_input(spark, write_files(tmp_path, blank="\n\n"))
 
 
-def test_any_text_survives_a_write_and_both_readers(spark, tmp_path):
+def test_any_text_survives_a_write_and_both_readers(spark, tmp_path, either_route):
     rng = random.Random(0)
     alphabet = ',,""\n\r \t\\#\0aé\ufeff\u2028🔒'
     texts = ["".join(rng.choices(alphabet, k=rng.randint(1, 6))) for _ in range(3000)]
