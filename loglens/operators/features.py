@@ -102,7 +102,7 @@ def with_address_activity(logs: DataFrame) -> DataFrame:
 
 def hour_counts(logs: DataFrame) -> DataFrame:
     """The number of timed rows in each `hour` of day that has any."""
-    return timed_rows(logs).groupBy(times.utc_hour(F.col(TIME)).alias("hour")).count()
+    return with_time_parts(timed_rows(logs)).groupBy("hour").count()
 
 
 def busiest_hours(counts: DataFrame, top_k: int = PEAK_HOURS) -> DataFrame:
