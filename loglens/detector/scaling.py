@@ -50,6 +50,11 @@ class TrainingStatistics:
         scales = {name: Scale(*pair) for name, pair in zip(examples.features, measured)}
         return cls(negatives, positives, scales)
 
+    @classmethod
+    def of_labels(cls, rows: DataFrame) -> "TrainingStatistics":
+        """The class sizes alone, which reads no feature."""
+        return cls.of(Examples(rows, ()))
+
     @property
     def n_rows(self) -> int:
         """The size of the training set."""
@@ -73,7 +78,7 @@ class TrainingStatistics:
 
 def with_balanced_weights(rows: DataFrame) -> DataFrame:
     """Add the `weight` that makes both values of `label` count the same in training."""
-    return rows.withColumn("weight", TrainingStatistics.of(Examples(rows, ())).balanced_weight())
+    return rows.withColumn("weight", TrainingStatistics.of_labels(rows).balanced_weight())
 
 
 def standardize(rows: DataFrame, features: Sequence[str]) -> DataFrame:

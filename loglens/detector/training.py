@@ -84,7 +84,7 @@ def principal_axes(examples: Examples, min_rows: int = MIN_ROWS_TO_ROTATE) -> PC
     same; a sample is therefore enough. Returns None for few examples, and if the features don't
     span every axis: MLlib would blow the numerical noise of an empty one up to unit variance.
     """
-    sizes = TrainingStatistics.of(Examples(examples.rows, ()))
+    sizes = TrainingStatistics.of_labels(examples.rows)
     per_class = min(sizes.negatives, sizes.positives, AXES_SAMPLE_PER_CLASS)
     if sizes.n_rows < min_rows or per_class < 10 * len(examples.features):
         return None

@@ -58,7 +58,7 @@ def _score(fits: Sequence[Fit], index: Column) -> Column:
 
 
 def _in_folds(examples: Examples, folds: int, seed: int) -> Examples:
-    TrainingStatistics.of(Examples(examples.rows, ())).require_rows_per_class(2)
+    TrainingStatistics.of_labels(examples.rows).require_rows_per_class(2)
     rows = splits.with_stratified_folds(examples.rows, folds, seed)
     return examples.with_rows(rows).materialized()
 

@@ -145,6 +145,7 @@ class Timelines:
 def _sum_by_window(
     rows: DataFrame, keys: Sequence[str], counters: Sequence[_Counter], span: int
 ) -> DataFrame:
+    """The working columns of ordinary keys. Every frame starts at the key's first row."""
     in_order = Window.partitionBy(*keys).orderBy(_MICROS, ROW_ID)
     in_time = Window.partitionBy(*keys).orderBy(_MICROS)
     before_span = in_time.rangeBetween(Window.unboundedPreceding, -span - 1)
@@ -164,6 +165,7 @@ def _sum_by_window(
 
 
 def _instants(rows: DataFrame, keys: Sequence[str], counters: Sequence[_Counter]) -> DataFrame:
+    """One row of weights per instant, or per slice of an instant that has been divided."""
     weights = [F.sum(counter.weight).alias(counter.weight) for counter in counters]
     return rows.where(F.col(_MICROS).isNotNull()).groupBy(*keys, _SLICE, _MICROS).agg(*weights)
 
@@ -171,7 +173,12 @@ def _instants(rows: DataFrame, keys: Sequence[str], counters: Sequence[_Counter]
 def _surroundings(
     instants: DataFrame, keys: Sequence[str], counters: Sequence[_Counter], span: int
 ) -> DataFrame:
-    """The working columns of each instant, as they stand just before its first row."""
+    """The working columns of each instant, as they stand just before its first row.
+
+    Each instant puts three marks on its key's time axis: one that carries its weight, and two
+    weightless ones where its span starts and ends. One running sum along the axis then gives all
+    three readings, in whichever slices the marks happen to fall.
+    """
     mark = F.col("_mark")
 
     def at(kind: int, value: Column) -> Column:
@@ -202,6 +209,7 @@ def _surroundings(
 def _sum_by_instant(
     rows: DataFrame, surroundings: DataFrame, keys: Sequence[str], counters: Sequence[_Counter]
 ) -> DataFrame:
+    """The working columns of oversized keys: those of the instant, plus the rows that tie in it."""
     instant = [*keys, _SLICE, _MICROS]
     in_instant = Window.partitionBy(*instant).orderBy(ROW_ID)
     columns = {_FOLLOWING: F.coalesce(F.lead(_MICROS).over(in_instant), _FOLLOWING)}

@@ -115,6 +115,15 @@ def test_any_text_survives_a_write_and_both_readers(spark, tmp_path, either_rout
     assert rows_of(read_input(spark, str(tmp_path))) == rows
 
 
+def test_written_files_can_be_read_in_part(spark, tmp_path):
+    table = spark.createDataFrame([(1, "a\nb"), (2, None)], "row_id long, event string")
+    write_csv(table, str(tmp_path))
+    back = read_written_csv(spark, str(tmp_path), table.schema)
+    assert back.count() == 2
+    assert back.where("event IS NULL").select("row_id").collect() == [(2,)]
+    assert back.select("event").collect() == [("a\nb",), (None,)]
+
+
 def test_every_file_has_a_header_and_quotes_are_doubled(spark, tmp_path):
     table = spark.createDataFrame([('say "hi"', None), (" x\\", "é")], "event string, user string")
     write_csv(table, str(tmp_path))

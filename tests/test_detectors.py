@@ -141,6 +141,12 @@ def test_seeds_share_their_sizes_but_not_their_rows(spark, small_data_dir):
     assert first.roc_auc_test != second.roc_auc_test
 
 
+def test_an_empty_log_fails_every_seed_and_has_no_anomalies(spark, empty_dir):
+    results = detectors.seed_sweep(spark, empty_dir).collect()
+    assert [row[1:] for row in results] == [("failed", *[None] * 9)] * 2
+    assert detectors.unlabelled_anomaly_scores(spark, empty_dir).collect() == []
+
+
 def test_tuning_pools_the_scores_of_the_same_folds(spark, data_dir, table):
     rows = detectors.tune_detector(spark, data_dir).collect()
     folds, labels = dealt(spark, table, splits.with_stratified_folds), table["is_attack"]

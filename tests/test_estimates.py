@@ -88,3 +88,15 @@ def test_ranking_areas_with_crowded_scores_and_more_runs_than_are_binned(spark):
     exact = by_key(metrics.evaluate(scores), "run_id")
     assert len(exact) > runs.MAX_BINNED_RUNS
     assert_areas_close(by_key(runs.estimated_areas(scores), "run_id"), exact)
+
+
+def test_empty_tables_give_empty_estimates(spark, empty_dir):
+    profile = profiles.approx_log_profile(spark, empty_dir)
+    assert [row[1:] for row in profile.collect()] == [(0, 0, 0)] * 4
+    for query in (
+        profiles.approx_users_per_address,
+        profiles.approx_value_quartiles,
+        profiles.approx_heavy_addresses,
+        evaluation.approx_ranking_metrics,
+    ):
+        assert query(spark, empty_dir).collect() == []

@@ -1,7 +1,10 @@
 """Every query whose result SQL can state, compared with that statement on DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from loglens.operators.skew import MIN_TASK_ROWS_SETTING
 from loglens.queries import (
     arrivals,
     arrivals_sql,
@@ -20,8 +23,7 @@ from loglens.queries import (
     profiles,
     profiles_sql,
 )
-from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, settings
 
 STATEMENTS = {
     files.read_log_files: files_sql.LOG_FILE_RECORDS,
@@ -102,21 +104,44 @@ STATEMENTS = {
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
+def compare_selected(request, spark, folder):
+    """The outcome of each selected query. Small jobs leave most cores idle, so four run at once."""
+
+    def compare(query):
+        assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    queries = [item.callspec.params["query"] for item in users]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, query) for query in reversed(queries)}
+
+
+@pytest.fixture(scope="module")
+def on_sample_data(request, spark, data_dir):
+    return compare_selected(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward_dir):
+    with settings(spark, {MIN_TASK_ROWS_SETTING: "1"}):
+        return compare_selected(request, spark, awkward_dir)
+
+
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("empty"), empty=True)
+def on_empty_tables(request, spark, empty_dir):
+    return compare_selected(request, spark, empty_dir)
 
 
 @each_query
-def test_on_sample_data(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_on_sample_data(on_sample_data, query):
+    on_sample_data[query].result()
 
 
 @each_query
-def test_on_awkward_rows_with_busy_keys_sliced(spark, awkward_dir, sliced, query):
-    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+def test_on_awkward_rows_with_busy_keys_sliced(on_awkward_rows, query):
+    on_awkward_rows[query].result()
 
 
 @each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), STATEMENTS[query], empty_dir)
+def test_on_empty_tables(on_empty_tables, query):
+    on_empty_tables[query].result()
