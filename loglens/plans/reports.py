@@ -3,9 +3,10 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.concurrency import side_by_side
 from loglens.functions.times import minute_text
 from loglens.operators import activity, profiling
 from loglens.operators.distributions import histogram
@@ -39,30 +40,44 @@ def _log_first_rows(table: DataFrame) -> None:
         logger.info("%s", row.asDict())
 
 
-def _largest_first(counts: DataFrame) -> DataFrame:
-    return counts.orderBy(F.desc("count"), "event")
+def _save_sorted(table: DataFrame, path: str, *order: Column | str) -> DataFrame:
+    """Compute a table once, save it as sorted CSV and return it."""
+    computed = materialize(table)
+    write_csv(computed.orderBy(*order), path)
+    logger.info("Saved %s", path)
+    return computed
+
+
+def _save_event_counts(logs: DataFrame, output_dir: str) -> DataFrame:
+    path = files.join(output_dir, "event_counts")
+    counts = _save_sorted(activity.event_counts(logs), path, F.desc("count"), "event")
+    leading = counts.orderBy(F.desc("count"), "event").take(PREVIEW_ROWS)
+    logger.info("Most frequent events: %s", dict(leading))
+    return counts
+
+
+def _save_minute_counts(logs: DataFrame, output_dir: str) -> DataFrame | None:
+    if "timestamp" not in logs.columns:
+        logger.warning("The log has no timestamp column, so the per-minute report is skipped")
+        return None
+    minute = minute_text(F.col("minute_start")).alias("minute")
+    counts = activity.events_per_minute(logs).select(minute, "count")
+    return _save_sorted(counts, files.join(output_dir, "events_per_minute"), "minute")
 
 
 def run_event_summary(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Count the raw event texts of a log and save them, sorted by event, in `event_summary`."""
-    counts = materialize(activity.raw_event_counts(read_raw_column(spark, input_path, "event")))
-    write_csv(counts.orderBy("event"), files.join(output_dir, "event_summary"))
-    return counts
+    counts = activity.raw_event_counts(read_raw_column(spark, input_path, "event"))
+    return _save_sorted(counts, files.join(output_dir, "event_summary"), "event")
 
 
 def save_activity(logs: DataFrame, output_dir: str) -> Activity:
     """Save `event_counts`, largest first, and `events_per_minute` in time order."""
-    events = materialize(activity.event_counts(logs))
-    write_csv(_largest_first(events), files.join(output_dir, "event_counts"))
-    if "timestamp" not in logs.columns:
-        logger.warning("The log has no timestamp column, so the per-minute report is skipped")
-        return Activity(events, None)
-    minutes = materialize(
-        activity.events_per_minute(logs).select(
-            minute_text(F.col("minute_start")).alias("minute"), "count"
-        )
+    events, minutes = side_by_side(
+        logs.sparkSession,
+        lambda: _save_event_counts(logs, output_dir),
+        lambda: _save_minute_counts(logs, output_dir),
     )
-    write_csv(minutes.orderBy("minute"), files.join(output_dir, "events_per_minute"))
     return Activity(events, minutes)
 
 
@@ -89,11 +104,13 @@ def run_profile(spark: SparkSession, input_path: str, output_dir: str) -> DataFr
     n_rows = logs.count()
     log_shape("Loaded", logs, n_rows)
     _log_first_rows(logs)
-    if "event" in logs.columns:
-        path = files.join(output_dir, "event_counts")
-        write_csv(_largest_first(activity.event_counts(logs)), path)
-        logger.info("The count of each event, largest first, is in %s", path)
-    profile = save_profile(logs, files.join(output_dir, "profile"))
+    profile, _ = side_by_side(
+        spark,
+        lambda: save_profile(logs, files.join(output_dir, "profile")),
+        lambda: _save_event_counts(logs, output_dir) if "event" in logs.columns else None,
+    )
+    for name, data_type, n_present in profile.select("column_name", "data_type", "count").collect():
+        logger.info("%s: %s, %d missing", name, data_type, n_rows - n_present)
     return profile.withColumn("n_rows", F.lit(n_rows).cast("long"))
 
 
@@ -101,7 +118,14 @@ def run_value_summary(spark: SparkSession, input_path: str, output_dir: str) ->
     """Save the `summary` of a table of readings and the `histogram` of its values."""
     readings = require_columns(read_input(spark, input_path), ["value", "category"])
     _log_first_rows(readings)
-    summary = materialize(profiling.summary_with_group_means(readings))
-    write_csv(summary.orderBy(*profiling.sheet_order("label")), files.join(output_dir, "summary"))
-    write_csv(histogram(readings, "value"), files.join(output_dir, "histogram"))
+
+    def save_summary() -> DataFrame:
+        lines = profiling.summary_with_group_means(readings)
+        path = files.join(output_dir, "summary")
+        return _save_sorted(lines, path, *profiling.sheet_order("label"))
+
+    def save_histogram() -> None:
+        write_csv(histogram(readings, "value"), files.join(output_dir, "histogram"))
+
+    summary, _ = side_by_side(spark, save_summary, save_histogram)
     return summary

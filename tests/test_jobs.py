@@ -91,6 +91,8 @@ def test_the_profile_of_a_text_log_has_four_lines(run, tmp_path, caplog):
     )
     assert csv_text(tmp_path / "event_counts") == "event,count\nb,2\na,1\n"
     assert "4 rows, 2 columns (user, event)" in caplog.text
+    assert "event: string, 1 missing" in caplog.text
+    assert "{'b': 2, 'a': 1}" in caplog.text
     assert "{'row_id': 1, 'user': 'root', 'event': 'b'}" in caplog.text
 
 
