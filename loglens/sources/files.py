@@ -27,6 +27,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system's scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
@@ -99,10 +105,7 @@ def require_replaceable(spark: SparkSession, path: str, also: tuple[str, ...] =
 
 def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Refuse an output path that is, or contains, the input: replacing it would lose the input."""
-    source, target = (
-        join(system.makeQualified(location).toString(), "")
-        for system, location in (_locate(spark, input_path), _locate(spark, output_path))
-    )
+    source, target = (join(qualified(spark, path), "") for path in (input_path, output_path))
     if source.startswith(target):
         raise ValueError(f"A job can't replace its own input {input_path}")
 
