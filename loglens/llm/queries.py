@@ -3,8 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import bpe, line_dedup, packing, quality
+from loglens.llm import (
+    bpe,
+    html_text,
+    licences,
+    line_dedup,
+    near_dedup,
+    packing,
+    quality,
+    suffix_dedup,
+    warc,
+)
 from loglens.llm.vocabulary import load_vocabulary, tokenizer_path
+from loglens.sources.scratch import scratch_path
 from loglens.sources.tables import read_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -53,3 +64,43 @@ def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are boilerplate within its source."""
     cleaned = line_dedup.drop_boilerplate(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "source", "text", "n_lines", "n_lines_removed")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and whether it is the one of them to keep."""
+    classed = near_dedup.with_duplicate_classes(read_table(spark, data_dir, "documents"))
+    kept = (F.col("doc_id") == F.col("class_id")).alias("kept")
+    return classed.select("doc_id", "class_id", "class_size", kept)
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a digest of the bytes that remain."""
+    return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.array_size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = html_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document states, and the paragraphs that state them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = licences.fit_licence_model(licences.sample_background(docs))
+    return licences.scan_licences(docs, model).select("doc_id", "licence", "families", "findings")
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page as a WARC record, then report each record as it is read back."""
+    folder = scratch_path(spark)
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )

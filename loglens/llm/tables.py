@@ -1,26 +1,40 @@
 """Building blocks for the corpus-wide steps of the operators."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.schema import column
-from loglens.sources.scratch import materialize
+from loglens.sources.scratch import scratch_path, scratch_scope
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def _write(table: DataFrame, path: str) -> DataFrame:
+    spark = table.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def stored(table: DataFrame) -> DataFrame:
     """Write a table to the shared checkpoint folder, and free the shuffles that led to it.
 
     Later steps read the written table, so losing an executor repeats no earlier step.
     """
-    settings = table.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
-        return materialize(table)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
+    return _write(table, scratch_path(table.sparkSession))
+
+
+def stored_outcome(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a longer piece of work, and free the tables that it stored on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        return _write(work(), path)
 
 
 def text_of(name: str) -> Column:
