@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 # HTML elements that begin and end a block of text.
 BLOCK_TAGS = frozenset(
@@ -12,13 +14,14 @@ BLOCK_TAGS = frozenset(
     p pre search section summary table tbody td tfoot th thead tr ul""".split()
 )
 # Those without content or end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # Those whose content is code, a control or a fallback, not running text.
 SILENT_TAGS = frozenset(
     """audio button canvas datalist iframe noembed noframes noscript object script select style svg
     template textarea title video""".split()
 )
-HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Start tags that end an open element whose end tag is optional, besides the paragraph.
 _ENDS_OPEN = {
@@ -38,7 +41,7 @@ class Block:
 
     text: str
     link_share: float
-    is_heading: bool
+    tag: str
     depth: int
 
 
@@ -59,6 +62,26 @@ class Page:
     blocks: list[Block] = field(default_factory=list)
     elements: list[Element] = field(default_factory=list)
 
+    def nesting(self, elements: Iterable[Element]) -> list[int]:
+        """For each block, how many of these elements enclose it."""
+        steps = [0] * (len(self.blocks) + 1)
+        for element in elements:
+            steps[element.first] += 1
+            steps[element.stop] -= 1
+        return list(accumulate(steps[:-1]))
+
+    def only(self, wanted: list[bool]) -> "Page":
+        """The page with just the wanted blocks, and the elements that still enclose any."""
+        blocks, depths = [], []
+        for block, is_wanted in zip(self.blocks, wanted):
+            depths.append(block.depth)
+            if is_wanted:
+                blocks.append(Block(block.text, block.link_share, block.tag, min(depths)))
+                depths = []
+        places = [0, *accumulate(wanted)]
+        moved = (Element(e.tag, e.attributes, places[e.first], places[e.stop]) for e in self.elements)
+        return Page(blocks, [element for element in moved if element.first < element.stop])
+
 
 def _is_silent(element: Element) -> bool:
     attributes = element.attributes
@@ -88,8 +111,8 @@ class _Segmenter(HTMLParser):
             words = "".join(self._parts).split()
             text = " ".join(words)
             link_share = self._link_chars / (len(text) - len(words) + 1)
-            is_heading = bool(self._open_blocks) and self._open_blocks[-1] in HEADING_TAGS
-            self.page.blocks.append(Block(text, link_share, is_heading, self._least_depth))
+            tag = self._open_blocks[-1] if self._open_blocks else "body"
+            self.page.blocks.append(Block(text, link_share, tag, self._least_depth))
             self._parts, self._link_chars, self._least_depth = [], 0, len(self._open_blocks)
 
     def _close_innermost(self) -> str:
@@ -170,6 +193,7 @@ def split_page(html: str) -> Page:
     """Split a page, however broken, at its block-level tags, decoding character references."""
     segmenter = _Segmenter()
     # Python refuses to convert thousands of digits, and no character has over seven.
-    segmenter.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html.removeprefix("﻿")))
+    segmenter.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html.removeprefix("\ufeff")))
     segmenter.close()
-    return segmenter.page
+    page = segmenter.page
+    return Page(page.blocks, [element for element in page.elements if element.first < element.stop])

@@ -2,19 +2,20 @@
 
 The first pass judges each block by its length, link density and stop-word density, as in Pomikálek,
 "Removing boilerplate and duplicate content from web corpora" (2011). In the second, the undecided
-blocks inherit from their nearest decided neighbours. Where a page marks its furniture or its
-article, that is taken into account first, since adverts and comments read like prose.
+blocks inherit from their nearest decided neighbours. Adverts and comments read like prose, so what
+a page marks as such is left out, as is all that lies outside an article whose bounds are clear.
 """
 
-import re
+from collections import Counter
 from enum import Enum, auto
-from itertools import accumulate, groupby
+from itertools import accumulate, compress, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.html_blocks import Block, Element, Page, split_page
+from loglens.llm.html_markup import is_article, is_main, without_furniture
 from loglens.llm.tables import text_of
 
 SHORT_CHARS = 70
@@ -32,22 +33,16 @@ STOP_WORDS = frozenset(
     al como con del el las lo los más no para por su una y""".split()
 )
 
-# Elements, ARIA roles, and words in a class or id, by which pages mark what is not their content.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
-)
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies copyright disqus footer gdpr masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A headline stands at most so many blocks before its article's body, and weighs so much for it.
+_HEADLINE_REACH = 3
+_HEADLINE_WEIGHT = 5
 
 
 class Label(Enum):
+    """`GOOD` and `BAD` are decided. `LIKELY` is prose too short to be sure of."""
+
     GOOD = auto()
     LIKELY = auto()
     UNDECIDED = auto()
@@ -56,7 +51,7 @@ class Label(Enum):
 
 def judge_block(block: Block) -> Label:
     """The first pass: what a block is, taken by itself."""
-    if block.link_share > MAX_LINK_SHARE:
+    if (block.link_share > MAX_LINK_SHARE and block.tag != "h1") or block.text.startswith("©"):
         return Label.BAD
     if len(block.text) < SHORT_CHARS or block.link_share > MAX_PROSE_LINK_SHARE:
         return Label.UNDECIDED
@@ -92,88 +87,74 @@ def inherit_labels(blocks: list[Block], labels: list[Label], edge: Label) -> lis
             if edge is Label.GOOD:
                 kept[i] = max(good, depths[0]) >= bad or len(blocks[i].text) >= SHORT_CHARS
             else:
-                wins_draw = labels[i] is Label.LIKELY or blocks[i].is_heading
+                wins_draw = labels[i] is Label.LIKELY or blocks[i].tag in _HEADING_TAGS
                 kept[i] = good > bad or (good == bad and wins_draw)
     return kept
 
 
-def _is_furniture(element: Element) -> bool:
-    attributes = element.attributes
-    if element.tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES:
-        return True
-    names = _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    return not FURNITURE_WORDS.isdisjoint(map(str.lower, names))
-
-
-def _is_article(element: Element) -> bool:
-    return element.tag == "article" or element.attributes.get("itemprop") == "articleBody"
-
-
-def _is_main(element: Element) -> bool:
-    return element.tag == "main" or element.attributes.get("role") == "main"
-
-
-def _enclosed(page: Page, elements: list[Element]) -> list[int]:
-    """For each block, how many of these elements enclose it."""
-    steps = [0] * (len(page.blocks) + 1)
-    for element in elements:
-        steps[element.first] += 1
-        steps[element.stop] -= 1
-    return list(accumulate(steps[:-1]))
-
-
-def _furniture(page: Page, elements: list[Element]) -> list[Element]:
-    """The elements marked as furniture, but for an article's own header and page-wide wrappers."""
-    chars = [0, *accumulate(len(block.text) for block in page.blocks)]
-    in_content = _enclosed(page, [e for e in elements if _is_article(e) or _is_main(e)])
-    landmarks = _enclosed(page, [e for e in elements if e.tag == "h1" or _is_main(e)])
-    landmarks_before = [0, *accumulate(landmarks)]
-
-    def holds_content(element: Element) -> bool:
-        has_landmark = landmarks_before[element.stop] > landmarks_before[element.first]
-        if element.tag == "header":
-            return in_content[element.first] > 0
-        is_most = 2 * (chars[element.stop] - chars[element.first]) > chars[-1]
-        opens_content = has_landmark and not landmarks_before[element.first]
-        return element.tag in ("html", "body", "main") or (is_most and opens_content)
-
-    return [e for e in elements if _is_furniture(e) and not holds_content(e)]
-
-
-def _select(blocks: list[Block], wanted: list[bool]) -> list[Block]:
-    """The wanted blocks, each with its depth now taken against the previous wanted one."""
-    chosen, depths = [], []
-    for block, is_wanted in zip(blocks, wanted):
-        depths.append(block.depth)
-        if is_wanted:
-            chosen.append(Block(block.text, block.link_share, block.is_heading, min(depths)))
-            depths = []
-    return chosen
-
-
-def _candidates(page: Page) -> tuple[list[Block], Label]:
-    """The blocks that the markup leaves as possible content, and the label of their edges."""
-    elements = [element for element in page.elements if element.first < element.stop]
-    in_furniture = _enclosed(page, _furniture(page, elements))
-    # An article within an article is, by the HTML standard, a comment on it.
-    nesting = _enclosed(page, [element for element in elements if element.tag == "article"])
-    free = [not furniture and level < 2 for furniture, level in zip(in_furniture, nesting)]
-    for is_marked in (_is_article, _is_main):
-        inside = _enclosed(page, list(filter(is_marked, elements)))
-        marked = _select(page.blocks, [is_free and level > 0 for is_free, level in zip(free, inside)])
-        if any(block.link_share <= MAX_LINK_SHARE for block in marked):
-            return marked, Label.GOOD
-    return _select(page.blocks, free), Label.BAD
+def _marked_article(page: Page, labels: list[Label]) -> list[bool] | None:
+    """Which blocks lie in the marked article; of several, in those with a headline, if any."""
+    headlines = [0, *accumulate(block.tag == "h1" for block in page.blocks)]
+    for is_marked in (is_article, is_main):
+        marked = list(filter(is_marked, page.elements))
+        headed = [element for element in marked if headlines[element.stop] > headlines[element.first]]
+        inside = [level > 0 for level in page.nesting(headed or marked)]
+        if any(label is not Label.BAD for label in compress(labels, inside)):
+            return inside
+    return None
+
+
+def _containers(page: Page) -> list[Element | None]:
+    """For each block, the innermost element that encloses others as well."""
+    pending = [element for element in reversed(page.elements) if element.stop - element.first > 1]
+    enclosing, containers = [], []
+    for place in range(len(page.blocks)):
+        while enclosing and enclosing[-1].stop <= place:
+            enclosing.pop()
+        while pending and pending[-1].first <= place:
+            enclosing.append(pending.pop())
+        containers.append(enclosing[-1] if enclosing else None)
+    return containers
+
+
+def _unmarked_article(page: Page, labels: list[Label]) -> list[bool] | None:
+    """Which blocks lie in the element where the prose clusters, if there is one, or lead up to it."""
+    headlines = {place for place, block in enumerate(page.blocks) if block.tag == "h1"}
+    prose, headed = Counter(), set()
+    for place, (block, label, container) in enumerate(zip(page.blocks, labels, _containers(page))):
+        if container and label is not Label.BAD:
+            prose[container] += len(block.text) / (2 if label is Label.UNDECIDED else 1)
+            if not headlines.isdisjoint(range(place - _HEADLINE_REACH, place)):
+                headed.add(container)
+    body = max(prose, key=lambda e: prose[e] * (_HEADLINE_WEIGHT if e in headed else 1), default=None)
+    if body is None:
+        return None
+
+    def kind(element: Element) -> object:
+        name = element.attributes.get("class")
+        return (element.tag, name) if name or element.tag == "section" else element
+
+    parts = [element for element in prose if kind(element) == kind(body)]
+    first, stop = min(part.first for part in parts), max(part.stop for part in parts)
+    is_most = 2 * sum(prose[part] for part in parts) > prose.total()
+    if stop - first == len(labels) or not (is_most or body in headed):
+        return None
+    if headlines.isdisjoint(range(first, stop)):
+        first = max(headlines.intersection(range(first - _HEADLINE_REACH, first)), default=first)
+    return [first <= place < stop for place in range(len(labels))]
 
 
 def main_text(html: str) -> str:
     """The content blocks of one page, in page order, joined by line feeds."""
-    blocks, edge = _candidates(split_page(html))
-    labels = [judge_block(block) for block in blocks]
+    page = without_furniture(split_page(html))
+    labels = [judge_block(block) for block in page.blocks]
     if Label.GOOD not in labels:
         labels = [Label.GOOD if label is Label.LIKELY else label for label in labels]
-    kept = inherit_labels(blocks, labels, edge)
-    return "\n".join(block.text for block, is_kept in zip(blocks, kept) if is_kept)
+    article = _marked_article(page, labels) or _unmarked_article(page, labels)
+    if article:
+        page, labels = page.only(article), list(compress(labels, article))
+    kept = inherit_labels(page.blocks, labels, edge=Label.GOOD if article else Label.BAD)
+    return "\n".join(block.text for block in compress(page.blocks, kept))
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:

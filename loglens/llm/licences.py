@@ -150,7 +150,9 @@ def _examples(templates: Sequence[Sequence[str]], background: list[str]) -> list
     def company() -> str:
         return pick.choice(background) if background and pick.random() < 0.3 else ""
 
-    examples = [(passage, 0) for passage in [*background, *CLOSINGS]]
+    scraps = [passage[: pick.randrange(20)] for passage in [*background, *LOOK_ALIKES]]
+    examples = [(passage, 0) for passage in [*background, *scraps, *CLOSINGS]]
+    examples += [("", 0)] * (_EXAMPLES_PER_TEMPLATE * len(templates))
     for label, wordings in enumerate(templates):
         # A reservation of rights may precede any licence, but makes no paragraph an unknown one.
         openings = [opening for opening in OPENINGS if label or "reserved" not in opening]

@@ -75,23 +75,23 @@ def cut_pieces(encoded: DataFrame, end_id: int, capacity: int = SEQUENCE_TOKENS)
     replace input columns of those names. A row without ids, or with null, gives the end id alone.
     Other columns repeat on every piece, so drop the text first.
     """
-    name, piece_bytes = unused_name(encoded, "cut"), capacity * ID_TYPE.itemsize
-    end = np.array(end_id, ID_TYPE).tobytes()
-    ended = encoded.withColumn("token_ids", F.concat(F.coalesce("token_ids", F.lit(b"")), F.lit(end)))
-    pieces = F.transform(
-        F.sequence(F.lit(1), F.length("token_ids"), F.lit(piece_bytes)),
-        lambda first, number: F.struct(
-            number.alias("number"), F.substring("token_ids", first, piece_bytes).alias("ids")
-        ),
-    )
-    piece = F.col(name)
+    end, size = np.array(end_id, ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
+
+    @F.arrow_udf("array<binary>")
+    def cut(packed_ids: pa.Array) -> pa.Array:
+        ended = ((ids.as_py() or b"") + end for ids in packed_ids)
+        rows = [[ids[at : at + size] for at in range(0, len(ids), size)] for ids in ended]
+        return pa.array(rows, pa.list_(pa.binary()))
+
+    number, ids = unused_name(encoded, "number"), unused_name(encoded, "ids")
+    pieces = encoded.select("*", F.posexplode_outer(cut("token_ids")).alias(number, ids))
     fields = {
-        "piece": piece.number,
-        "start": piece.number.cast("long") * capacity,
-        "length": token_count(piece.ids),
-        "token_ids": piece.ids,
+        "piece": F.col(number),
+        "start": F.col(number).cast("long") * capacity,
+        "length": token_count(F.col(ids)),
+        "token_ids": F.col(ids),
     }
-    return ended.withColumn(name, F.explode_outer(pieces)).withColumns(fields).drop(name)
+    return pieces.withColumns(fields).drop(number, ids)
 
 
 def pack(

@@ -102,10 +102,11 @@ class WordSplitter:
     def words(self, text: str) -> list[str] | list[bytes]:
         """The words of ordinary text, as strings or as their UTF-8."""
         if self._word and self._settled.fullmatch(text):
-            if self._lowercases:
+            if not self._lowercases:
+                return self._word.findall(text)
+            if unicodedata.is_normalized("NFC", text):
                 # The file's normalizer has no special form for a sigma that ends a word.
-                text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-            return self._word.findall(text)
+                return self._word.findall(text.replace("Σ", "σ").lower())
         if self._tokenizer.normalizer:
             text = self._tokenizer.normalizer.normalize_str(text)
         spellings = self._tokenizer.pre_tokenizer.pre_tokenize_str(text)
