@@ -256,4 +256,5 @@ def drop_near_duplicates(
     name = unused_name(docs, "identity")
     identity = F.struct(column(id_column).alias("id"), content_key(text_of(text_column)).alias("key"))
     firsts = classes.where(F.col("key") == F.col("first.key")).select(F.col("first").alias(name))
-    return docs.withColumn(name, identity).join(firsts, name, "left_semi").dropDuplicates([name]).drop(name)
+    kept = docs.withColumn(name, identity).join(firsts.hint("merge"), name, "left_semi")
+    return kept.dropDuplicates([name]).drop(name)

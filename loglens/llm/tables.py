@@ -1,6 +1,7 @@
 """Building blocks for the corpus-wide steps of the operators."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,17 +9,21 @@ from pyspark.sql import functions as F
 from loglens.schema import column
 from loglens.sources.scratch import scratch_path, scratch_scope
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # Nothing reads a shuffle again once its result is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # These tables all grow with the corpus, and their compressed size says little about them.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def _write(table: DataFrame, path: str) -> DataFrame:
     spark = table.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with ExitStack() as restore:
+        for name, value in _WHILE_STORING.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         table.write.parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(table.schema).parquet(path)
 
 
@@ -81,4 +86,5 @@ def with_lookup(table: DataFrame, key: Column, found: DataFrame) -> tuple[DataFr
     """
     key_name, value_name = unused_name(table, "found_key"), unused_name(table, "found_value")
     found = found.select(F.col("key").alias(key_name), F.col("value").alias(value_name))
-    return table.withColumn(key_name, key).join(found, key_name, "left").drop(key_name), value_name
+    joined = table.withColumn(key_name, key).join(found.hint("merge"), key_name, "left")
+    return joined.drop(key_name), value_name

@@ -115,7 +115,7 @@ def _planned_records(pages: DataFrame, run: Column, min_revisit_bytes: int) -> D
         .drop("n")
     )
     revisits = F.col("original").isNotNull() & ~F.col("original.page_id").eqNullSafe(F.col("page_id"))
-    return pages.join(stored(originals), "digest", "left").withColumns(
+    return pages.join(stored(originals).hint("merge"), "digest", "left").withColumns(
         {
             "original": F.when(revisits, F.col("original")),
             "payload": F.when(revisits, F.lit(b"")).otherwise(F.col("payload")),
