@@ -40,20 +40,26 @@ MAX_GROUP_BYTES = MAX_BLOCK_BYTES // 2
 
 _HASHED_BYTES = 1 << 15
 _SPANS = "array<struct<start long, end long>>"
+_SEGMENT_PLACES = (
+    "key binary, copies long, start long, end long, anchor long, recurs boolean, digest binary"
+)
+_SEGMENT_BYTES = "key binary, copies long, anchor long, crowded boolean, data binary"
 
 
-def _anchor_runs(data: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions at which the windows' anchor changes, and the anchor from there on."""
-    positions, anchors = [], []
+def _anchor_runs(data: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
+    """The windows at which the anchor changes, those anchors, and the windows that meet it again."""
+    changes, anchors, returns = [], [], []
+    width = window - gram + 1
     for base in range(0, len(data) - window + 1, _HASHED_BYTES):
         hashes = rolling_hashes(data[base : base + _HASHED_BYTES + window - 1], gram)
-        minima = sliding_minima(hashes, window - gram + 1)
-        changes = run_starts(minima)
-        positions.append(base + changes)
-        anchors.append(minima[changes])
-    positions, anchors = np.concatenate(positions), np.concatenate(anchors)
-    changes = run_starts(anchors)
-    return positions[changes], anchors[changes]
+        minima = sliding_minima(hashes, width)
+        firsts = run_starts(minima)
+        changes.append(base + firsts)
+        anchors.append(minima[firsts])
+        returns.append(base + np.flatnonzero(hashes[width - 1 :] == minima))
+    changes, anchors, returns = map(np.concatenate, (changes, anchors, returns))
+    firsts = run_starts(anchors)
+    return changes[firsts], anchors[firsts], returns
 
 
 def _cut_segments(
@@ -63,7 +69,7 @@ def _cut_segments(
         texts = Ragged.of_bytes(batch["data"])
         if len(texts.values) < window:
             continue
-        changes, anchors = _anchor_runs(texts.values, window, gram)
+        changes, anchors, returns = _anchor_runs(texts.values, window, gram)
         starts = np.union1d(changes, texts.starts[texts.lengths > 0])
         rows = np.searchsorted(texts.offsets, starts, "right") - 1
         following = np.append(starts[1:], len(texts.values))
@@ -71,11 +77,12 @@ def _cut_segments(
         # Periodic text keeps its anchor indefinitely, so a long run is cut into several segments.
         n_parts = np.maximum(stops - starts + window - 1, 0) // window
         starts = np.repeat(starts, n_parts) + window * ranges(np.zeros_like(starts), n_parts)
-        rows, stops = np.repeat(rows, n_parts), np.repeat(stops, n_parts)
-        ends = np.minimum(stops, starts + window) + window - 1
+        rows = np.repeat(rows, n_parts)
+        stops = np.minimum(np.repeat(stops, n_parts), starts + window)
+        ends = stops + window - 1
 
-        data = memoryview(texts.values)
-        digests = [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+        data, bounds = memoryview(texts.values), zip(starts.tolist(), ends.tolist())
+        digests = [xxhash.xxh3_128_digest(data[start:end]) for start, end in bounds]
         yield pa.record_batch(
             {
                 "key": batch["key"].take(rows),
@@ -83,17 +90,19 @@ def _cut_segments(
                 "start": starts - texts.offsets[rows],
                 "end": ends - texts.offsets[rows],
                 "anchor": anchors[np.searchsorted(changes, starts, "right") - 1].view(np.int64),
+                "recurs": returns.searchsorted(starts + 1) < returns.searchsorted(stops),
                 "digest": pa.array(digests, pa.binary()),
             }
         )
 
 
 def _candidate_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
-    """Every occurrence of a segment whose anchor occurs more than once."""
-    schema = "key binary, copies long, start long, end long, anchor long, digest binary"
-    segments = stored(texts.mapInArrow(partial(_cut_segments, window=window, gram=gram), schema))
-    shared = summary_by(segments, "anchor", F.sum("copies").alias("n")).where(F.col("n") > 1)
-    return segments.join(shared, "anchor", "left_semi")
+    """Every occurrence of a segment whose anchor is in another one too, or `recurs` in itself."""
+    cut = partial(_cut_segments, window=window, gram=gram)
+    segments = stored(texts.mapInArrow(cut, _SEGMENT_PLACES))
+    may_repeat = (F.sum("copies") > 1) | F.bool_or("recurs")
+    shared = summary_by(segments, "anchor", may_repeat.alias("shared")).where("shared")
+    return segments.drop("recurs").join(shared, "anchor", "left_semi")
 
 
 def _slice_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +131,7 @@ def _distinct_segments(candidates: DataFrame, texts: DataFrame, max_group_bytes:
         .groupBy("key")
         .agg(F.collect_list(request).alias("wanted"))
         .join(texts.select("key", "data").dropDuplicates(["key"]), "key")
-        .mapInArrow(_slice_segments, "key binary, copies long, anchor long, crowded boolean, data binary")
+        .mapInArrow(_slice_segments, _SEGMENT_BYTES)
     )
 
 

@@ -23,7 +23,8 @@ _BYTE_LEVEL_PATTERN = (
 # Code points that all Unicode versions in use treat alike: Latin, Greek and Cyrillic; punctuation;
 # the euro sign; kana; the original Han ideographs; Hangul syllables.
 SETTLED_RANGES = (
-    (0x0000, 0x052F),
+    (0x0000, 0x0233),
+    (0x0250, 0x052F),
     (0x2000, 0x2064),
     (0x20AC, 0x20AC),
     (0x3000, 0x30FF),

@@ -1,6 +1,7 @@
 """Repeat removal against a count of every window."""
 
 import hashlib
+import random
 from os.path import commonprefix
 
 import numpy as np
@@ -65,6 +66,17 @@ def test_groups_too_large_for_a_block_lose_nothing(spark):
         assert_exact(spark, [*texts, "ab" * 500], min_length=60, max_group_bytes=300)
 
 
+@pytest.mark.parametrize("min_length", [1, 24])
+def test_periodic_texts_repeat_within_themselves(spark, min_length):
+    rng = random.Random(0)
+
+    def stutter():
+        return "".join(rng.choices("abcdé", k=rng.randint(1, 12))) * rng.randint(1, 8)
+
+    texts = ["".join(stutter() for _ in range(rng.randint(0, 3))) for _ in range(3000)]
+    assert_exact(spark, [*texts, "xyz"], min_length=min_length)
+
+
 def test_an_impossible_length_is_refused(spark):
     with pytest.raises(ValueError, match="must fit"):
         remove_repeats(documents(spark, []), min_length=0)
