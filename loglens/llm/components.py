@@ -18,7 +18,8 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every node up to the lowest parent of its parent."""
     above = _lowest_parents(edges).withColumnRenamed("node", "root")
-    return edges.join(above, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    joined = edges.join(above, "root", "left")
+    return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from html.parser import HTMLParser
 from itertools import accumulate
 
@@ -79,7 +79,7 @@ class Page:
                 blocks.append(Block(block.text, block.link_share, block.tag, min(depths)))
                 depths = []
         places = [0, *accumulate(wanted)]
-        moved = (Element(e.tag, e.attributes, places[e.first], places[e.stop]) for e in self.elements)
+        moved = (replace(e, first=places[e.first], stop=places[e.stop]) for e in self.elements)
         return Page(blocks, [element for element in moved if element.first < element.stop])
 
 

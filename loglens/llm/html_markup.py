@@ -18,7 +18,7 @@ FURNITURE_WORDS = frozenset(
 )
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Class names such as `has-sidebar` or `tag-cookies` describe a layout or a topic, not their element.
+# Class names such as `has-sidebar` or `tag-cookies` describe a layout or topic, not their element.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 
 

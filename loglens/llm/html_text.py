@@ -28,7 +28,8 @@ MAX_LINK_SHARE = 0.6
 STOP_WORDS = frozenset(
     """a an and are as at be but by for from had has have he her his i in is it its not of on or she
     that the their they this to was we were which will with you
-    als am auch auf aus das dem den der des die ein eine er es für im ist mit nicht sich sie und von zu
+    als am auch auf aus das dem den der des die ein eine er es für im ist mit nicht sich sie und
+    von zu
     au avec ce dans de du elle en est et il la le les ne par pas pour que qui se sur un une
     al como con del el las lo los más no para por su una y""".split()
 )
@@ -97,7 +98,7 @@ def _marked_article(page: Page, labels: list[Label]) -> list[bool] | None:
     headlines = [0, *accumulate(block.tag == "h1" for block in page.blocks)]
     for is_marked in (is_article, is_main):
         marked = list(filter(is_marked, page.elements))
-        headed = [element for element in marked if headlines[element.stop] > headlines[element.first]]
+        headed = [each for each in marked if headlines[each.stop] > headlines[each.first]]
         inside = [level > 0 for level in page.nesting(headed or marked)]
         if any(label is not Label.BAD for label in compress(labels, inside)):
             return inside
@@ -118,7 +119,7 @@ def _containers(page: Page) -> list[Element | None]:
 
 
 def _unmarked_article(page: Page, labels: list[Label]) -> list[bool] | None:
-    """Which blocks lie in the element where the prose clusters, if there is one, or lead up to it."""
+    """Which blocks lie in, or lead up to, the element where the prose clusters, if any."""
     headlines = {place for place, block in enumerate(page.blocks) if block.tag == "h1"}
     prose, headed = Counter(), set()
     for place, (block, label, container) in enumerate(zip(page.blocks, labels, _containers(page))):
@@ -126,7 +127,8 @@ def _unmarked_article(page: Page, labels: list[Label]) -> list[bool] | None:
             prose[container] += len(block.text) / (2 if label is Label.UNDECIDED else 1)
             if not headlines.isdisjoint(range(place - _HEADLINE_REACH, place)):
                 headed.add(container)
-    body = max(prose, key=lambda e: prose[e] * (_HEADLINE_WEIGHT if e in headed else 1), default=None)
+    weights = {each: prose[each] * (_HEADLINE_WEIGHT if each in headed else 1) for each in prose}
+    body = max(weights, key=weights.get, default=None)
     if body is None:
         return None
 

@@ -1,4 +1,4 @@
-"""The wording by which licences are recognised, and the phrases that training examples are made of."""
+"""The wording by which licences are recognised, and phrases to build training examples from."""
 
 # For each family: its usual names, its SPDX tags, and telling sentences of its public text.
 TEMPLATES = {
@@ -114,7 +114,8 @@ OPENINGS = (
     "This work is licensed under the",
     "Use of this source code is governed by the",
     "Copyright (c) 2020 The Authors. All rights reserved. Available under the",
-    "This program is free software: you can redistribute it and/or modify it under the terms of the",
+    "This program is free software: you can redistribute it and/or modify it under the terms "
+    "of the",
 )
 CLOSINGS = (
     "",
@@ -123,7 +124,8 @@ CLOSINGS = (
     "4.0 International License",
     "See the LICENSE file for details",
     "you may not use this file except in compliance with the License",
-    "as published by the Free Software Foundation, either version 3 of the License, or any later version",
+    "as published by the Free Software Foundation, either version 3 of the License, or any "
+    "later version",
 )
 
 # Made-up sentences that use the words of licences without granting or withholding one.

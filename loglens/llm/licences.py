@@ -9,12 +9,14 @@ only if the paragraph also holds most of one of its templates. The scan is one p
 import random
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from loglens.llm.hashing import Words, gram_hashes, is_visible
 from loglens.llm.licence_texts import CLOSINGS, LOOK_ALIKES, OPENINGS, TEMPLATES
@@ -40,9 +42,6 @@ _FINDINGS = pa.list_(
         }
     )
 )
-_FINDINGS_DDL = (
-    "array<struct<family string, start long, end long, confidence double, template_coverage double>>"
-)
 
 
 def _words(texts: Ragged) -> Ragged:
@@ -61,7 +60,7 @@ def _words_of(texts: Iterable[str]) -> Ragged:
 
 
 def _paragraphs(texts: Ragged) -> Ragged:
-    """The texts cut at blank lines and at line ends after a sentence, but not where a line wraps."""
+    """The texts cut at blank lines and at line ends after a sentence, not where a line wraps."""
     data = texts.values
     breaks = np.flatnonzero(data == ord("\n"))
     visible = np.concatenate([[True], is_visible(data), [False]])
@@ -74,7 +73,7 @@ def _paragraphs(texts: Ragged) -> Ragged:
 
 @dataclass(frozen=True)
 class _Features:
-    """The n-grams that the model knows, and a table that rules out most others by their top bits."""
+    """The n-grams that the model knows, and a table that rules most others out by top bits."""
 
     grams: np.ndarray
     may_be_known: np.ndarray
@@ -94,7 +93,8 @@ class _Features:
             entries.append((rows << 32 | numbers)[self.grams[numbers] == grams.values[at]])
         entries = np.sort(np.concatenate(entries))
         entries = entries[run_starts(entries)]
-        return Ragged(entries & 0xFFFFFFFF, np.searchsorted(entries >> 32, np.arange(len(words) + 1)))
+        offsets = np.searchsorted(entries >> 32, np.arange(len(words) + 1))
+        return Ragged(entries & 0xFFFFFFFF, offsets)
 
 
 @dataclass(frozen=True)
@@ -125,11 +125,12 @@ class LicenceModel:
         found = [[] for _ in range(len(texts))]
         for number, paragraph in enumerate(predicted):
             pairs, family = set(word_pairs[number].tolist()), classes[paragraph]
-            coverage = max(len(template & pairs) / len(template) for template in self.templates[family])
+            coverage = max(len(known & pairs) / len(known) for known in self.templates[family])
             if coverage >= min_coverage:
                 row = np.searchsorted(texts.offsets, paragraphs.offsets[paragraph], "right") - 1
                 start, end = paragraphs.offsets[paragraph : paragraph + 2] - texts.offsets[row]
-                found[row].append((self.families[family], start, end, chances[paragraph, family], coverage))
+                confidence = chances[paragraph, family]
+                found[row].append((self.families[family], start, end, confidence, coverage))
         return pa.array(found, _FINDINGS)
 
 
@@ -138,7 +139,8 @@ def sample_background(
 ) -> list[str]:
     """A passage from the middle of at most `size` texts, chosen by hash, to show ordinary text."""
     text = text_of(text_column)
-    passage = F.substring(text, (F.length(text) / 2).cast("int"), _BACKGROUND_CHARS).alias("passage")
+    middle = (F.length(text) / 2).cast("int")
+    passage = F.substring(text, middle, _BACKGROUND_CHARS).alias("passage")
     chosen = docs.select(passage).orderBy(F.xxhash64("passage")).limit(size)
     return [row.passage for row in chosen.collect()]
 
@@ -159,7 +161,8 @@ def _examples(templates: Sequence[Sequence[str]], background: list[str]) -> list
         for wording in wordings:
             examples += [(wording, label)] * 3
             for _ in range(_EXAMPLES_PER_TEMPLATE):
-                opening, closing = (pick.choice(["", pick.choice(some)]) for some in (openings, CLOSINGS))
+                opening = pick.choice(["", pick.choice(openings)])
+                closing = pick.choice(["", pick.choice(CLOSINGS)])
                 examples.append((f"{company()} {opening} {wording} {closing} {company()}", label))
     pick.shuffle(examples)
     return examples
@@ -182,14 +185,15 @@ def fit_licence_model(
     if not all(known):
         raise ValueError("A licence template needs at least two words")
     passages = zip(background, _word_pair_sets(background))
-    background = [text for text, pairs in passages if not any(template <= pairs for template in known)]
+    background = [text for text, pairs in passages if not any(map(pairs.issuperset, known))]
 
     wordings = [LOOK_ALIKES, *templates.values()]
-    features = _Features.of(_words_of([*OPENINGS, *CLOSINGS, *(w for some in wordings for w in some)]))
+    features = _Features.of(_words_of(list(chain(OPENINGS, CLOSINGS, *wordings))))
     texts, labels = zip(*_examples(wordings, background))
     rows, labels = features.found_in(_words_of(texts)), np.array(labels)
     held_out, training = np.split(np.arange(len(labels)), [len(labels) // 4])
-    fitted = fit_sparse_logistic(rows.take(training), labels[training], (len(features.grams), len(wordings)))
+    shape = (len(features.grams), len(wordings))
+    fitted = fit_sparse_logistic(rows.take(training), labels[training], shape)
     classifier = fitted.calibrated(rows.take(held_out), labels[held_out], shifted_class=0)
     return LicenceModel((UNKNOWN, *templates), pair_sets, features, classifier)
 
@@ -209,11 +213,11 @@ def scan_licences(
     text. Every row is scanned whole and for itself, repeated or not.
     """
 
-    @F.arrow_udf(_FINDINGS_DDL)
+    @F.arrow_udf(from_arrow_type(_FINDINGS))
     def scan(texts: pa.Array) -> pa.Array:
         return map_blocks(lambda block: model.findings(block, min_confidence, min_coverage), texts)
 
-    best = F.array_max(F.transform("findings", lambda f: F.struct(f.confidence, f.family.alias("family"))))
+    best = F.array_max(F.arrays_zip("findings.confidence", "findings.family"))
     return docs.withColumn("findings", scan(text_of(text_column))).withColumns(
         {
             "families": F.array_sort(F.array_distinct("findings.family")),

@@ -55,7 +55,8 @@ def boilerplate_lines(
     )
     return (
         counts.join(stored(totals), "site")
-        .select("site", "line_hash", "n_pages", F.try_divide("n_pages", "site_pages").alias("share"))
+        .withColumn("share", F.col("n_pages") / F.col("site_pages"))
+        .drop("site_pages")
         .where(F.col("share") > max_share)
     )
 

@@ -78,7 +78,9 @@ def _nodes(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     return (
         texts.select("key", "id", sign("text").alias("signed"))
         .groupBy("key")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("signed").alias("signed"))
+        .agg(
+            F.min("id").alias("id"), F.count("*").alias("copies"), F.first("signed").alias("signed")
+        )
         .select(F.monotonically_increasing_id().alias("node"), "key", "id", "copies", "signed.*")
     )
 
@@ -158,10 +160,12 @@ def _private_odds(texts: DataFrame, settings: NearDuplicateSettings) -> DataFram
             for block in block_slices(byte_lengths(batch["text"])):
                 shingles = Shingles.of(batch["text"][block], settings.shingle_words)
                 rows = batch.select(["node", "root"])[block].take(shingles.hashes.owners())
-                rows = rows.append_column("shingle", pa.array(shingles.hashes.values.view(np.int64)))
+                hashes = pa.array(shingles.hashes.values.view(np.int64))
+                rows = rows.append_column("shingle", hashes)
                 yield rows.append_column("share", pa.array(shingles.shares().values))
 
-    shingles = stored(texts.mapInArrow(shingle_rows, "node long, root long, shingle long, share double"))
+    schema = "node long, root long, shingle long, share double"
+    shingles = stored(texts.mapInArrow(shingle_rows, schema))
     spread = summary_by(shingles, "shingle", (F.min("root") < F.max("root")).alias("shared"))
     return (
         shingles.join(spread.where("shared"), "shingle", "left_semi")
@@ -170,14 +174,16 @@ def _private_odds(texts: DataFrame, settings: NearDuplicateSettings) -> DataFram
     )
 
 
-def _open_pairs(contested: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+def _open_pairs(
+    contested: DataFrame, texts: DataFrame, settings: NearDuplicateSettings
+) -> DataFrame:
     """The pairs of followers from different classes that could still be links.
 
     Two texts with private odds `a` and `b` have a similarity of at most `1 / (1 + a + b)`.
     """
     limit = 1 / settings.threshold - 1 + _ROUNDING
     texts = texts.join(contested.select("node", "root").distinct(), "node")
-    odds = _private_odds(texts.select("node", "root", "text"), settings).where(F.col("odds") <= limit)
+    odds = _private_odds(texts.drop("sketch"), settings).where(F.col("odds") <= limit)
     hopeful = stored(contested.join(odds, "node").join(texts.select("node", "sketch"), "node"))
     hopeful = (
         hopeful.join(summary_by(hopeful, "bucket", F.min("odds").alias("least_odds")), "bucket")
@@ -211,10 +217,12 @@ def _classes_of_texts(texts: DataFrame, settings: NearDuplicateSettings) -> Data
     contested = stored(_contested_members(members, roots))
     if not contested.isEmpty():
         bridges = _verified(_open_pairs(contested, candidates, settings), candidates, settings)
-        merged = connected_components(bridges.select("left_root", "right_root").toDF("left", "right"))
+        between_roots = bridges.select("left_root", "right_root").toDF("left", "right")
+        merged = connected_components(between_roots)
         classed = with_roots(classed, merged, "root", "root")
 
-    first = F.min(F.struct(F.col("id").isNull().alias("lacks_id"), "id", "key")).dropFields("lacks_id")
+    lacks_id = F.col("id").isNull().alias("lacks_id")
+    first = F.min(F.struct(lacks_id, "id", "key")).dropFields("lacks_id")
     classes = summary_by(classed, "root", first.alias("first"), F.sum("copies").alias("size"))
     return classed.join(classes, "root").select("key", "first", "size")
 
@@ -223,7 +231,7 @@ def _find_classes(
     docs: DataFrame, id_column: str, text_column: str, settings: NearDuplicateSettings
 ) -> DataFrame:
     text = text_of(text_column)
-    texts = docs.select(content_key(text).alias("key"), column(id_column).alias("id"), text.alias("text"))
+    texts = docs.select(content_key(text), column(id_column), text).toDF("key", "id", "text")
     return stored_outcome(docs.sparkSession, lambda: _classes_of_texts(texts, settings))
 
 
@@ -242,7 +250,8 @@ def with_duplicate_classes(
     classes = _find_classes(docs, id_column, text_column, settings)
     values = classes.select("key", F.struct("first.id", "size").alias("value"))
     marked, found = with_lookup(docs, content_key(text_of(text_column)), values)
-    return marked.withColumns({"class_id": F.col(found).id, "class_size": F.col(found).size}).drop(found)
+    added = {"class_id": F.col(found).id, "class_size": F.col(found).size}
+    return marked.withColumns(added).drop(found)
 
 
 def drop_near_duplicates(
@@ -254,7 +263,8 @@ def drop_near_duplicates(
     """Keep exactly one row, unchanged, of each class of `with_duplicate_classes`: its lowest id."""
     classes = _find_classes(docs, id_column, text_column, settings)
     name = unused_name(docs, "identity")
-    identity = F.struct(column(id_column).alias("id"), content_key(text_of(text_column)).alias("key"))
+    key = content_key(text_of(text_column))
+    identity = F.struct(column(id_column).alias("id"), key.alias("key"))
     firsts = classes.where(F.col("key") == F.col("first.key")).select(F.col("first").alias(name))
     kept = docs.withColumn(name, identity).join(firsts.hint("merge"), name, "left_semi")
     return kept.dropDuplicates([name]).drop(name)

@@ -72,7 +72,7 @@ def signatures(shingles: Shingles, size: int) -> np.ndarray:
         winners[registers[won]] = seeds[won % len(seeds)]
 
         running = np.flatnonzero(times[-1] < earliest.reshape(n_texts, size).max(axis=1)[texts])
-        seeds, rates, texts, clocks = seeds[running], rates[running], texts[running], times[-1, running]
+        seeds, rates, texts, clocks = (each[running] for each in (seeds, rates, texts, times[-1]))
     return winners.reshape(n_texts, size)
 
 
@@ -86,7 +86,7 @@ def band_hashes(registers: np.ndarray, n_bands: int) -> np.ndarray:
 
 
 def parity_bits(registers: np.ndarray) -> np.ndarray:
-    """One bit of each register, packed into 64-bit words. Unequal registers differ in it by half."""
+    """One bit of each register, in 64-bit words. Unequal registers differ in it half the time."""
     bits = np.pad(registers & 1, ((0, 0), (0, -registers.shape[1] % 64))).astype(bool)
     return np.packbits(bits, axis=1).view(np.uint64)
 

@@ -80,7 +80,8 @@ def fit_quality_model(
 
     texts = docs.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
     chosen = (
-        labels.select(column(id_column).alias("id"), column(label_column).cast("int").alias("label"))
+        labels.select(column(id_column), column(label_column).cast("int"))
+        .toDF("id", "label")
         .where(F.col("label").isin(0, 1))
         .groupBy("id")
         .agg(F.min("label").alias("label"))

@@ -89,7 +89,8 @@ class Ragged:
 
     def to_binary(self) -> pa.Array:
         """Each row's raw bytes."""
-        buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
+        byte_offsets = self.offsets * self.values.itemsize
+        buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(self.values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
 
     def to_lists(self) -> pa.Array:

@@ -32,7 +32,9 @@ class SparseLogistic:
         """A score per class for each row of distinct feature numbers."""
         return _sums_by_row(self.weights, features) + self.biases
 
-    def calibrated(self, features: Ragged, labels: np.ndarray, shifted_class: int) -> "SparseLogistic":
+    def calibrated(
+        self, features: Ragged, labels: np.ndarray, shifted_class: int
+    ) -> "SparseLogistic":
         """Refit a temperature, and an offset for one class, to held-out rows.
 
         As in Platt scaling the targets stop short of 0 and 1, so that separable rows give a finite
@@ -74,5 +76,6 @@ def fit_sparse_logistic(
         gradient = np.vstack([by_weight, errors.sum(axis=0)])
         velocity += 0.1 * (gradient - velocity)
         spread += 0.01 * (gradient**2 - spread)
-        parameters -= step_size * velocity / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-4)
+        typical_size = np.sqrt(spread / (1 - 0.99**step)) + 1e-4
+        parameters -= step_size * velocity / (1 - 0.9**step) / typical_size
     return model

@@ -23,15 +23,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm.bwt import MAX_BLOCK_BYTES, repeated_windows
 from loglens.llm.hashing import rolling_hashes, sliding_minima
-from loglens.llm.ragged import (
-    BLOCK_BYTES,
-    Ragged,
-    block_slices,
-    byte_lengths,
-    ranges,
-    run_starts,
-    struct_of,
-)
+from loglens.llm.ragged import Ragged, block_slices, byte_lengths, ranges, run_starts, struct_of
 from loglens.llm.tables import content_key, stored, stored_outcome, summary_by, text_of, with_lookup
 from loglens.schema import column
 
@@ -47,7 +39,7 @@ _SEGMENT_BYTES = "key binary, copies long, anchor long, crowded boolean, data bi
 
 
 def _anchor_runs(data: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
-    """The windows at which the anchor changes, those anchors, and the windows that meet it again."""
+    """The windows where the anchor changes, those anchors, and the windows that end in theirs."""
     changes, anchors, returns = [], [], []
     width = window - gram + 1
     for base in range(0, len(data) - window + 1, _HASHED_BYTES):
@@ -111,7 +103,8 @@ def _slice_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             texts, wanted = Ragged.of_bytes(batch["data"][block]), batch["wanted"][block]
             segments = pa.RecordBatch.from_struct_array(wanted.flatten())
             bases = np.repeat(texts.starts, wanted.value_lengths())
-            bounds = zip(*((bases + segments[side].to_numpy()).tolist() for side in ("start", "end")))
+            starts, ends = (bases + segments[side].to_numpy() for side in ("start", "end"))
+            bounds = zip(starts.tolist(), ends.tolist())
             data = texts.values.tobytes()
             sliced = pa.array([data[start:end] for start, end in bounds], pa.binary())
             yield segments.drop_columns(["start", "end"]).append_column("data", sliced)
@@ -243,7 +236,7 @@ def remove_repeats(
     key, data = content_key(text_of(text_column)), text_of(text_column).cast("binary")
 
     def removals() -> DataFrame:
-        texts = docs.select(key.alias("key"), data.alias("data"), F.lit(1).cast("long").alias("copies"))
+        texts = docs.select(key, data, F.lit(1).cast("long")).toDF("key", "data", "copies")
         spans = _repeated_spans(texts, min_length, grams, max_group_bytes)
         in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
         by_text = spans.groupBy("key").agg(in_order.alias("value"))

@@ -39,7 +39,12 @@ _LOWERCASING = [
 ]
 _SPACELESS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SPACELESS_SPLIT = [
-    {"type": "Split", "pattern": {"Regex": _SPACELESS_PATTERN}, "behavior": "Removed", "invert": True},
+    {
+        "type": "Split",
+        "pattern": {"Regex": _SPACELESS_PATTERN},
+        "behavior": "Removed",
+        "invert": True,
+    },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 _BYTE_LEVEL_SPLIT = [
@@ -48,7 +53,7 @@ _BYTE_LEVEL_SPLIT = [
 
 
 def _byte_alphabet() -> dict[str, int]:
-    """The characters by which the files spell bytes: visible Latin-1 as is, the rest from U+0100."""
+    """How the files spell bytes: visible Latin-1 as itself, and the rest from U+0100 on."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
     others = [byte for byte in range(256) if byte not in visible]
     return {chr(b): b for b in visible} | {chr(0x100 + n): b for n, b in enumerate(others)}

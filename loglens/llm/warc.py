@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from loglens.llm.ragged import block_slices, byte_lengths
 from loglens.llm.tables import stored, text_of
 from loglens.llm.warc_format import Record, encode_record, labelled_sha1, parse_digest, read_records
 from loglens.schema import column
@@ -32,7 +33,9 @@ MANIFEST = "manifest"
 
 _BATCH_BYTES = 1 << 23
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _HTTP_LENGTH = re.compile(rb"\ncontent-length: *(\d{1,18})\b", re.IGNORECASE)
 
 _RECORD_SCHEMA = pa.schema(
@@ -89,7 +92,8 @@ def _encode_page(page: dict, date: str) -> bytes:
 
 
 def _write_partition(batches: Iterator[pa.RecordBatch], folder: str, date: str, archive_bytes: int):
-    pages = (page for b in batches for at in range(0, len(b), 256) for page in b[at : at + 256].to_pylist())
+    blocks = (each[at] for each in batches for at in block_slices(byte_lengths(each["payload"])))
+    pages = (page for block in blocks for page in block.to_pylist())
     members = (_encode_page(page, date) for page in pages)
     system, path = _locate(folder)
     for first in members:
@@ -107,14 +111,16 @@ def _planned_records(pages: DataFrame, run: Column, min_revisit_bytes: int) -> D
     pages = pages.withColumns({"size": F.length("payload"), "digest": F.unhex(F.sha1("payload"))})
     identity = F.to_json(F.struct(run, "page_id", "url", "digest"))
     pages = pages.withColumn("record_seed", F.unhex(F.sha1(identity)))
+    last = F.max(F.struct("page_id", "url", "record_seed"))
     originals = (
         pages.where(F.col("size") >= min_revisit_bytes)
         .groupBy("digest")
-        .agg(F.max(F.struct("page_id", "url", "record_seed")).alias("original"), F.count("*").alias("n"))
+        .agg(last.alias("original"), F.count("*").alias("n"))
         .where((F.col("n") > 1) & F.col("original.page_id").isNotNull())
         .drop("n")
     )
-    revisits = F.col("original").isNotNull() & ~F.col("original.page_id").eqNullSafe(F.col("page_id"))
+    original_id = F.col("original.page_id")
+    revisits = original_id.isNotNull() & ~original_id.eqNullSafe(F.col("page_id"))
     return pages.join(stored(originals).hint("merge"), "digest", "left").withColumns(
         {
             "original": F.when(revisits, F.col("original")),
@@ -151,17 +157,29 @@ def write_archives(
         text_of(html_column).cast("binary").alias("payload"),
     )
     files.make_folder(spark, folder)
-    write = partial(_write_partition, folder=files.qualified(spark, folder), date=date, archive_bytes=archive_bytes)
+    target = files.qualified(spark, folder)
+    write = partial(_write_partition, folder=target, date=date, archive_bytes=archive_bytes)
     records = _planned_records(pages, F.lit(uuid.uuid4().hex), min_revisit_bytes)
     manifest = records.mapInArrow(write, "archive string, n_records long, n_bytes long")
     manifest.write.parquet(files.join(folder, MANIFEST))
 
 
+def _payload_columns(record: Record) -> dict:
+    """A record's payload, size and digest. Of a revisit's, only what its headers state is known."""
+    stated = record.fields.get("warc-payload-digest")
+    digest = stated and parse_digest(stated)[1].hex()
+    if record.fields.get("warc-type") == "revisit":
+        length = _HTTP_LENGTH.search(record.http_header)
+        return {"payload_digest": digest, "payload_bytes": length and int(length[1])}
+    return {
+        "payload_digest": digest or hashlib.sha1(record.payload).hexdigest(),
+        "payload_bytes": len(record.payload),
+        "payload": record.payload,
+    }
+
+
 def _as_row(record: Record, archive: str) -> dict:
     field = record.fields.get
-    is_revisit = field("warc-type") == "revisit"
-    stated_digest, stated_length = field("warc-payload-digest"), _HTTP_LENGTH.search(record.http_header)
-    digest = parse_digest(stated_digest)[1] if stated_digest else hashlib.sha1(record.payload).digest()
     return {
         "archive": archive,
         "offset": record.offset,
@@ -172,9 +190,7 @@ def _as_row(record: Record, archive: str) -> dict:
         "page_id": field("page-id") and int(field("page-id")),
         "refers_to_record": field("warc-refers-to"),
         "refers_to": field("refers-to-page-id") and int(field("refers-to-page-id")),
-        "payload_digest": digest.hex() if stated_digest or not is_revisit else None,
-        "payload_bytes": stated_length and int(stated_length[1]) if is_revisit else len(record.payload),
-        "payload": None if is_revisit else record.payload,
+        **_payload_columns(record),
     }
 
 
@@ -197,7 +213,8 @@ def _archive_paths(spark: SparkSession, folder: str) -> DataFrame:
     if files.exists(spark, manifest):
         prefix = F.lit(files.join(files.qualified(spark, folder), ""))
         return spark.read.parquet(manifest).select(F.concat(prefix, "archive").alias("path"))
-    listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    reader = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    listing = reader.load(folder, "binaryFile")
     return listing.select("path")
 
 
@@ -220,4 +237,5 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     payloads = held.select(F.col("record_id").alias("refers_to_record"), "payload")
     wanted = payloads.join(records.select("refers_to_record").distinct(), "refers_to_record")
     unique = stored(wanted.dropDuplicates(["refers_to_record"]))
-    return held.unionByName(records.where(is_revisit).drop("payload").join(unique, "refers_to_record", "left"))
+    revisits = records.where(is_revisit).drop("payload")
+    return held.unionByName(revisits.join(unique.hint("merge"), "refers_to_record", "left"))

@@ -49,7 +49,8 @@ def encode_record(fields: dict[str, str | None], block: bytes) -> bytes:
     """One gzip member. Fields that are None are left out; length and block digest are added."""
     digest = labelled_sha1(hashlib.sha1(block).digest())
     fields = {**fields, "WARC-Block-Digest": digest, "Content-Length": len(block)}
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
+    lines = ["WARC/1.1"]
+    lines += [f"{name}: {value}" for name, value in fields.items() if value is not None]
     record = _BLANK_LINE.join(["\r\n".join(lines).encode(), block, b""])
     return zlib.compress(record, _COMPRESSION_LEVEL, _GZIP)
 

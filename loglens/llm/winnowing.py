@@ -44,7 +44,8 @@ def winnow(texts: Ragged, gram: int, window: int) -> tuple[Ragged, Ragged]:
     positions = (_LOW_HALF - 1 - (chosen & _LOW_HALF)).view(np.int64)
     offsets = np.searchsorted(positions, texts.offsets)
     positions = positions - np.repeat(texts.starts, np.diff(offsets))
-    return Ragged((chosen >> 32).astype(HASH_TYPE), offsets), Ragged(positions.astype(np.int32), offsets)
+    kept = (chosen >> 32).astype(HASH_TYPE)
+    return Ragged(kept, offsets), Ragged(positions.astype(np.int32), offsets)
 
 
 def winnowed(text: Column, gram: int = GRAM_BYTES, window: int = WINDOW_GRAMS) -> Column:

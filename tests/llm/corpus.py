@@ -33,7 +33,9 @@ def prose(seed, n_words, line_words=12):
     rng = random.Random(seed)
     syllables = "ka lo mi nu re sé ta vo wi zü".split()
     words = [
-        "".join(rng.choices(syllables, k=rng.randint(2, 4))) if at % 3 else rng.choice(["the", "of", "and"])
+        "".join(
+            rng.choices(syllables, k=rng.randint(2, 4))
+        ) if at % 3 else rng.choice(["the", "of", "and"])
         for at in range(n_words)
     ]
     lines = (words[at : at + line_words] for at in range(0, n_words, line_words))
@@ -101,7 +103,9 @@ def duplicate_classes(texts, threshold=0.8):
 def without_repeats(texts, length=400):
     """For each text, its maximal removed byte ranges and the bytes that remain."""
     encoded = [(text or "").encode() for text in texts]
-    seen = Counter(data[at : at + length] for data in encoded for at in range(len(data) - length + 1))
+    seen = Counter(
+        data[at : at + length] for data in encoded for at in range(len(data) - length + 1)
+    )
     results = []
     for data in encoded:
         removed = bytearray(len(data))

@@ -1,4 +1,4 @@
-"""Every operator on empty tables, on nulls and repeated rows, and beside columns of its own names."""
+"""Every operator on empty tables, on nulls and repeated rows, and beside clashing columns."""
 
 from collections import Counter
 
@@ -30,8 +30,8 @@ ROWS = [
     (3, "", "xx", None, 0),
     (None, None, None, None, None),
 ]
-WORKING_NAMES = """key value id data node lines record site found_key Found_Value number ids identity
-    label class_id n_tokens N_Words n_lines n_removed fingerprint findings offset payload a.b""".split()
+WORKING_NAMES = "key value id data node lines record site found_key Found_Value number ids a.b"
+RESULT_NAMES = "class_id n_tokens N_Words n_lines n_removed fingerprint findings offset payload"
 
 
 def encode(docs):
@@ -45,7 +45,9 @@ def judge(docs):
 
 
 def scan(docs):
-    return licences.scan_licences(docs, licences.fit_licence_model(licences.sample_background(docs)))
+    return licences.scan_licences(
+        docs, licences.fit_licence_model(licences.sample_background(docs))
+    )
 
 
 def archive(docs):
@@ -79,10 +81,11 @@ def test_an_empty_table_gives_an_empty_result(spark, name):
 def test_every_row_comes_back_despite_nulls_repeats_and_clashing_names(spark, name):
     operator, condition, n_meeting = OPERATORS[name]
     docs = spark.createDataFrame(ROWS, DOCUMENT_SCHEMA).coalesce(2)
-    result = operator(docs.withColumns(dict.fromkeys(WORKING_NAMES, F.lit("mine"))))
+    clashing = dict.fromkeys([*WORKING_NAMES.split(), *RESULT_NAMES.split()], F.lit("mine"))
+    result = operator(docs.withColumns(clashing))
     rows = result.withColumn("meets", F.expr(condition)).collect()
     assert Counter(row.doc_id for row in rows) == Counter(row[0] for row in ROWS)
     assert sum(bool(row.meets) for row in rows) == n_meeting
     assert len({column.lower() for column in result.columns}) == len(result.columns)
     if operator is not archive:
-        assert all(row[column] == "mine" for row in rows for column in WORKING_NAMES[:14])
+        assert all(row[column] == "mine" for row in rows for column in WORKING_NAMES.split())

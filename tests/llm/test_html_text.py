@@ -21,7 +21,8 @@ STORY_TEXT = "\n".join(["Title", FIRST, "Part two", "Yes.", SECOND, "one", "two"
 COMMENT = f'<div><p><a href="/ann">ann</a> wrote:</p><p>{NOISE}</p></div>'
 
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article><header><h1>Title</h1></header>"
+    "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article>"
+    "<header><h1>Title</h1></header>"
     f"<aside>{NOISE}</aside>{BODY}<article>{NOISE}</article></article><form>{NOISE}</form>"
     f"<article><h2>Teaser</h2>{NOISE}</article></main><footer>{NOISE}</footer>",
     "named": f'<div id="cookieNotice">{NOISE}</div>{MENU}<div class="page has-sidebar"><div>{STORY}'
@@ -29,17 +30,20 @@ LAYOUTS = {
     "unnamed": f"<div>{NOISE}</div><div>{MENU}</div><div><div>{STORY}</div><div><h3>Replies</h3>"
     f"{COMMENT * 5}</div></div><div><p>Contact us</p><p>{NOISE}</p></div>",
     "title apart": f"{MENU}<div><h1>Title</h1><div>{BODY}</div><div>{COMMENT * 2}</div></div>",
-    "sections": f"{MENU}<div><h1>Title</h1><section><p>{FIRST}<h2>Part two</h2></section><section><p>"
-    f"Yes.<p>{SECOND}<ul><li>one<li>two</ul><p>The end.</section></div><p>Contact us",
+    "sections": f"{MENU}<div><h1>Title</h1><section><p>{FIRST}<h2>Part two</h2></section>"
+    f"<section><p>Yes.<p>{SECOND}<ul><li>one<li>two</ul><p>The end.</section></div><p>Contact us",
     "table": f"<table><tr><td colspan=2>Site<tr><td>{MENU}<td>{STORY}<tr><td>© Site</table>",
     "inside a form": f"<form>{MENU}<div>{STORY}</div><p>Contact us</p></form>",
 }
+MARKUP_SCRAPS = [*re.findall("<[^>]*>", LAYOUTS["semantic"]), *'<>&#;![-"x \0', FIRST]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_story_is_found_in_any_layout(layout):
     head = "<head><title>Tab</title><style>p{}</style><script>w('</p><p>x')</script></head>"
-    assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>") == STORY_TEXT
+    assert main_text(
+        f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>"
+    ) == STORY_TEXT
 
 
 @pytest.mark.parametrize(
@@ -66,13 +70,15 @@ def test_the_second_pass_follows_the_nearest_decided_neighbours():
 
 
 def test_a_flat_page_is_decided_by_the_two_passes_alone():
-    page = f"<p>Welcome{MENU}<p>Sale{MENU}<h1>Title</h1><p>{FIRST}<p>Yes.<p>{SECOND}{MENU}<p>Imprint"
+    story = f"<h1>Title</h1><p>{FIRST}<p>Yes.<p>{SECOND}"
+    page = f"<p>Welcome{MENU}<p>Sale{MENU}{story}{MENU}<p>Imprint"
     assert main_text(page) == "\n".join(["Title", FIRST, "Yes.", SECOND])
 
 
 def test_references_white_space_breaks_and_hidden_text():
     page = """<article><p> a&amp;b &lt;i&gt;&#233;&#x1F512;&copy x\t\n&nbsp;y <b>bo</b>ld<br>next
-        <br> <br>new<!-- <p>no --><span hidden>no</span><button>no</button><p style="display: none">no
+        <br> <br>new<!-- <p>no --><span hidden>no</span><button>no</button>
+        <p style="display: none">no
         <p>a <a href="/x">link</a> inside</p><noscript><p>no</p></noscript></article>"""
     assert main_text(page) == "a&b <i>é🔒© x y bold next\nnew\na link inside"
 
@@ -82,7 +88,7 @@ def test_pages_without_content(page):
     assert main_text(page) == ""
 
 
-@given(st.lists(st.sampled_from([*re.findall("<[^>]*>", LAYOUTS["semantic"]), *"<>&#;![-\"x \0", FIRST])))
+@given(st.lists(st.sampled_from(MARKUP_SCRAPS)))
 def test_broken_markup_gives_tidy_text(parts):
     text = main_text("".join(parts))
     assert all(line and line == " ".join(line.split()) for line in text.split("\n") if text)
@@ -95,7 +101,9 @@ def test_very_long_and_very_deep_pages_are_read_whole():
 
 def test_the_sample_pages_give_their_article(spark, data_dir):
     pages = in_order(read_table(spark, data_dir, "pages"), "page_id")
-    for page, row in zip(pages, in_order(queries.page_texts(spark, data_dir), "page_id"), strict=True):
+    for page, row in zip(
+        pages, in_order(queries.page_texts(spark, data_dir), "page_id"), strict=True
+    ):
         article = re.search("(?s)<article>(.*)</article>", page.html)[1]
         blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))
         text = "\n".join(filter(None, blocks))

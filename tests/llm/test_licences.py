@@ -87,5 +87,7 @@ def test_findings_point_at_their_paragraphs_anywhere_in_a_text(spark, model):
 
 def test_the_query_finds_the_notices_of_the_sample_documents(spark, data_dir):
     docs = in_order(read_table(spark, data_dir, "documents"))
-    expected = [sorted(f for notice, f in SAMPLE_NOTICES.items() if notice in doc.text) for doc in docs]
+    expected = [
+        sorted(f for notice, f in SAMPLE_NOTICES.items() if notice in doc.text) for doc in docs
+    ]
     assert [row.families for row in in_order(queries.licence_scan(spark, data_dir))] == expected

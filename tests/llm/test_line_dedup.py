@@ -4,8 +4,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm import line_dedup, queries, queries_sql
 from tests.llm.corpus import documents, in_order
-from tests.support import assert_matches_sql
-from tests.test_plans import plan_of
+from tests.support import assert_matches_sql, plan_of
 
 
 def cleaned(spark, pages, **options):

@@ -53,7 +53,10 @@ def test_components_of_a_long_path_a_star_and_a_loop(spark):
     path = random.Random(0).sample(range(60), 60)
     links = [*zip(path, path[1:]), *((199, n) for n in range(100, 199)), (500, 500), (150, 199)]
     roots = connected_components(spark.createDataFrame(links, "left long, right long"))
-    assert sorted(roots.collect()) == [*((n, 0) for n in range(1, 60)), *((n, 100) for n in range(101, 200))]
+    assert sorted(roots.collect()) == [
+        *((n, 0) for n in range(1, 60)),
+        *((n, 100) for n in range(101, 200)),
+    ]
 
 
 def test_classes_of_copies_chains_borderline_groups_and_shared_passages(spark):
@@ -77,7 +80,9 @@ def test_classes_of_copies_chains_borderline_groups_and_shared_passages(spark):
     random.Random(0).shuffle(texts)
     expected = corpus.duplicate_classes(texts)
     rows = in_order(near_dedup.with_duplicate_classes(documents(spark, texts)))
-    assert [(row.class_id, row.class_size) for row in rows] == [(n, expected.count(n)) for n in expected]
+    assert [
+        (row.class_id, row.class_size) for row in rows
+    ] == [(n, expected.count(n)) for n in expected]
 
 
 def test_links_between_followers_are_found_when_the_leader_has_none(spark):

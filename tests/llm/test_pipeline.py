@@ -30,7 +30,9 @@ def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
     documents(spark, TEXTS).write.parquet(str(path / "documents.parquet"))
     labels = [(n, int(n < len(CLEAN))) for n in range(5, 39)]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(path / "labels.parquet"))
+    spark.createDataFrame(
+        labels, "doc_id long, quality int"
+    ).write.parquet(str(path / "labels.parquet"))
     return str(path)
 
 

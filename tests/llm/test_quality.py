@@ -12,6 +12,8 @@ from loglens.llm.text_statistics import count_statistics
 from loglens.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, base_counts, documents, in_order, prose
 
+repetitive_texts = st.lists(st.sampled_from(["a ", "a " * 4, "é#\n", " \r\n"])).map("".join)
+
 
 @pytest.fixture(scope="module")
 def bumpy():
@@ -23,7 +25,7 @@ def bumpy():
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(["a ", "a ", "é#\n", " \r\n"])).map("".join)))
+@given(st.lists(st.none() | st.text() | repetitive_texts))
 def test_counts_of_any_texts(texts):
     counts = count_statistics(pa.array(texts, pa.string()))
     found = [{name: counts[name][n] for name in quality.REPORTED_COUNTS} for n in range(len(texts))]
@@ -72,9 +74,18 @@ def test_without_both_labels_the_base_rules_decide_alone(spark, labels):
     def with_repeat(n_others):
         return " ".join([*"abcdefghi", *map(str, range(n_others)), *"abcdefghi"])
 
-    texts = [prose(0, 20), with_repeat(42), prose(1, 200_000), prose(2, 19), with_repeat(41), *ODD_TEXTS]
+    texts = [
+        prose(0, 20),
+        with_repeat(42),
+        prose(1, 200_000),
+        prose(2, 19),
+        with_repeat(41),
+        *ODD_TEXTS,
+    ]
     docs = documents(spark, texts)
-    model = quality.fit_quality_model(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+    model = quality.fit_quality_model(
+        docs, spark.createDataFrame(labels, "doc_id long, quality int")
+    )
     rows = in_order(quality.judge_quality(docs, model))
     assert [row.doc_id for row in rows if row.kept] == [0, 1, 2]
     assert all(row.kept != row.base_failed for row in rows)
@@ -82,5 +93,7 @@ def test_without_both_labels_the_base_rules_decide_alone(spark, labels):
 
 def test_the_query_counts_every_document(spark, small_data_dir):
     docs = in_order(read_table(spark, small_data_dir, "documents"))
-    for doc, row in zip(docs, in_order(queries.quality_verdicts(spark, small_data_dir)), strict=True):
+    for doc, row in zip(
+        docs, in_order(queries.quality_verdicts(spark, small_data_dir)), strict=True
+    ):
         assert row[:6] == (doc.doc_id, *base_counts(doc.text).values())

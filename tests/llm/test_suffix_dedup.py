@@ -17,7 +17,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, prose, with
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=60).map(bytes), st.integers(1, 25))
+@given(
+    st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=60).map(bytes), st.integers(1, 25)
+)
 def test_common_prefixes_from_the_transform_equal_those_of_sorted_rotations(data, threshold):
     ring = data * (threshold + 1)
     rotations = sorted(ring[at : at + threshold] for at in range(len(data)))
@@ -85,6 +87,8 @@ def test_an_impossible_length_is_refused(spark):
 def test_the_query_reports_the_sample_documents(spark, small_data_dir):
     docs = in_order(read_table(spark, small_data_dir, "documents"))
     rows = in_order(queries.repeat_removal(spark, small_data_dir))
-    for doc, row, (spans, kept) in zip(docs, rows, without_repeats([d.text for d in docs]), strict=True):
+    for doc, row, (spans, kept) in zip(
+        docs, rows, without_repeats([d.text for d in docs]), strict=True
+    ):
         size, digest = len(doc.text.encode()), hashlib.sha256(kept).hexdigest()
         assert row == (doc.doc_id, size, size - len(kept), len(spans), digest)

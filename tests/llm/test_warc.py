@@ -41,7 +41,9 @@ def test_records_are_read_back_whatever_the_chunk_size(blocks, chunk_bytes):
     members = [encode_record({"WARC-Type": "resource"}, block) for block in blocks]
     records = list(read_records(io.BytesIO(b"".join(members)), "test", chunk_bytes))
     assert [record.payload for record in records] == blocks
-    assert [record.offset for record in records] == [len(b"".join(members[:n])) for n in range(len(blocks))]
+    assert [record.offset for record in records] == [
+        len(b"".join(members[:n])) for n in range(len(blocks))
+    ]
 
 
 @pytest.mark.parametrize(
@@ -51,7 +53,10 @@ def test_records_are_read_back_whatever_the_chunk_size(blocks, chunk_bytes):
         (MEMBER[:-8] + bytes(8), "incorrect data check"),
         (b"plain text", "incorrect header check"),
         (tampered(b"some", b"same"), "warc-block-digest does not match"),
-        (tampered(b"WARC-Type: resource", b"WARC-Payload-Digest: md5:" + b"0" * 32), "payload-digest"),
+        (
+            tampered(b"WARC-Type: resource", b"WARC-Payload-Digest: md5:" + b"0" * 32),
+            "payload-digest",
+        ),
         (tampered(b"Length: 12", b"Length: 11"), "does not end where"),
         (tampered(b"Length: 12", b"Length: 99"), "ends inside its record"),
         (tampered(b"WARC/1.1", b"HTTP/1.1"), "no WARC header"),
@@ -66,7 +71,9 @@ def test_damage_is_reported_with_its_place(member, message):
 
 def test_pages_come_back_whole_through_their_revisits(spark, pages, tmp_path):
     folder = tmp_path / "crawl 100%"
-    warc.write_archives(pages, str(folder), captured_at=datetime(2025, 3, 7, tzinfo=UTC), archive_bytes=2000)
+    warc.write_archives(
+        pages, str(folder), captured_at=datetime(2025, 3, 7, tzinfo=UTC), archive_bytes=2000
+    )
     archives = list(folder.glob("*.warc.gz"))
     assert len(archives) > 2
     assert all(gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\n") for path in archives)
@@ -74,8 +81,13 @@ def test_pages_come_back_whole_through_their_revisits(spark, pages, tmp_path):
 
     rows = in_order(warc.resolve_revisits(warc.read_archives(spark, str(folder))), "page_id")
     assert [row.payload for row in rows] == [(html or "").encode() for html in HTML]
-    assert {r.page_id: r.refers_to for r in rows if r.record_type == "revisit"} == {0: 2, 1: 2, 5: 6}
-    assert [row.url for row in rows[:2]] == [None, "https://example.org/a%20b%0D%0AWARC-Type:%20revisit"]
+    assert {
+        r.page_id: r.refers_to for r in rows if r.record_type == "revisit"
+    } == {0: 2, 1: 2, 5: 6}
+    assert [row.url for row in rows[:2]] == [
+        None,
+        "https://example.org/a%20b%0D%0AWARC-Type:%20revisit",
+    ]
     assert {row.date for row in rows} == {"2025-03-07T00:00:00Z"}
     with pytest.raises(FileExistsError):
         warc.write_archives(pages, str(folder))
@@ -84,17 +96,25 @@ def test_pages_come_back_whole_through_their_revisits(spark, pages, tmp_path):
 def test_archives_of_other_tools_are_read(spark, tmp_path):
     block = b"HTTP/1.0 200 OK\nServer: old\n\nbody"
     header = (
-        "WARC/1.0\r\nwarc-type: response\r\nContent-Type: application/http;\r\n msgtype=response\r\n"
+        "WARC/1.0\r\nwarc-type: response\r\n"
+        "Content-Type: application/http;\r\n msgtype=response\r\n"
         f"WARC-Payload-Digest: sha256:{hashlib.sha256(b'body').hexdigest()}\r\n"
         f"Content-Length: {len(block)}\r\n\r\n"
     )
     (tmp_path / "day 1").mkdir()
-    (tmp_path / "day 1" / "a+b.warc.gz").write_bytes(MEMBER + gzip.compress(header.encode() + block + b"\r\n\r\n"))
+    (tmp_path / "day 1" / "a+b.warc.gz").write_bytes(
+        MEMBER + gzip.compress(header.encode() + block + b"\r\n\r\n")
+    )
     rows = in_order(warc.read_archives(spark, str(tmp_path)), "offset")
-    assert [(r.record_type, r.payload) for r in rows] == [("resource", b"some content"), ("response", b"body")]
+    assert [(r.record_type, r.payload) for r in rows] == [
+        ("resource", b"some content"),
+        ("response", b"body"),
+    ]
 
 
 def test_the_query_matches_its_sql(spark, pages, data_dir, tmp_path):
     pages.write.parquet(str(tmp_path / "pages.parquet"))
     for folder in (data_dir, str(tmp_path)):
-        assert_matches_sql(queries.warc_round_trip(spark, folder), queries_sql.ARCHIVED_PAGES, folder)
+        assert_matches_sql(
+            queries.warc_round_trip(spark, folder), queries_sql.ARCHIVED_PAGES, folder
+        )

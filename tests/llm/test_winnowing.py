@@ -22,12 +22,18 @@ def plain_choices(data, gram, window):
 
 
 def choices(texts, gram, window):
-    hashes, positions = winnowing.winnow(Ragged.of_bytes(pa.array(texts, pa.binary())), gram, window)
+    hashes, positions = winnowing.winnow(
+        Ragged.of_bytes(pa.array(texts, pa.binary())), gram, window
+    )
     return [list(zip(hashes[n].tolist(), positions[n].tolist())) for n in range(len(texts))]
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("ab", max_size=30).map(str.encode), max_size=4), st.integers(1, 7), st.integers(1, 7))
+@given(
+    st.lists(st.text("ab", max_size=30).map(str.encode), max_size=4),
+    st.integers(1, 7),
+    st.integers(1, 7),
+)
 def test_each_window_keeps_its_rightmost_minimum(texts, gram, window):
     assert choices(texts, gram, window) == [plain_choices(text, gram, window) for text in texts]
 
@@ -48,7 +54,9 @@ def test_odd_texts(spark):
 
 def test_likeness_tells_copies_from_edits_from_strangers(spark):
     text = prose(0, 100_000)
-    docs = winnowing.with_fingerprints(documents(spark, [text, edited(text, 0, 2000), prose(1, 500), None]))
+    docs = winnowing.with_fingerprints(
+        documents(spark, [text, edited(text, 0, 2000), prose(1, 500), None])
+    )
     original = F.lit(in_order(docs)[0].fingerprint)
     compared = docs.select(
         "doc_id",
