@@ -6,9 +6,8 @@ in a band of their signatures share a *bucket*, and no bucket is capped or expan
 
 1. Each member is verified against its bucket's *leader*, the member that shares the most buckets
    with others. That settles a group of near copies in linear work, however large it is.
-2. A bucket that still spans classes may hide further links. Only shingles found in two classes can
-   make one, which bounds each member's similarity from above. This rules out the texts that merely
-   share a passage, and the pairs across classes that it leaves are verified as well.
+2. A leader whose followers still span classes may hide further links. `follower_pairs` rules out,
+   exactly, nearly all pairs of them, and the rest are verified as well.
 """
 
 import math
@@ -20,11 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.components import connected_components, with_roots
+from loglens.llm.follower_pairs import possible_links
 from loglens.llm.prob_minhash import (
+    ROUNDING,
     Shingles,
     band_hashes,
     parity_bits,
     probability_jaccard,
+    shingled_pairs,
     signatures,
 )
 from loglens.llm.ragged import Ragged, block_slices, byte_lengths, struct_of
@@ -39,9 +41,6 @@ from loglens.llm.tables import (
 )
 from loglens.schema import column
 
-# Sums of floating-point terms may fall this far short of a similarity that is exactly met.
-_ROUNDING = 1e-9
-
 
 @dataclass(frozen=True)
 class NearDuplicateSettings:
@@ -85,8 +84,8 @@ def _nodes(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     )
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The `bucket`, `node` and `leader` of every member of a bucket with two or more."""
+def _followers(nodes: DataFrame) -> DataFrame:
+    """Each `node` with every `leader` of a bucket that it is in, but for itself."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = summary_by(entries, "bucket", F.count("*").alias("size")).where(F.col("size") > 1)
     members = stored(
@@ -96,7 +95,8 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
         .select("node", "company", F.explode("buckets").alias("bucket"))
     )
     leaders = summary_by(members, "bucket", F.max(F.struct("company", "node")).node.alias("leader"))
-    return members.join(leaders, "bucket").select("bucket", "node", "leader")
+    led = members.join(leaders, "bucket").where(F.col("node") != F.col("leader"))
+    return led.select("leader", "node").distinct()
 
 
 def _estimate_allows_link(left: Column, right: Column, settings: NearDuplicateSettings) -> Column:
@@ -118,107 +118,48 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: NearDuplicateSetting
 
     @F.arrow_udf("double")
     def similarity(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        values = []
-        for block in block_slices(byte_lengths(lefts) + byte_lengths(rights)):
-            both = pa.concat_arrays([lefts[block], rights[block]]).dictionary_encode()
-            shingles = Shingles.of(both.dictionary, settings.shingle_words)
-            rows = both.indices.to_numpy().reshape(2, -1).T.tolist()
-            values += [probability_jaccard(shingles, left, right) for left, right in rows]
+        blocks = shingled_pairs(lefts, rights, settings.shingle_words)
+        values = [probability_jaccard(found, *pair) for _, found, rows in blocks for pair in rows]
         return pa.array(values, pa.float64())
 
     return (
         pairs.join(_side(texts, "left"), "left")
         .join(_side(texts, "right"), "right")
         .where(_estimate_allows_link(F.col("left_sketch"), F.col("right_sketch"), settings))
-        .where(similarity("left_text", "right_text") >= settings.threshold - _ROUNDING)
+        .where(similarity("left_text", "right_text") >= settings.threshold - ROUNDING)
         .select(pairs.columns)
     )
 
 
-def _contested_members(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The followers, with their `root`, in buckets whose followers belong to several classes."""
-    members = stored(with_roots(members, roots, "node", "root"))
-    follows, root = F.col("node") != F.col("leader"), F.col("root")
-    mixed = summary_by(
-        members,
-        "bucket",
-        (F.min(F.when(follows, root)) < F.max(F.when(follows, root))).alias("mixed"),
-        F.max(F.when(~follows, root)).alias("leader_root"),
-    ).where("mixed")
+def _contested(followers: DataFrame, roots: DataFrame) -> DataFrame:
+    """The followers, with their `root`, of the leaders whose followers are of several classes."""
+    followers, root = stored(with_roots(followers, roots, "node", "root")), F.col("root")
+    leaders = summary_by(followers, "leader", (F.min(root) < F.max(root)).alias("mixed"))
+    mixed = stored(with_roots(leaders.where("mixed"), roots, "leader", "leader_root"))
     outsider = (root != F.col("leader_root")).alias("outsider")
-    return members.where(follows).join(mixed, "bucket").select("bucket", "node", "root", outsider)
-
-
-def _private_odds(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Per node, the weight of its shingles found in no other class, over that of the rest.
-
-    Nodes that share no shingle with another class have no row.
-    """
-
-    def shingle_rows(batches):
-        for batch in batches:
-            for block in block_slices(byte_lengths(batch["text"])):
-                shingles = Shingles.of(batch["text"][block], settings.shingle_words)
-                rows = batch.select(["node", "root"])[block].take(shingles.hashes.owners())
-                hashes = pa.array(shingles.hashes.values.view(np.int64))
-                rows = rows.append_column("shingle", hashes)
-                yield rows.append_column("share", pa.array(shingles.shares().values))
-
-    schema = "node long, root long, shingle long, share double"
-    shingles = stored(texts.mapInArrow(shingle_rows, schema))
-    spread = summary_by(shingles, "shingle", (F.min("root") < F.max("root")).alias("shared"))
-    return (
-        shingles.join(spread.where("shared"), "shingle", "left_semi")
-        .groupBy("node")
-        .agg((1 / F.sum("share") - 1).alias("odds"))
-    )
-
-
-def _open_pairs(
-    contested: DataFrame, texts: DataFrame, settings: NearDuplicateSettings
-) -> DataFrame:
-    """The pairs of followers from different classes that could still be links.
-
-    Two texts with private odds `a` and `b` have a similarity of at most `1 / (1 + a + b)`.
-    """
-    limit = 1 / settings.threshold - 1 + _ROUNDING
-    texts = texts.join(contested.select("node", "root").distinct(), "node")
-    odds = _private_odds(texts.drop("sketch"), settings).where(F.col("odds") <= limit)
-    hopeful = stored(contested.join(odds, "node").join(texts.select("node", "sketch"), "node"))
-    hopeful = (
-        hopeful.join(summary_by(hopeful, "bucket", F.min("odds").alias("least_odds")), "bucket")
-        .where(F.col("odds") + F.col("least_odds") <= limit)
-        .transform(stored)
-    )
-    left, right = _side(hopeful.where("outsider"), "left"), _side(hopeful, "right")
-    undecided = (
-        (F.col("left_bucket") == F.col("right_bucket"))
-        & (~F.col("right_outsider") | (F.col("left_root") < F.col("right_root")))
-        & (F.col("left_odds") + F.col("right_odds") <= limit)
-        & _estimate_allows_link(F.col("left_sketch"), F.col("right_sketch"), settings)
-    )
-    return left.join(right, undecided).select("left", "right", "left_root", "right_root").distinct()
+    return followers.join(mixed, "leader").select("leader", "node", "root", outsider)
 
 
 def _classes_of_texts(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Per distinct text's `key`: its class's `size`, and the `id` and `key` of its `first` row."""
     nodes = stored(_nodes(texts, settings))
-    members = stored(_bucket_members(nodes))
+    followers = stored(_followers(nodes))
+    involved = followers.select(F.explode(F.array("leader", "node")).alias("node")).distinct()
     candidates = stored(
-        nodes.join(members.select("node").distinct(), "node")
+        nodes.join(involved, "node")
         .join(texts.select("key", "text").dropDuplicates(["key"]), "key")
         .select("node", "sketch", "text")
     )
-    spokes = members.select(F.col("leader").alias("left"), F.col("node").alias("right"))
-    spokes = spokes.where(F.col("left") != F.col("right")).distinct()
-    roots = connected_components(_verified(spokes, candidates, settings))
+    roots = connected_components(_verified(followers.toDF("left", "right"), candidates, settings))
     classed = with_roots(nodes.select("node", "key", "id", "copies"), roots, "node", "root")
 
-    contested = stored(_contested_members(members, roots))
+    contested = stored(_contested(followers, roots))
     if not contested.isEmpty():
-        bridges = _verified(_open_pairs(contested, candidates, settings), candidates, settings)
-        between_roots = bridges.select("left_root", "right_root").toDF("left", "right")
-        merged = connected_components(between_roots)
+        by_node = candidates.drop("sketch")
+        contested = contested.join(_side(by_node, "leader"), "leader").join(by_node, "node")
+        pairs = possible_links(contested, settings.shingle_words, settings.threshold)
+        bridges = _verified(pairs, candidates, settings).select("left_root", "right_root")
+        merged = connected_components(bridges.toDF("left", "right"))
         classed = with_roots(classed, merged, "root", "root")
 
     lacks_id = F.col("id").isNull().alias("lacks_id")

@@ -5,6 +5,7 @@ similarity" (2020), and Moulton and Jiang, "Maximally consistent sampling and th
 probability distributions" (2018). Where no shingle repeats, it is the ordinary Jaccard similarity.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from loglens.llm.hashing import GOLDEN_GAMMA, Words, gram_hashes, is_visible, mix, padded_rows
-from loglens.llm.ragged import Ragged, offsets_of, run_starts
+from loglens.llm.ragged import Ragged, block_slices, byte_lengths, offsets_of, run_starts
+
+# Sums of floating-point terms may fall this far short of a similarity that is exactly met.
+ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -47,6 +51,16 @@ class Shingles:
         return Ragged(weights.values / np.repeat(totals, weights.lengths), weights.offsets)
 
 
+def shingled_pairs(
+    lefts: pa.Array, rights: pa.Array, n_words: int
+) -> Iterator[tuple[slice, Shingles, list[list[int]]]]:
+    """Pairs of texts in blocks: the shingles of the distinct texts, and each pair's two rows."""
+    for block in block_slices(byte_lengths(lefts) + byte_lengths(rights)):
+        both = pa.concat_arrays([lefts[block], rights[block]]).dictionary_encode()
+        pairs = both.indices.to_numpy().reshape(2, -1).T.tolist()
+        yield block, Shingles.of(both.dictionary, n_words), pairs
+
+
 def signatures(shingles: Shingles, size: int) -> np.ndarray:
     """A row of `size` registers per text. Two rows agree in each with their probability Jaccard.
 

@@ -1,6 +1,7 @@
 """Near-duplicate classes against a comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 
 from loglens.llm import near_dedup, prob_minhash, queries
 from loglens.llm.components import connected_components
+from loglens.llm.follower_pairs import differences, possible_links
 from loglens.llm.hashing import GOLDEN_GAMMA, mix
 from loglens.llm.prob_minhash import Shingles
 from loglens.sources.tables import read_table
@@ -21,13 +23,20 @@ few_words = st.lists(st.sampled_from("a b B ç".split()), max_size=30).map(" ".j
 
 @settings(deadline=None)
 @given(few_words, few_words)
-def test_the_exact_similarity_follows_its_definition_and_its_bound(left, right):
+def test_the_exact_similarity_follows_its_definition(left, right):
     x, y = corpus.shingle_counts(left, 2), corpus.shingle_counts(right, 2)
     found = prob_minhash.probability_jaccard(Shingles.of(pa.array([left, right]), 2), 0, 1)
     assert found == pytest.approx(corpus.probability_jaccard(x, y))
-    if common := x.keys() & y.keys():
-        odds = [counts.total() / sum(counts[i] for i in common) - 1 for counts in (x, y)]
-        assert found <= 1 / (1 + sum(odds)) + 1e-12
+
+
+@settings(deadline=None, max_examples=500)
+@given(few_words, few_words, few_words, st.integers(1, 3))
+def test_followers_at_the_threshold_have_the_differences_that_they_need(leader, left, right, size):
+    shingles = Shingles.of(pa.array([leader, left, right]), size)
+    threshold = prob_minhash.probability_jaccard(shingles, 1, 2)
+    compared = [differences(shingles, 0, follower, threshold) for follower in (1, 2)]
+    x, y = (Counter(dict(zip(tokens, weights))) for tokens, weights, _ in compared)
+    assert (x & y).total() >= sum(need for *_, need in compared)
 
 
 def test_ending_the_processes_early_changes_no_register():
@@ -95,6 +104,20 @@ def test_links_between_followers_are_found_when_the_leader_has_none(spark):
     assert [row.doc_id for row in in_order(kept)] == [0, *range(1, 17, 2)]
 
 
+def test_near_copies_that_were_edited_apart_are_not_paired(spark):
+    base = prose("base", 150, line_words=150)
+    texts = [edited(base, n, n % 8 + 1) for n in range(400)]
+    texts.append(f"{texts[7]} twin")
+    of_base = corpus.shingle_counts(base)
+    apart = [corpus.probability_jaccard(of_base, corpus.shingle_counts(t)) < 0.8 for t in texts]
+    followers = spark.createDataFrame(
+        [(-1, base, n, text, n if apart[n] else -1, apart[n]) for n, text in enumerate(texts)],
+        "leader long, leader_text string, node long, text string, root long, outsider boolean",
+    )
+    assert sum(apart) > 200
+    assert [row[:2] for row in possible_links(followers, 5, 0.8).collect()] == [(7, 400)]
+
+
 def test_the_query_classes_the_sample_documents(spark, small_data_dir):
     docs = in_order(read_table(spark, small_data_dir, "documents"))
     firsts = [docs[n].doc_id for n in corpus.duplicate_classes([doc.text for doc in docs])]
