@@ -30,7 +30,7 @@ def differences(
 ) -> tuple[np.ndarray, np.ndarray, float]:
     """A follower's differences as tokens and weights, and its need.
 
-    With counts `x` and `y`, the probability Jaccard is at most `(I + R) / U`, where `I` and `U` sum
+    For weights `x` and `y`, the probability Jaccard is at most `(I + R) / U`, where `I` and `U` sum
     `min(x, y)` and `max(x, y)`, and `R` sums `|x - y|` over the shingles of both. All three follow
     from the differences, or are bounded by them. So two followers reach the threshold only if the
     lesser weights of their common tokens add up to both their needs.

@@ -21,7 +21,11 @@ ROUNDING = 1e-9
 
 @dataclass(frozen=True)
 class Shingles:
-    """Each text's distinct shingle hashes in ascending order, and how often each occurs in it."""
+    """Each text's distinct shingle hashes in ascending order, and their weights.
+
+    A shingle that occurs `n` times weighs `1 + ln n`. With plain counts, one phrase pasted a few
+    hundred times would outweigh all else, and make duplicates of texts that share nothing more.
+    """
 
     hashes: Ragged
     weights: Ragged
@@ -41,14 +45,8 @@ class Shingles:
             grams[row].sort()
         firsts = run_starts(grams.values, grams.owners())
         offsets = np.searchsorted(firsts, grams.offsets)
-        counts = np.diff(firsts, append=len(grams.values)).astype(float)
-        return cls(Ragged(grams.values[firsts], offsets), Ragged(counts, offsets))
-
-    def shares(self) -> Ragged:
-        """The weights, scaled to add up to 1 in each text."""
-        weights = self.weights
-        totals = np.add.reduceat(weights.values, weights.starts)
-        return Ragged(weights.values / np.repeat(totals, weights.lengths), weights.offsets)
+        weights = 1 + np.log(np.diff(firsts, append=len(grams.values)))
+        return cls(Ragged(grams.values[firsts], offsets), Ragged(weights, offsets))
 
 
 def shingled_pairs(

@@ -1,5 +1,6 @@
 """Small made-up corpora, and plain versions of the operators to hold the real ones against."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -86,6 +87,7 @@ def shingle_counts(text, size=5):
 def probability_jaccard(x, y):
     if max(*x.values(), *y.values()) == 1:
         return len(x.keys() & y.keys()) / len(x.keys() | y.keys())
+    x, y = (Counter({key: 1 + math.log(n) for key, n in counts.items()}) for counts in (x, y))
     either = x.keys() | y.keys()
     return sum(1 / sum(max(x[j] / x[i], y[j] / y[i]) for j in either) for i in x.keys() & y.keys())
 

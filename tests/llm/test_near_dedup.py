@@ -51,7 +51,7 @@ def test_ending_the_processes_early_changes_no_register():
 
 
 def test_registers_agree_with_the_weighted_similarity_not_that_of_the_sets():
-    shingles = Shingles.of(pa.array(["a " * 40 + "b c d e", "a b c d e"]), 1)
+    shingles = Shingles.of(pa.array(["a " * 9000 + "b", "a " + "b " * 9000]), 1)
     left, right = prob_minhash.signatures(shingles, 4096)
     similarity = prob_minhash.probability_jaccard(shingles, 0, 1)
     assert similarity < 0.3
@@ -80,6 +80,7 @@ def test_classes_of_copies_chains_borderline_groups_and_shared_passages(spark):
         *(f"{passage} {prose(n, 3 * n)}" for n in range(1, 25)),
         *[prose("copy", 40)] * 30,
         *chain,
+        *(prose(f"own{n}", 30) + " buy now" * 300 for n in range(3)),
         *(" ".join(numbers[:n]) for n in (14, 12, 9)),
         long_text,
         edited(long_text, 0, 100),
