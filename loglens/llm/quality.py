@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm.boosting import BoostingSettings, Forest, constant_forest, fit_forest
 from loglens.llm.ragged import Ragged, map_blocks, struct_of
-from loglens.llm.tables import text_of, with_fields
+from loglens.llm.tables import evaluated_once, text_of, with_fields
 from loglens.llm.text_statistics import count_statistics
 from loglens.schema import column
 
@@ -90,7 +90,7 @@ def fit_quality_model(
         .limit(max_training_rows)
     )
     sample = (
-        with_fields(texts.join(F.broadcast(chosen), "id"), measure.asNondeterministic()("text"))
+        with_fields(texts.join(F.broadcast(chosen), "id"), evaluated_once(measure)("text"))
         .where(F.col("n_words") >= MIN_WORDS)
         .select("id", "features", "label")
         .orderBy(F.xxhash64("id"), "id", "features")

@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 from loglens.llm.bwt import MAX_BLOCK_BYTES, repeated_windows
 from loglens.llm.hashing import rolling_hashes, sliding_minima
 from loglens.llm.ragged import Ragged, block_slices, byte_lengths, ranges, run_starts, struct_of
-from loglens.llm.tables import content_key, stored, stored_outcome, summary_by, text_of, with_lookup
+from loglens.llm.tables import (
+    content_key,
+    evaluated_once,
+    stored,
+    stored_outcome,
+    summary_by,
+    text_of,
+    with_lookup,
+)
 from loglens.schema import column
 
 MIN_REPEAT_BYTES = 400
@@ -244,7 +252,7 @@ def remove_repeats(
 
     marked, found = with_lookup(docs, key, stored_outcome(docs.sparkSession, removals))
     spans = F.coalesce(found, F.array().cast(_SPANS))
-    text = F.arrow_udf(_remaining_text, "string")(data, spans)
+    text = evaluated_once(F.arrow_udf(_remaining_text, "string"))(data, spans)
     results = {
         text_column: F.when(column(text_column).isNotNull(), text),
         "n_bytes": F.length(data).cast("long"),

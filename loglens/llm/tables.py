@@ -42,6 +42,11 @@ def stored_outcome(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFr
         return _write(work(), path)
 
 
+def evaluated_once(function: Callable[..., Column]) -> Callable[..., Column]:
+    """A costly Python function that Spark won't copy into each filter or column that uses it."""
+    return function.asNondeterministic()
+
+
 def text_of(name: str) -> Column:
     """A text column with null as the empty text."""
     return F.coalesce(column(name).cast("string"), F.lit(""))
