@@ -5,7 +5,7 @@ with `n_chars` brought up to date where the text has changed. A stage gives an e
 empty one, and the docstrings of the operators say what else it does with odd rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm import line_dedup, near_dedup, quality, suffix_dedup
@@ -13,20 +13,21 @@ from loglens.llm.queries import packed_documents
 from loglens.llm.tables import stored, stored_outcome
 from loglens.sources.tables import read_table
 
+# A shared passage of over fifty words should go, and so many words take at least about this much.
+MIN_PASSAGE_BYTES = 250
+
 
 def _wrapped(docs: DataFrame, *names: str) -> DataFrame:
     """The named columns, and each whole `row` out of reach of the columns that an operator adds."""
     return docs.select(F.struct("*").alias("row"), *names)
 
 
-def _with_new_text(rewritten: DataFrame, was_cut) -> DataFrame:
+def _with_new_text(rewritten: DataFrame, was_cut: Column) -> DataFrame:
     """Unwrap rows with their new text. One that has lost text and has no word left goes."""
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in rewritten.schema["row"].dataType.names:
-        row = row.withField("n_chars", F.length("text").cast("long"))
-    stays = ~was_cut | F.col("text").rlike(r"\S")
-    # Unlike a filter, a generator is not pushed down, which would compute the new text twice.
-    return rewritten.select(F.inline(F.when(stays, F.array(row))))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    names = rewritten.schema["row"].dataType.names
+    kept = rewritten.where(~was_cut | F.col("text").rlike(r"\S"))
+    return kept.select(*[new.get(name, F.col("row")[name]).alias(name) for name in names])
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every long passage that occurs twice, and drop documents made of nothing else."""
-    cut = suffix_dedup.remove_repeats(_wrapped(docs, "text"))
+    cut = suffix_dedup.remove_repeats(_wrapped(docs, "text"), min_length=MIN_PASSAGE_BYTES)
     return _with_new_text(cut, F.col("n_removed") > 0)
 
 
