@@ -46,11 +46,6 @@ def unquote(field: Column) -> Column:
     return F.when(in_quotes, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def has_odd_quotes(line: Column) -> Column:
-    """Whether a line holds an odd number of quotes, as one that opens or closes a value does."""
-    return F.regexp_count(line, F.lit('"')) % 2 == 1
-
-
 def ends_in_quotes(record_start: Column) -> Column:
     """Whether the beginning of a record breaks off inside a quoted value."""
     return record_start.rlike(_LEFT_OPEN)

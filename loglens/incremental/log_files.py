@@ -20,7 +20,7 @@ QUARANTINE = Table("quarantine", key=("file_id",))
 
 def append_deliveries(commit: Commit, load: DataFrame) -> None:
     """Add every delivery's records, also if its file name has been delivered before."""
-    parsed = materialize(deliveries.parse_deliveries(load))
+    parsed = materialize(deliveries.check_deliveries(load).parse())
     commit.write(ALL_RECORDS, deliveries.loaded_records(parsed))
     commit.write(QUARANTINE, deliveries.quarantined(parsed))
 
@@ -30,10 +30,9 @@ def merge_deliveries(commit: Commit, load: DataFrame) -> None:
 
     The winners are chosen from the headers, so the body of a losing delivery is never parsed.
     """
-    version = F.struct("delivered_at", "file_id")
-    checked = materialize(
-        deliveries.with_header_check(load).select("file_name", "accepted", version.alias("version"))
-    )
+    version = F.struct("delivered_at", "file_id").alias("version")
+    delivered = deliveries.check_deliveries(load)
+    checked = materialize(delivered.verdicts.select("file_name", "accepted", version))
     newest = checked.where("accepted").groupBy("file_name").agg(F.max("version").alias("version"))
     stored = commit.before(CURRENT_DELIVERIES)
     if stored is not None:
@@ -46,7 +45,7 @@ def merge_deliveries(commit: Commit, load: DataFrame) -> None:
 
     refused = checked.where(~F.col("accepted"))
     wanted = winners.select("version.file_id").union(refused.select("version.file_id"))
-    to_parse = load.join(broadcast_if_small(wanted), "file_id", "semi")
-    parsed = materialize(deliveries.parse_deliveries(to_parse))
+    to_parse = delivered.verdicts.join(broadcast_if_small(wanted), "file_id", "semi")
+    parsed = materialize(delivered.parse(to_parse))
     commit.write(CURRENT_RECORDS, deliveries.loaded_records(parsed), remove=winners)
     commit.write(QUARANTINE, deliveries.quarantined(parsed))

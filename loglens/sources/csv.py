@@ -1,35 +1,21 @@
 """Headed UTF-8 CSV in which quotes are doubled and a backslash is plain text."""
 
-import csv
-from collections import defaultdict
-from functools import reduce
-from typing import NamedTuple
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from loglens.functions import csv_text
-from loglens.operators.skew import fair_share
-from loglens.schema import column
-from loglens.sources import files, large_csv
-from loglens.sources.positions import BLOCK, FILE, OFFSET, POSITION, file_position
+from loglens.operators.skew import broadcast_if_small
+from loglens.sources import files
+from loglens.sources.positions import FILE, POSITION, without_first_rows
+from loglens.sources.records import read_records
+from loglens.sources.scratch import materialize
 
 HAS_SURPLUS = "_has_surplus_fields"
 
 # Left unset, the escape of the escape is the NUL character, which would then vanish from values.
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _INSTANTS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
-_RAGGED = "_ragged_record"
-
-
-class _Layout(NamedTuple):
-    """What files must have in common to share a scan."""
-
-    header: str
-    spans_lines: bool
-    is_oversized: bool
 
 
 def write_csv(table: DataFrame, path: str) -> None:
@@ -57,71 +43,52 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.options(**options).schema(schema).csv(path)
 
 
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, only: str | None = None) -> DataFrame:
     """A CSV file or folder as raw text by column name, with file positions and `HAS_SURPLUS`.
 
-    Spark alone would bind every file by the first one's header, and must be told whether values
-    span lines. A first pass over the lines finds out both, and each group of like files gets its
-    own scan. Columns that a file lacks are null.
+    Every file binds by its own header, and columns that it lacks are null. The text is parsed once,
+    into a scratch table, however often the job then reads it. `only` names the one column to keep.
     """
-    scans = [_scan(spark, layout, paths) for layout, paths in _find_layouts(spark, path).items()]
-    if not scans:
-        raise ValueError(f"There is no CSV header in {path}")
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
-
-
-def _find_layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
-    """Group the files by layout, from one row per file: no more than Spark lists for any scan."""
-    line = F.col("value")
-    may_be_header = (F.col(BLOCK) == 0) & ~line.isin("", "\r")
-    breaks_in_value = csv_text.has_odd_quotes(line) | line.rlike(r"\r(?!\z)")
-    found = (
-        spark.read.text(path, lineSep="\n")
-        .select(line, *file_position())
-        .groupBy(FILE)
-        .agg(
-            F.min_by(line, F.when(may_be_header, F.col(OFFSET))).alias("header"),
-            # With a set among the aggregates Spark hashes the lines; otherwise it would sort them.
-            F.array_max(F.collect_set(breaks_in_value)),
-            F.count("*").alias("n_lines"),
-        )
-        .where(F.col("header").isNotNull())
-        .collect()
+    records, headers = read_records(spark, [path])
+    headers = headers.withColumn(
+        "names",
+        F.transform(
+            csv_text.header_names(F.col("header")),
+            lambda name, index: F.when(name != "", name).otherwise(F.concat(F.lit("_c"), index)),
+        ),
     )
-    share = fair_share(spark, sum(file.n_lines for file in found))
-    layouts = defaultdict(list)
-    for uri, header, spans_lines, n_lines in sorted(found):
-        layout = _Layout(header, spans_lines, is_oversized=spans_lines and n_lines > share)
-        layouts[layout].append(files.literal_pattern(unquote(uri)))
-    return layouts
-
-
-def _scan(spark: SparkSession, layout: _Layout, paths: list[str]) -> DataFrame:
-    names = _column_names(layout.header)
-    records = large_csv.read_records(spark, paths) if layout.is_oversized else None
-    if records is not None:
-        fields = F.col("_fields")
-        return records.withColumn("_fields", csv_text.split_fields(F.col("record"))).select(
-            *[csv_text.unquote(F.get(fields, i)).alias(name) for i, name in enumerate(names)],
+    names = [name for name in _column_names(headers, path) if only in (None, name)]
+    # Spark does not tell column names apart by case, so spellings that differ in it are one column.
+    folded = F.transform("names", F.lower)
+    places = F.array(*[F.array_position(folded, F.lower(F.lit(name))) - 1 for name in names])
+    places = places.cast("array<int>")
+    layouts = headers.select(FILE, places.alias("places"), F.size("names").alias("width"))
+    values = [csv_text.unquote(F.get("fields", F.get("places", n))) for n in range(len(names))]
+    rows = (
+        records.join(broadcast_if_small(layouts), FILE)
+        .withColumn("fields", csv_text.split_fields(F.col("record")))
+        .select(
+            *[value.alias(name) for value, name in zip(values, names)],
             *POSITION,
-            (F.size(fields) > len(names)).alias(HAS_SURPLUS),
+            (F.size("fields") > F.col("width")).alias(HAS_SURPLUS),
         )
-
-    reader = spark.read.options(**_DIALECT, columnNameOfCorruptRecord=_RAGGED)
-    if layout.spans_lines:
-        # Left to detect the line ending itself, the parser would rewrite it inside values too.
-        reader.options(multiLine=True, lineSep="\r\n" if layout.header.endswith("\r") else "\n")
-    schema = StructType([StructField(name, StringType()) for name in [*names, _RAGGED]])
-    # Spark marks short and overlong records alike, but a short one lacks its last value.
-    has_surplus = F.col(_RAGGED).isNotNull() & column(names[-1]).isNotNull()
-    return reader.csv(paths, schema).select(
-        *map(column, names), *file_position(), has_surplus.alias(HAS_SURPLUS)
     )
+    return without_first_rows(materialize(rows))
 
 
-def _column_names(header: str) -> list[str]:
-    fields = next(csv.reader([header.removesuffix("\r")]))
-    names = [name or f"_c{index}" for index, name in enumerate(fields)]
-    if len({name.lower() for name in names}) < len(names):
-        raise ValueError(f"A column name occurs twice in the header {header!r}")
-    return names
+def _column_names(headers: DataFrame, path: str) -> list[str]:
+    """The names in all headers, in order of first appearance."""
+    repeats_name = F.size(F.array_distinct(F.transform("names", F.lower))) < F.size("names")
+    problem = F.when(F.col("unclosed"), "A quote is never closed in ").when(
+        repeats_name, "A column name occurs twice in the header of "
+    )
+    found = (
+        headers.select(FILE, F.concat(problem, FILE).alias("problem"), F.posexplode_outer("names"))
+        .groupBy(F.lower("col"))
+        .agg(F.min(F.struct(FILE, "pos", "col")).alias("first"), F.min("problem").alias("problem"))
+        .collect()
+    )
+    problems = [row.problem for row in found if row.problem]
+    if problems or not found:
+        raise ValueError(min(problems, default=f"There is no CSV header in {path}"))
+    return [name for _, _, name in sorted(row.first for row in found)]

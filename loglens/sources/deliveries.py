@@ -1,90 +1,172 @@
 """Delivered CSV files whose headers differ and whose quality is unknown.
 
-A delivery is a row with `file_id`, `file_name`, `delivered_at` and the file's text in `content`.
+A delivery is a row with `file_id`, `file_name` and `delivered_at`. It has either the file's text in
+`content`, or the `path` and `size` of a stored file, which may then be of any size.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions import csv_text
 from loglens.functions.missing import present_text
+from loglens.operators.skew import broadcast_if_small
 from loglens.schema import LOG_COLUMNS, TEXT_COLUMNS
+from loglens.sources import files
 from loglens.sources.inputs import is_parquet
+from loglens.sources.positions import FILE, with_place
+from loglens.sources.records import read_records
+from loglens.sources.scratch import materialize
+from loglens.sources.tables import constant_table
 
 OUTCOME = "outcome"
 LOADED, QUARANTINED = "loaded", "quarantined"
 
-ABSENT_COLUMNS, SURPLUS_FIELDS = "absent columns", "surplus fields"
+# Why a delivery or a record is quarantined. The last two apply to stored files only.
+NO_HEADER, ABSENT_COLUMNS, SURPLUS_FIELDS = "no_header", "absent_columns", "surplus_fields"
+UNCLOSED_QUOTE, HIDDEN_NAME = "unclosed_quote", "hidden_name"
+
+# The quarantine names a refused file that is larger than this, but holds no copy of it.
+MAX_COPIED_BYTES = 16 * 2**20
+
+# The names of files, or of their subfolders, that Spark will not read.
+_HIDDEN = r"(?:\A|/)(?:\.|_[^/=]*+(?:/|\z))|\._COPYING_\z"
+
 
+def _decoded(uri: Column | str) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
-def as_deliveries(whole_files: DataFrame) -> DataFrame:
-    """Deliveries from a batch or streaming text scan that has one row per file.
 
-    A file's id is a hash of its path and its time, so it is the same on every run. Spark skips
-    files of zero bytes.
+def as_deliveries(listing: DataFrame, folder: str) -> DataFrame:
+    """Deliveries from a table or stream of `path`, `length` and `modificationTime`.
+
+    A file's name is its path within the folder. Its id is a hash of its path and its time, so it is
+    the same on every run.
     """
-    path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    return whole_files.select(
-        F.xxhash64(path, modified).alias("file_id"),
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        modified.alias("delivered_at"),
-        F.col("value").alias("content"),
+    prefix = files.join(files.qualified(listing.sparkSession, folder), "")
+    return listing.select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.substr("path", F.lit(len(prefix) + 1)).alias("file_name"),
+        F.col("modificationTime").alias("delivered_at"),
+        "path",
+        F.col("length").alias("size"),
     )
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table of deliveries, or a folder in which each CSV file is one."""
+    """Read a Parquet table of deliveries, or take every file at or below a path as one."""
     if is_parquet(spark, path):
         return spark.read.parquet(path)
-    return as_deliveries(spark.read.text(path, wholetext=True, recursiveFileLookup=True))
-
-
-def with_header_check(deliveries: DataFrame) -> DataFrame:
-    """Add `header_columns`, the required `absent_columns` and whether the file is `accepted`."""
+    found = [file for file in files.list_files(spark, path) if not file.path.endswith("/_SUCCESS")]
+    listing = constant_table(spark, found, "path string, length long, modificationTime long")
+    folder = files.qualified(spark, path).rpartition("/")[0] if files.is_file(spark, path) else path
+    timed = listing.withColumn("modificationTime", F.timestamp_millis("modificationTime"))
+    return as_deliveries(timed, folder)
+
+
+def _with_verdict(headed: DataFrame, other_reason: Column) -> DataFrame:
+    """To `header_columns`, add the `absent_columns`, the `reason` to refuse, and `accepted`."""
+    absent = F.array_except(F.lit(sorted(LOG_COLUMNS)), "header_columns")
+    lacking = F.when(F.size("header_columns") == 0, NO_HEADER).when(
+        F.size("absent_columns") > 0, ABSENT_COLUMNS
+    )
     return (
-        deliveries.withColumn("header_columns", csv_text.header_names(F.col("content")))
-        .withColumn("absent_columns", F.array_except(F.lit(sorted(LOG_COLUMNS)), "header_columns"))
-        .withColumn("accepted", F.size("absent_columns") == 0)
+        headed.withColumn("absent_columns", absent)
+        .withColumn("reason", F.coalesce(other_reason, lacking))
+        .withColumn("accepted", F.col("reason").isNull())
     )
 
 
+def _with_header_check(deliveries: DataFrame) -> DataFrame:
+    headed = deliveries.withColumn("header_columns", csv_text.header_names(F.col("content")))
+    return _with_verdict(headed, F.lit(None))
+
+
 def _with_records(checked: DataFrame, content: Column) -> DataFrame:
     """One row per record, with `record_no` 0 for the header; one row of nulls without records."""
     records = F.posexplode_outer(csv_text.split_records(content)).alias("record_no", "record")
-    return (
-        checked.withColumn("width", F.size("header_columns"))
-        .select("*", records)
-        .withColumn("fields", csv_text.split_fields(F.col("record")))
-    )
+    return checked.select("*", records)
+
+
+@dataclass(frozen=True)
+class CheckedDeliveries:
+    """A row per delivery with the verdict on its header, and a way to add the records to them."""
+
+    verdicts: DataFrame
+    with_records: Callable[[DataFrame], DataFrame]
+
+    def parse(self, chosen: DataFrame | None = None) -> DataFrame:
+        """Parse all deliveries, or the `chosen` rows of `verdicts`, into their data records.
+
+        A refused delivery gives a single row. `outcome` tells what fits from what doesn't, and
+        `loaded_records` and `quarantined` pick each side.
+        """
+        places = {
+            f"{name}_index": (F.array_position("header_columns", name) - 1).cast("int")
+            for name in TEXT_COLUMNS
+        }
+        accepted, reason = F.col("accepted"), F.col("reason")
+        too_wide = F.size("fields") > F.size("header_columns")
+        records = (
+            self.with_records((self.verdicts if chosen is None else chosen).withColumns(places))
+            .where(~accepted | (F.col("record_no") > 0))
+            .withColumn("fields", csv_text.split_fields(F.col("record")))
+            .withColumn("reason", F.coalesce(reason, F.when(too_wide, SURPLUS_FIELDS)))
+            .withColumns({n: csv_text.unquote(F.get("fields", f"{n}_index")) for n in TEXT_COLUMNS})
+        )
+        raw_text = F.when(~accepted, F.col("content")).when(reason.isNotNull(), F.col("record"))
+        return records.select(
+            "file_id",
+            F.coalesce("record_no", F.lit(0)).cast("long").alias("record_no"),
+            "file_name",
+            *[present_text(F.col(name)).alias(name) for name in TEXT_COLUMNS],
+            reason,
+            F.when(reason.isNotNull(), F.col("absent_columns")).alias("absent_columns"),
+            raw_text.alias("raw_text"),
+            F.when(reason.isNull(), LOADED).otherwise(QUARANTINED).alias(OUTCOME),
+        )
 
 
-def parse_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Parse every file once, into its data records or, if it is refused, a single row.
+def _patterns(stored: DataFrame) -> list[str]:
+    """The files' paths for a scan, which Spark itself can only be given as a list."""
+    readable = stored.where((F.col("size") > 0) & ~F.col("file_name").rlike(_HIDDEN))
+    return [files.literal_pattern(path) for (path,) in readable.select("path").collect()]
 
-    `outcome` tells what fits from what doesn't; `loaded_records` and `quarantined` pick each side.
-    """
-    places = {
-        f"{name}_index": (F.array_position("header_columns", name) - 1).cast("int")
-        for name in TEXT_COLUMNS
-    }
-    accepted, reason = F.col("accepted"), F.col("reason")
-    too_wide = F.size("fields") > F.col("width")
-    checked = with_header_check(deliveries).withColumns(places)
-    records = (
-        _with_records(checked, F.when(accepted, F.col("content")))
-        .where(~F.col("record_no").eqNullSafe(0))
-        .withColumn("reason", F.when(~accepted, ABSENT_COLUMNS).when(too_wide, SURPLUS_FIELDS))
-        .withColumns({n: csv_text.unquote(F.get("fields", f"{n}_index")) for n in TEXT_COLUMNS})
+
+def _check_stored_files(stored: DataFrame) -> CheckedDeliveries:
+    spark = stored.sparkSession
+    records, headers = read_records(spark, _patterns(stored))
+    headed = stored.join(headers.withColumn("path", _decoded(FILE)), "path", "left").select(
+        *stored.columns, "unclosed", csv_text.header_names(F.col("header")).alias("header_columns")
     )
-    return records.select(
-        "file_id",
-        F.col("record_no").cast("long"),
-        "file_name",
-        *[present_text(F.col(name)).alias(name) for name in TEXT_COLUMNS],
-        reason,
-        F.when(~accepted, F.col("absent_columns")).alias("absent_columns"),
-        F.when(reason.isNotNull(), F.col("record")).alias("record"),
-        F.when(reason.isNull(), LOADED).otherwise(QUARANTINED).alias(OUTCOME),
+    unreadable = F.when(F.col("file_name").rlike(_HIDDEN), HIDDEN_NAME)
+    unreadable = unreadable.when(F.col("unclosed"), UNCLOSED_QUOTE)
+    verdicts = materialize(_with_verdict(headed, unreadable))
+
+    def with_records(chosen: DataFrame) -> DataFrame:
+        numbered = with_place(materialize(records), "record_no", per=[FILE])
+        loaded = numbered.select(_decoded(FILE).alias("path"), "record_no", "record").join(
+            broadcast_if_small(chosen.where("accepted")), "path"
+        )
+        refused = chosen.where(~F.col("accepted"))
+        copies = spark.read.text(_patterns(refused.where(F.col("size") <= MAX_COPIED_BYTES)), True)
+        copies = copies.select(_decoded("_metadata.file_path").alias("path"), "value")
+        content = F.when(F.col("size") == 0, "").otherwise(F.col("value"))
+        copied = refused.join(copies, "path", "left").withColumn("content", content)
+        return loaded.unionByName(copied, allowMissingColumns=True)
+
+    return CheckedDeliveries(verdicts, with_records)
+
+
+def check_deliveries(deliveries: DataFrame) -> CheckedDeliveries:
+    """Judge deliveries of either kind by their headers."""
+    if "content" not in deliveries.columns:
+        return _check_stored_files(deliveries)
+    accepted_content = F.when(F.col("accepted"), F.col("content"))
+    return CheckedDeliveries(
+        _with_header_check(deliveries), lambda chosen: _with_records(chosen, accepted_content)
     )
 
 
@@ -96,9 +178,9 @@ def loaded_records(parsed: DataFrame) -> DataFrame:
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:
-    """Refused files with their `absent_columns`, and overlong records with their text."""
+    """Refused files, as record 0, and overlong records, with the `raw_text` needed to mend them."""
     return parsed.where(F.col(OUTCOME) == QUARANTINED).select(
-        "file_id", "record_no", "file_name", "reason", "absent_columns", "record"
+        "file_id", "record_no", "file_name", "reason", "absent_columns", "raw_text"
     )
 
 
@@ -109,7 +191,7 @@ def validation_report(deliveries: DataFrame) -> DataFrame:
         records, lambda record: F.size(csv_text.split_fields(record)) - F.size("header_columns")
     )
     return (
-        with_header_check(deliveries)
+        _with_header_check(deliveries)
         .withColumn("excess", excess)
         .select(
             "file_id",
@@ -128,15 +210,12 @@ def inferred_schemas(deliveries: DataFrame) -> DataFrame:
     """Per delivery and header column: its `position`, `inferred_type`, `n_present`, `n_missing`."""
     # The header's own cells stay in, so that a file without data records still lists its columns.
     is_data = F.col("record_no") > 0
+    fits = F.size("fields") <= F.size("header_columns")
+    named_fields = F.when(fits, F.arrays_zip("header_columns", "fields"))
     cells = (
-        _with_records(with_header_check(deliveries), F.col("content"))
-        .select(
-            "file_id",
-            "record_no",
-            F.posexplode(
-                F.when(F.size("fields") <= F.col("width"), F.arrays_zip("header_columns", "fields"))
-            ),
-        )
+        _with_records(_with_header_check(deliveries), F.col("content"))
+        .withColumn("fields", csv_text.split_fields(F.col("record")))
+        .select("file_id", "record_no", F.posexplode(named_fields))
         .withColumn("text", csv_text.unquote(F.col("col.fields")))
         .withColumn("value", F.when(is_data, present_text(F.col("text"))))
     )

@@ -5,6 +5,8 @@ PySpark has no public API for these, so this is the one module that calls Hadoop
 
 import re
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,14 @@ from pyspark.sql import SparkSession
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|[^=]+=.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
 
 
+class StoredFile(NamedTuple):
+    """A file's qualified path, its size in bytes and its time in milliseconds since 1970."""
+
+    path: str
+    size: int
+    modified: int
+
+
 def join(folder: str, *names: str) -> str:
     """The path of something inside `folder`."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -53,6 +63,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def list_files(spark: SparkSession, path: str) -> Iterator[StoredFile]:
+    """Every file at or below a path, also the empty and hidden ones that Spark's readers skip."""
+    system, location = _locate(spark, path)
+    for status in system.listStatus(location):
+        found = status.getPath().toString()
+        if status.isDirectory():
+            yield from list_files(spark, found)
+        else:
+            yield StoredFile(found, status.getLen(), status.getModificationTime())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     system, location = _locate(spark, path)

@@ -32,8 +32,8 @@ def read_input(
     """Read a file or a folder. With `number_rows`, file order stands in for an absent `row_id`.
 
     In CSV the missing markers become null. With `infer_types`, columns other than the log's text
-    columns become numbers or booleans if all their values are. CSV is parsed once, into a scratch
-    table, however often the job then reads it.
+    columns become numbers or booleans if all their values are. A record with more fields than its
+    header is an error.
     """
     if is_parquet(spark, path):
         table = spark.read.parquet(path)
@@ -41,7 +41,7 @@ def read_input(
             return table
         return numbered_in_file_order(materialize(table.select("*", *file_position())))
 
-    text = materialize(mark_missing(csv.scan_csv(spark, path)))
+    text = mark_missing(csv.scan_csv(spark, path))
     table = _typed(text, path, infer_types).drop(csv.HAS_SURPLUS)
     if ROW_ID in table.columns or not number_rows:
         return table.drop(*POSITION)
@@ -50,10 +50,19 @@ def read_input(
 
 def read_raw_column(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one column by name as raw text, in which nothing is missing and null is empty."""
-    table = spark.read.parquet(path) if is_parquet(spark, path) else csv.scan_csv(spark, path)
+    if is_parquet(spark, path):
+        table = spark.read.parquet(path)
+    else:
+        table = csv.scan_csv(spark, path, only=name)
+        _refuse_surplus(table.where(csv.HAS_SURPLUS).count(), path)
     return require_columns(table, [name]).select(F.coalesce(column(name), F.lit("")).alias(name))
 
 
+def _refuse_surplus(n_records: int, path: str) -> None:
+    if n_records:
+        raise ValueError(f"{n_records} record(s) in {path} have more fields than their header")
+
+
 def _typed(text: DataFrame, path: str, infer_types: bool) -> DataFrame:
     """Check the records' widths and find the columns' types, both in one pass."""
     types = {name: _KNOWN_TYPES.get(name) for name, kind in text.dtypes if kind == "string"}
@@ -61,8 +70,7 @@ def _typed(text: DataFrame, path: str, infer_types: bool) -> DataFrame:
     n_surplus, *inferred = text.agg(
         F.count_if(csv.HAS_SURPLUS), *[inferred_type(column(name)) for name in unknown]
     ).first()
-    if n_surplus:
-        raise ValueError(f"{n_surplus} record(s) in {path} have more fields than their header")
+    _refuse_surplus(n_surplus, path)
     # A column without any value is numeric, so that an unused label or feature is filled with 0.
     types |= {name: "bigint" if kind == "empty" else kind for name, kind in zip(unknown, inferred)}
     return text.withColumns({name: column(name).cast(kind) for name, kind in types.items() if kind})

@@ -1,4 +1,4 @@
-"""Where a row lies in its input files, and totals that run on from block to block."""
+"""Where a row lies in its input files."""
 
 from collections.abc import Sequence
 
@@ -24,23 +24,30 @@ def file_position() -> list[Column]:
     ]
 
 
-def with_earlier_blocks(rows: DataFrame, name: str, value: Column, per: Sequence[str]) -> DataFrame:
-    """Add the sum of `value` over all earlier blocks, and the block's `_first_offset`.
+def with_place(rows: DataFrame, name: str, per: Sequence[str]) -> DataFrame:
+    """Number the rows of a materialized scan from 0, afresh for each value of `per`.
 
-    The sum starts afresh for each value of `per`. Only one row per block is shuffled.
+    Only one row per block is shuffled.
     """
-    blocks = rows.groupBy(FILE, BLOCK).agg(
-        F.sum(value).alias("own"), F.min(OFFSET).alias("_first_offset")
-    )
+    blocks = rows.groupBy(FILE, BLOCK).agg(F.count("*").alias("own"), F.min(OFFSET).alias("first"))
+    # Under a key, even a constant one, the blocks are sliced only if there are very many.
+    blocks = materialize(blocks.withColumn("all", F.lit(0)))
     so_far = {"so_far": running.running_sum(F.col("own"))}
-    sums = running.with_running(materialize(blocks), per, [F.col(FILE), F.col(BLOCK)], so_far)
-    earlier = sums.withColumn(name, F.col("so_far") - F.col("own")).drop("so_far", "own")
-    return rows.join(broadcast_if_small(earlier), [FILE, BLOCK])
+    sums = running.with_running(blocks, ["all", *per], [F.col(FILE), F.col(BLOCK)], so_far)
+    shifts = sums.select(FILE, BLOCK, (F.col("so_far") - F.col("own") - F.col("first")).alias(name))
+    shifted = rows.join(broadcast_if_small(shifts), [FILE, BLOCK])
+    return shifted.withColumn(name, F.col(name) + F.col(OFFSET))
 
 
 def numbered_in_file_order(rows: DataFrame) -> DataFrame:
     """Replace the `POSITION` columns of a materialized scan by a `row_id` from 1."""
     data = [column(name) for name in rows.columns if name not in POSITION]
-    row_id = F.col("_rows_ahead") + F.col(OFFSET) - F.col("_first_offset") + 1
-    counted = with_earlier_blocks(rows, "_rows_ahead", F.lit(1), per=[])
-    return counted.select(row_id.alias(ROW_ID), *data)
+    return with_place(rows, "_place", per=[]).select((F.col("_place") + 1).alias(ROW_ID), *data)
+
+
+def without_first_rows(rows: DataFrame) -> DataFrame:
+    """Drop the first row of each file from a materialized scan."""
+    by_block = rows.groupBy(FILE, BLOCK).agg(F.min(OFFSET).alias(OFFSET))
+    firsts = by_block.groupBy(FILE).agg(F.min(BLOCK), F.min_by(OFFSET, BLOCK)).toDF(*POSITION)
+    others = rows.join(broadcast_if_small(materialize(firsts)), list(POSITION), "anti")
+    return others.select(*map(column, rows.columns))

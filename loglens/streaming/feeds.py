@@ -50,9 +50,15 @@ def load_stream(spark: SparkSession, inbox: str, schema: StructType) -> DataFram
 
 
 def delivery_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files that arrive in a folder, as deliveries."""
+    """The CSV files that arrive in a folder, as deliveries.
+
+    The stream holds only their paths, so a batch reads even one large file with many tasks. Spark
+    takes a file that is empty or has a hidden name for one that has not arrived.
+    """
     reader = spark.readStream.option("maxBytesPerTrigger", _batch_bytes(spark))
-    return as_deliveries(reader.text(folder, wholetext=True, recursiveFileLookup=True))
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    listing = reader.load(folder, "binaryFile", schema, recursiveFileLookup=True)
+    return as_deliveries(listing, folder)
 
 
 def loads_by_date(table: DataFrame, date: Column, n_loads: int = REPLAY_LOADS) -> list[DataFrame]:

@@ -1,12 +1,17 @@
 """Helpers for comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+import tomllib
+import uuid
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 
+RESULT_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
+
 
 @contextmanager
 def settings(spark, values):
@@ -24,6 +29,28 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def plan_of(table):
+    """The text of a table's physical plan."""
+    with settings(table.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        with redirect_stdout(io.StringIO()) as text:
+            table.explain()
+    return text.getvalue()
+
+
+def most_tasks_in_a_stage(spark, work):
+    """Call `work`, and tell how widely the widest of its stages was spread."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return max(stage.numTasks for stage in stages if stage)
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
@@ -44,6 +71,14 @@ def by_key(table, key):
     return keyed
 
 
+def run_query(query, spark, data_dir):
+    """A query's result, after a check that it has the columns and types that its users rely on."""
+    result = query(spark, data_dir)
+    if query.__name__ in RESULT_COLUMNS:
+        assert [f"{name} {kind}" for name, kind in result.dtypes] == RESULT_COLUMNS[query.__name__]
+    return result
+
+
 def run_sql(statement, data_dir):
     """The Arrow result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:

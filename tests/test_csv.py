@@ -1,14 +1,17 @@
 """Reading and writing CSV. All log lines are made up."""
 
 import csv
+import io
 import random
 
+import hypothesis
 import pytest
+from hypothesis import strategies as st
 
-from loglens.sources import large_csv
-from loglens.sources.csv import read_written_csv, scan_csv, write_csv
-from loglens.sources.inputs import read_input
-from tests.support import csv_text, settings
+from loglens.sources.csv import read_written_csv, write_csv
+from loglens.sources.inputs import read_input, read_raw_column
+from loglens.sources.records import read_records
+from tests.support import csv_text, most_tasks_in_a_stage, settings
 
 
 def write_files(folder, **contents):
@@ -48,7 +51,7 @@ def test_a_large_file_is_divided_among_tasks_and_keeps_its_order(spark, tmp_path
     lines = [f'{n},"a, b"' for n in range(1, 20_001)]
     path = write_files(tmp_path, big="\n".join(["n,event", *lines]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
-        assert scan_csv(spark, path).rdd.getNumPartitions() > 10
+        assert read_records(spark, [path]).records.rdd.getNumPartitions() > 10
         assert rows_of(read_input(spark, path)) == [(n, n, "a, b") for n in range(1, 20_001)]
 
 
@@ -63,16 +66,93 @@ def test_values_may_span_the_blocks_of_a_large_file(spark, tmp_path, sliced, end
     with path.open("w", newline="") as file:
         csv.writer(file, lineterminator=ending).writerows([("n", "event", "user"), (), *rows])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        assert large_csv.read_records(spark, [str(path)]).select("_block").distinct().count() > 20
+        assert most_tasks_in_a_stage(spark, lambda: read_records(spark, [str(path)])) > 20
         assert rows_of(read_input(spark, str(path))) == [(row[0], *row) for row in rows]
 
 
 def test_a_stray_quote_in_a_large_file_joins_no_records(spark, tmp_path, sliced):
     path = write_files(tmp_path, log='event,user\n3" disk,ann\nlogin,ben\n"a\nb",cy\n')
-    assert large_csv.read_records(spark, [path]) is None
     assert [row[1] for row in rows_of(read_input(spark, path))] == ['3" disk', "login", "a\nb"]
 
 
+def test_a_stray_quote_does_not_send_a_file_to_one_task(spark, tmp_path):
+    path = write_files(tmp_path, log='event,user\n3" disk,ann\n' + "login,ben\n" * 20_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        assert read_records(spark, [path]).records.rdd.getNumPartitions() > 10
+
+
+@pytest.mark.parametrize("n_further", [0, 260_000])
+def test_line_endings_and_surplus_fields_are_treated_alike_at_any_size(spark, tmp_path, n_further):
+    further = "x,x\n" * n_further
+    path = write_files(
+        tmp_path / "mixed",
+        a='user,event\r\nann,"a\nb"\r\nben,login\ncy,logout\ndee,admin\r\n' + further,
+        b='event,user\n"a\nb",ann\nlogin,NA\r\nlogout,ben\r\n' + further,
+    )
+    assert [row[1:] for row in rows_of(read_input(spark, path).where("event != 'x'"))] == [
+        *[("ann", "a\nb"), ("ben", "login"), ("cy", "logout"), ("dee", "admin")],
+        *[("ann", "a\nb"), (None, "login"), ("ben", "logout")],
+    ]
+    overlong = 'event,user\n"a\nb",ann\nlogin,,SURPLUS\n' + further
+    with pytest.raises(ValueError, match="1 record.* more fields"):
+        read_input(spark, write_files(tmp_path / "overlong", log=overlong))
+
+
+def csv_files(quotable):
+    quoted = st.text(quotable, max_size=20).map(lambda text: '"' + text.replace('"', '""') + '"')
+    field = quoted | st.sampled_from(["", " ", "a", " é ", '3" disk', 'a""'])
+    record = st.tuples(st.lists(field, max_size=3).map(",".join), st.sampled_from(["\n", "\r\n"]))
+    body = st.lists(record.map("".join), max_size=12).map("".join)
+    return st.tuples(
+        st.sampled_from(["event,user,ip\n", 'event,"user",ip\r\n']), body, field
+    ).map("".join)
+
+
+@pytest.mark.parametrize("quotable", ['a," \r', 'a,"" \r\n\n\n'], ids=["one line", "several lines"])
+@hypothesis.settings(
+    max_examples=3,
+    deadline=None,
+    derandomize=True,
+    phases=[hypothesis.Phase.generate],
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+@hypothesis.given(data=st.data())
+def test_both_readers_agree_with_the_standard_library(spark, tmp_path_factory, quotable, data):
+    contents = data.draw(st.lists(csv_files(quotable), min_size=12, max_size=12))
+    named = {f"{n:02d}": content for n, content in enumerate(contents)}
+    path = write_files(tmp_path_factory.mktemp("logs"), **named)
+    tables = [list(filter(None, csv.reader(io.StringIO(text, newline="")))) for text in contents]
+    expected = [[*row, "", ""][:3] for table in tables for row in table[1:]]
+    found = [[value or "" for value in row[1:]] for row in rows_of(read_input(spark, path))]
+    assert found == expected
+    events = read_raw_column(spark, path, "event").collect()
+    assert sorted(row.event for row in events) == sorted(row[0] for row in expected)
+
+
+def test_stray_and_real_quotes_are_told_apart_from_block_to_block(spark, tmp_path):
+    rng = random.Random(2)
+    fields = ['3" disk', "a", '"a"', '"x""\n"', '"\n,""\n"', '"' + "long\n" * 300 + '"', '","']
+    written = [",".join(rng.choices(fields, [9, 9, 9, 9, 9, 1, 9], k=2)) for _ in range(400)]
+    path = write_files(tmp_path, log="\n".join(written))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        records = read_records(spark, [path]).records
+    assert [row.record for row in records.orderBy("_offset").collect()] == written
+
+
+def test_a_lone_space_is_a_value_and_a_hidden_surplus_an_error(spark, tmp_path):
+    spaced = read_raw_column(spark, write_files(tmp_path / "a", log="event\n \n\nx\n"), "event")
+    assert sorted(spaced.collect()) == [(" ",), ("x",)]
+    with pytest.raises(ValueError, match="1 record.* more fields"):
+        read_raw_column(spark, write_files(tmp_path / "b", log="event,ip\ne,,192.0.2.1"), "event")
+
+
+def test_broken_files_are_named(spark, tmp_path):
+    with pytest.raises(ValueError, match="never closed in .*log.csv"):
+        read_input(spark, write_files(tmp_path / "a", log='event\n"open\nlogin\n'))
+    with pytest.raises(ValueError, match="twice in the header of .*log.csv"):
+        read_input(spark, write_files(tmp_path / "b", log="event,Event\n"))
+
+
 def test_numbers_and_booleans_are_inferred_but_log_text_is_not(spark, tmp_path):
     path = write_files(
         tmp_path,
