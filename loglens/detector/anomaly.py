@@ -2,7 +2,8 @@
 
 This is the histogram-based outlier score of Goldstein and Dengel (2012). Each feature gets a
 histogram, and a value is as surprising as its bin is empty compared with the fullest one. Counts
-and gaps span many orders of magnitude, so the bins are taken on a logarithmic scale.
+and gaps span many orders of magnitude, so their bins are taken on a logarithmic scale. Calendar
+fields and flags get a bin for each value.
 """
 
 import math
@@ -15,11 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.detector.examples import feature_value, select_features
+from loglens.functions.times import HOURS_PER_DAY
 from loglens.operators import running
 from loglens.operators.distributions import Binning
 from loglens.schema import MODEL_FEATURES, ROW_ID
 from loglens.sources.scratch import materialize
 
+DISCRETE_FEATURES = ("is_valid_ipv4", "hour", "weekday", "is_weekend", "is_peak_hour")
+
 
 def anomaly_scores(table: DataFrame, candidates: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Each feature row's `anomaly_score`, its `position` from the most unusual, and the reason.
@@ -28,7 +32,8 @@ def anomaly_scores(table: DataFrame, candidates: Sequence[str] = MODEL_FEATURES)
     """
     features = select_features(table, candidates)
     magnitudes = materialize(table.select(ROW_ID, *[_magnitude(n).alias(n) for n in features]))
-    binning = Binning.fit(magnitudes, features)
+    by_value = {name: (-0.5, HOURS_PER_DAY - 0.5) for name in features if name in DISCRETE_FEATURES}
+    binning = Binning({**Binning.fit(magnitudes, features).ranges, **by_value}, HOURS_PER_DAY)
     counts = defaultdict(dict)
     for row in binning.count(magnitudes).collect():
         counts[row.column_name][row.bin] = row["count"]
@@ -53,4 +58,6 @@ def anomaly_scores(table: DataFrame, candidates: Sequence[str] = MODEL_FEATURES)
 
 def _magnitude(name: str) -> Column:
     value = feature_value(name)
+    if name in DISCRETE_FEATURES:
+        return F.least(F.greatest(value, F.lit(0)), F.lit(HOURS_PER_DAY - 1))
     return F.signum(value) * F.log1p(F.abs(value))

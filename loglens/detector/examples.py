@@ -21,10 +21,14 @@ PROXY_LABEL = "label_proxy"
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows with an integer `label` and one finite double column per name in `features`."""
+    """Rows with an integer `label` and one finite double column per name in `features`.
+
+    `label_source` names the column that the label was taken from.
+    """
 
     rows: DataFrame
     features: tuple[str, ...]
+    label_source: str = "label"
 
     def with_rows(self, rows: DataFrame) -> "Examples":
         """The same features over other rows."""
@@ -81,7 +85,7 @@ def make_examples(
         as_label(column(label_name)).alias("label"),
         *[feature_value(name).alias(name) for name in features],
     )
-    return Examples(rows, features)
+    return Examples(rows, features, label_name)
 
 
 def proxy_agreement(logs: DataFrame, label_column: str = "is_attack") -> DataFrame:

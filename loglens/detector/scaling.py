@@ -1,14 +1,21 @@
-"""What is learned from training rows before the fit: feature scales and class weights."""
+"""What is learned from training rows before the fit: scales, class weights and principal axes."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loglens.detector.examples import Examples, feature_value
-from loglens.schema import column
+from loglens.schema import column, quoted
+
+# An axis with a smaller share of the variance is rounding noise, which MLlib would scale up.
+MIN_AXIS_VARIANCE_SHARE = 1e-10
 
 
 class Scale(NamedTuple):
@@ -18,48 +25,122 @@ class Scale(NamedTuple):
     scale: float = 1.0
 
 
+class Moments(NamedTuple):
+    """A summary of the features of some rows, from which that of any union of them follows."""
+
+    n_rows: int
+    lows: np.ndarray
+    highs: np.ndarray
+    means: np.ndarray
+    covariances: np.ndarray
+
+    @classmethod
+    def of_summary(cls, n_rows: int, summary: Row, n_features: int) -> "Moments":
+        """Read MLlib's summary of the features followed by their pairwise products."""
+        lows, highs, means, variances = (vector.toArray() for vector in summary)
+        means, products = np.split(means, [n_features])
+        covariances = np.diag(variances[:n_features] * (n_rows - 1) / n_rows)
+        for (a, b), product in zip(combinations(range(n_features), 2), products):
+            covariances[a, b] = covariances[b, a] = product - means[a] * means[b]
+        return cls(n_rows, lows[:n_features], highs[:n_features], means, covariances)
+
+    @classmethod
+    def pooled(cls, parts: Sequence["Moments"], equally: bool = False) -> "Moments":
+        """The moments of several sets of rows together, each weighing its size or all the same."""
+        sizes, lows, highs, means, covariances = map(np.array, zip(*parts))
+        weights = None if equally else sizes
+        mean = np.average(means, axis=0, weights=weights)
+        between = (means - mean)[:, :, None] * (means - mean)[:, None, :]
+        covariance = np.average(covariances + between, axis=0, weights=weights)
+        return cls(int(sizes.sum()), lows.min(axis=0), highs.max(axis=0), mean, covariance)
+
+
+def moments_by_part(examples: Examples, part: Column) -> dict[object, dict[int, Moments]]:
+    """The moments of each label within each of a few parts, such as folds, from one pass."""
+    names = [quoted(name) for name in examples.features]
+    # The last entry keeps the vector from being empty when there are no features.
+    entries = [*names, *(f"{a} * {b}" for a, b in combinations(names, 2)), "0D"]
+    vector = array_to_vector(F.expr(f"array({', '.join(entries)})"))
+    summary = Summarizer.metrics("min", "max", "mean", "variance").summary(vector)
+    groups = examples.rows.groupBy(part.alias("part"), "label").agg(F.count("*"), summary).collect()
+    parts = {}
+    for name, label, n_rows, measured in sorted(groups, key=lambda row: repr(row[:2])):
+        if label not in (0, 1):
+            raise ValueError("Every label must be 0 or 1")
+        parts.setdefault(name, {})[label] = Moments.of_summary(n_rows, measured, len(names))
+    return parts
+
+
 @dataclass(frozen=True)
 class TrainingStatistics:
-    """The class sizes of a training set and the `Scale` of each feature."""
+    """The moments of each class that a training set has."""
 
-    negatives: int
-    positives: int
-    scales: Mapping[str, Scale]
+    features: tuple[str, ...]
+    classes: Mapping[int, Moments]
 
     @classmethod
     def of(cls, examples: Examples) -> "TrainingStatistics":
-        """Measure the examples in one pass. A constant feature gets the scale 1.
-
-        The scale is the population standard deviation; MLlib's scaler would use the sample one.
-        """
+        """Measure the examples in one pass."""
+        return cls.of_parts(examples.features, moments_by_part(examples, F.lit("all")).values())
 
-        def moments(value: Column) -> Column:
-            constant = F.min(value) == F.max(value)
-            return F.when(constant, F.array(F.min(value), F.lit(1.0))).otherwise(
-                F.array(F.avg(value), F.stddev_pop(value))
-            )
-
-        n_rows, negatives, positives, *measured = examples.rows.agg(
-            F.count("*"),
-            F.count_if(F.col("label") == 0),
-            F.count_if(F.col("label") == 1),
-            *[moments(column(name)) for name in examples.features],
-        ).first()
-        if negatives + positives != n_rows:
-            raise ValueError("Every label must be 0 or 1")
-        scales = {name: Scale(*pair) for name, pair in zip(examples.features, measured)}
-        return cls(negatives, positives, scales)
+    @classmethod
+    def of_parts(
+        cls, features: tuple[str, ...], parts: Iterable[Mapping[int, Moments]]
+    ) -> "TrainingStatistics":
+        """The statistics of some of the parts of `moments_by_part`, with no further pass."""
+        by_label = {}
+        for part in parts:
+            for label, moments in part.items():
+                by_label.setdefault(label, []).append(moments)
+        return cls(features, {label: Moments.pooled(some) for label, some in by_label.items()})
 
     @classmethod
     def of_labels(cls, rows: DataFrame) -> "TrainingStatistics":
         """The class sizes alone, which reads no feature."""
         return cls.of(Examples(rows, ()))
 
+    @property
+    def negatives(self) -> int:
+        """The number of rows with label 0."""
+        return self.classes[0].n_rows if 0 in self.classes else 0
+
+    @property
+    def positives(self) -> int:
+        """The number of rows with label 1."""
+        return self.classes[1].n_rows if 1 in self.classes else 0
+
     @property
     def n_rows(self) -> int:
         """The size of the training set."""
         return self.negatives + self.positives
 
+    @property
+    def scales(self) -> dict[str, Scale]:
+        """Each feature's mean and population standard deviation, or 1 if it is constant."""
+        if not self.classes:
+            return dict.fromkeys(self.features, Scale(None, None))
+        whole = Moments.pooled(list(self.classes.values()))
+        constant = whole.lows == whole.highs
+        means = np.where(constant, whole.lows, whole.means).tolist()
+        deviations = np.where(constant, 1, np.sqrt(whole.covariances.diagonal())).tolist()
+        return dict(zip(self.features, map(Scale, means, deviations)))
+
+    def principal_axes(self) -> np.ndarray:
+        """A rotation of the standardised features, one axis per row, that makes them uncorrelated.
+
+        Per-address totals are nearly collinear, which slows L-BFGS down. No rotation changes the L2
+        penalty, so a fit along these axes reaches the same minimum, in far fewer passes. An axis
+        along which the features don't vary is all zeros.
+        """
+        balanced = Moments.pooled(list(self.classes.values()), equally=True)
+        deviations = np.array([scale for _, scale in self.scales.values()])
+        varying = np.ix_(*[balanced.lows < balanced.highs] * 2)
+        correlations = balanced.covariances / np.outer(deviations, deviations)
+        variances, directions = np.linalg.eigh(np.nan_to_num(correlations[varying]))
+        axes = np.zeros_like(correlations)
+        axes[varying] = (directions * (variances > MIN_AXIS_VARIANCE_SHARE * variances.sum())).T
+        return axes
+
     def require_rows_per_class(self, least: int) -> None:
         """Raise a `ValueError` unless both classes have at least so many rows."""
         if min(self.negatives, self.positives) < least:

@@ -5,9 +5,9 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, PCAModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
@@ -19,7 +19,6 @@ from loglens.detector.examples import Examples, feature_value
 from loglens.detector.scaling import Scale, TrainingStatistics
 from loglens.detector.scoring import Detector, Term
 from loglens.sources import files
-from loglens.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -34,32 +33,44 @@ UNSCALED_TOLERANCE = 1e-12
 # Every iteration is a job, and a task with fewer rows takes longer to launch than to run.
 MIN_ROWS_PER_TASK = 200_000
 
-# With fewer examples, finding their principal axes takes longer than the passes that it saves.
-MIN_ROWS_TO_ROTATE = 500_000
-AXES_SAMPLE_PER_CLASS = 5_000
-MIN_AXIS_VARIANCE_SHARE = 1e-8
-
 
 class FeatureScaler(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
-    """Pipeline stage that fills, centres and scales named columns into the vector `features`."""
+    """Pipeline stage that fills, centres, scales and rotates columns into the vector `features`."""
 
     means = Param(Params._dummy(), "means", "value to subtract", TypeConverters.toListFloat)
     scales = Param(Params._dummy(), "scales", "value to divide by", TypeConverters.toListFloat)
+    axes = Param(Params._dummy(), "axes", "rows of the rotation", TypeConverters.toListListFloat)
 
-    def __init__(self, scales: Mapping[str, Scale] | None = None):
+    def __init__(self, scales: Mapping[str, Scale] | None = None, axes: np.ndarray | None = None):
         super().__init__()
         if scales:
             means, divisors = zip(*scales.values())
             self._set(inputCols=list(scales), means=means, scales=divisors)
+        if axes is not None:
+            self._set(axes=axes.tolist())
 
     def steps(self) -> list[tuple[str, float, float]]:
         """The name, mean and scale of each input column."""
         means, scales = self.getOrDefault(self.means), self.getOrDefault(self.scales)
         return list(zip(self.getInputCols(), means, scales))
 
+    def rotation(self) -> np.ndarray:
+        """One row of weights on the scaled columns for each entry of the vector."""
+        if self.isSet(self.axes):
+            return np.array(self.getOrDefault(self.axes))
+        return np.eye(len(self.getInputCols()))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scaled = [(feature_value(name) - mean) / scale for name, mean, scale in self.steps()]
-        return dataset.withColumn("features", array_to_vector(F.array(*scaled)))
+        scaled = {
+            f"_scaled_{index}": (feature_value(name) - mean) / scale
+            for index, (name, mean, scale) in enumerate(self.steps())
+        }
+        entries = (
+            " + ".join(["0D", *(f"{w!r}D * {name}" for w, name in zip(axis, scaled) if w)])
+            for axis in self.rotation().tolist()
+        )
+        vector = array_to_vector(F.expr(f"array({', '.join(entries)})"))
+        return dataset.withColumns(scaled).withColumn("features", vector).drop(*scaled)
 
 
 @dataclass(frozen=True)
@@ -76,53 +87,31 @@ class Fit:
         return as_detector(self.model)
 
 
-def principal_axes(examples: Examples, min_rows: int = MIN_ROWS_TO_ROTATE) -> PCAModel | None:
-    """A rotation of the standardised features that lets a fit converge in far fewer passes.
-
-    Per-address totals are nearly collinear, which slows L-BFGS down. Along the principal axes the
-    features are uncorrelated, and since no rotation changes the L2 penalty, the minimum stays the
-    same; a sample is therefore enough. Returns None for few examples, and if the features don't
-    span every axis: MLlib would blow the numerical noise of an empty one up to unit variance.
-    """
-    sizes = TrainingStatistics.of_labels(examples.rows)
-    per_class = min(sizes.negatives, sizes.positives, AXES_SAMPLE_PER_CLASS)
-    if sizes.n_rows < min_rows or per_class < 10 * len(examples.features):
-        return None
-    fractions = {0: per_class / sizes.negatives, 1: per_class / sizes.positives}
-    sample = materialize(examples.rows.sampleBy("label", fractions, seed=0)).coalesce(1)
-    scaler = FeatureScaler(TrainingStatistics.of(examples.with_rows(sample)).scales)
-    pca = PCA(k=len(examples.features), inputCol="features", outputCol="rotated_features")
-    axes = pca.fit(scaler.transform(sample))
-    return axes if axes.explainedVariance.toArray().min() > MIN_AXIS_VARIANCE_SHARE else None
-
-
 def fit_logistic(
     examples: Examples,
     c: float = DEFAULT_C,
     *,
     standardized: bool = True,
     balanced: bool = True,
-    axes: PCAModel | None = None,
+    statistics: TrainingStatistics | None = None,
     max_iterations: int = MAX_ITERATIONS,
 ) -> Fit:
     """Minimise `c` times the summed log loss plus half the squared feature coefficients.
 
     By default this is the baseline detector: features are standardised and both classes weigh the
-    same, with statistics of these examples alone. The intercept is not penalised. `axes`, from
-    `principal_axes`, speeds the fit up without changing its result.
+    same, with statistics of these examples alone. The intercept is not penalised. Passing in their
+    `statistics`, if they are known already, saves a pass.
     """
-    statistics = TrainingStatistics.of(examples)
+    statistics = statistics or TrainingStatistics.of(examples)
     statistics.require_rows_per_class(1)
-    scaler = FeatureScaler(
-        statistics.scales if standardized else dict.fromkeys(examples.features, Scale())
-    )
+    if standardized:
+        scaler = FeatureScaler(statistics.scales, statistics.principal_axes())
+    else:
+        scaler = FeatureScaler(dict.fromkeys(examples.features, Scale()))
     weight = statistics.balanced_weight() if balanced else F.lit(1.0)
-    preparation = [scaler, axes] if axes else [scaler]
-    vector = axes.getOutputCol() if axes else "features"
     training_rows = (
-        PipelineModel(preparation)
-        .transform(examples.rows)
-        .select("label", vector, weight.alias("weight"))
+        scaler.transform(examples.rows)
+        .select("label", "features", weight.alias("weight"))
         .coalesce(math.ceil(statistics.n_rows / MIN_ROWS_PER_TASK))
     )
     # MLlib averages the loss over the weights, which add up to the number of rows either way.
@@ -130,7 +119,6 @@ def fit_logistic(
         regParam=1 / (c * statistics.n_rows),
         standardization=False,
         family="binomial",
-        featuresCol=vector,
         weightCol="weight",
         maxIter=max_iterations,
         tol=STANDARDIZED_TOLERANCE if standardized else UNSCALED_TOLERANCE,
@@ -139,12 +127,12 @@ def fit_logistic(
     converged = classifier.summary.totalIterations < max_iterations
     if not converged:
         logger.warning("The fit did not converge within %d iterations", max_iterations)
-    return Fit(PipelineModel([*preparation, classifier]), statistics.n_rows, converged)
+    return Fit(PipelineModel([scaler, classifier]), statistics.n_rows, converged)
 
 
 def fit_baseline(examples: Examples, c: float = DEFAULT_C) -> Fit:
-    """The baseline detector, fitted along the examples' own principal axes."""
-    return fit_logistic(examples, c, axes=principal_axes(examples))
+    """The baseline detector: standardised features, and both classes weighing the same."""
+    return fit_logistic(examples, c)
 
 
 def fit_plain(examples: Examples, c: float = DEFAULT_C) -> Fit:
@@ -154,10 +142,8 @@ def fit_plain(examples: Examples, c: float = DEFAULT_C) -> Fit:
 
 def as_detector(model: PipelineModel) -> Detector:
     """The numbers of a fitted or reloaded pipeline, for scoring without leaving generated code."""
-    scaler, *rotations, classifier = model.stages
-    weights = classifier.coefficients.toArray()
-    for axes in rotations:
-        weights = axes.pc.toArray() @ weights
+    scaler, classifier = model.stages
+    weights = classifier.coefficients.toArray() @ scaler.rotation()
     terms = tuple(Term(*step, weight) for step, weight in zip(scaler.steps(), weights.tolist()))
     return Detector(classifier.intercept, terms)
 
@@ -170,4 +156,6 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     """Load what `save_model` wrote."""
+    if not files.exists(spark, files.join(path, "stages")):
+        raise FileNotFoundError(f"There is no saved model at {path}")
     return PipelineModel.read().session(spark).load(path)

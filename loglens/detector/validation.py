@@ -1,7 +1,7 @@
 """Scoring rows with detectors that never saw them: cross-validation, tuning and backtests."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -9,16 +9,9 @@ from pyspark.sql import functions as F
 
 from loglens.concurrency import side_by_side
 from loglens.detector.examples import Examples, make_examples
-from loglens.detector.scaling import TrainingStatistics
+from loglens.detector.scaling import TrainingStatistics, moments_by_part
 from loglens.detector.scoring import score_of
-from loglens.detector.training import (
-    DEFAULT_C,
-    Fit,
-    fit_baseline,
-    fit_logistic,
-    fit_plain,
-    principal_axes,
-)
+from loglens.detector.training import DEFAULT_C, Fit, fit_baseline, fit_logistic, fit_plain
 from loglens.functions.labels import DEFAULT_THRESHOLD
 from loglens.functions.numbers import flag
 from loglens.operators import metrics, splits
@@ -30,27 +23,42 @@ from loglens.sources.tables import constant_table
 
 logger = logging.getLogger(__name__)
 
-# Each running fit caches its training rows. Lower this where that many copies don't fit.
-PARALLEL_FITS_SETTING = "spark.loglens.parallelFits"
-DEFAULT_PARALLEL_FITS = 6
+# MLlib caches the training rows of a running fit. This bounds those caches together, in bytes.
+FIT_CACHE_SETTING = "spark.loglens.fitCacheBytesPerCore"
+DEFAULT_FIT_CACHE_BYTES_PER_CORE = 256 * 2**20
+MAX_PARALLEL_FITS = 8
 
 REGULARISATION_SETTINGS = {"strong": 0.01, "default": DEFAULT_C, "weak": 100.0}
 
 
-def fit_each(examples: Examples, tasks: Sequence[tuple[Column, float]]) -> list[Fit]:
-    """Fit one detector per pair of a row condition and a `c`.
+def parallel_fits(examples: Examples, n_rows: int) -> int:
+    """How many fits to these examples may run at once; one if even that exceeds the cache bound."""
+    spark = examples.rows.sparkSession
+    per_core = int(spark.conf.get(FIT_CACHE_SETTING, str(DEFAULT_FIT_CACHE_BYTES_PER_CORE)))
+    cached_bytes = 8 * (len(examples.features) + 2) * max(n_rows, 1)
+    affordable = per_core * spark.sparkContext.defaultParallelism // cached_bytes
+    return max(1, min(affordable, MAX_PARALLEL_FITS))
+
+
+def fit_each(examples: Examples, tasks: Sequence[tuple[Collection[int], float]]) -> list[Fit]:
+    """Fit one detector per pair of a set of folds and a `c`.
 
-    A fit leaves the cluster idle between its iterations, so several run side by side.
+    One pass measures every fold, and each fit draws on the figures of its own folds alone. A fit
+    leaves the cluster idle between its iterations, so small ones run side by side.
     """
-    spark = examples.rows.sparkSession
-    parallel = int(spark.conf.get(PARALLEL_FITS_SETTING, str(DEFAULT_PARALLEL_FITS)))
-    axes = principal_axes(examples)
-    fits = [partial(fit_logistic, examples.where(rows), c, axes=axes) for rows, c in tasks]
-    return side_by_side(spark, *fits, at_most=parallel)
+    by_fold = moments_by_part(examples, F.col("fold"))
+
+    def fit(folds: Collection[int], c: float) -> Fit:
+        own = TrainingStatistics.of_parts(examples.features, (by_fold.get(n, {}) for n in folds))
+        return fit_logistic(examples.where(F.col("fold").isin(*folds)), c, statistics=own)
+
+    n_rows = TrainingStatistics.of_parts(examples.features, by_fold.values()).n_rows
+    fits = [partial(fit, *task) for task in tasks]
+    return side_by_side(examples.rows.sparkSession, *fits, at_most=parallel_fits(examples, n_rows))
 
 
-def _outside_each_fold(folds: int, c: float) -> list[tuple[Column, float]]:
-    return [(F.col("fold") != fold, c) for fold in range(folds)]
+def _outside_each_fold(folds: int, c: float) -> list[tuple[Collection[int], float]]:
+    return [([other for other in range(folds) if other != fold], c) for fold in range(folds)]
 
 
 def _score(fits: Sequence[Fit], index: Column) -> Column:
@@ -81,7 +89,7 @@ def hold_out_and_cross_validate(
     """
     rows = splits.with_holdout_and_folds(examples.rows, test_share, folds, seed)
     dealt = examples.with_rows(rows).materialized()
-    all_training_rows = (F.col("fold").isNotNull(), DEFAULT_C)
+    all_training_rows = (range(folds), DEFAULT_C)
     fits = fit_each(dealt, [*_outside_each_fold(folds, DEFAULT_C), all_training_rows])
     score = _score(fits, F.coalesce("fold", F.lit(folds)))
     return fits[-1], dealt.rows.select(ROW_ID, "label", "fold", score)

@@ -4,13 +4,17 @@ Everything here is in UTC whatever the time zone of the session or the machine:
 explicit offset before it is cast, and calendar fields are worked out from epoch microseconds.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HOURS_PER_DAY = 24
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+MICROS_PER_DAY = HOURS_PER_DAY * MICROS_PER_HOUR
 SATURDAY = 5
 
 # The accepted forms: ISO without and with an offset, and the spreadsheet form M/d/yy H:mm.
@@ -19,18 +23,44 @@ _ISO_LOCAL = _ISO + r"\z"
 _ISO_WITH_OFFSET = _ISO + r"(?:Z|[+-]\d\d:\d\d)\z"
 _SPREADSHEET = r"\A(\d\d?)/(\d\d?)/(\d\d) (\d\d?:\d\d)\z"
 
+# What the fields of a datetime pattern may look like, and its brackets around optional parts.
+_FIELD_SHAPES = {
+    "yyyy": r"(?!0000)\d{4}",
+    **dict.fromkeys("MdHhms", r"\d\d?"),
+    **dict.fromkeys(["yy", "MM", "dd", "HH", "hh", "mm", "ss"], r"\d\d"),
+    "[": "(?:",
+    "]": ")?",
+}
+
 
-def parse_time(text: Column) -> Column:
+def parse_time(text: Column, further_forms: Sequence[str] = ()) -> Column:
     """The instant that the whole text names; null for other forms and for impossible readings.
 
     Spark's cast alone is too lenient: it reads `2025` as New Year and `10:05` as today.
+    `further_forms`, as `parse_time_as` takes them, are tried in order on text that gives no time.
     """
     with_offset = (
         F.when(text.rlike(_ISO_LOCAL), F.concat(text, F.lit("Z")))
         .when(text.rlike(_ISO_WITH_OFFSET), text)
         .when(text.rlike(_SPREADSHEET), F.regexp_replace(text, _SPREADSHEET, "20$3-$1-$2 $4:00Z"))
     )
-    return with_offset.try_cast("timestamp")
+    further = (parse_time_as(text, form) for form in further_forms)
+    return F.coalesce(with_offset.try_cast("timestamp"), *further)
+
+
+def parse_time_as(text: Column, form: str) -> Column:
+    """Read the whole text by one of Spark's datetime patterns, in UTC unless that has a zone.
+
+    Spark would also take a signed year, the year 0 and fields with any number of leading zeros.
+    """
+    fields = [found[0] for found in re.finditer(r"'[^']*'|([A-Za-z])\1*|.", form)]
+    shape = "".join(
+        _FIELD_SHAPES.get(field, ".+" if field[0] == "'" or field.isalpha() else re.escape(field))
+        for field in fields
+    )
+    has_zone = any(field[0] in "VzOXxZ" for field in fields)
+    zoned, zoned_form = (text, form) if has_zone else (F.concat(text, F.lit(" Z")), f"{form} X")
+    return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_timestamp(zoned, F.lit(zoned_form)))
 
 
 def _start_of(time: Column, unit: int) -> Column:

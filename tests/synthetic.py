@@ -1,4 +1,4 @@
-"""Seeded practice tables of any size, for trying the jobs out.
+"""Made-up, seeded tables of any size.
 
 Every value is a hash of the seed and the row's id, so it does not depend on the partitioning.
 """

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from loglens.detector import scoring, training, validation
 from loglens.detector.anomaly import anomaly_scores
 from loglens.detector.examples import ensure_label, make_examples, select_features
-from loglens.detector.scaling import standardize, with_balanced_weights
+from loglens.detector.scaling import TrainingStatistics, standardize, with_balanced_weights
 from loglens.operators import splits
 from loglens.operators.features import BACKWARD_FEATURES
 from loglens.queries import behaviour_sql, detectors
 from loglens.queries.examples import attack_examples
 from loglens.schema import MODEL_FEATURES, POINT_FEATURES
-from loglens.sources.synthetic import generate_labelled, generate_values
 from tests.brute_force import ExactLogistic, average_precision, roc_auc
-from tests.support import by_key, run_sql
+from tests.support import by_key, run_query, run_sql, settings
+from tests.synthetic import generate_labelled, generate_values
 
 NOT_FINITE = [np.nan, np.inf, -np.inf]
 
@@ -72,7 +72,7 @@ def dealt(spark, table, deal):
 
 
 def test_the_detector_reaches_the_minimum(spark, data_dir, table):
-    terms = by_key(detectors.fit_detector(spark, data_dir), "term")
+    terms = by_key(run_query(detectors.fit_detector, spark, data_dir), "term")
     exact = exact_detector(table)
     assert list(terms) == [*MODEL_FEATURES, "intercept"]
     assert [term["mean"] for term in terms.values()] == pytest.approx([*exact.means, None])
@@ -82,7 +82,7 @@ def test_the_detector_reaches_the_minimum(spark, data_dir, table):
 
 
 def test_plain_coefficients_reach_the_minimum(spark, points_dir, points):
-    terms = by_key(detectors.fit_plain_coefficients(spark, points_dir), "term")
+    terms = by_key(run_query(detectors.fit_plain_coefficients, spark, points_dir), "term")
     values = matrix(points, POINT_FEATURES)
     exact = ExactLogistic(values, points["label"].to_numpy(), baseline=False)
     assert list(terms) == [*POINT_FEATURES, "intercept"]
@@ -92,7 +92,7 @@ def test_plain_coefficients_reach_the_minimum(spark, points_dir, points):
 
 
 def test_the_plain_classifier_learns_from_its_training_rows(spark, points_dir, points):
-    found = indexed(detectors.train_plain_classifier(spark, points_dir), "point_id")
+    found = indexed(run_query(detectors.train_plain_classifier, spark, points_dir), "point_id")
     is_test = found["split"] == "test"
     assert found["label"].equals(points["label"])
     assert is_test.sum() == math.ceil(len(points) / 4)
@@ -106,14 +106,14 @@ def test_the_plain_classifier_learns_from_its_training_rows(spark, points_dir, p
 
 
 def test_out_of_fold_scores_come_from_the_other_folds(spark, data_dir, table):
-    found = indexed(detectors.out_of_fold_scores(spark, data_dir))
+    found = indexed(run_query(detectors.out_of_fold_scores, spark, data_dir))
     assert found["fold"].equals(dealt(spark, table, splits.with_stratified_folds))
     errors = (found["score"] - exact_out_of_fold(table, found["fold"])).abs()
     assert errors.groupby(found["fold"]).mean().max() < 1e-3
 
 
 def test_training_reports_what_an_exact_fit_reaches(spark, data_dir, table):
-    row = detectors.train_and_evaluate(spark, data_dir).first()
+    row = run_query(detectors.train_and_evaluate, spark, data_dir).first()
     folds = dealt(spark, table, splits.with_holdout_and_folds)
     train, test = table[folds.notna()], table[folds.isna()]
     scores = exact_detector(train).score(matrix(test))
@@ -135,20 +135,20 @@ def test_training_reports_what_an_exact_fit_reaches(spark, data_dir, table):
 
 
 def test_seeds_share_their_sizes_but_not_their_rows(spark, small_data_dir):
-    first, second = detectors.seed_sweep(spark, small_data_dir).collect()
+    first, second = run_query(detectors.seed_sweep, spark, small_data_dir).collect()
     assert (first[:2], second[:2]) == ((42, "ok"), (1337, "ok"))
     assert first[2:6] == second[2:6]
     assert first.roc_auc_test != second.roc_auc_test
 
 
 def test_an_empty_log_fails_every_seed_and_has_no_anomalies(spark, empty_dir):
-    results = detectors.seed_sweep(spark, empty_dir).collect()
+    results = run_query(detectors.seed_sweep, spark, empty_dir).collect()
     assert [row[1:] for row in results] == [("failed", *[None] * 9)] * 2
-    assert detectors.unlabelled_anomaly_scores(spark, empty_dir).collect() == []
+    assert run_query(detectors.unlabelled_anomaly_scores, spark, empty_dir).collect() == []
 
 
 def test_tuning_pools_the_scores_of_the_same_folds(spark, data_dir, table):
-    rows = detectors.tune_detector(spark, data_dir).collect()
+    rows = run_query(detectors.tune_detector, spark, data_dir).collect()
     folds, labels = dealt(spark, table, splits.with_stratified_folds), table["is_attack"]
     assert [row[:2] for row in rows] == [("strong", 0.01), ("default", 1), ("weak", 100)]
     for row in rows:
@@ -161,7 +161,7 @@ def test_tuning_pools_the_scores_of_the_same_folds(spark, data_dir, table):
 
 def test_the_backtest_scores_the_future_from_the_past(spark, data_dir, table, caplog):
     with caplog.at_level(logging.INFO, "loglens"):
-        found = indexed(detectors.backtest_detector(spark, data_dir))
+        found = indexed(run_query(detectors.backtest_detector, spark, data_dir))
     timed = table.dropna(subset="timestamp_parsed").sort_values("timestamp_parsed", kind="stable")
     n_test = math.ceil(len(timed) / 4)
     past, future = timed.iloc[:-n_test], timed.iloc[-n_test:].sort_index()
@@ -173,7 +173,7 @@ def test_the_backtest_scores_the_future_from_the_past(spark, data_dir, table, ca
 
 
 def test_unusual_rows_are_mostly_attacks_though_no_label_is_used(spark, data_dir, table):
-    found = indexed(detectors.unlabelled_anomaly_scores(spark, data_dir))
+    found = indexed(run_query(detectors.unlabelled_anomaly_scores, spark, data_dir))
     ranked = found.sort_values("position")
     assert ranked["position"].tolist() == list(range(1, len(table) + 1))
     assert ranked["anomaly_score"].is_monotonic_decreasing
@@ -187,10 +187,35 @@ def test_a_planted_outlier_ranks_first_with_its_reason(clusters):
     assert (top.row_id, top.top_feature) == (7, "f3")
 
 
+def test_hours_are_as_unusual_as_they_are_rare(spark):
+    def scores_by_hour(hours):
+        rows = spark.createDataFrame(enumerate(hours), "row_id long, hour int")
+        return {hours[row.row_id]: row.anomaly_score for row in anomaly_scores(rows).collect()}
+
+    assert set(scores_by_hour([*range(24)] * 5).values()) == {0}
+    uneven = scores_by_hour([9] * 20 + [20, 21, 22] * 50 + [23])
+    assert uneven[23] > uneven[9] > uneven[22]
+
+
+def test_saved_features_are_scored_by_the_model_of_their_training_rows(spark, data_dir, table):
+    found = indexed(run_query(detectors.score_saved_features, spark, data_dir))
+    exact = exact_detector(table[found["split"] == "train"]).score(matrix(table))
+    assert found["label"].equals(table["is_attack"])
+    assert np.abs(found["score"] - exact).mean() < 1e-4
+    assert (found["prediction"] == (found["score"] >= 0.5)).all()
+
+
+def test_the_history_tells_which_label_each_sweep_used(spark, small_data_dir):
+    first, second = run_query(detectors.run_history, spark, small_data_dir).collect()
+    assert first[:9] == (1, 42, "features", 5, "is_attack", "is_attack", "ok", 1500, 500)
+    assert second[:9] == (2, 1337, "features", 5, "verdict", "label_proxy", "ok", 1500, 500)
+    assert first.test_positives != second.test_positives
+
+
 def test_a_saved_model_replaces_the_last_and_scores_the_same(spark, clusters, tmp_path):
     path = str(tmp_path / "model")
     training.save_model(spark, training.fit_plain(clusters).model, path)
-    fit = training.fit_logistic(clusters, axes=training.principal_axes(clusters, min_rows=0))
+    fit = training.fit_baseline(clusters)
     training.save_model(spark, fit.model, path)
     model = training.load_model(spark, path)
     assert training.as_detector(model) == fit.detector
@@ -203,10 +228,11 @@ def test_a_constant_feature_gets_scale_one_and_no_weight(clusters):
     assert training.fit_baseline(constant).detector.terms[-1] == ("f4", 0.1, 1.0, 0.0)
 
 
-def test_rotated_features_reach_the_same_minimum_in_fewer_passes(spark, data_dir, table):
+def test_rotated_features_reach_the_minimum_in_fewer_passes(spark, data_dir, table, monkeypatch):
     examples = attack_examples(spark, data_dir).materialized()
+    rotated = training.fit_logistic(examples)
+    monkeypatch.setattr(TrainingStatistics, "principal_axes", lambda statistics: None)
     direct = training.fit_logistic(examples)
-    rotated = training.fit_logistic(examples, axes=training.principal_axes(examples, min_rows=0))
     exact, detector = exact_detector(table), rotated.detector
     reached = exact.objective([*(term.weight for term in detector.terms), detector.intercept])
     assert reached == pytest.approx(exact.minimum, rel=1e-8)
@@ -214,9 +240,31 @@ def test_rotated_features_reach_the_same_minimum_in_fewer_passes(spark, data_dir
     assert passes[0] < passes[1]
 
 
-def test_collinear_features_are_not_rotated(clusters):
+def test_collinear_features_share_their_weight(clusters):
     twins = clusters.rows.withColumn("f4", 3 * F.col("f0"))
-    assert training.principal_axes(clusters.with_rows(twins), min_rows=0) is None
+    first, *_, last = training.fit_baseline(clusters.with_rows(twins)).detector.terms
+    assert first.weight == pytest.approx(last.weight) and first.weight > 0.5
+
+
+def test_held_out_rows_have_no_effect_on_the_model(clusters):
+    def fitted(rows):
+        # In one partition, even the order of the floating-point sums is the same each time.
+        examples = clusters.with_rows(rows.coalesce(1))
+        return validation.hold_out_and_cross_validate(examples, 0.25, 2, seed=1)
+
+    fit, scored = fitted(clusters.rows)
+    is_test = F.col("row_id").isin([row.row_id for row in scored.where("fold IS NULL").collect()])
+    changed = clusters.rows.withColumn(
+        "f0", F.when(is_test, 1e6 * F.col("f1")).otherwise(F.col("f0"))
+    )
+    assert fitted(changed)[0].detector == fit.detector
+
+
+def test_fits_run_side_by_side_only_as_far_as_their_caches_fit(spark, clusters):
+    assert validation.parallel_fits(clusters, 400) == validation.MAX_PARALLEL_FITS
+    assert validation.parallel_fits(clusters, 10**12) == 1
+    with settings(spark, {validation.FIT_CACHE_SETTING: "1"}):
+        assert validation.parallel_fits(clusters, 400) == 1
 
 
 def test_a_fit_that_is_cut_short_says_so(clusters, caplog):
