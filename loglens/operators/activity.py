@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.missing import present_text
-from loglens.functions.times import floor_minute
+from loglens.functions.times import HOURS_PER_DAY, floor_minute
 from loglens.operators import running
 from loglens.operators.cleaning import fill_numeric, mark_missing
 from loglens.operators.features import (
@@ -14,13 +14,13 @@ from loglens.operators.features import (
     hour_counts,
     timed_rows,
     with_address,
+    with_time,
     with_time_parts,
 )
 from loglens.operators.ranking import first_rows
 from loglens.schema import TIME, column, require_columns
 from loglens.sources.scratch import materialize
 
-HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
 
 
@@ -48,6 +48,15 @@ def events_per_minute(logs: DataFrame) -> DataFrame:
     )
 
 
+def rows_per_minute(logs: DataFrame, time_forms: Sequence[str] = ()) -> DataFrame:
+    """`events_per_minute` with each minute's `n_rows`, and the untimed rows under a null minute."""
+    return (
+        with_time(require_columns(logs, ["event"]), time_forms)
+        .groupBy(floor_minute(F.col(TIME)).alias("minute_start"))
+        .agg(F.count(present_text(F.col("event"))).alias("count"), F.count("*").alias("n_rows"))
+    )
+
+
 def value_frequencies(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`column_name`, `value` as text and `count`, for several columns in one pass.
 

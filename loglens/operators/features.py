@@ -1,5 +1,7 @@
 """The feature table: calendar fields and the behaviour of each row's address."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
@@ -10,9 +12,13 @@ from loglens.functions.numbers import or_zero
 from loglens.operators.cleaning import drop_missing, fill_numeric, mark_missing
 from loglens.operators.timeline import NEIGHBOUR_COLUMNS, Timelines
 from loglens.schema import ADDRESS, LOG_COLUMNS, ROW_ID, TIME, column, require_columns
+from loglens.sources.scratch import materialize
 
 PEAK_HOURS = 3
 
+# Put before the name of an input column that a derived one would otherwise replace.
+INPUT_PREFIX = "input_"
+
 TIME_PARTS = ("date", "hour", "minute", "weekday", "is_weekend")
 
 # The columns that follow the input's own in a feature table.
@@ -38,16 +44,16 @@ BACKWARD_FEATURES = (
 )
 
 
-def _time(logs: DataFrame) -> Column:
+def _time(logs: DataFrame, time_forms: Sequence[str] = ()) -> Column:
     require_columns(logs, ["timestamp"])
     if isinstance(logs.schema["timestamp"].dataType, TimestampType):
         return F.col("timestamp")
-    return times.parse_time(F.col("timestamp").cast("string"))
+    return times.parse_time(F.col("timestamp").cast("string"), time_forms)
 
 
-def with_time(logs: DataFrame) -> DataFrame:
-    """Add `timestamp_parsed`, which is null where `timestamp` can't be read."""
-    return logs.withColumn(TIME, _time(logs))
+def with_time(logs: DataFrame, time_forms: Sequence[str] = ()) -> DataFrame:
+    """Add `timestamp_parsed`: null unless `timestamp` has a default form or one of `time_forms`."""
+    return logs.withColumn(TIME, _time(logs, time_forms))
 
 
 def timed_rows(logs: DataFrame) -> DataFrame:
@@ -92,12 +98,9 @@ def with_address_activity(logs: DataFrame) -> DataFrame:
     timelines = Timelines.of(logs, ADDRESS).with_neighbours()
     if has_users:
         timelines = timelines.with_distinct_count("unique_users_per_ip", "user")
-    rows = timelines.with_count("count_per_ip").with_count("events_per_ip_hour", "hour").rows()
-    if not has_users:
-        rows = rows.withColumn("unique_users_per_ip", F.lit(1).cast("long"))
-    return rows.withColumn(
-        "events_per_ip_hour", F.when(F.col("hour").isNotNull(), F.col("events_per_ip_hour"))
-    )
+    timelines = timelines.with_count("count_per_ip")
+    rows = timelines.with_count_per("events_per_ip_hour", "hour", times.HOURS_PER_DAY).rows()
+    return rows if has_users else rows.withColumn("unique_users_per_ip", F.lit(1).cast("long"))
 
 
 def hour_counts(logs: DataFrame) -> DataFrame:
@@ -120,24 +123,47 @@ def with_peak_hour_flag(logs: DataFrame, counts: DataFrame, top_k: int = PEAK_HO
     )
 
 
-def with_row_features(logs: DataFrame) -> DataFrame:
+def with_row_features(logs: DataFrame, time_forms: Sequence[str] = ()) -> DataFrame:
     """Add all that a row tells by itself: its time, the parts of that, and its address."""
-    return with_address(with_time_parts(with_time(logs)))
+    return with_address(with_time_parts(with_time(logs, time_forms)))
+
+
+def _without_derived_names(logs: DataFrame) -> DataFrame:
+    """Drop the derived columns of a feature table; in any other log, rename their namesakes."""
+    derived = {TIME, *DERIVED_COLUMNS}
+    if derived <= set(logs.columns):
+        return logs.drop(*derived)
+    taken = derived | {name.lower() for name in logs.columns}
+
+    def free(name: str) -> str:
+        return free(INPUT_PREFIX + name) if name.lower() in taken else name
+
+    return logs.toDF(*[free(name) if name.lower() in derived else name for name in logs.columns])
 
 
-def build_features(logs: DataFrame, peak_hours: int = PEAK_HOURS) -> DataFrame:
+def build_features(
+    logs: DataFrame,
+    peak_hours: int = PEAK_HOURS,
+    time_forms: Sequence[str] = (),
+    materialized: bool = False,
+) -> DataFrame:
     """One feature row per log row. Extra columns pass through, and undefined numbers are 0.
 
     `row_id` breaks ties in time, so it must be unique. Totals and forward-looking columns draw on
-    the whole log, which makes scores based on them retrospective.
+    the whole log, which makes scores based on them retrospective. An extra column with the name of
+    a derived one, in any case, gets `INPUT_PREFIX`. A `materialized` table is computed once, now,
+    and finds its peak hours without a second parse of the timestamps.
     """
-    require_columns(logs, LOG_COLUMNS)
-    rows = with_row_features(mark_missing(logs))
-    features = with_peak_hour_flag(with_address_activity(rows), hour_counts(logs), peak_hours)
-    # Deriving these again lets Spark drop them before the shuffle and the sorts.
-    features = with_validity(with_time_parts(features))
-    own = (ROW_ID, TIME, *DERIVED_COLUMNS)
-    passed = [column(name) for name in logs.columns if name not in own]
+    logs = _without_derived_names(require_columns(logs, LOG_COLUMNS))
+    rows = with_row_features(mark_missing(logs), time_forms)
+    # Deriving these again afterwards lets Spark drop them before the shuffle and the sorts.
+    activity = with_address_activity(rows).drop(*TIME_PARTS, "is_valid_ipv4")
+    if materialized:
+        rows = activity = materialize(activity)
+    hours = with_time_parts(rows).groupBy("hour").agg(F.count(TIME).alias("count"))
+    features = with_validity(with_time_parts(activity))
+    features = with_peak_hour_flag(features, hours.where(F.col("count") > 0), peak_hours)
+    passed = [column(name) for name in logs.columns if name != ROW_ID]
     return fill_numeric(features.select(ROW_ID, TIME, *passed, *DERIVED_COLUMNS))
 
 

@@ -138,10 +138,10 @@ def _thresholds(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def evaluate_counts(
-    counts: DataFrame, keys: Sequence[str], threshold: float = DEFAULT_THRESHOLD
+def evaluate_thresholds(
+    thresholds: DataFrame, keys: Sequence[str], threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """`evaluate` for a table that already has the form of `score_counts`."""
+    """`evaluate` for `score_counts` that have their running sums, `tp` and `fp`, already."""
     positives, negatives, tp, fp = map(F.col, ("positives", "negatives", "tp", "fp"))
     n_positive, n_negative = F.sum(positives), F.sum(negatives)
     both_classes = (n_positive > 0) & (n_negative > 0)
@@ -152,17 +152,13 @@ def evaluate_counts(
     def share_of_pairs(halves: Column) -> Column:
         return F.when(both_classes, halves.cast("double") / pairs.cast("double") / 2)
 
-    return (
-        _thresholds(counts, keys)
-        .groupBy(*keys)
-        .agg(
-            n_positive.alias("positives"),
-            n_negative.alias("negatives"),
-            *_weighted_cells([negatives, positives], threshold),
-            share_of_pairs(halves_won).alias("roc_auc"),
-            F.when(both_classes, F.sum(tp / (tp + fp) * positives) / n_positive).alias("pr_auc"),
-            share_of_pairs(F.abs(halves_won - pairs)).alias("separation"),
-        )
+    return thresholds.groupBy(*keys).agg(
+        n_positive.alias("positives"),
+        n_negative.alias("negatives"),
+        *_weighted_cells([negatives, positives], threshold),
+        share_of_pairs(halves_won).alias("roc_auc"),
+        F.when(both_classes, F.sum(tp / (tp + fp) * positives) / n_positive).alias("pr_auc"),
+        share_of_pairs(F.abs(halves_won - pairs)).alias("separation"),
     )
 
 
@@ -174,7 +170,7 @@ def evaluate(
     Areas are null without both classes. `separation` is the distance of `roc_auc` from one half,
     worked out in whole numbers so that mirror-image rankings tie exactly.
     """
-    return evaluate_counts(score_counts(scores, keys), keys, threshold)
+    return evaluate_thresholds(_thresholds(score_counts(scores, keys), keys), keys, threshold)
 
 
 def curve_points(scores: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:

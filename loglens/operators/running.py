@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loglens.functions.numbers import or_zero
-from loglens.operators.skew import plan_slices
+from loglens.operators.skew import Slicing, plan_slices
 
 _SLICE = "_slice"
 
@@ -92,19 +92,23 @@ def earliest_after(rising: Column) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], columns: Mapping[str, Running]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    columns: Mapping[str, Running],
+    slicing: Slicing | None = None,
 ) -> DataFrame:
     """Add window columns over the groups of `keys`, in ascending, nulls-first `order`.
 
-    The rows are shuffled once. They are also read to plan and summarise the slices, so a table
-    that is costly to compute should be materialized first.
+    The rows are shuffled once. They are also read to summarise the slices and, unless a `slicing`
+    is given, to plan them, so a table that is costly to compute should be materialized first.
     """
 
     def within(*partition: str) -> dict[str, Column]:
         window = Window.partitionBy(*partition).orderBy(*order)
         return {name: spec.within_slice(window) for name, spec in columns.items()}
 
-    slicing = plan_slices(rows, keys, order)
+    slicing = slicing or plan_slices(rows, keys, order)
     if slicing is None:
         return rows.withColumns(within(*keys))
 

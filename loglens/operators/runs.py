@@ -11,9 +11,10 @@ from loglens.functions.missing import is_finite, present_text
 from loglens.functions.numbers import flag, or_zero
 from loglens.operators import metrics
 from loglens.operators.features import timed_rows, with_address, with_time_parts
-from loglens.operators.search import with_boundaries_passed
-from loglens.operators.skew import sort_key
+from loglens.operators.running import rows_so_far
+from loglens.operators.skew import broadcast_if_small
 from loglens.schema import ADDRESS, ROW_ID, require_columns
+from loglens.sources.scratch import materialize
 
 POOLED = "pooled"
 UNKNOWN_EVENT = "nan"
@@ -22,8 +23,10 @@ ALERTS_PER_DAY = 10
 # With about a thousandth of the positives between two cuts, the ROC area is off by less than
 # 0.001 and the average precision by at most (1 + ln 1000) / 1000, whatever the scores look like.
 ESTIMATE_BINS = 1024
-ESTIMATE_RANK_ACCURACY = 50_000
-MAX_BINNED_RUNS = 32
+ESTIMATE_RANK_ACCURACY = 20_000
+
+# The cuts of a run take eight kilobytes. Those of more runs are shuffled, with the same result.
+MAX_BROADCAST_RUNS = 10_000
 
 
 def cross_validation_report(scores: DataFrame) -> DataFrame:
@@ -170,38 +173,31 @@ def estimated_areas(scores: DataFrame) -> DataFrame:
     """Each run's ROC area and average precision from binned scores, so only bins are shuffled.
 
     The bins lie between quantiles of a run's positive scores, and each quantile is a bin of its
-    own, which keeps heavy ties exact. The runs with the most rows are binned; any further runs
-    keep their scores and are measured exactly.
+    own, which keeps heavy ties exact. A run's estimate depends on its own rows alone.
     """
     counted = scores.where(metrics.is_counted())
-    run, score = F.col("run_id"), F.col("score")
+    score, passed = F.col("score"), F.col("passed")
     shares = [step / ESTIMATE_BINS for step in range(ESTIMATE_BINS + 1)]
     quantiles = F.percentile_approx(
-        F.when(F.col("label") == 1, score),
-        F.from_json(F.lit(str(shares)), "array<double>"),
-        ESTIMATE_RANK_ACCURACY,
-    )
-
-    def edges_at(cut: Column) -> Column:
-        return F.array(*[F.to_json(sort_key([run, cut, F.lit(side)])) for side in (0, 1)])
-
-    largest = (
-        counted.groupBy(run)
-        .agg(F.count("*").alias("n_rows"), F.array_distinct(quantiles).alias("cuts"))
-        .orderBy(F.desc("n_rows"), run)
-        .limit(MAX_BINNED_RUNS)
-        .select(run, F.flatten(F.transform("cuts", edges_at)).alias("edges"))
-        .collect()
+        score, F.from_json(F.lit(str(shares)), "array<double>"), ESTIMATE_RANK_ACCURACY
     )
-    # A score equal to a cut passes the first of its two edges, and a higher score passes both.
-    place = sort_key([run, score, F.lit(0)])
-    edges = [edge for _, run_edges in sorted(largest) for edge in run_edges or ()]
-    is_binned = run.isin([name for name, _ in largest])
-    binned = with_boundaries_passed(counted, "bin", place, edges).withColumn(
-        "bin", F.when(is_binned, F.col("bin")).otherwise(score)
+    positives = counted.where(F.col("label") == 1)
+    cuts = positives.groupBy("run_id").agg(F.array_distinct(quantiles).alias("cuts"))
+    cuts = broadcast_if_small(materialize(cuts), MAX_BROADCAST_RUNS)
+
+    # A binary search of the run's cuts, unrolled so that it stays in generated code.
+    rows = counted.join(cuts, "run_id", "left").withColumn("passed", F.lit(0))
+    for level in reversed(range(len(shares).bit_length())):
+        further = passed + 2**level
+        is_reached = F.get("cuts", further - 1) <= score
+        rows = rows.withColumn("passed", F.when(is_reached, further).otherwise(passed))
+    binned = rows.withColumn("bin", 2 * passed - flag(F.get("cuts", passed - 1) == score))
+
+    from_the_top = rows_so_far(Window.partitionBy("run_id").orderBy(score.desc()))
+    thresholds = metrics.score_counts(binned, metrics.RUN, level="bin").withColumns(
+        {"tp": F.sum("positives").over(from_the_top), "fp": F.sum("negatives").over(from_the_top)}
     )
-    counts = metrics.score_counts(binned, metrics.RUN, level="bin")
-    return metrics.evaluate_counts(counts, metrics.RUN).select(
+    return metrics.evaluate_thresholds(thresholds, metrics.RUN).select(
         "run_id",
         "positives",
         "negatives",

@@ -21,6 +21,9 @@ MAX_TASKS = 16_384
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 16
 
+# A cut holds at most so many characters of a text. Texts that agree in them share a slice.
+MAX_CUT_CHARS = 256
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
@@ -60,6 +63,18 @@ class Slicing:
         return with_boundaries_passed(rows, name, F.when(self.is_oversized, self.place), self.cuts)
 
 
+def _abridged(rows: DataFrame, order: Sequence[Column]) -> list[Column]:
+    """A coarser order of bounded size: a long text is shortened, and ends the comparison."""
+    abridged, is_whole = [], F.lit(True)
+    for value, (_, kind) in zip(order, rows.select(*order).dtypes):
+        is_text = kind == "string"
+        shortened = F.substring(value, 1, MAX_CUT_CHARS) if is_text else value
+        abridged.append(F.when(is_whole, shortened))
+        if is_text:
+            is_whole &= value.isNull() | (F.length(value) < MAX_CUT_CHARS)
+    return abridged
+
+
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Slicing | None:
     """Find the groups that exceed a task's fair share and cut them along `order`.
 
@@ -77,7 +92,7 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     samples_per_share = min(share, SLICES_PER_TASK * SAMPLES_PER_SLICE)
     samples_per_slice = max(1, samples_per_share // SLICES_PER_TASK)
     group = F.xxhash64(*keys) if keys else F.lit(0)
-    place = sort_key([group, *order])
+    place = sort_key([group, *_abridged(rows, order)])
     sample = rows.sample(samples_per_share / share, seed=0).select(
         group.alias("group"), place.alias("place")
     )
@@ -94,9 +109,9 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return Slicing(group.isin(groups), place, cuts) if groups else None
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a narrow table for broadcast if its row count allows; otherwise it is shuffled."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+    return F.broadcast(table) if table.count() <= max_rows else table
 
 
 def join_group_totals(

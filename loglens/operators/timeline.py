@@ -3,7 +3,7 @@
 Ordinary keys are served by windows that all share one shuffle. The few keys that are too large
 for a task take another route, on which no step ever sees a whole key:
 
-* totals are aggregated and broadcast back;
+* totals are aggregated, all in one pass, and broadcast back;
 * rows are reduced to one weight per instant, the weights are summed along time slice by slice,
   and each instant reads that running sum at both ends of its span.
 
@@ -11,8 +11,10 @@ An instant that is itself too large is divided by `row_id`. Either way, the coun
 a difference of two running sums, so a burst costs no more than the same rows spread over a month.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from loglens.functions.numbers import flag, or_zero
 from loglens.functions.times import MICROS_PER_MINUTE, seconds_between
 from loglens.operators import running
-from loglens.operators.skew import plan_slices, shuffle_partitions
+from loglens.operators.skew import Slicing, plan_slices, shuffle_partitions, sort_key
 from loglens.schema import ROW_ID, TIME
 from loglens.sources.scratch import materialize
 
@@ -59,6 +61,14 @@ class _Counter:
         return F.when(F.col(self.weight) > 0, F.col(_MICROS))
 
 
+class _Total(NamedTuple):
+    """An aggregate over an oversized key, and the `reading` of it that a row gets as `name`."""
+
+    name: str
+    aggregate: Column
+    reading: Column
+
+
 @dataclass(frozen=True)
 class Timelines:
     """The rows of a log grouped by key, in (`timestamp_parsed`, `row_id`) order within a key.
@@ -70,6 +80,8 @@ class Timelines:
     ordinary: DataFrame
     oversized: DataFrame | None = None
     oversized_input: DataFrame | None = None
+    slicing: Slicing | None = None
+    totals: tuple[_Total, ...] = ()
 
     @classmethod
     def of(cls, logs: DataFrame, *keys: str) -> "Timelines":
@@ -79,13 +91,21 @@ class Timelines:
         if slicing is None:
             return cls(keys, logs)
         oversized = materialize(slicing.with_slice_number(logs.where(slicing.is_oversized), _SLICE))
-        return cls(keys, logs.where(~slicing.is_oversized), oversized, oversized)
+        return cls(keys, logs.where(~slicing.is_oversized), oversized, oversized, slicing)
 
     def rows(self) -> DataFrame:
         """Every input row, with the columns that were added."""
         if self.oversized is None:
             return self.ordinary.drop(_MICROS)
-        return self.ordinary.unionByName(self.oversized.drop(_SLICE)).drop(_MICROS)
+        oversized = self.oversized
+        if self.totals:
+            aggregates = [total.aggregate.alias(total.name) for total in self.totals]
+            readings = {total.name: total.reading for total in self.totals}
+            # No more keys than there are tasks can be oversized, whatever the size of the log.
+            per_key = F.broadcast(self.oversized_input.groupBy(*self.keys).agg(*aggregates))
+            joined = oversized.drop(*readings).join(per_key, list(self.keys), "left")
+            oversized = joined.withColumns(readings)
+        return self.ordinary.unionByName(oversized.drop(_SLICE)).drop(_MICROS)
 
     def with_neighbours(
         self, subsets: Mapping[str, Column] | None = None, span_minutes: int = SPAN_MINUTES
@@ -110,17 +130,23 @@ class Timelines:
         if self.oversized is None:
             return result
         instants = _instants(self.oversized_input.withColumns(weights), self.keys, counters)
-        surroundings = _surroundings(materialize(instants), self.keys, counters, span)
+        surroundings = _surroundings(instants, self.keys, counters, span, self.slicing)
         sums = _sum_by_instant(
             self.oversized.withColumns(weights), surroundings, self.keys, counters
         )
         return replace(result, oversized=_neighbour_columns(sums, counters, span_minutes))
 
-    def with_count(self, name: str, *also_by: str) -> "Timelines":
-        """Add the key's number of rows. `also_by` may name columns that have only a few values."""
-        keys = [*self.keys, *also_by]
-        ordinary = self.ordinary.withColumn(name, F.count("*").over(Window.partitionBy(*keys)))
-        return self._with_total(ordinary, keys, name, F.count("*"))
+    def with_count(self, name: str) -> "Timelines":
+        """Add the key's number of rows."""
+        ordinary = self.ordinary.withColumn(name, F.count("*").over(Window.partitionBy(*self.keys)))
+        return self._with_total(ordinary, _Total(name, F.count("*"), F.col(name)))
+
+    def with_count_per(self, name: str, by: str, n_values: int) -> "Timelines":
+        """Add the key's rows with the row's value of `by`, which is null or below `n_values`."""
+        alike = F.count("*").over(Window.partitionBy(*self.keys, by))
+        ordinary = self.ordinary.withColumn(name, F.when(F.col(by).isNotNull(), alike))
+        counts = F.array(*[F.count_if(F.col(by) == value) for value in range(n_values)])
+        return self._with_total(ordinary, _Total(name, counts, F.get(name, by)))
 
     def with_distinct_count(self, name: str, of: str) -> "Timelines":
         """Add the number of distinct non-null values that the key has in a column."""
@@ -129,17 +155,10 @@ class Timelines:
         ordinary = self.ordinary.withColumn(
             name, F.when(F.col(of).isNull(), 0).otherwise(rank).cast("long")
         ).withColumn(name, F.max(name).over(by_key))
-        return self._with_total(ordinary, list(self.keys), name, F.count_distinct(of))
+        return self._with_total(ordinary, _Total(name, F.count_distinct(of), F.col(name)))
 
-    def _with_total(
-        self, ordinary: DataFrame, keys: list[str], name: str, total: Column
-    ) -> "Timelines":
-        if self.oversized is None:
-            return replace(self, ordinary=ordinary)
-        # No more keys than there are tasks can be oversized, whatever the size of the log.
-        totals = F.broadcast(self.oversized_input.groupBy(*keys).agg(total.alias(name)))
-        oversized = self.oversized.drop(name).join(totals, keys, "left")
-        return replace(self, ordinary=ordinary, oversized=oversized)
+    def _with_total(self, ordinary: DataFrame, total: _Total) -> "Timelines":
+        return replace(self, ordinary=ordinary, totals=(*self.totals, total))
 
 
 def _sum_by_window(
@@ -170,8 +189,20 @@ def _instants(rows: DataFrame, keys: Sequence[str], counters: Sequence[_Counter]
     return rows.where(F.col(_MICROS).isNotNull()).groupBy(*keys, _SLICE, _MICROS).agg(*weights)
 
 
+def _slicing_of_marks(of_rows: Slicing, place: Column, span: int) -> Slicing:
+    """Cuts for the marks, without a second sample: those of the rows, shifted as the marks are."""
+    instants = {(cut["k0"], cut["k1"]) for cut in map(json.loads, of_rows.cuts) if "k1" in cut}
+    shifted = {(group, time + shift) for group, time in instants for shift in (-span, 0, span)}
+    cuts = [json.dumps({"k0": group, "k1": time}) for group, time in sorted(shifted)[::3]]
+    return Slicing(F.lit(True), place, cuts)
+
+
 def _surroundings(
-    instants: DataFrame, keys: Sequence[str], counters: Sequence[_Counter], span: int
+    instants: DataFrame,
+    keys: Sequence[str],
+    counters: Sequence[_Counter],
+    span: int,
+    slicing: Slicing,
 ) -> DataFrame:
     """The working columns of each instant, as they stand just before its first row.
 
@@ -199,8 +230,9 @@ def _surroundings(
         readings[counter.so_far] = at(_INSTANT, so_far - weight)
         readings[counter.reached] = at(_SPAN_END, so_far)
         readings[counter.previous] = at(_INSTANT, F.col(counter.previous))
+    slicing = _slicing_of_marks(slicing, sort_key([F.xxhash64(*keys), mark_time]), span)
     return (
-        running.with_running(marks, keys, [mark_time, mark, F.col(_SLICE)], along_time)
+        running.with_running(marks, keys, [mark_time, mark, F.col(_SLICE)], along_time, slicing)
         .groupBy(*keys, _SLICE, _MICROS)
         .agg(*[F.max(reading).alias(name) for name, reading in readings.items()])
     )

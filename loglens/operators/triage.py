@@ -11,8 +11,10 @@ from loglens.operators.cleaning import mark_missing
 from loglens.operators.distributions import summarize_values
 from loglens.operators.features import with_address, with_time
 from loglens.operators.ranking import first_rows
+from loglens.operators.skew import broadcast_if_small
 from loglens.operators.timeline import SPAN_MICROS, Timelines
 from loglens.schema import ADDRESS, ROW_ID, TIME, require_columns
+from loglens.sources.scratch import materialize
 
 ERROR_STATUS = "error"
 CRITICAL_STATUS = "warning"
@@ -58,8 +60,12 @@ def critical_surroundings(logs: DataFrame) -> DataFrame:
     rows = _located(require_columns(logs, [ROW_ID, "status", "user"])).select(
         ROW_ID, ADDRESS, TIME, is_error().alias("is_error"), is_critical().alias("is_critical")
     )
+    # Hashes keep the broadcast small whatever the addresses hold; a collision only adds work.
+    hashes = rows.where("is_critical").select(F.xxhash64(ADDRESS).alias("hash"))
+    affected = materialize(hashes.distinct())
+    relevant = rows.join(broadcast_if_small(affected), F.xxhash64(ADDRESS) == F.col("hash"), "semi")
     return (
-        Timelines.of(rows, ADDRESS)
+        Timelines.of(materialize(relevant), ADDRESS)
         .with_neighbours({"error": F.col("is_error")})
         .rows()
         .where(F.col("is_critical") & F.col(TIME).isNotNull())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators import estimates, metrics, runs
 from loglens.queries import arrivals_sql, evaluation, evaluation_sql, profiles, shared_sql
-from tests.support import by_key, records, run_sql
+from tests.support import by_key, records, run_query, run_sql
 
 
 @pytest.fixture(params=["large", "awkward"])
@@ -19,7 +19,7 @@ def folder(request, awkward_dir):
 
 def test_distinct_values_per_column(spark, folder):
     rows = records(run_sql(f"SELECT * FROM {shared_sql.RAW_ROWS}", folder))
-    profile = by_key(profiles.approx_log_profile(spark, folder), "column_name")
+    profile = by_key(run_query(profiles.approx_log_profile, spark, folder), "column_name")
     assert list(profile) == ["timestamp", "event", "user", "ip"]
     for name, found in profile.items():
         values = [row[name] for row in rows if row[name] is not None]
@@ -29,7 +29,7 @@ def test_distinct_values_per_column(spark, folder):
 
 def test_users_per_address(spark, folder):
     exact = by_key(run_sql(arrivals_sql.ADDRESS_TOTALS, folder), "ip_clean")
-    found = by_key(profiles.approx_users_per_address(spark, folder), "ip_clean")
+    found = by_key(run_query(profiles.approx_users_per_address, spark, folder), "ip_clean")
     assert found.keys() == exact.keys()
     for address, row in exact.items():
         assert found[address]["count_per_ip"] == row["count_per_ip"]
@@ -40,7 +40,7 @@ def test_heavy_addresses(spark, folder):
     totals = records(run_sql(arrivals_sql.ADDRESS_TOTALS, folder))
     n_rows = sum(row["count_per_ip"] for row in totals)
     heavy = {r["ip_clean"]: r["count_per_ip"] for r in totals if 200 * r["count_per_ip"] >= n_rows}
-    assert dict(profiles.approx_heavy_addresses(spark, folder).collect()) == heavy
+    assert dict(run_query(profiles.approx_heavy_addresses, spark, folder).collect()) == heavy
 
 
 def test_an_address_exactly_on_the_share_is_heavy(spark):
@@ -54,7 +54,7 @@ def test_quartiles_are_close_in_rank(spark, folder):
         SELECT category, list(value) AS readings FROM {shared_sql.READINGS}
         WHERE COLUMNS(*) IS NOT NULL GROUP BY category"""
     exact = by_key(run_sql(statement, folder), "category")
-    found = by_key(profiles.approx_value_quartiles(spark, folder), "category")
+    found = by_key(run_query(profiles.approx_value_quartiles, spark, folder), "category")
     assert found.keys() == exact.keys()
     for category, row in found.items():
         values = np.array(exact[category]["readings"])
@@ -74,24 +74,39 @@ def assert_areas_close(found, exact):
 
 def test_ranking_areas(spark, folder):
     exact = by_key(run_sql(evaluation_sql.RANKING_AREAS, folder), "run_id")
-    assert_areas_close(by_key(evaluation.approx_ranking_metrics(spark, folder), "run_id"), exact)
+    assert_areas_close(
+        by_key(run_query(evaluation.approx_ranking_metrics, spark, folder), "run_id"), exact
+    )
 
 
-def test_ranking_areas_with_crowded_scores_and_more_runs_than_are_binned(spark):
+def test_ranking_areas_with_crowded_scores_and_a_hundred_runs(spark):
     label = (F.rand(1) < 0.1).cast("int")
-    run_id = F.when(F.col("id") < 150_000, 0).otherwise(F.col("id") % 50).cast("string")
+    run_id = F.when(F.col("id") < 150_000, 0).otherwise(F.col("id") % 100).cast("string")
     scores = (
         spark.range(200_000, numPartitions=4)
         .select(run_id.alias("run_id"), label.alias("label"))
         .withColumn("score", 0.999 + 1e-9 * (F.randn(2) + F.col("label")))
     )
     exact = by_key(metrics.evaluate(scores), "run_id")
-    assert len(exact) > runs.MAX_BINNED_RUNS
+    assert len(exact) == 100
     assert_areas_close(by_key(runs.estimated_areas(scores), "run_id"), exact)
 
 
+def test_every_run_is_binned_alike_whatever_other_runs_there_are(spark):
+    place = F.floor(F.col("id") / 100)
+    scores = spark.range(900_000, numPartitions=1).select(
+        (F.col("id") % 100).cast("string").alias("run_id"),
+        F.pmod(F.xxhash64(place), F.lit(2)).cast("int").alias("label"),
+        place.cast("double").alias("score"),
+    )
+    one_run = scores.where("run_id = '99'")
+    alone = runs.estimated_areas(one_run).first().approx_roc_auc
+    assert alone != metrics.evaluate(one_run).first().roc_auc
+    assert [row.approx_roc_auc for row in runs.estimated_areas(scores).collect()] == [alone] * 100
+
+
 def test_empty_tables_give_empty_estimates(spark, empty_dir):
-    profile = profiles.approx_log_profile(spark, empty_dir)
+    profile = run_query(profiles.approx_log_profile, spark, empty_dir)
     assert [row[1:] for row in profile.collect()] == [(0, 0, 0)] * 4
     for query in (
         profiles.approx_users_per_address,

@@ -66,6 +66,13 @@ def test_extra_columns_pass_through_and_numeric_ones_are_filled(log):
     assert {(row["bytes.sent"], row["a note"]) for row in table.collect()} == {(0.0, None)}
 
 
+def test_extra_columns_with_derived_names_pass_through_under_a_prefix(log):
+    extra = log.withColumns({"Date": F.lit("a"), "hour": F.lit("b"), "input_hour": F.lit("c")})
+    row = features.build_features(extra).orderBy("row_id").first()
+    assert (row.input_Date, row.input_input_hour, row.input_hour) == ("a", "b", "c")
+    assert (str(row.date), row.hour) == ("2025-03-07", 9)
+
+
 def test_a_feature_table_can_be_rebuilt_from_itself(log, either_route):
     once = features.build_features(log)
     twice = features.build_features(once)

@@ -1,7 +1,5 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -14,14 +12,7 @@ from loglens.queries import behaviour, detectors, evaluation, examples, files, p
 from loglens.sources.store import Store
 from loglens.sources.tables import read_table
 from loglens.streaming.feeds import loads_by_date
-from tests.support import settings
-
-
-def plan_of(table):
-    with settings(table.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
-        with contextlib.redirect_stdout(io.StringIO()) as text:
-            table.explain()
-    return text.getvalue()
+from tests.support import plan_of
 
 
 def shuffle_keys(table):

@@ -110,6 +110,15 @@ def test_binary_search_counts_boundaries(spark, n_boundaries):
         assert passed == min(value // 2 + 1, n_boundaries)
 
 
+def test_cuts_of_long_texts_are_short_and_leave_the_order_as_it_is(spark, sliced):
+    text = F.concat(F.col("id") % 40, F.lit("x" * 5000), F.col("id") % 7)
+    table = spark.range(400).withColumn("text", F.when(F.col("id") > 20, text))
+    order = [F.col("text"), -F.col("id")]
+    assert max(map(len, skew.plan_slices(table, [], order).cuts)) < 2 * skew.MAX_CUT_CHARS
+    ranked = running.with_running(table, [], order, {"position": running.position()})
+    assert [row.position for row in ranked.orderBy(*order).collect()] == list(range(1, 401))
+
+
 def test_small_tables_and_even_keys_are_not_sliced(spark):
     order = [F.col("id")]
     one_key = spark.range(10_000).withColumn("key", F.lit("a"))

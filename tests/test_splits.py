@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loglens.operators import splits
 from loglens.queries import examples
 from loglens.sources.tables import read_table
-from tests.support import settings
+from tests.support import run_query, settings
 
 class_sizes = st.fixed_dictionaries({0: st.integers(1, 10**13), 1: st.integers(1, 10**13)})
 
@@ -79,7 +79,9 @@ def test_parts_keep_the_classes_and_mix_the_loads(spark, data_dir, query, shares
 
 
 def test_a_random_split_has_its_exact_size(spark, awkward_dir):
-    assert Counter(assignment(examples.random_split(spark, awkward_dir)).values())["test"] == 50
+    assert Counter(
+        assignment(run_query(examples.random_split, spark, awkward_dir)).values()
+    )["test"] == 50
 
 
 def test_folds_lie_within_the_training_rows_of_the_same_split(spark):
