@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.concurrency import side_by_side
+from loglens.functions.times import HOURS_PER_DAY
 from loglens.incremental import neighbours, totals
-from loglens.incremental.pruning import distinct_days, is_on
+from loglens.incremental.pruning import Reach, distinct_days, is_on
 from loglens.operators import features
-from loglens.operators.activity import HOURS_PER_DAY
 from loglens.operators.cleaning import fill_numeric
 from loglens.operators.skew import join_group_totals
 from loglens.schema import ADDRESS, LOG_COLUMNS, ROW_ID, TIME, require_columns
@@ -31,11 +31,12 @@ def merge_features(commit: Commit, load: DataFrame) -> None:
         same_dates = stored.where(is_on(F.col("date"), distinct_days(rows, F.col("date"))))
         rows = rows.join(same_dates, ROW_ID, "anti")
     rows = materialize(rows)
+    reach = Reach.of(rows)
     by_hour = {name: F.col("hour") == hour for hour, name in enumerate(_ROWS_BY_HOUR)}
     side_by_side(
         rows.sparkSession,
-        lambda: neighbours.merge_neighbours(commit, rows),
-        lambda: totals.merge_totals(commit, rows, also=by_hour),
+        lambda: neighbours.merge_neighbours(commit, rows, reach),
+        lambda: totals.merge_totals(commit, rows, reach, also=by_hour),
     )
 
 

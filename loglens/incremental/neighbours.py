@@ -3,14 +3,15 @@
 A new row affects the rows within ten minutes of it, and its two adjacent rows however far away
 they are. The former lie on the dates that the load touches. The latter lie there too, or else are
 their address's first or last row of some other date. Those edge rows are kept in a second, much
-smaller table, so that the rest of the history is never read.
+smaller table, filed by how far their gaps reach, so that the rest of the history is never read.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.times import MICROS_PER_DAY, seconds_between
-from loglens.incremental.pruning import date_at, distinct_days, is_on, near_addresses_of
+from loglens.incremental import pruning
+from loglens.incremental.pruning import CELL, Reach, date_at, distinct_days, is_on
 from loglens.operators.cleaning import fill_numeric
 from loglens.operators.timeline import NEIGHBOUR_COLUMNS, SPAN_MICROS, Timelines
 from loglens.schema import ADDRESS, ROW_ID, TIME
@@ -19,24 +20,26 @@ from loglens.sources.store import Commit, Store, Table
 # `row_id` alone identifies a row. Its date and address, which never change, are for pruning.
 _KEY = (ROW_ID, "date", ADDRESS)
 ROWS = Table("rows", key=_KEY, partition_by="date")
-DAY_EDGES = Table("day_edges", key=_KEY)
+DAY_EDGES = Table("day_edges", key=(*_KEY, CELL), partition_by=CELL)
 
 _COLUMNS = (*_KEY, TIME, *NEIGHBOUR_COLUMNS)
+_GAPS = ("secs_since_prev_event", "secs_to_next_event")
 
 
-def merge_neighbours(commit: Commit, rows: DataFrame) -> None:
+def merge_neighbours(commit: Commit, rows: DataFrame, reach: Reach) -> None:
     """Insert new rows, which have their time, `date` and address added, and revise stored ones."""
     new = rows.select(*_KEY, TIME)
     if commit.before(ROWS) is None:
         changed = Timelines.of(new, ADDRESS).with_neighbours().rows()
-        changed = changed.withColumn("was_edge", F.lit(False))
+        changed = changed.withColumn("old_cell", F.lit(None).cast("string"))
     else:
-        changed = _revise(new, _affected(commit, new))
-    written = commit.write(ROWS, changed.select(*_COLUMNS, "was_edge"))
+        changed = _revise(new, _affected(commit, new, reach))
+    written = commit.write(ROWS, changed.select(*_COLUMNS, "old_cell", _edge_cell().alias(CELL)))
+    moved = written.dropna(subset="old_cell").where(~F.col("old_cell").eqNullSafe(F.col(CELL)))
     commit.write(
         DAY_EDGES,
-        written.where(_is_edge()).select(*_COLUMNS),
-        remove=written.where(F.col("was_edge") & ~_is_edge()),
+        written.where(F.col(CELL).isNotNull()).select(*_COLUMNS, CELL),
+        remove=moved.withColumn(CELL, F.col("old_cell")),
     )
 
 
@@ -45,27 +48,31 @@ def read_neighbours(store: Store) -> DataFrame:
     return fill_numeric(store.read(ROWS).select(ROW_ID, ADDRESS, TIME, *NEIGHBOUR_COLUMNS))
 
 
-def _is_edge() -> Column:
-    """Whether a row is its address's first or last of the day."""
+def _edge_cell() -> Column:
+    """The cell of a row that is its address's first or last of the day; null for any other."""
     into_day = F.pmod(F.unix_micros(TIME), F.lit(MICROS_PER_DAY))
     has_earlier = F.col("secs_since_prev_event") <= seconds_between(F.lit(0), into_day)
     has_later = F.col("secs_to_next_event") < seconds_between(into_day, F.lit(MICROS_PER_DAY))
-    return F.col(TIME).isNotNull() & ~F.coalesce(has_earlier & has_later, F.lit(False))
+    is_edge = F.col(TIME).isNotNull() & ~F.coalesce(has_earlier & has_later, F.lit(False))
+    has_both_gaps = F.col(_GAPS[0]).isNotNull() & F.col(_GAPS[1]).isNotNull()
+    longer_gap = F.when(has_both_gaps, F.greatest(*_GAPS) / pruning.SECONDS_PER_DAY)
+    return F.when(is_edge, pruning.gap_cell(F.col("date"), longer_gap))
 
 
-def _affected(commit: Commit, new: DataFrame) -> DataFrame:
+def _affected(commit: Commit, new: DataFrame, reach: Reach) -> DataFrame:
     """The stored rows that the new ones may change or depend on."""
     time = F.col(TIME)
     days = distinct_days(new, date_at(time, -SPAN_MICROS), date_at(time, SPAN_MICROS)) - {None}
     touched = is_on(F.col("date"), days)
     near = commit.before(ROWS).where(touched).select(*_COLUMNS)
-    return near_addresses_of(near.unionByName(commit.before(DAY_EDGES).where(~touched)), new)
+    edges = commit.before(DAY_EDGES).where(reach.in_cells_near(days) & ~touched).drop(CELL)
+    return reach.of_addresses(near.unionByName(edges))
 
 
 def _revise(new: DataFrame, affected: DataFrame) -> DataFrame:
     """The new rows, and those of the stored ones whose values change."""
     stored = affected.select(
-        *_KEY, TIME, F.struct(*NEIGHBOUR_COLUMNS).alias("stored"), _is_edge().alias("was_edge")
+        *_KEY, TIME, F.struct(*NEIGHBOUR_COLUMNS).alias("stored"), _edge_cell().alias("old_cell")
     )
     before = F.col("stored")
     together = (
@@ -75,8 +82,7 @@ def _revise(new: DataFrame, affected: DataFrame) -> DataFrame:
     )
     # A new row sees all of its surroundings here. A stored row may not, so its counts grow by the
     # arrivals that it sees, and its gaps can only shrink.
-    gaps = ("secs_since_prev_event", "secs_to_next_event")
-    revised = {name: F.least(name, before[name]) for name in gaps}
+    revised = {name: F.least(name, before[name]) for name in _GAPS}
     for side in ("prev_10min", "next_10min"):
         grown = before[f"events_{side}"] + F.col(f"arrivals_{side}")
         revised[f"events_{side}"] = F.coalesce(grown, f"events_{side}")

@@ -1,11 +1,12 @@
 """Narrowing a stored table to the part that a load can affect."""
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.times import utc_date
+from loglens.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, utc_date
 from loglens.operators.skew import MAX_BROADCAST_ROWS
 from loglens.schema import ADDRESS
 
@@ -13,6 +14,16 @@ from loglens.schema import ADDRESS
 # 9999-12-31 23:59:59 begin to look for their neighbours.
 Day = int | None
 
+# Tables with a row or a few per address are partitioned by a hash of it.
+BUCKET = "address_bucket"
+N_BUCKETS = 8
+
+# Tables of rows beside long gaps are partitioned into cells: periods at least as long as the gap.
+# The last length, in days, exceeds the whole calendar.
+CELL = "cell"
+_CELL_DAYS = tuple(4**power for power in range(1, 12))
+SECONDS_PER_DAY = MICROS_PER_DAY // MICROS_PER_SECOND
+
 
 def distinct_days(rows: DataFrame, *dates: Column) -> set[Day]:
     """The values that the date expressions take. The calendar bounds their number."""
@@ -36,13 +47,57 @@ def is_on(date: Column, days: Collection[Day]) -> Column:
     return listed | date.isNull() if None in days else listed
 
 
-def near_addresses_of(stored: DataFrame, load: DataFrame) -> DataFrame:
-    """Drop stored rows of addresses that a small load doesn't mention, ahead of a shuffle.
+def address_bucket() -> Column:
+    """The `BUCKET` of a row's address."""
+    return F.pmod(F.xxhash64(ADDRESS), F.lit(N_BUCKETS)).cast("int").alias(BUCKET)
+
 
-    This only saves work. With a load too large to broadcast all stored rows are kept, since
-    filtering them would cost the very shuffle that it is meant to spare.
+def gap_cell(date: Column, gap_days: Column) -> Column:
+    """The `CELL` of a row that matters to loads up to `gap_days` away, or to all if that is null.
+
+    A load reads three cells of each length around its dates, and so a bounded number of rows for
+    each address, however long the history is.
     """
-    if load.count() > MAX_BROADCAST_ROWS:
-        return stored
-    mentioned = load.select(F.xxhash64(ADDRESS).alias("_mentioned")).distinct()
-    return stored.join(F.broadcast(mentioned), F.xxhash64(ADDRESS) == F.col("_mentioned"), "semi")
+    cell = F.when(gap_days.isNull(), F.concat(F.lit("open_"), address_bucket()))
+    for length in _CELL_DAYS:
+        period = F.floor(F.unix_date(date) / length)
+        cell = cell.when(gap_days <= length, F.concat(F.lit(f"days{length}_"), period))
+    return cell.alias(CELL)
+
+
+@dataclass(frozen=True)
+class Reach:
+    """The addresses that a load mentions, as their buckets and, if few enough, their hashes."""
+
+    buckets: list[int]
+    hashes: DataFrame | None
+
+    @classmethod
+    def of(cls, load: DataFrame) -> "Reach":
+        """Count the load's distinct addresses, bucket by bucket."""
+        hashed = load.select(F.xxhash64(ADDRESS).alias("_mentioned"), address_bucket())
+        mentioned = hashed.distinct()
+        counts = dict(mentioned.groupBy(BUCKET).count().collect())
+        is_small = sum(counts.values()) <= MAX_BROADCAST_ROWS
+        return cls(sorted(counts), mentioned.drop(BUCKET) if is_small else None)
+
+    def of_addresses(self, stored: DataFrame) -> DataFrame:
+        """Drop stored rows of other addresses, ahead of a shuffle.
+
+        This only saves work. With too many addresses to broadcast only whole buckets are skipped,
+        since filtering the rest would cost the very shuffle that it is meant to spare.
+        """
+        if BUCKET in stored.columns:
+            stored = stored.where(F.col(BUCKET).isin(self.buckets)).drop(BUCKET)
+        if self.hashes is None:
+            return stored
+        is_mentioned = F.xxhash64(ADDRESS) == F.col("_mentioned")
+        return stored.join(F.broadcast(self.hashes), is_mentioned, "semi")
+
+    def in_cells_near(self, days: Collection[Day]) -> Column:
+        """Whether a row lies in a `gap_cell` from which it could matter to one of these days."""
+        cells = {f"open_{bucket}" for bucket in self.buckets}
+        for length in _CELL_DAYS:
+            periods = {day // length for day in days if day is not None}
+            cells |= {f"days{length}_{period + step}" for period in periods for step in (-1, 0, 1)}
+        return F.col(CELL).isin(sorted(cells))

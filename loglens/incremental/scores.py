@@ -7,22 +7,25 @@ gives the same scores as if they had come one by one.
 from collections.abc import Sequence
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.detector.scoring import Detector
 from loglens.incremental import pruning
+from loglens.incremental.pruning import CELL, Reach
 from loglens.operators import features
 from loglens.operators.cleaning import fill_numeric, mark_missing
 from loglens.operators.timeline import SPAN_MICROS, Timelines
 from loglens.schema import ADDRESS, LOAD_DATE, ROW_ID, TIME, require_columns
+from loglens.sources.scratch import materialize
 from loglens.sources.store import Commit, Table
 
 SCORES = Table("scores")
 HISTORY = Table("history", partition_by="date")
 
-# The last time of each address on each date, per load date: all that a long gap needs to know.
-LAST_SEEN = Table("last_seen")
+# The last time of each address on each date: all that a long gap needs to know. A row is filed by
+# `gap_days`, which is no less than the distance to the address's next date, and null if unknown.
+LAST_SEEN = Table("last_seen", key=(ADDRESS, "date", CELL), partition_by=CELL)
 
 # Each load date of a pass adds a few columns to its windows, but no rows to its shuffle.
 LOAD_DATES_PER_PASS = 12
@@ -34,8 +37,8 @@ def merge_scores(commit: Commit, load: DataFrame, detector: Detector) -> None:
     rows = features.with_row_features(mark_missing(load))
     kept = rows.select(ROW_ID, LOAD_DATE, TIME, "date", ADDRESS, "user")
     new, history = _append(commit, HISTORY, kept)
-    latest = new.groupBy(ADDRESS, "date", LOAD_DATE).agg(F.max(TIME).alias(TIME))
-    _, last_seen = _append(commit, LAST_SEEN, latest)
+    reach = Reach.of(new)
+    history, last_seen = reach.of_addresses(history), _merge_last_seen(commit, new, reach)
 
     looks_back_only = set(detector.features) <= set(features.BACKWARD_FEATURES)
     load_dates = sorted(pruning.distinct_days(new, F.col(LOAD_DATE))) or [None]
@@ -44,7 +47,7 @@ def merge_scores(commit: Commit, load: DataFrame, detector: Detector) -> None:
         if looks_back_only:
             known = _looking_back(new.where(is_due), history, last_seen, group)
         else:
-            known = _from_whole_history(new.where(is_due), history, *group)
+            known = _from_whole_history(history, *group)
         due = fill_numeric(features.with_validity(features.with_time_parts(known.where(is_due))))
         commit.write(SCORES, detector.apply(due).select(ROW_ID, LOAD_DATE, "score", "prediction"))
 
@@ -58,6 +61,33 @@ def _append(commit: Commit, table: Table, rows: DataFrame) -> tuple[DataFrame, D
     return added, added.unionByName(stored.withColumn("is_new", F.lit(False)))
 
 
+def _merge_last_seen(commit: Commit, new: DataFrame, reach: Reach) -> DataFrame:
+    """Upsert the new rows' last times. Return them, per load date, with the stored ones nearby."""
+    seen = new.dropna(subset=TIME).groupBy(ADDRESS, "date", LOAD_DATE).agg(F.max(TIME).alias(TIME))
+    seen = seen.withColumns({"gap_days": F.lit(None).cast("int"), CELL: F.lit(None).cast("string")})
+    stored = commit.before(LAST_SEEN)
+    if stored is not None:
+        near = stored.where(reach.in_cells_near(pruning.distinct_days(new, F.col("date"))))
+        seen = seen.unionByName(reach.of_addresses(near))
+    seen = materialize(seen)
+
+    next_date = F.lead("date").over(Window.partitionBy(ADDRESS).orderBy("date"))
+    changed = (
+        seen.groupBy(ADDRESS, "date")
+        .agg(
+            *[F.max(name).alias(name) for name in (LOAD_DATE, TIME, CELL)],
+            F.max("gap_days").alias("old_gap"),
+            F.bool_or(F.col(CELL).isNull()).alias("has_news"),
+        )
+        .withColumn("gap_days", F.least("old_gap", F.datediff(next_date, "date")))
+        .where(F.col("has_news") | ~F.col("gap_days").eqNullSafe(F.col("old_gap")))
+        .select(seen.columns)
+    )
+    refiled = changed.withColumn(CELL, pruning.gap_cell(F.col("date"), F.col("gap_days")))
+    commit.write(LAST_SEEN, refiled, remove=changed.where(F.col(CELL).isNotNull()))
+    return seen.drop("gap_days", CELL)
+
+
 def _looking_back(
     due: DataFrame, history: DataFrame, last_seen: DataFrame, load_dates: Sequence[pruning.Day]
 ) -> DataFrame:
@@ -80,7 +110,7 @@ def _looking_back(
         )
 
     return (
-        Timelines.of(pruning.near_addresses_of(rows, due), ADDRESS)
+        Timelines.of(rows, ADDRESS)
         .with_neighbours({view: loaded <= day for view, day in views.items()})
         .rows()
         .select(
@@ -91,8 +121,7 @@ def _looking_back(
     )
 
 
-def _from_whole_history(due: DataFrame, history: DataFrame, load_date: pruning.Day) -> DataFrame:
+def _from_whole_history(history: DataFrame, load_date: pruning.Day) -> DataFrame:
     """All features as of one load date, for a detector that needs totals or looks ahead."""
     so_far = history.where(F.col(LOAD_DATE) <= pruning.as_date(load_date))
-    relevant = pruning.near_addresses_of(so_far, due)
-    return features.with_address_activity(features.with_time_parts(relevant))
+    return features.with_address_activity(features.with_time_parts(so_far))

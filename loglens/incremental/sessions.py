@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 
 from loglens.functions.numbers import flag
 from loglens.functions.times import MICROS_PER_MINUTE, period_number, utc_date
-from loglens.incremental.pruning import date_at, distinct_days, near_addresses_of
+from loglens.incremental.pruning import Reach, date_at, distinct_days, is_on
 from loglens.operators.features import timed_rows, with_address
 from loglens.operators.running import rows_before, rows_so_far
 from loglens.schema import ADDRESS, TIME, require_columns
 from loglens.sources.scratch import materialize
-from loglens.sources.store import Commit, Table
+from loglens.sources.store import Commit, Store, Table
 
 LONGEST_PAUSE_MICROS = 10 * MICROS_PER_MINUTE
 
 _START, _END = "session_start", "session_end"
-SESSIONS = Table("sessions", key=(ADDRESS, _START, _END))
+
+# A session is filed under its last date, or under null if it is one of the few that span three.
+_END_DATE = "end_date"
+SESSIONS = Table("sessions", key=(ADDRESS, _START, _END, _END_DATE), partition_by=_END_DATE)
 
 
 def merge_sessions(commit: Commit, load: DataFrame) -> None:
@@ -26,7 +29,7 @@ def merge_sessions(commit: Commit, load: DataFrame) -> None:
     fragments = _fragments(load)
     stored = commit.before(SESSIONS)
     if stored is None:
-        commit.write(SESSIONS, _united(_numbered(fragments)))
+        commit.write(SESSIONS, _filed(_united(_numbered(fragments))))
         return
 
     fragments = materialize(fragments)
@@ -35,7 +38,17 @@ def merge_sessions(commit: Commit, load: DataFrame) -> None:
     )
     has_news = F.max("is_new").over(Window.partitionBy(ADDRESS, "number"))
     changed = materialize(_numbered(pieces).withColumn("changed", has_news).where("changed"))
-    commit.write(SESSIONS, _united(changed), remove=changed.where(~F.col("is_new")))
+    commit.write(SESSIONS, _filed(_united(changed)), remove=_filed(changed.where(~F.col("is_new"))))
+
+
+def read_sessions(store: Store) -> DataFrame:
+    """Every session with its address, start, end, rows and attacks."""
+    return store.read(SESSIONS).drop(_END_DATE)
+
+
+def _filed(sessions: DataFrame) -> DataFrame:
+    first_date, last_date = utc_date(F.col(_START)), utc_date(F.col(_END))
+    return sessions.withColumn(_END_DATE, F.when(F.datediff(last_date, first_date) <= 1, last_date))
 
 
 def _fragments(load: DataFrame) -> DataFrame:
@@ -56,13 +69,11 @@ def _fragments(load: DataFrame) -> DataFrame:
 
 
 def _within_reach(stored: DataFrame, fragments: DataFrame) -> DataFrame:
-    """The stored sessions that run through a date on which a fragment could join them."""
-    start, end = F.col(_START), F.col(_END)
-    reach = date_at(start, -LONGEST_PAUSE_MICROS), date_at(end, LONGEST_PAUSE_MICROS)
-    days = F.lit(sorted(distinct_days(fragments, *reach))).cast("array<int>")
-    first_day, last_day = F.unix_date(utc_date(start)), F.unix_date(utc_date(end))
-    overlaps = F.exists(days, lambda day: day.between(first_day, last_day))
-    return near_addresses_of(stored.where(overlaps), fragments)
+    """The stored sessions that may run through a date on which a fragment could join them."""
+    earliest = date_at(F.col(_START), -LONGEST_PAUSE_MICROS)
+    days = distinct_days(fragments, earliest, date_at(F.col(_END), LONGEST_PAUSE_MICROS))
+    near = stored.where(is_on(F.col(_END_DATE), {None, *days, *(day + 1 for day in days)}))
+    return Reach.of(fragments).of_addresses(near.drop(_END_DATE))
 
 
 def _numbered(pieces: DataFrame) -> DataFrame:

@@ -6,19 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.numbers import or_zero
-from loglens.incremental.pruning import near_addresses_of
+from loglens.incremental.pruning import BUCKET, Reach, address_bucket
 from loglens.operators.cleaning import drop_missing
 from loglens.operators.features import with_validity
 from loglens.schema import ADDRESS, TIME, require_columns
 from loglens.sources.store import Commit, Store, Table
 
-TOTALS = Table("address_totals", key=(ADDRESS,))
+TOTALS = Table("address_totals", key=(ADDRESS, BUCKET), partition_by=BUCKET)
 
 # One row per pair seen. A gateway's users are thus spread over all tasks, not held in one set.
-ADDRESS_USERS = Table("address_users")
+ADDRESS_USERS = Table("address_users", partition_by=BUCKET)
 
 
-def merge_totals(commit: Commit, rows: DataFrame, also: Mapping[str, Column] | None = None) -> None:
+def merge_totals(
+    commit: Commit, rows: DataFrame, reach: Reach, also: Mapping[str, Column] | None = None
+) -> None:
     """Upsert the totals of the addresses in `rows`, which have their time and address added.
 
     Each named condition in `also` keeps a further count, of the rows that meet it.
@@ -27,8 +29,8 @@ def merge_totals(commit: Commit, rows: DataFrame, also: Mapping[str, Column] | N
     pairs = drop_missing(rows, ["user"]).select(ADDRESS, "user").distinct()
     known_pairs = commit.before(ADDRESS_USERS)
     if known_pairs is not None:
-        pairs = pairs.join(near_addresses_of(known_pairs, rows), [ADDRESS, "user"], "anti")
-    new_users = commit.write(ADDRESS_USERS, pairs).select(
+        pairs = pairs.join(reach.of_addresses(known_pairs), [ADDRESS, "user"], "anti")
+    new_users = commit.write(ADDRESS_USERS, pairs.select("*", address_bucket())).select(
         ADDRESS, F.lit(1).alias("unique_users_per_ip")
     )
 
@@ -44,13 +46,13 @@ def merge_totals(commit: Commit, rows: DataFrame, also: Mapping[str, Column] | N
     )
     stored = commit.before(TOTALS)
     if stored is not None:
-        parts = parts.unionByName(near_addresses_of(stored, rows), allowMissingColumns=True)
+        parts = parts.unionByName(reach.of_addresses(stored), allowMissingColumns=True)
     totals = parts.groupBy(ADDRESS).agg(
         *[or_zero(F.sum(name)).alias(name) for name in [*counted, "unique_users_per_ip"]],
         F.max("last_time").alias("last_time"),
         F.max("changed").alias("changed"),
     )
-    commit.write(TOTALS, totals.where("changed").drop("changed"))
+    commit.write(TOTALS, totals.where("changed").drop("changed").select("*", address_bucket()))
 
 
 def read_totals(store: Store) -> DataFrame:

@@ -3,11 +3,14 @@
 A load writes only its new and changed rows, into fresh folders, and then publishes a small
 manifest that lists the folders of every table. A load that stops earlier leaves no trace in what
 readers see, and nothing is ever overwritten or removed. A store has one writer at a time.
+
+Commits also merge the newest folders of a table, like carries in counting. After `n` loads a table
+thus has about `log n` folders, and each row has been rewritten about `log n` times.
 """
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -20,6 +23,9 @@ from loglens.sources import files
 from loglens.sources.parquet import clustered_by
 from loglens.sources.scratch import scratch_scope
 
+# So many folders that each stand for the same number of writes are merged into one.
+FOLDERS_PER_MERGE = 4
+
 _MANIFESTS = "manifests"
 _COMMIT = "_commit"
 _REMOVED = "_removed"
@@ -69,7 +75,10 @@ class Store:
         if batch_id is not None:
             manifest["batch_id"] = batch_id
         with scratch_scope(self.spark):
-            yield Commit(self, manifest)
+            commit = Commit(self, manifest)
+            yield commit
+            for name, entry in manifest["tables"].items():
+                commit.merge_newest(name, _due_for_merging(list(entry["folders"].values())))
         path = files.join(self.path, _MANIFESTS, f"{manifest['version']:010d}.json")
         files.publish_text(self.spark, path, json.dumps(manifest))
 
@@ -77,9 +86,7 @@ class Store:
         """Rewrite every table as one folder, so that reads no longer have to merge commits."""
         with self.commit() as commit:
             for name, entry in self._manifest()["tables"].items():
-                table = Table(name, tuple(entry["key"]), entry["partition_by"])
-                if len(entry["folders"]) > 1:
-                    commit.rewrite(table, self.read(table))
+                commit.merge_newest(name, len(entry["folders"]))
 
     def unused_folders(self) -> list[str]:
         """What compactions and stopped loads left behind, for the operator to delete when idle."""
@@ -122,31 +129,53 @@ class Commit:
         if remove is not None:
             markers = remove.select(*table.key, F.lit(True).alias(_REMOVED))
             rows = rows.unionByName(markers, allowMissingColumns=True)
-        if table.partition_by:
-            rows = clustered_by(rows, table.partition_by)
-        folder = f"{_COMMIT}={self._manifest['version']:010d}-{uuid.uuid4().hex[:8]}"
-        path = files.join(self._store.path, table.name, folder)
-        rows.write.parquet(path, partitionBy=table.partition_by)
-
+        folder = self._write_folder(table, rows)
         self._manifest["tables"][table.name] = {
             "key": table.key,
             "partition_by": table.partition_by,
             "schema": schema.jsonValue(),
-            "folders": [*earlier["folders"], folder] if earlier else [folder],
+            # From the oldest, each with the number of writes that it stands for.
+            "folders": {**(earlier["folders"] if earlier else {}), folder: 1},
         }
         return _read(self._store, table, schema, [folder])
 
-    def rewrite(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows` the table's whole content."""
-        self._manifest["tables"].pop(table.name, None)
-        self.write(table, rows)
+    def merge_newest(self, name: str, n_folders: int) -> None:
+        """Replace the newest folders of a table by one, which leaves its content as it is."""
+        if n_folders < 2:
+            return
+        entry = self._manifest["tables"][name]
+        table, folders = Table(name, tuple(entry["key"]), entry["partition_by"]), entry["folders"]
+        newest = {folder: folders.pop(folder) for folder in list(folders)[-n_folders:]}
+        rows = _latest_versions(self._store, table, StructType.fromJson(entry["schema"]), newest)
+        if not folders:
+            rows = rows.where(F.col(_REMOVED).isNull())
+        folders[self._write_folder(table, rows)] = sum(newest.values())
+
+    def _write_folder(self, table: Table, rows: DataFrame) -> str:
+        if table.partition_by:
+            rows = clustered_by(rows, table.partition_by)
+        folder = f"{_COMMIT}={self._manifest['version']:010d}-{uuid.uuid4().hex[:8]}"
+        path = files.join(self._store.path, table.name, folder)
+        rows.write.parquet(path, partitionBy=table.partition_by)
+        return folder
+
+
+def _due_for_merging(writes: list[int]) -> int:
+    """How many of the newest folders to merge, given the writes that each stands for."""
+    n_folders, others = 1, FOLDERS_PER_MERGE - 1
+    while writes[-n_folders - others : -n_folders] == [sum(writes[-n_folders:])] * others:
+        n_folders += others
+    return n_folders
 
 
 def _types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
-def _read(store: Store, table: Table, schema: StructType, folders: list[str]) -> DataFrame:
+def _latest_versions(
+    store: Store, table: Table, schema: StructType, folders: Collection[str]
+) -> DataFrame:
+    """The newest rows of each key within some folders, with the markers of removed keys."""
     base = files.join(store.path, table.name)
     stored_schema = StructType(list(schema)).add(_REMOVED, "boolean").add(_COMMIT, "string")
     rows = (
@@ -157,4 +186,9 @@ def _read(store: Store, table: Table, schema: StructType, folders: list[str]) ->
     if table.key and len(folders) > 1:
         age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc(_COMMIT)))
         rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+    return rows.drop("_age", _COMMIT)
+
+
+def _read(store: Store, table: Table, schema: StructType, folders: Collection[str]) -> DataFrame:
+    rows = _latest_versions(store, table, schema, folders)
     return rows.where(F.col(_REMOVED).isNull()).select(*map(column, schema.names))

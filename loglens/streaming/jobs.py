@@ -1,6 +1,6 @@
 """The streaming jobs. Each starts a query on a stream and reads its result from the store.
 
-Counts with small state use Spark's own streaming aggregation, without a watermark, and upsert what
+Counts use Spark's streaming aggregation, with no watermark and state in RocksDB, and upsert what
 changed. Jobs whose state is as large as the log, or would gather a gateway's rows under one key,
 keep it in the store's tables instead and use the merges of `loglens.incremental`.
 """
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglens.detector.scoring import Detector
 from loglens.incremental import clean_log, log_files, neighbours, scores, sessions, totals
+from loglens.incremental.pruning import Reach
 from loglens.operators import activity, runs, triage
 from loglens.operators.features import timed_rows, with_address, with_row_features, with_time_parts
 from loglens.schema import ADDRESS, ROW_ID, TIME, require_columns
@@ -57,12 +58,14 @@ def _into(table: Table, transform: Callable[[DataFrame], DataFrame]) -> Streamin
 
 def _merge_address_totals(commit: Commit, batch: DataFrame) -> None:
     rows = with_row_features(require_columns(batch, ["user"])).select(ADDRESS, TIME, "user")
-    totals.merge_totals(commit, materialize(rows))
+    rows = materialize(rows)
+    totals.merge_totals(commit, rows, Reach.of(rows))
 
 
 def _merge_backward_features(commit: Commit, batch: DataFrame) -> None:
     rows = with_address(with_time_parts(timed_rows(batch))).select(ROW_ID, ADDRESS, TIME, "date")
-    neighbours.merge_neighbours(commit, materialize(rows))
+    rows = materialize(rows)
+    neighbours.merge_neighbours(commit, rows, Reach.of(rows))
 
 
 def _read_backward_features(store: Store) -> DataFrame:
@@ -77,7 +80,7 @@ STATUS_ALERTS = _into(Table("alerts"), triage.status_alerts)
 LOG_FILES = StreamingJob(log_files.append_deliveries, _reader(log_files.ALL_RECORDS))
 CLEAN_LOG = StreamingJob(clean_log.merge_entries, clean_log.read_entries)
 ADDRESS_TOTALS = StreamingJob(_merge_address_totals, totals.read_totals)
-ADDRESS_SESSIONS = StreamingJob(sessions.merge_sessions, _reader(sessions.SESSIONS))
+ADDRESS_SESSIONS = StreamingJob(sessions.merge_sessions, sessions.read_sessions)
 BACKWARD_FEATURES = StreamingJob(_merge_backward_features, _read_backward_features)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.sources import files
@@ -14,6 +14,16 @@ Trigger = Mapping[str, object]
 # Work through what has arrived, then stop.
 CATCH_UP: Trigger = {"availableNow": True}
 
+# Without watermarks state only grows, so it is kept on disk instead of Spark's default, the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    if spark.conf.get(f"{_STATE_STORE}.providerClass", None) is None:
+        spark.conf.set(f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true")
+        spark.conf.set(f"{_STATE_STORE}.providerClass", _ROCKSDB)
+
 
 def start_stream(
     stream: DataFrame,
@@ -40,6 +50,7 @@ def start_stream(
         with store.commit(batch_id) as commit:
             merge(commit, batch)
 
+    _keep_state_on_disk(stream.sparkSession)
     return (
         stream.writeStream.foreachBatch(on_batch)
         .outputMode(output_mode)

@@ -1,7 +1,8 @@
 """Merges and streams give the whole-table result however they are cut, ordered or stopped."""
 
+import random
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from loglens import cli
 from loglens.detector import training
 from loglens.detector.examples import make_examples
-from loglens.detector.scoring import read_detectors
+from loglens.detector.scoring import Detector, Term, read_detectors
 from loglens.incremental import clean_log, feature_table, log_files, neighbours, scores, sessions
 from loglens.operators.features import BACKWARD_FEATURES, build_features
 from loglens.queries import arrivals_sql, files_sql, profiles_sql
 from loglens.schema import BOOKKEEPING_COLUMNS
+from loglens.sources.scratch import materialize
 from loglens.sources.store import Store
 from loglens.sources.tables import read_table
 from loglens.streaming import feeds, jobs
@@ -125,13 +127,41 @@ def test_a_late_row_unites_two_sessions(spark, store):
     assert sorted(row.n_rows for row in store.read(sessions.SESSIONS).collect()) == [1, 3]
 
 
+def test_a_row_in_the_middle_of_a_session_of_several_days_joins_it(spark, store):
+    start = datetime(2025, 3, 1)
+    steady = {n: f"{start + timedelta(minutes=10 * n)}" for n in range(5 * 144)}
+    merge(store, sessions.merge_sessions, made_up_log(spark, steady))
+    merge(store, sessions.merge_sessions, made_up_log(spark, {-1: "3/2/25 12:05"}))
+    assert [row.n_rows for row in sessions.read_sessions(store).collect()] == [5 * 144 + 1]
+
+
+def test_rows_find_neighbours_that_lie_days_or_centuries_away(spark, store):
+    rng, detector = random.Random(0), Detector(0.0, (Term("secs_since_prev_event", 0.0, 1e9, 1.0),))
+    offsets = [rng.choice([-1, 1]) * 4 ** rng.uniform(0, 8) for _ in range(120)]
+    times = {n: f"{datetime(2025, 3, 1) + timedelta(days)}" for n, days in enumerate(offsets)}
+    load_date = F.date_add(F.lit(date(2025, 3, 1)), (F.col("row_id") % 4).cast("int"))
+    logs = made_up_log(spark, times).withColumns(
+        {"load_date": load_date, "ip": F.hex(F.col("row_id") % 5)}
+    )
+    logs, expected_scores = materialize(logs.coalesce(1)), []
+    for day in range(1, 5):
+        is_due = F.day("load_date") == day
+        merge(store, feature_table.merge_features, logs.where(is_due))
+        merge(store, scores.merge_scores, logs.where(is_due), detector)
+        known = detector.apply(build_features(logs.where(F.day("load_date") <= day)))
+        expected_scores += records(known.where(is_due).select("row_id", "score"))
+    stored = feature_table.read_features(store)
+    assert_same_rows(records(stored), records(build_features(logs).select(stored.columns)))
+    assert_same_rows(records(store.read(scores.SCORES).select("row_id", "score")), expected_scores)
+
+
 def test_the_newest_delivery_wins_in_any_order(spark, awkward_dir, store):
     loads = read_table(spark, awkward_dir, "log_files").randomSplit([1.0, 1.0, 1.0], seed=3)
     for load in (*loads, loads[0]):
         merge(store, log_files.merge_deliveries, load)
     expected = records(run_sql(arrivals_sql.NEWEST_DELIVERY_RECORDS, awkward_dir))
     assert_same_rows(records(store.read(log_files.CURRENT_RECORDS)), expected)
-    refused = store.read(log_files.QUARANTINE).where("record_no IS NULL")
+    refused = store.read(log_files.QUARANTINE).where("record_no = 0")
     statement = f"""
         SELECT file_id, absent_columns FROM ({files_sql.FILE_VALIDATION}) WHERE NOT accepted"""
     assert_matches_sql(refused.select("file_id", "absent_columns"), statement, awkward_dir)

@@ -7,6 +7,7 @@ import pytest
 
 from loglens.sources import scratch
 from loglens.sources.store import Store, Table
+from loglens.sources.tables import constant_table
 
 COUNTS = Table("counts", key=("name",))
 JOURNAL = Table("journal", partition_by="n")
@@ -18,7 +19,7 @@ def store(spark, tmp_path):
 
 
 def table_of(spark, *rows):
-    return spark.createDataFrame(list(rows), "name string, n int")
+    return constant_table(spark, rows, "name string, n int")
 
 
 def content(store, table):
@@ -76,6 +77,18 @@ def test_compaction_keeps_the_content_and_every_file(store):
     assert all(Path(folder).is_dir() for folder in unused)
 
 
+def test_folders_merge_by_themselves_and_removals_outlast_a_merge(store):
+    expected, n_folders = {}, []
+    for n in range(17):
+        name, gone = f"name {n}", f"name {n - 5}"
+        with store.commit() as commit:
+            commit.write(COUNTS, table_of(store.spark, (name, n)), table_of(store.spark, (gone, 0)))
+        expected = {key: value for key, value in expected.items() if key != gone} | {name: n}
+        assert dict(content(store, COUNTS)) == expected
+        n_folders.append(len({Path(file).parent for file in store.read(COUNTS).inputFiles()}))
+    assert n_folders == [1, 2, 3, 1, 2, 3, 4, 2, 3, 4, 5, 3, 4, 5, 6, 1, 2]
+
+
 def test_the_second_of_two_writers_is_refused(store):
     with pytest.raises(FileExistsError), store.commit():
         fill(store)
