@@ -15,15 +15,19 @@ COMMANDS: dict[str, Callable] = {
     "event-summary": reports.run_event_summary,
     "profile": reports.run_profile,
     "activity": reports.run_activity_report,
+    "time-forms": reports.run_time_form_report,
     "value-summary": reports.run_value_summary,
     "load-files": preparation.run_load_files,
+    "quarantine": preparation.run_quarantine,
     "clean": preparation.run_clean,
+    "repair-events": preparation.run_repair_events,
     "export": preparation.run_export,
     "store-by-date": preparation.run_store_by_date,
     "features": preparation.run_features,
     "cleaned-features": preparation.run_cleaned_features,
     "train": experiments.run_training,
     "sweep": experiments.run_seed_sweep,
+    "history": experiments.run_history,
     "score": experiments.run_scoring,
     "evaluate": experiments.run_evaluation,
     "files-to-detector": end_to_end.run_files_to_detector,
@@ -51,6 +55,7 @@ PARAMETERS = {
     "seed": {"type": int, "help": f"seed of the split and the folds (default {DEFAULT_SEED})"},
     "seeds": {"type": int, "nargs": "+", "help": f"one run per seed (default {DEFAULT_SEED})"},
     "folds": {"type": int, "help": f"cross-validation folds (default {DEFAULT_FOLDS})"},
+    "time_forms": {"nargs": "+", "help": "further timestamp patterns, such as 'M/d/yyyy H:mm'"},
     "every": {"help": "keep running at this interval, such as '5 minutes'"},
 }
 

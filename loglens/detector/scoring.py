@@ -85,7 +85,9 @@ def read_detectors(models: DataFrame) -> Iterator[tuple[str, Detector]]:
         yield model.model_id, Detector(model.intercept, terms)
 
 
-def score_with_all(features: DataFrame, models: DataFrame) -> DataFrame:
+def score_with_all(
+    features: DataFrame, models: DataFrame, keep: Sequence[str] = (ROW_ID,)
+) -> DataFrame:
     """One `score` and `prediction` per row of the feature table and model of the registry.
 
     The models are compiled into the plan, a batch of them per pass, so nothing is joined.
@@ -99,7 +101,7 @@ def score_with_all(features: DataFrame, models: DataFrame) -> DataFrame:
         model_ids = F.from_json(F.lit(json.dumps([name for name, _ in batch])), "array<string>")
         per_model = features.select("*", F.posexplode(model_ids).alias("_model", "model_id"))
         score = score_of([detector for _, detector in batch], F.col("_model"))
-        return per_model.select(ROW_ID, "model_id", score.alias("score"))
+        return per_model.select(*keep, "model_id", score.alias("score"))
 
     scored = reduce(DataFrame.unionByName, map(score_batch, passes))
-    return scored.select("model_id", ROW_ID, "score", predict(F.col("score")).alias("prediction"))
+    return scored.select("model_id", *keep, "score", predict(F.col("score")).alias("prediction"))

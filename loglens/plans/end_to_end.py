@@ -1,5 +1,6 @@
 """From delivered CSV files to a trained detector, in stages that a restart does not repeat."""
 
+import hashlib
 import json
 import logging
 from collections.abc import Callable
@@ -13,7 +14,7 @@ from loglens.functions.numbers import or_zero
 from loglens.operators.cleaning import clean, is_complete
 from loglens.operators.features import build_features
 from loglens.operators.splits import DEFAULT_SEED
-from loglens.plans.experiments import train_and_save
+from loglens.plans.experiments import Origin, train_and_save
 from loglens.plans.preparation import run_load_files
 from loglens.plans.reports import save_activity
 from loglens.schema import ADDRESS, LOG_COLUMNS, ROW_ID
@@ -32,9 +33,17 @@ def run_files_to_detector(
     """Load, clean and summarise delivered files, derive features and train on the proxy label.
 
     Each stage saves its output in a subfolder of its name, and then its counts in `finished`.
-    A restart takes the counts of finished stages from there and redoes the others, so an output
-    folder belongs to one input. Returns the counts of all stages and the test areas.
+    A restart takes the counts of finished stages from there and redoes the others. It is refused if
+    the input files or the seed have changed. Returns the counts of all stages and the test areas.
     """
+    if not files.exists(spark, input_path):
+        raise FileNotFoundError(f"There is no input at {input_path}")
+    listing = json.dumps(sorted(files.list_files(spark, input_path)))
+    given = {
+        "input_path": files.qualified(spark, input_path),
+        "input_files": hashlib.sha256(listing.encode()).hexdigest(),
+        "seed": seed,
+    }
 
     def folder(stage: str) -> str:
         return files.join(output_dir, stage)
@@ -67,22 +76,27 @@ def run_files_to_detector(
 
     def detector() -> dict:
         examples = make_examples(spark.read.parquet(folder("features")))
-        document = train_and_save(examples, folder("detector"), seed=seed)
+        origin = Origin(given["input_path"])
+        document = train_and_save(examples, folder("detector"), seed=seed, origin=origin)
         return {key: document[key] for key in ("n_train", "n_test", "roc_auc_test", "pr_auc_test")}
 
     summary = {}
     for stage in (records, cleaned, activity, features, detector):
-        summary |= _run_once(spark, output_dir, stage)
+        summary |= _run_once(spark, output_dir, stage, given)
     return summary
 
 
-def _run_once(spark: SparkSession, output_dir: str, stage: Callable[[], dict]) -> dict:
+def _run_once(spark: SparkSession, output_dir: str, stage: Callable[[], dict], given: dict) -> dict:
     receipt = files.join(output_dir, FINISHED_FOLDER, f"{stage.__name__}.json")
     if files.exists(spark, receipt):
+        finished = json.loads(files.read_text(spark, receipt))
+        changed = [name for name, value in given.items() if finished.get(name) != value]
+        if changed:
+            raise ValueError(f"{output_dir} holds a run that differs in {', '.join(changed)}")
         logger.info("Stage %s is finished already", stage.__name__)
-        return json.loads(files.read_text(spark, receipt))
+        return finished["counts"]
     with scratch_scope(spark):
         counts = stage()
-    files.publish_text(spark, receipt, json.dumps(counts))
+    files.publish_text(spark, receipt, json.dumps({**given, "counts": counts}))
     logger.info("Stage %s finished: %s", stage.__name__, counts)
     return counts

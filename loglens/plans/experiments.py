@@ -3,9 +3,10 @@
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from itertools import count
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +24,32 @@ from loglens.sources.documents import read_run_documents, write_run_documents
 from loglens.sources.inputs import read_input
 from loglens.sources.parquet import write_parquet
 from loglens.sources.scratch import materialize, scratch_scope
+from loglens.sources.tables import constant_table
 
 logger = logging.getLogger(__name__)
 
 MODEL_FOLDER = "model"
 METRICS_FILE = "metrics.json"
 STATUS_FILE = "status.json"
+RUN_FILE = "run.json"
+
+_HISTORY_COLUMNS = (
+    "run_no int, seed int, input_name string, folds int, label_requested string, "
+    "label_used string, status string, n_train bigint, n_test bigint, test_positives bigint, "
+    "roc_auc_test double, pr_auc_test double"
+)
+
+
+@dataclass(frozen=True)
+class Origin:
+    """What a training job was given: its input, unless that was never saved, and a label column."""
+
+    input_path: str | None = None
+    label_requested: str | None = None
+
+    def described(self, examples: Examples) -> dict:
+        """The entries that say what a run was trained on."""
+        return {**asdict(self), "label_used": examples.label_source}
 
 
 @dataclass(frozen=True)
@@ -52,6 +73,7 @@ def train_and_save(
     test_share: float = DEFAULT_TEST_SHARE,
     seed: int = DEFAULT_SEED,
     folds: int = DEFAULT_FOLDS,
+    origin: Origin = Origin(),
 ) -> dict:
     """Train and evaluate the baseline detector, and return its metrics.
 
@@ -68,7 +90,13 @@ def train_and_save(
             lambda: training.save_model(spark, fit.model, files.join(output_dir, MODEL_FOLDER)),
         )
 
-    document = {"features_used": list(examples.features), **evaluation.asDict(recursive=True)}
+    document = {
+        **origin.described(examples),
+        "seed": seed,
+        "folds": folds,
+        "features_used": list(examples.features),
+        **evaluation.asDict(recursive=True),
+    }
     files.write_text(spark, files.join(output_dir, METRICS_FILE), json.dumps(document, indent=2))
     logger.info(
         "Seed %d: test ROC area %s, average precision %s; saved in %s",
@@ -81,9 +109,13 @@ def train_and_save(
 
 
 def _save_curves(scores: DataFrame, output_dir: str) -> None:
-    points = metrics.curve_points(scores).orderBy("point_no")
-    write_csv(metrics.roc_curve(points, keys=()), files.join(output_dir, "roc_curve"))
-    write_csv(metrics.pr_curve(points, keys=()), files.join(output_dir, "pr_curve"))
+    """Work the points out and sort them once, for both curves."""
+    points = materialize(metrics.curve_points(scores)).orderBy("point_no").persist()
+    try:
+        write_csv(metrics.roc_curve(points, keys=()), files.join(output_dir, "roc_curve"))
+        write_csv(metrics.pr_curve(points, keys=()), files.join(output_dir, "pr_curve"))
+    finally:
+        points.unpersist()
 
 
 def run_training(
@@ -98,7 +130,8 @@ def run_training(
     """Train the detector on a saved feature table, check it and save model, metrics and curves."""
     with scratch_scope(spark):
         examples = make_examples(read_input(spark, input_path), label_column)
-        return train_and_save(examples, output_dir, test_share, seed, folds)
+        origin = Origin(files.qualified(spark, input_path), label_column)
+        return train_and_save(examples, output_dir, test_share, seed, folds, origin)
 
 
 def sweep_seeds(
@@ -106,20 +139,31 @@ def sweep_seeds(
     output_root: str,
     seeds: Sequence[int] = (DEFAULT_SEED,),
     folds: int = DEFAULT_FOLDS,
+    origin: Origin = Origin(),
 ) -> list[SeedResult]:
     """`train_and_save` once per seed in a new run folder. A seed that fails stops no other."""
-    spark = examples.rows.sparkSession
-    run_folder = _new_run_folder(spark, output_root)
+    spark, started_at = examples.rows.sparkSession, datetime.now(UTC)
+    run_folder = _new_run_folder(spark, output_root, started_at)
+    run = {
+        "started_at": started_at.isoformat(timespec="microseconds"),
+        **origin.described(examples),
+        "output_root": files.qualified(spark, output_root),
+        "seeds": list(dict.fromkeys(seeds)),
+        "folds": folds,
+    }
+    files.publish_text(spark, files.join(run_folder, RUN_FILE), json.dumps(run, indent=2))
+    logger.info("Starting a sweep: %s", run)
     results = []
-    for seed in dict.fromkeys(seeds):
+    for seed in run["seeds"]:
         folder = files.join(run_folder, f"seed_{seed}")
         try:
-            document = train_and_save(examples, folder, seed=seed, folds=folds)
+            document = train_and_save(examples, folder, seed=seed, folds=folds, origin=origin)
             result = SeedResult(seed, folder, document)
         except Exception as error:
             logger.exception("Seed %d failed; going on with the next", seed)
             result = SeedResult(seed, folder, error=str(error))
         status = {"seed": seed, "folds": folds, "status": result.status, "error": result.error}
+        status |= origin.described(examples)
         files.write_text(spark, files.join(folder, STATUS_FILE), json.dumps(status, indent=2))
         results.append(result)
     return results
@@ -136,11 +180,41 @@ def run_seed_sweep(
     """Repeat the training on a saved feature table for several seeds, in a new run folder."""
     with scratch_scope(spark):
         examples = make_examples(read_input(spark, input_path), label_column).materialized()
-        return sweep_seeds(examples, output_root, seeds, folds)
+        origin = Origin(files.qualified(spark, input_path), label_column)
+        return sweep_seeds(examples, output_root, seeds, folds, origin)
 
 
-def _new_run_folder(spark: SparkSession, output_root: str) -> str:
-    stamp = datetime.now(UTC).strftime("%Y%m%d_%H%M%S")
+def run_history(spark: SparkSession, output_root: str) -> DataFrame:
+    """List every seed of the stored sweeps, with what it ran on and how it did.
+
+    Sweeps are numbered in starting order. A seed that a stop or a running sweep has left without an
+    outcome is `unfinished`.
+    """
+    if not files.exists(spark, output_root):
+        raise FileNotFoundError(f"There are no runs at {output_root}")
+
+    def document(*names: str) -> dict:
+        path = files.join(output_root, *names)
+        return json.loads(files.read_text(spark, path)) if files.exists(spark, path) else {}
+
+    stored = ((name, document(name, RUN_FILE)) for name in files.list_names(spark, output_root))
+    sweeps = sorted((run["started_at"], name, run) for name, run in stored if run)
+    rows = []
+    for run_no, (_, name, run) in enumerate(sweeps, start=1):
+        input_name = run["input_path"] and PurePosixPath(run["input_path"]).name.partition(".")[0]
+        for seed in run["seeds"]:
+            status = document(name, f"seed_{seed}", STATUS_FILE).get("status", "unfinished")
+            row = dict(run, run_no=run_no, seed=seed, input_name=input_name, status=status)
+            logger.info("Run %d, seed %d on %s: %s", run_no, seed, run["label_used"], status)
+            if status == "ok":
+                row |= document(name, f"seed_{seed}", METRICS_FILE)
+                row["test_positives"] = row["class_balance_test"]["positives"]
+            rows.append(row)
+    return constant_table(spark, rows, _HISTORY_COLUMNS)
+
+
+def _new_run_folder(spark: SparkSession, output_root: str, started_at: datetime) -> str:
+    stamp = started_at.strftime("%Y%m%d_%H%M%S")
     candidates = (files.join(output_root, f"{stamp}_{n}" if n else stamp) for n in count())
     folder = next(path for path in candidates if not files.exists(spark, path))
     files.make_folder(spark, folder)

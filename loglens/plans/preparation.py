@@ -1,14 +1,26 @@
 """Jobs that load, clean, store and enrich logs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.concurrency import side_by_side
 from loglens.functions.addresses import clean_address
 from loglens.functions.times import utc_date
 from loglens.operators.cleaning import clean, mark_missing
 from loglens.operators.features import build_features, timed_rows, with_time
-from loglens.plans.reports import log_shape
-from loglens.schema import ADDRESS, LOAD_DATE, LOG_COLUMNS, ROW_ID, TIME, require_columns
+from loglens.operators.spelling import repair_review, with_repaired_events
+from loglens.plans.reports import log_shape, log_untimed
+from loglens.schema import (
+    ADDRESS,
+    LOAD_DATE,
+    LOG_COLUMNS,
+    ROW_ID,
+    TEXT_COLUMNS,
+    TIME,
+    require_columns,
+)
 from loglens.sources import deliveries, files
 from loglens.sources.csv import read_written_csv, write_csv
 from loglens.sources.inputs import read_input
@@ -22,10 +34,19 @@ def run_load_files(spark: SparkSession, input_path: str, output_dir: str) -> Dat
     One pass fills the subfolders `outcome=loaded` and `outcome=quarantined`. Returns the former.
     """
     files.require_apart(spark, input_path, output_dir)
-    parsed = deliveries.parse_deliveries(deliveries.read_deliveries(spark, input_path))
+    parsed = deliveries.check_deliveries(deliveries.read_deliveries(spark, input_path)).parse()
     return deliveries.loaded_records(write_parquet(parsed, output_dir, deliveries.OUTCOME))
 
 
+def run_quarantine(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Save only the delivered files and records that loading would set aside, with the reasons."""
+    files.require_apart(spark, input_path, output_path)
+    parsed = deliveries.check_deliveries(deliveries.read_deliveries(spark, input_path)).parse()
+    # Written first, or Spark would copy the parsing into every term of the filter.
+    outcomes = materialize(parsed.drop(*TEXT_COLUMNS))
+    return write_parquet(deliveries.quarantined(outcomes), output_path)
+
+
 def run_clean(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Drop incomplete and repeated rows from a log and save the rest as CSV."""
     files.require_apart(spark, input_path, output_path)
@@ -45,21 +66,42 @@ def run_export(spark: SparkSession, input_path: str, output_path: str) -> DataFr
     return read_written_csv(spark, output_path, logs.schema)
 
 
-def run_features(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def run_repair_events(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+    """Save a log with its repaired event names in `logs`, and what was changed in `repairs`."""
+    stored, review = files.join(output_dir, "logs"), files.join(output_dir, "repairs")
+    for path in (stored, review):
+        files.require_apart(spark, input_path, path)
+    repaired = write_parquet(with_repaired_events(read_input(spark, input_path)), stored)
+    write_csv(materialize(repair_review(repaired)).orderBy(F.desc("n_rows"), "event"), review)
+    return repaired
+
+
+def run_features(
+    spark: SparkSession, input_path: str, output_path: str, time_forms: Sequence[str] = ()
+) -> DataFrame:
     """Derive the feature table of a log and save it as CSV, ordered by address and time."""
     files.require_apart(spark, input_path, output_path)
     # A global sort samples its input first, which would run all the windows twice.
-    features = materialize(build_features(read_input(spark, input_path)))
+    logs = read_input(spark, input_path)
+    features = build_features(logs, time_forms=time_forms, materialized=True)
     in_order = features.orderBy(ADDRESS, F.asc_nulls_last(TIME), ROW_ID)
-    write_csv(in_order, output_path)
+    side_by_side(spark, lambda: write_csv(in_order, output_path), lambda: _log_untimed(features))
     return features
 
 
-def run_cleaned_features(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def run_cleaned_features(
+    spark: SparkSession, input_path: str, output_path: str, time_forms: Sequence[str] = ()
+) -> DataFrame:
     """Clean a log, derive the features of the rows that remain and save them as Parquet."""
     files.require_apart(spark, input_path, output_path)
-    logs = require_columns(read_input(spark, input_path), LOG_COLUMNS)
-    return write_parquet(build_features(materialize(clean(logs))), output_path)
+    logs = materialize(clean(require_columns(read_input(spark, input_path), LOG_COLUMNS)))
+    features = write_parquet(build_features(logs, time_forms=time_forms), output_path)
+    _log_untimed(features)
+    return features
+
+
+def _log_untimed(features: DataFrame) -> None:
+    log_untimed(features.where(F.col(TIME).isNull()).count())
 
 
 def run_store_by_date(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that describe a table and save the description as CSV."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,8 @@ from loglens.concurrency import side_by_side
 from loglens.functions.times import minute_text
 from loglens.operators import activity, profiling
 from loglens.operators.distributions import histogram
-from loglens.schema import ROW_ID, data_columns, require_columns
+from loglens.operators.time_forms import count_time_forms
+from loglens.schema import LOAD_DATE, ROW_ID, data_columns, require_columns
 from loglens.sources import files
 from loglens.sources.csv import write_csv
 from loglens.sources.inputs import read_input, read_raw_column
@@ -35,6 +37,11 @@ def log_shape(title: str, table: DataFrame, n_rows: int) -> None:
     logger.info("%s: %d rows, %d columns (%s)", title, n_rows, len(names), ", ".join(names))
 
 
+def log_untimed(n_rows: int) -> None:
+    """Report how many rows have no time; any at all may mean that a time form is not named."""
+    logger.log(logging.WARNING if n_rows else logging.INFO, "%d row(s) have no time", n_rows)
+
+
 def _log_first_rows(table: DataFrame) -> None:
     for row in table.orderBy(ROW_ID).take(PREVIEW_ROWS):
         logger.info("%s", row.asDict())
@@ -56,13 +63,17 @@ def _save_event_counts(logs: DataFrame, output_dir: str) -> DataFrame:
     return counts
 
 
-def _save_minute_counts(logs: DataFrame, output_dir: str) -> DataFrame | None:
+def _save_minute_counts(
+    logs: DataFrame, output_dir: str, time_forms: Sequence[str]
+) -> DataFrame | None:
     if "timestamp" not in logs.columns:
         logger.warning("The log has no timestamp column, so the per-minute report is skipped")
         return None
-    minute = minute_text(F.col("minute_start")).alias("minute")
-    counts = activity.events_per_minute(logs).select(minute, "count")
-    return _save_sorted(counts, files.join(output_dir, "events_per_minute"), "minute")
+    counts, start = materialize(activity.rows_per_minute(logs, time_forms)), F.col("minute_start")
+    log_untimed(sum(row.n_rows for row in counts.where(start.isNull()).collect()))
+    minutes = counts.where(start.isNotNull()).select(minute_text(start).alias("minute"), "count")
+    write_csv(minutes.orderBy("minute"), files.join(output_dir, "events_per_minute"))
+    return minutes
 
 
 def run_event_summary(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
@@ -71,21 +82,33 @@ def run_event_summary(spark: SparkSession, input_path: str, output_dir: str) ->
     return _save_sorted(counts, files.join(output_dir, "event_summary"), "event")
 
 
-def save_activity(logs: DataFrame, output_dir: str) -> Activity:
+def save_activity(logs: DataFrame, output_dir: str, time_forms: Sequence[str] = ()) -> Activity:
     """Save `event_counts`, largest first, and `events_per_minute` in time order."""
     events, minutes = side_by_side(
         logs.sparkSession,
         lambda: _save_event_counts(logs, output_dir),
-        lambda: _save_minute_counts(logs, output_dir),
+        lambda: _save_minute_counts(logs, output_dir, time_forms),
     )
     return Activity(events, minutes)
 
 
-def run_activity_report(spark: SparkSession, input_path: str, output_dir: str) -> Activity:
+def run_activity_report(
+    spark: SparkSession, input_path: str, output_dir: str, time_forms: Sequence[str] = ()
+) -> Activity:
     """Save the rows per event and the events per minute of a log."""
     logs = read_input(spark, input_path, infer_types=False)
     log_shape("Loaded", logs, logs.count())
-    return save_activity(logs, output_dir)
+    return save_activity(logs, output_dir, time_forms)
+
+
+def run_time_form_report(
+    spark: SparkSession, input_path: str, output_dir: str, time_forms: Sequence[str] = ()
+) -> DataFrame:
+    """Save which timestamp forms each load has, and how many of its rows get no time."""
+    counts = count_time_forms(read_input(spark, input_path, number_rows=False), time_forms)
+    saved = _save_sorted(counts, files.join(output_dir, "time_forms"), LOAD_DATE, "form")
+    log_untimed(saved.where(F.col("first_time").isNull()).agg(F.sum("n_rows")).first()[0] or 0)
+    return saved
 
 
 def save_profile(table: DataFrame, path: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.times import floor_minute
 from loglens.operators import cleaning, features, triage
-from loglens.plans.preparation import run_clean
+from loglens.plans.preparation import run_clean, run_repair_events
 from loglens.schema import ROW_ID, TIME
 from loglens.sources.scratch import scratch_path
 from loglens.sources.tables import read_table, table_path
@@ -49,6 +49,12 @@ def load_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumnRenamed("missing_is_attack", "missing_label")
 
 
+def repair_event_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row's event in the log's own common spelling, and the kind of repair that it took."""
+    repaired = run_repair_events(spark, table_path(data_dir, "raw_logs"), scratch_path(spark))
+    return repaired.select(ROW_ID, "event_clean", "repair")
+
+
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The UTC instant and calendar fields of every row whose timestamp can be read."""
     rows = features.with_time_parts(features.timed_rows(read_table(spark, data_dir, "raw_logs")))

@@ -5,6 +5,7 @@ from loglens.queries.shared_sql import (
     COMPLETE_ROWS,
     ENTRY,
     RAW_EVENTS,
+    RAW_ROWS,
     READINGS,
     STATUS_ROWS,
 )
@@ -67,3 +68,30 @@ ADDRESS_INVENTORY = f"""
 SELECT ip_clean, is_valid_ipv4, count(*) AS n_rows, count(*) FILTER (ip <> ip_clean) AS n_trimmed
 FROM {RAW_EVENTS} GROUP BY ALL
 """
+
+REPAIRED_EVENTS = rf"""
+WITH spelt AS (
+    SELECT row_id, event,
+        lower(regexp_replace(event, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')) AS spelling
+    FROM {RAW_ROWS}
+), counts AS (
+    SELECT spelling, count(*) AS n FROM spelt GROUP BY spelling
+), repairs AS (
+    SELECT rare.spelling, first(common.spelling ORDER BY common.n DESC, common.spelling) AS better
+    FROM counts rare, counts common
+    WHERE common.n >= 20 * rare.n AND abs(length(rare.spelling) - length(common.spelling)) <= 1
+        AND list_bool_or(list_transform(range(length(rare.spelling) + 1), lambda i:
+            left(rare.spelling, i) = left(common.spelling, i) AND list_has_any(
+                [substr(rare.spelling, i + 1), substr(rare.spelling, i + 2)],
+                [substr(common.spelling, i + 1), substr(common.spelling, i + 2)])))
+    GROUP BY rare.spelling
+)
+SELECT row_id, coalesce(better, spelling) AS event_clean,
+    CASE
+        WHEN spelling IS NULL THEN 'missing'
+        WHEN better IS NOT NULL THEN 'respelt'
+        WHEN spelling <> event THEN 'normalised'
+        ELSE 'kept'
+    END AS repair
+FROM spelt LEFT JOIN repairs USING (spelling)
+"""

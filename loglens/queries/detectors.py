@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.detector import training, validation
+from loglens.detector import monitoring, training, validation
 from loglens.detector.anomaly import anomaly_scores
 from loglens.detector.examples import Examples, make_examples
 from loglens.detector.scoring import score_with_all
+from loglens.functions.labels import as_label
+from loglens.operators.splits import with_stratified_split
 from loglens.plans import experiments
 from loglens.plans.end_to_end import run_files_to_detector
 from loglens.queries.examples import attack_examples, raw_features
-from loglens.schema import POINT_FEATURES
+from loglens.schema import POINT_FEATURES, ROW_ID
+from loglens.sources import files
+from loglens.sources.parquet import write_parquet
 from loglens.sources.scratch import scratch_path
 from loglens.sources.tables import constant_table, read_table, table_path
 
@@ -28,6 +32,12 @@ def _point_examples(spark: SparkSession, data_dir: str) -> Examples:
     return make_examples(points, "label", POINT_FEATURES, keep=["point_id"])
 
 
+def _saved_features(spark: SparkSession, data_dir: str) -> str:
+    path = files.join(scratch_path(spark), "features")
+    write_parquet(raw_features(spark, data_dir), path)
+    return path
+
+
 def _flattened(document: dict) -> dict:
     """A metrics document with its nested headline figures brought to the top."""
     (tn, fp), (fn, tp) = document["confusion_matrix_test"]
@@ -58,6 +68,14 @@ def seed_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return constant_table(spark, rows, f"seed int, status string, {_SIZES}, {_QUALITY}")
 
 
+def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two sweeps, on the analysts' label and on an absent one, as listed from their records."""
+    features, root = _saved_features(spark, data_dir), scratch_path(spark)
+    for seed, label in zip(SWEEP_SEEDS, ("is_attack", "verdict")):
+        experiments.run_seed_sweep(spark, features, root, [seed], label_column=label)
+    return experiments.run_history(spark, root)
+
+
 def files_to_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the delivered files to a trained detector; one row with each stage's counts."""
     summary = run_files_to_detector(spark, table_path(data_dir, "log_files"), scratch_path(spark))
@@ -114,6 +132,29 @@ def score_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_with_all(raw_features(spark, data_dir), models)
 
 
+def score_saved_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of a saved feature table scored by the model that was trained on it and saved."""
+    features, trained = _saved_features(spark, data_dir), scratch_path(spark)
+    experiments.run_training(spark, features, trained, "is_attack")
+    model = files.join(trained, experiments.MODEL_FOLDER)
+    scores = experiments.run_scoring(spark, features, scratch_path(spark), model)
+    label = as_label(F.col("is_attack")).alias("label")
+    labels = spark.read.parquet(features).select(ROW_ID, label)
+    return with_stratified_split(labels).join(scores, ROW_ID)
+
+
+def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each row that a saved detector flags, what every feature added, strongest first."""
+    models = read_table(spark, data_dir, "saved_models")
+    return monitoring.alert_reasons(raw_features(spark, data_dir), models)
+
+
+def detector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each load's features lie from each saved detector's training data."""
+    models = read_table(spark, data_dir, "saved_models")
+    return monitoring.drift_report(raw_features(spark, data_dir), models)
+
+
 def unlabelled_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All log rows ranked by how unusual their behaviour is, with no use of labels."""
     return anomaly_scores(raw_features(spark, data_dir))

@@ -1,4 +1,4 @@
-"""What the one query of `detectors` that fits nothing returns, in DuckDB's SQL."""
+"""What the queries of `detectors` that fit nothing return, in DuckDB's SQL."""
 
 from loglens.queries.shared_sql import FEATURE_CELLS
 
@@ -12,3 +12,23 @@ SELECT model_id, row_id, {SCORE} AS score, (score >= 0.5)::INTEGER AS prediction
 FROM {FEATURE_CELLS} JOIN {MODEL_TERMS} USING (feature)
 GROUP BY model_id, row_id
 """
+
+ALERT_REASONS = f"""
+SELECT model_id, row_id, feature,
+    row_number() OVER (
+        PARTITION BY model_id, row_id ORDER BY weight * (value - mean) / scale DESC, feature
+    )::INTEGER AS "position",
+    value, weight * (value - mean) / scale AS contribution, score
+FROM {FEATURE_CELLS} JOIN {MODEL_TERMS} USING (feature)
+    JOIN ({SAVED_MODEL_SCORES}) USING (model_id, row_id)
+WHERE prediction = 1
+"""
+
+DRIFT_PER_LOAD = f"""
+SELECT model_id, load_date, feature, count(*) AS n_rows,
+    (avg(value) - mean) / scale AS mean_shift, stddev_pop(value) / scale AS spread_ratio,
+    avg(prediction) AS flagged_share
+FROM {FEATURE_CELLS} JOIN {MODEL_TERMS} USING (feature)
+    JOIN ({SAVED_MODEL_SCORES}) USING (model_id, row_id) JOIN raw_logs USING (row_id)
+GROUP BY model_id, load_date, feature, mean, scale
+"""

@@ -14,6 +14,11 @@ def read_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.run_load_files(spark, source, scratch_path(spark)).drop("file_name")
 
 
+def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refused files and overlong records, with their reasons and the text to mend them by."""
+    return preparation.run_quarantine(spark, table_path(data_dir, "log_files"), scratch_path(spark))
+
+
 def validate_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivery, whether it has the required columns and how many records are ragged."""
     return deliveries.validation_report(read_table(spark, data_dir, "log_files"))

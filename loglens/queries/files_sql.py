@@ -10,8 +10,10 @@ PARSED_FILES = r"""(
         list_filter(['event', 'ip', 'timestamp', 'user'],
             lambda name: NOT list_contains(coalesce(lines[1], []), name)) AS absent
     FROM (
-        SELECT file_id, file_name, delivered_at, list_transform(
-            regexp_extract_all(regexp_replace(content, '^\x{FEFF}', ''), '("[^"]*"|[^"\r\n])+'),
+        SELECT file_id, file_name, delivered_at, content, regexp_extract_all(
+            regexp_replace(content, '^\x{FEFF}', ''), '("[^"]*"|[^"\r\n])+'
+        ) AS written, list_transform(
+            written,
             lambda line: list_transform(
                 regexp_extract_all(',' || line, ',(("[^"]*"|[^",])*)', 1),
                 lambda field: CASE
@@ -37,6 +39,17 @@ WHERE len(fields) <= len(header)
 
 LOG_FILE_RECORDS = f"SELECT * EXCLUDE (file_name) FROM ({DELIVERED_RECORDS})"
 
+QUARANTINE = f"""
+SELECT file_id, 0::BIGINT AS record_no, file_name,
+    if(header = [], 'no_header', 'absent_columns') AS reason,
+    absent AS absent_columns, content AS raw_text
+FROM {PARSED_FILES} WHERE absent <> []
+UNION ALL
+SELECT file_id, record_no, file_name, 'surplus_fields', absent, written[record_no + 1]
+FROM (SELECT *, generate_subscripts(records, 1) AS record_no FROM {PARSED_FILES} WHERE absent = [])
+WHERE len(records[record_no]) > len(header)
+"""
+
 FILE_VALIDATION = f"""
 SELECT
     file_id, file_name, header AS header_columns, absent AS absent_columns, absent = [] AS accepted,

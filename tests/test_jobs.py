@@ -14,7 +14,16 @@ from loglens.queries import behaviour_sql, detectors, files_sql
 from loglens.sources import deliveries
 from loglens.sources.tables import read_table, table_path
 from tests.brute_force import roc_auc
-from tests.support import assert_matches_sql, assert_same_rows, csv_text, records, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    csv_text,
+    most_tasks_in_a_stage,
+    records,
+    run_query,
+    run_sql,
+    settings,
+)
 
 DIRTY_LOG = (
     "timestamp,event,user,ip,is_attack\r\n"
@@ -56,7 +65,7 @@ def dict_rows(folder):
 
 
 def test_event_summary_takes_text_as_it_is(run, tmp_path):
-    (tmp_path / "in.csv").write_text("event,timestamp\nb,1\nNA,2\n,3\nb,4\né,5\nB,6,surplus\n")
+    (tmp_path / "in.csv").write_text("event,timestamp\nb,1\nNA,2\n,3\nb,4\né,5\nB,6\n")
     for _ in range(2):
         run("event-summary", tmp_path / "in.csv", tmp_path)
     assert csv_text(tmp_path / "event_summary") == 'event,count\n"",1\nB,1\nNA,1\nb,2\né,1\n'
@@ -158,15 +167,93 @@ def test_a_folder_of_files_is_loaded_with_a_quarantine(spark, run, tmp_path):
     assert [row[1:] for row in deliveries.loaded_records(parsed).collect()] == [
         (2, "a 1+é.csv", None, None, None, "2", None)
     ]
-    assert sorted(row[2:] + row[1:2] for row in deliveries.quarantined(parsed).collect()) == [
-        ("a 1+é.csv", "surplus fields", None, "1,ann,x,t,surplus", 1),
-        ("b.csv", "absent columns", ["timestamp", "user"], None, None),
+    assert sorted(row[1:] for row in deliveries.quarantined(parsed).collect()) == [
+        (0, "b.csv", "absent_columns", ["timestamp", "user"], "Timestamp,event,ip\nt,x,3\n"),
+        (1, "a 1+é.csv", "surplus_fields", [], "1,ann,x,t,surplus"),
+    ]
+
+
+def test_every_file_of_a_folder_is_loaded_or_quarantined(spark, run, tmp_path):
+    inbox, valid = tmp_path / "inbox", "timestamp,event,user,ip\nt,login,ann,x\n"
+    contents = {
+        "hostA/auth.csv": valid,
+        "hostB/auth.csv": valid,
+        "large [1].csv": valid + 't,"two\nlines",ann,x\n' * 9999,
+        "_b.csv": valid,
+        "empty.csv": "",
+        "open.csv": valid + 't,"never closed\nt,login,ann,x\n',
+    }
+    for name, content in contents.items():
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_text(content)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        assert most_tasks_in_a_stage(
+            spark, lambda: run("upsert-files", inbox, tmp_path / "store")
+        ) > 15
+    loaded = run("snapshot", tmp_path / "store", tmp_path / "out", "current-files")
+    last_records = dict(loaded.groupBy("file_name").max("record_no").collect())
+    assert last_records == {"hostA/auth.csv": 1, "hostB/auth.csv": 1, "large [1].csv": 10_000}
+    assert loaded.count() == 10_002
+    refused = run("quarantine", inbox, tmp_path / "out").select("file_name", "reason", "raw_text")
+    assert sorted(refused.collect()) == [
+        ("_b.csv", "hidden_name", None),
+        ("empty.csv", "no_header", ""),
+        ("open.csv", "unclosed_quote", contents["open.csv"]),
+    ]
+    alone = run("quarantine", inbox / "empty.csv", tmp_path / "out")
+    assert [row.file_name for row in alone.collect()] == ["empty.csv"]
+
+
+def test_further_time_forms_are_read_only_on_request(run, tmp_path, caplog):
+    times = ["3/7/25 9:00", "10/21/2025 10:00", "2025-03-07 09:00", "2/30/2025 1:00", "NA"]
+    log = tmp_path / "in.csv"
+    log.write_text("\n".join(["timestamp,event,user,ip", *(f"{time},e,u,i" for time in times)]))
+    forms = ["--time-forms", "d/M/yy H:mm", "M/d/yyyy H:mm"]
+    assert run("features", log, tmp_path / "plain").where("date IS NOT NULL").count() == 1
+    assert "4 row(s) have no time" in caplog.text
+    dates = run("features", log, tmp_path / "more", *forms).orderBy("row_id").take(2)
+    assert [str(row.date) for row in dates] == ["2025-03-07", "2025-10-21"]
+    assert run("activity", log, tmp_path, *forms).minutes.count() == 2
+    report = run("time-forms", log, tmp_path, *forms).select("form", "n_rows")
+    assert dict(report.collect()) == {
+        "slash": 1,
+        "slash_full_year": 1,
+        "unreadable": 2,
+        "missing": 1,
+    }
+    assert caplog.text.count("3 row(s) have no time") == 3
+
+
+def test_event_names_are_repaired_one_step_and_listed_for_review(run, tmp_path):
+    trace = "trace " * 2000 + "end"
+    counts = {
+        "login": 420,
+        "logon": 420,
+        "logn": 21,
+        "lgn": 1,
+        " LOGIN": 1,
+        "logon🔒": 1,
+        "logan": 22,
+    }
+    counts |= {trace: 20, trace.replace("end", "and"): 1}
+    (tmp_path / "in.csv").write_text("event\n" + "".join(f"{e}\n" * n for e, n in counts.items()))
+    run("repair-events", tmp_path / "in.csv", tmp_path / "out")
+    assert [tuple(row.values()) for row in dict_rows(tmp_path / "out" / "repairs")] == [
+        ("logn", "login", "respelt", "21"),
+        (" LOGIN", "login", "normalised", "1"),
+        ("lgn", "logn", "respelt", "1"),
+        ("logon🔒", "logon", "respelt", "1"),
+        (trace.replace("end", "and"), trace, "respelt", "1"),
     ]
 
 
 def test_training_saves_a_usable_model_with_metrics_and_curves(spark, run, feature_file, tmp_path):
     run("train", feature_file, tmp_path, "--test-share", 0.3, "--folds", 2, "--seed", 7)
     document = json.loads((tmp_path / "metrics.json").read_text())
+    assert (
+        document["input_path"],
+        document["label_used"],
+    ) == (f"file:{feature_file}", "label_proxy")
     assert document["features_used"] == ["count_per_ip", "hour"]
     assert (document["n_train"], document["n_test"]) == (140, 60)
     assert document["class_balance_test"] == {"negatives": 48, "positives": 12}
@@ -189,18 +276,23 @@ def test_training_saves_a_usable_model_with_metrics_and_curves(spark, run, featu
 def test_a_sweep_goes_on_after_a_failed_seed(run, feature_file, tmp_path, monkeypatch):
     train_and_save = experiments.train_and_save
 
-    def unlucky(examples, folder, seed, folds):
+    def unlucky(examples, folder, seed, **others):
         if seed == 13:
             raise RuntimeError("lost the cluster")
-        return train_and_save(examples, folder, seed=seed, folds=folds)
+        return train_and_save(examples, folder, seed=seed, **others)
 
     monkeypatch.setattr(experiments, "train_and_save", unlucky)
     root = tmp_path / "runs"
     failed, trained = run("sweep", feature_file, root, "--seeds", 13, 7, "--folds", 2)
-    (alone,) = run("sweep", feature_file, root, "--seeds", 7, "--folds", 2)
+    (alone,) = run("sweep", feature_file, root, "--seeds", 7, "--folds", 2, "--label-column", "x")
 
     status = json.loads(Path(failed.folder, "status.json").read_text())
     assert (status["status"], status["error"]) == ("failed", "lost the cluster")
+    assert [row[:8] for row in run("history", root).collect()] == [
+        (1, 13, "features", 2, None, "label_proxy", "failed", None),
+        (1, 7, "features", 2, None, "label_proxy", "ok", 150),
+        (2, 7, "features", 2, "x", "label_proxy", "ok", 150),
+    ]
     assert len(list(root.glob("*/seed_7/metrics.json"))) == 2
     assert alone.metrics["confusion_matrix_test"] == trained.metrics["confusion_matrix_test"]
     assert alone.metrics["cv_roc_auc_train"] == pytest.approx(trained.metrics["cv_roc_auc_train"])
@@ -233,7 +325,7 @@ def test_a_run_document_replaces_only_its_own(run, tmp_path):
 def test_the_chain_counts_each_stage_and_resumes_after_a_stop(
     spark, run, small_data_dir, tmp_path, monkeypatch
 ):
-    unbroken = detectors.files_to_detector(spark, small_data_dir)
+    unbroken = run_query(detectors.files_to_detector, spark, small_data_dir)
     as_raw_log = f"""
         SELECT row_number() OVER (ORDER BY file_id, record_no) AS row_id,
             "timestamp", event, "user", ip, 0 AS is_attack, DATE '2025-01-01' AS load_date
@@ -265,6 +357,15 @@ def test_the_chain_counts_each_stage_and_resumes_after_a_stop(
     assert run("files-to-detector", source, output) == pytest.approx(unbroken.first().asDict())
     assert sorted(output.glob("cleaned/part-*")) == finished
     assert (output / "detector" / "metrics.json").exists()
+    with pytest.raises(ValueError, match="differs in seed"):
+        run("files-to-detector", source, output, "--seed", 7)
+    with pytest.raises(ValueError, match="differs in input_path, input_files"):
+        run("files-to-detector", tmp_path / "raw_logs.parquet", output)
+
+
+def test_scoring_needs_its_model(run, feature_file, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no saved model"):
+        run("score", feature_file, tmp_path / "scores", tmp_path / "absent")
 
 
 def test_the_command_line_turns_bad_input_into_a_message(spark, tmp_path, monkeypatch):

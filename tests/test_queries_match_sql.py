@@ -23,10 +23,11 @@ from loglens.queries import (
     profiles,
     profiles_sql,
 )
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, run_query, settings
 
 STATEMENTS = {
     files.read_log_files: files_sql.LOG_FILE_RECORDS,
+    files.quarantined_records: files_sql.QUARANTINE,
     files.validate_log_files: files_sql.FILE_VALIDATION,
     files.infer_file_schemas: files_sql.FILE_SCHEMAS,
     files.export_logs_csv: files_sql.EXPORTED_LOG,
@@ -38,6 +39,7 @@ STATEMENTS = {
     cleaning.fill_numeric: cleaning_sql.FILLED_READINGS,
     cleaning.duplicate_rows: cleaning_sql.REPEATED_ENTRIES,
     cleaning.load_quality_report: cleaning_sql.LOAD_QUALITY,
+    cleaning.repair_event_names: cleaning_sql.REPAIRED_EVENTS,
     cleaning.parse_timestamps: cleaning_sql.PARSED_TIMESTAMPS,
     cleaning.validate_addresses: cleaning_sql.ADDRESS_INVENTORY,
     profiles.event_summary: profiles_sql.RAW_EVENT_COUNTS,
@@ -75,6 +77,8 @@ STATEMENTS = {
     examples.feature_histograms: examples_sql.FEATURE_HISTOGRAMS,
     examples.feature_ranking: examples_sql.FEATURE_RANKING,
     detectors.score_logs: detectors_sql.SAVED_MODEL_SCORES,
+    detectors.explain_alerts: detectors_sql.ALERT_REASONS,
+    detectors.detector_drift: detectors_sql.DRIFT_PER_LOAD,
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
     evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT,
     evaluation.ranking_metrics: evaluation_sql.RANKING_AREAS,
@@ -108,7 +112,7 @@ def compare_selected(request, spark, folder):
     """The outcome of each selected query. Small jobs leave most cores idle, so four run at once."""
 
     def compare(query):
-        assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+        assert_matches_sql(run_query(query, spark, folder), STATEMENTS[query], folder)
 
     users = [item for item in request.session.items if request.fixturename in item.fixturenames]
     queries = [item.callspec.params["query"] for item in users]
