@@ -48,8 +48,8 @@ def evaluated_once(function: Callable[..., Column]) -> Callable[..., Column]:
 
 
 def text_of(name: str) -> Column:
-    """A text column with null as the empty text."""
-    return F.coalesce(column(name).cast("string"), F.lit(""))
+    """A text or binary column as text: null is empty, and bytes that aren't UTF-8 are U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
 
 
 def content_key(*parts: Column) -> Column:

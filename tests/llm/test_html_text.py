@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from loglens.llm import queries
 from loglens.llm.html_blocks import Block
-from loglens.llm.html_text import Label, inherit_labels, judge_block, main_text
+from loglens.llm.html_text import Label, extract_main_text, inherit_labels, judge_block, main_text
 from loglens.sources.tables import read_table
 from tests.llm.corpus import in_order, prose
 
@@ -99,6 +99,11 @@ def test_very_long_and_very_deep_pages_are_read_whole():
     assert main_text(f"<article>a&#{'9' * 5000};b&#00000000065;") == "a�bA"
 
 
+def test_raw_payloads_need_not_be_valid_utf_8(spark):
+    pages = spark.createDataFrame([(b"<article>caf\xe9</article>",)], "payload binary")
+    assert extract_main_text(pages, "payload").first().text == "caf\ufffd"
+
+
 def test_the_sample_pages_give_their_article(spark, data_dir):
     pages = in_order(read_table(spark, data_dir, "pages"), "page_id")
     for page, row in zip(
