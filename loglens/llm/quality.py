@@ -38,7 +38,6 @@ FEATURES = (
     Ratio("n_digits", "word_chars", -1),
     Ratio("n_exclamations", "n_words", -1),
     Ratio("n_repeat_words", "n_words", -1),
-    Ratio("n_reused_words", "n_words", -1),
     Ratio("n_stutters", "n_words", -1),
     Ratio("n_dup_lines", "n_lines", -1),
     Ratio("word_chars", "n_words", 0),

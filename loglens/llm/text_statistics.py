@@ -75,7 +75,6 @@ def count_statistics(column: pa.Array) -> dict[str, np.ndarray]:
         "n_dup_lines": _surplus_copies(lines),
         "n_repeat_words": _words_in_repeats(words.hashes),
         "n_lines": lines.lengths,
-        "n_reused_words": _surplus_copies(words.hashes),
         "n_stutters": words.hashes.count(word_keys[1:] == word_keys[:-1]),
         "n_capitals": texts.count(_is_between(data, "A", "Z")),
         "n_digits": texts.count(_is_between(data, "0", "9")),

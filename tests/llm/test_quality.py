@@ -67,6 +67,8 @@ def test_held_out_documents_get_their_label(spark, data_dir):
     judged = held_out.where("NOT base_failed").collect()
     assert {row.kept for row in judged} == {True, False}
     assert np.mean([row.kept == row.quality for row in judged]) > 0.97
+    of_other_kinds = documents(spark, [prose(0, 300), prose(1, 300, 300), prose(2, 100_000)])
+    assert all(row.kept for row in quality.judge_quality(of_other_kinds, model).collect())
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0), (2, None), (None, 1), (99, 1)]])
