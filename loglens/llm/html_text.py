@@ -62,12 +62,24 @@ def judge_block(block: Block) -> Label:
     return Label.GOOD if len(block.text) >= LONG_CHARS else Label.LIKELY
 
 
+def judge_blocks(blocks: list[Block]) -> list[Label]:
+    """The first pass over a page. If no block is good, the likeliest ones stand in as such."""
+    labels = [judge_block(block) for block in blocks]
+    if Label.GOOD in labels:
+        return labels
+    best, min_chars = (Label.LIKELY, 0) if Label.LIKELY in labels else (Label.UNDECIDED, LONG_CHARS)
+    return [
+        Label.GOOD if label is best and len(block.text) >= min_chars else label
+        for block, label in zip(blocks, labels)
+    ]
+
+
 def inherit_labels(blocks: list[Block], labels: list[Label], edge: Label) -> list[bool]:
     """The second pass: which blocks to keep. Beyond both ends lies a block labelled `edge`.
 
     A block between like neighbours follows them. Between a good and a bad one it follows the one
-    that is nearer in the element tree. In a draw, headings and likely prose are kept. Inside a
-    marked article, whose edges are good, only a block enclosed with the bad one is lost.
+    that is nearer in the element tree. In a draw, headings and likely prose are kept. Inside an
+    article, whose edges are good, only a block enclosed with the bad one is lost.
     """
     decided = (Label.GOOD, Label.BAD)
     kept = [label is Label.GOOD for label in labels]
@@ -94,12 +106,21 @@ def inherit_labels(blocks: list[Block], labels: list[Label], edge: Label) -> lis
 
 
 def _marked_article(page: Page, labels: list[Label]) -> list[bool] | None:
-    """Which blocks lie in the marked article; of several, in those with a headline, if any."""
+    """Which blocks lie in the marked article, or else main part, preferring one with a headline.
+
+    Articles without a headline that follow a headline's own prose are comments or teasers.
+    """
     headlines = [0, *accumulate(block.tag == "h1" for block in page.blocks)]
-    for is_marked in (is_article, is_main):
-        marked = list(filter(is_marked, page.elements))
-        headed = [each for each in marked if headlines[each.stop] > headlines[each.first]]
-        inside = [level > 0 for level in page.nesting(headed or marked)]
+
+    def headed(elements: list[Element]) -> list[Element]:
+        return [each for each in elements if headlines[each.stop] > headlines[each.first]]
+
+    articles, mains = (list(filter(marks, page.elements)) for marks in (is_article, is_main))
+    choices = [headed(articles), headed(mains), articles, mains]
+    if len(articles) > 1 and Label.GOOD in compress(labels[: articles[0].first], headlines):
+        del choices[1:]
+    for elements in choices:
+        inside = [level > 0 for level in page.nesting(elements)]
         if any(label is not Label.BAD for label in compress(labels, inside)):
             return inside
     return None
@@ -149,13 +170,12 @@ def _unmarked_article(page: Page, labels: list[Label]) -> list[bool] | None:
 def main_text(html: str) -> str:
     """The content blocks of one page, in page order, joined by line feeds."""
     page = without_furniture(split_page(html))
-    labels = [judge_block(block) for block in page.blocks]
-    if Label.GOOD not in labels:
-        labels = [Label.GOOD if label is Label.LIKELY else label for label in labels]
+    labels = judge_blocks(page.blocks)
     article = _marked_article(page, labels) or _unmarked_article(page, labels)
     if article:
         page, labels = page.only(article), list(compress(labels, article))
-    kept = inherit_labels(page.blocks, labels, edge=Label.GOOD if article else Label.BAD)
+    edge = Label.GOOD if article or Label.BAD not in labels else Label.BAD
+    kept = inherit_labels(page.blocks, labels, edge)
     return "\n".join(block.text for block in compress(page.blocks, kept))
 
 

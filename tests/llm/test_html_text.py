@@ -33,6 +33,8 @@ LAYOUTS = {
     "sections": f"{MENU}<div><h1>Title</h1><section><p>{FIRST}<h2>Part two</h2></section>"
     f"<section><p>Yes.<p>{SECOND}<ul><li>one<li>two</ul><p>The end.</section></div><p>Contact us",
     "table": f"<table><tr><td colspan=2>Site<tr><td>{MENU}<td>{STORY}<tr><td>© Site</table>",
+    "headline before the article": f"<main><h1>Title</h1><article>{BODY}</article></main>{NOISE}",
+    "comments as articles": f"<main><div>{STORY}</div>{f'<article>{COMMENT}</article>' * 3}</main>",
     "inside a form": f"<form>{MENU}<div>{STORY}</div><p>Contact us</p></form>",
 }
 MARKUP_SCRAPS = [*re.findall("<[^>]*>", LAYOUTS["semantic"]), *'<>&#;![-"x \0', FIRST]
@@ -75,6 +77,12 @@ def test_a_flat_page_is_decided_by_the_two_passes_alone():
     assert main_text(page) == "\n".join(["Title", FIRST, "Yes.", SECOND])
 
 
+def test_an_article_needs_no_stop_words_or_length_if_nothing_else_could_be_meant():
+    named = '<div class="menu">Home</div><div><h1>Title</h1><p>Yes.</p></div><p class="footer">Bye'
+    assert main_text(named) == "Title\nYes."
+    assert main_text(f"{MENU}<p>{'日本語' * 80}{MENU}<p>Imprint") == "日本語" * 80
+
+
 def test_references_white_space_breaks_and_hidden_text():
     page = """<article><p> a&amp;b &lt;i&gt;&#233;&#x1F512;&copy x\t\n&nbsp;y <b>bo</b>ld<br>next
         <br> <br>new<!-- <p>no --><span hidden>no</span><button>no</button>
