@@ -80,6 +80,7 @@ def test_a_flat_page_is_decided_by_the_two_passes_alone():
 def test_an_article_needs_no_stop_words_or_length_if_nothing_else_could_be_meant():
     named = '<div class="menu">Home</div><div><h1>Title</h1><p>Yes.</p></div><p class="footer">Bye'
     assert main_text(named) == "Title\nYes."
+    assert main_text("bare < text") == "bare < text"
     assert main_text(f"{MENU}<p>{'日本語' * 80}{MENU}<p>Imprint") == "日本語" * 80
 
 
@@ -91,7 +92,7 @@ def test_references_white_space_breaks_and_hidden_text():
     assert main_text(page) == "a&b <i>é🔒© x y bold next\nnew\na link inside"
 
 
-@pytest.mark.parametrize("page", ["", " ", "<", "<p>", MENU, "<script>never closed", "<![odd[x]]>"])
+@pytest.mark.parametrize("page", ["", " ", "<p>", MENU, "<script>never closed", "<![odd[x]]>"])
 def test_pages_without_content(page):
     assert main_text(page) == ""
 
