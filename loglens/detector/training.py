@@ -61,8 +61,9 @@ class FeatureScaler(Transformer, HasInputCols, DefaultParamsReadable, DefaultPar
         return np.eye(len(self.getInputCols()))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        # A quotient counts as nullable, and its checks would make the code too long to be compiled.
         scaled = {
-            f"_scaled_{index}": (feature_value(name) - mean) / scale
+            f"_scaled_{index}": (feature_value(name) - mean) * (1 / scale)
             for index, (name, mean, scale) in enumerate(self.steps())
         }
         entries = (

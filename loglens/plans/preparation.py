@@ -1,11 +1,11 @@
 """Jobs that load, clean, store and enrich logs."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.concurrency import side_by_side
 from loglens.functions.addresses import clean_address
 from loglens.functions.times import utc_date
 from loglens.operators.cleaning import clean, mark_missing
@@ -81,11 +81,11 @@ def run_features(
 ) -> DataFrame:
     """Derive the feature table of a log and save it as CSV, ordered by address and time."""
     files.require_apart(spark, input_path, output_path)
-    # A global sort samples its input first, which would run all the windows twice.
     logs = read_input(spark, input_path)
+    # A global sort samples its input first, which would run all the windows twice.
     features = build_features(logs, time_forms=time_forms, materialized=True)
-    in_order = features.orderBy(ADDRESS, F.asc_nulls_last(TIME), ROW_ID)
-    side_by_side(spark, lambda: write_csv(in_order, output_path), lambda: _log_untimed(features))
+    with _untimed_reported(features.orderBy(ADDRESS, F.asc_nulls_last(TIME), ROW_ID)) as in_order:
+        write_csv(in_order, output_path)
     return features
 
 
@@ -95,13 +95,16 @@ def run_cleaned_features(
     """Clean a log, derive the features of the rows that remain and save them as Parquet."""
     files.require_apart(spark, input_path, output_path)
     logs = materialize(clean(require_columns(read_input(spark, input_path), LOG_COLUMNS)))
-    features = write_parquet(build_features(logs, time_forms=time_forms), output_path)
-    _log_untimed(features)
-    return features
+    with _untimed_reported(build_features(logs, time_forms=time_forms)) as features:
+        return write_parquet(features, output_path)
 
 
-def _log_untimed(features: DataFrame) -> None:
-    log_untimed(features.where(F.col(TIME).isNull()).count())
+@contextmanager
+def _untimed_reported(features: DataFrame) -> Iterator[DataFrame]:
+    """Count the rows without a time while the block writes the table, and log their number."""
+    written = Observation()
+    yield features.observe(written, F.count_if(F.col(TIME).isNull()).alias("n_untimed"))
+    log_untimed(written.get["n_untimed"])
 
 
 def run_store_by_date(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:

@@ -67,10 +67,21 @@ def _typed(text: DataFrame, path: str, infer_types: bool) -> DataFrame:
     """Check the records' widths and find the columns' types, both in one pass."""
     types = {name: _KNOWN_TYPES.get(name) for name, kind in text.dtypes if kind == "string"}
     unknown = [name for name, kind in types.items() if kind is None] if infer_types else []
-    n_surplus, *inferred = text.agg(
-        F.count_if(csv.HAS_SURPLUS), *[inferred_type(column(name)) for name in unknown]
+    required = {name: kind for name, kind in types.items() if kind not in (None, "string")}
+    malformed = [
+        F.when(F.count(column(name)) > F.count(column(name).try_cast(kind)), f"{name} ({kind})")
+        for name, kind in required.items()
+    ]
+    n_surplus, mistyped, *inferred = text.agg(
+        F.count_if(csv.HAS_SURPLUS),
+        F.concat_ws(", ", *malformed),
+        *[inferred_type(column(name)) for name in unknown],
     ).first()
     _refuse_surplus(n_surplus, path)
+    if mistyped:
+        raise ValueError(f"Some values in {path} are not of their column's type: {mistyped}")
     # A column without any value is numeric, so that an unused label or feature is filled with 0.
     types |= {name: "bigint" if kind == "empty" else kind for name, kind in zip(unknown, inferred)}
-    return text.withColumns({name: column(name).cast(kind) for name, kind in types.items() if kind})
+    # Spark may move a cast to before the header rows are dropped, so it must not fail on them.
+    casts = {name: column(name).try_cast(kind) for name, kind in types.items() if kind}
+    return text.withColumns(casts)

@@ -166,6 +166,13 @@ def test_numbers_and_booleans_are_inferred_but_log_text_is_not(spark, tmp_path):
     assert [row[2:6] for row in rows_of(table)] == [("8", None, 0.5, False), ("007", 12, 1.0, True)]
 
 
+def test_typed_columns_can_be_filtered_and_must_have_their_type(spark, tmp_path):
+    table = read_input(spark, write_files(tmp_path / "a", log="row_id,size\n1,5\n2,6\n"))
+    assert table.where("size > 5 AND row_id > 0").collect() == [(2, 6)]
+    with pytest.raises(ValueError, match=r"row_id \(bigint\)"):
+        read_input(spark, write_files(tmp_path / "b", log="row_id\nseven\n"))
+
+
 def test_parquet_without_row_ids_is_numbered_too(spark, tmp_path):
     spark.range(1, 101, numPartitions=3).write.parquet(str(tmp_path / "table"))
     assert rows_of(read_input(spark, str(tmp_path / "table"))) == [(n, n) for n in range(1, 101)]
