@@ -39,7 +39,7 @@ def anomaly_scores(table: DataFrame, candidates: Sequence[str] = MODEL_FEATURES)
         counts[row.column_name][row.bin] = row["count"]
 
     def surprise(name: str) -> Column:
-        fullest = max(counts[name].values(), default=1)
+        fullest = max([1, *counts[name].values()])
         by_bin = [math.log(fullest / max(counts[name].get(i, 1), 1)) for i in range(binning.bins)]
         return F.get(F.lit(by_bin), binning.bin_of(name))
 

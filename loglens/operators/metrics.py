@@ -162,6 +162,13 @@ def evaluate_thresholds(
     )
 
 
+def evaluate_counts(
+    counts: DataFrame, keys: Sequence[str], threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """`evaluate` for a table that already has the form of `score_counts`."""
+    return evaluate_thresholds(_thresholds(counts, keys), keys, threshold)
+
+
 def evaluate(
     scores: DataFrame, keys: Sequence[str] = RUN, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
@@ -170,7 +177,7 @@ def evaluate(
     Areas are null without both classes. `separation` is the distance of `roc_auc` from one half,
     worked out in whole numbers so that mirror-image rankings tie exactly.
     """
-    return evaluate_thresholds(_thresholds(score_counts(scores, keys), keys), keys, threshold)
+    return evaluate_counts(score_counts(scores, keys), keys, threshold)
 
 
 def curve_points(scores: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
