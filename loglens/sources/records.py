@@ -143,14 +143,14 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> CsvFiles:
         *file_position(),
     )
     place = F.when(_is_filled(line), F.struct(BLOCK, OFFSET))
-    surveyed = materialize(
+    per_file = materialize(
         lines.groupBy(FILE).agg(
             _record(F.min_by(line, place)).alias("header"),
             # With a set among the aggregates Spark hashes the lines; otherwise it would sort them.
             F.array_max(F.collect_set("from_outside")).alias("unclosed"),
         )
     )
-    if not surveyed.where("unclosed").isEmpty():
+    if not per_file.where("unclosed").isEmpty():
         return _joined_lines(lines)
     records = text.where(_is_filled(line)).select(_record(line), *file_position())
-    return CsvFiles(records, surveyed.where(F.col("header").isNotNull()))
+    return CsvFiles(records, per_file.where(F.col("header").isNotNull()))
