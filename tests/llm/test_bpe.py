@@ -58,7 +58,7 @@ def test_options_that_would_change_the_ids_are_refused(tmp_path):
         load_vocabulary(str(tmp_path / "tokenizer.json"))
 
 
-@settings(deadline=None, max_examples=150)
+@settings(max_examples=150)
 @given(st.lists(st.text() | st.text("ast'lr \n\t1.é́\x1c\x85Σ"), max_size=6))
 def test_any_texts_get_the_ids_of_the_library(tokenizers, texts):
     assert_same_ids(texts, *tokenizers)

@@ -21,7 +21,6 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, prose
 few_words = st.lists(st.sampled_from("a b B ç".split()), max_size=30).map(" ".join)
 
 
-@settings(deadline=None)
 @given(few_words, few_words)
 def test_the_exact_similarity_follows_its_definition(left, right):
     x, y = corpus.shingle_counts(left, 2), corpus.shingle_counts(right, 2)
@@ -29,7 +28,7 @@ def test_the_exact_similarity_follows_its_definition(left, right):
     assert found == pytest.approx(corpus.probability_jaccard(x, y))
 
 
-@settings(deadline=None, max_examples=500)
+@settings(max_examples=500)
 @given(few_words, few_words, few_words, st.integers(1, 3))
 def test_followers_at_the_threshold_have_the_differences_that_they_need(leader, left, right, size):
     shingles = Shingles.of(pa.array([leader, left, right]), size)

@@ -16,7 +16,7 @@ from tests import support
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, prose, without_repeats
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(
     st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=60).map(bytes), st.integers(1, 25)
 )
