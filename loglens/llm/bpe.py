@@ -5,7 +5,7 @@ occurrence index of `pair_index`. Token ids are held as training loaders read th
 value of little-endian unsigned 32-bit integers per text.
 """
 
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.pair_index import merge_words
-from loglens.llm.ragged import Ragged, block_slices, byte_lengths, map_blocks
-from loglens.llm.tables import text_of
+from loglens.llm.ragged import Ragged, block_slices, byte_lengths, in_blocks
+from loglens.llm.tables import evaluated_once, text_of
 from loglens.llm.vocabulary import Vocabulary, WordSplitter
 from loglens.schema import column
 
 ID_TYPE = np.dtype("<u4")
 
 # The most text that shares one index. More repeats fewer words, and takes more memory.
-INDEXED_BYTES = 20 << 20
+INDEXED_BYTES = 6 << 20
 
 # No UTF-8 text holds this byte, so it tells a special token from a word of the same spelling.
 _SPECIAL_MARK = b"\xff"
@@ -95,9 +95,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -
     empty text has no tokens.
     """
 
+    @evaluated_once
     @F.arrow_udf("binary")
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        return map_blocks(partial(encode_block, vocabulary=vocabulary), texts, INDEXED_BYTES)
+    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (encode_block(texts, vocabulary) for texts in in_blocks(batches, INDEXED_BYTES))
 
     encoded = docs.withColumn("token_ids", encode_texts(text_of(text_column)))
     return encoded.withColumn("n_tokens", token_count(F.col("token_ids")))
@@ -112,7 +113,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_
     token_bytes = vocabulary.token_bytes
 
     @F.arrow_udf("string")
-    def decode_ids(packed_ids: pa.Array) -> pa.Array:
-        return map_blocks(partial(decode_block, token_bytes=token_bytes), packed_ids)
+    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (decode_block(packed_ids, token_bytes) for packed_ids in in_blocks(batches))
 
     return encoded.withColumn("decoded", decode_ids(column(ids_column)))

@@ -76,22 +76,18 @@ def cut_pieces(encoded: DataFrame, end_id: int, capacity: int = SEQUENCE_TOKENS)
     Other columns repeat on every piece, so drop the text first.
     """
     end, size = np.array(end_id, ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
-
-    @F.arrow_udf("array<binary>")
-    def cut(packed_ids: pa.Array) -> pa.Array:
-        ended = ((ids.as_py() or b"") + end for ids in packed_ids)
-        rows = [[ids[at : at + size] for at in range(0, len(ids), size)] for ids in ended]
-        return pa.array(rows, pa.list_(pa.binary()))
-
-    number, ids = unused_name(encoded, "number"), unused_name(encoded, "ids")
-    pieces = encoded.select("*", F.posexplode_outer(cut("token_ids")).alias(number, ids))
+    ended = F.concat(F.coalesce("token_ids", F.lit(b"")), F.lit(end))
+    number, first = unused_name(encoded, "number"), unused_name(encoded, "first_byte")
+    cuts = F.posexplode_outer(F.sequence(F.lit(1), F.length("token_ids"), F.lit(size)))
+    ids = F.substring("token_ids", F.col(first), size)
     fields = {
         "piece": F.col(number),
         "start": F.col(number).cast("long") * capacity,
-        "length": token_count(F.col(ids)),
-        "token_ids": F.col(ids),
+        "length": token_count(ids),
+        "token_ids": ids,
     }
-    return pieces.withColumns(fields).drop(number, ids)
+    pieces = encoded.withColumn("token_ids", ended).select("*", cuts.alias(number, first))
+    return pieces.withColumns(fields).drop(number, first)
 
 
 def pack(

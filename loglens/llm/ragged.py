@@ -1,6 +1,6 @@
 """Many sequences in one flat array, so that a task handles a block of texts without a row loop."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -117,6 +117,21 @@ def map_blocks(
     return pa.concat_arrays([function(column[block]) for block in blocks])
 
 
+def releasing_memory[Batch](batches: Iterable[Batch]) -> Iterator[Batch]:
+    """Pass batches on, and after each give back what the allocators would keep for the worker."""
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
+def in_blocks(batches: Iterable[pa.Array], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
+    """A column's batches cut into blocks, for results too large to hold a batch of them."""
+    for batch in releasing_memory(batches):
+        yield from (batch[block] for block in block_slices(byte_lengths(batch), block_bytes))
+
+
 def struct_of(**fields) -> pa.StructArray:
     """A column of records with these fields."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -23,7 +23,15 @@ from pyspark.sql import functions as F
 
 from loglens.llm.bwt import MAX_BLOCK_BYTES, repeated_windows
 from loglens.llm.hashing import rolling_hashes, sliding_minima
-from loglens.llm.ragged import Ragged, block_slices, byte_lengths, ranges, run_starts, struct_of
+from loglens.llm.ragged import (
+    Ragged,
+    block_slices,
+    byte_lengths,
+    ranges,
+    releasing_memory,
+    run_starts,
+    struct_of,
+)
 from loglens.llm.tables import (
     content_key,
     evaluated_once,
@@ -65,7 +73,7 @@ def _anchor_runs(data: np.ndarray, window: int, gram: int) -> tuple[np.ndarray,
 def _cut_segments(
     batches: Iterator[pa.RecordBatch], window: int, gram: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in releasing_memory(batches):
         texts = Ragged.of_bytes(batch["data"])
         if len(texts.values) < window:
             continue
@@ -106,7 +114,7 @@ def _candidate_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
 
 
 def _slice_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in releasing_memory(batches):
         for block in block_slices(byte_lengths(batch["data"])):
             texts, wanted = Ragged.of_bytes(batch["data"][block]), batch["wanted"][block]
             segments = pa.RecordBatch.from_struct_array(wanted.flatten())
@@ -139,7 +147,7 @@ def _distinct_segments(candidates: DataFrame, texts: DataFrame, max_group_bytes:
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regroup segments that arrive sorted by anchor into blocks that split no anchor's group."""
     unfinished = None
-    for batch in batches:
+    for batch in releasing_memory(batches):
         if unfinished is not None:
             batch = pa.concat_batches([unfinished, batch])
         groups = np.append(run_starts(batch["anchor"].to_numpy()), len(batch))
