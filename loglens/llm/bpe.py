@@ -21,7 +21,7 @@ from loglens.schema import column
 ID_TYPE = np.dtype("<u4")
 
 # The most text that shares one index. More repeats fewer words, and takes more memory.
-INDEXED_BYTES = 6 << 20
+INDEXED_BYTES = 12 << 20
 
 # No UTF-8 text holds this byte, so it tells a special token from a word of the same spelling.
 _SPECIAL_MARK = b"\xff"

@@ -96,7 +96,8 @@ class WordSplitter:
         self._lowercases = set_up == (_LOWERCASING, _SPACELESS_SPLIT)
         self._word = None
         if self._lowercases or set_up == ([], _BYTE_LEVEL_SPLIT):
-            pattern = _SPACELESS_PATTERN if self._lowercases else _BYTE_LEVEL_PATTERN
+            # Matching the space that is dropped spares a failed attempt before every word.
+            pattern = f" ?({_SPACELESS_PATTERN})" if self._lowercases else _BYTE_LEVEL_PATTERN
             for members in (r"\s", r"\p{L}", r"\p{N}"):
                 pattern = pattern.replace(members, _settled_class(members))
             self._word = re.compile(pattern)
