@@ -1,4 +1,4 @@
-"""Connected components of a large graph, in a logarithmic number of rounds.
+"""Connected components of a large graph, in a logarithmic number of passes.
 
 This is the alternating large-star and small-star method of Kiveris and others, "Connected
 components in MapReduce and beyond" (2014). Each step is a partial minimum and a join that Spark

@@ -8,7 +8,7 @@ No task can index a corpus, so equal windows of `min_length` bytes are first bro
 3. Identical segments become one with a number of copies, which defuses any group of copies.
 4. Blocks of whole anchor groups are indexed by `bwt`, which decides what is repeated.
 5. A group too large for a block, such as the edges of a passage that many documents quote, goes
-   through these steps again with longer grams. In the last round the gram is the window itself,
+   through these steps again with longer grams. In the last pass the gram is the window itself,
    so a group is one distinct segment. Nothing is capped or dropped.
 """
 
