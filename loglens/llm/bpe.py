@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.pair_index import merge_words
-from loglens.llm.ragged import Ragged, block_slices, byte_lengths, in_blocks
-from loglens.llm.tables import evaluated_once, text_of
+from loglens.llm.ragged import Ragged, block_slices, byte_lengths, in_blocks, struct_of
+from loglens.llm.tables import evaluated_once, text_of, with_fields
 from loglens.llm.vocabulary import Vocabulary, WordSplitter
 from loglens.schema import column
 
@@ -117,3 +117,19 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_
         return (decode_block(packed_ids, token_bytes) for packed_ids in in_blocks(batches))
 
     return encoded.withColumn("decoded", decode_ids(column(ids_column)))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+    """`encode` followed by `decode`, in one Python worker per task instead of two."""
+
+    @evaluated_once
+    @F.arrow_udf("token_ids binary, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in in_blocks(batches, INDEXED_BYTES):
+            ids = encode_block(texts, vocabulary)
+            for part in block_slices(byte_lengths(ids)):
+                decoded = decode_block(ids[part], vocabulary.token_bytes)
+                yield struct_of(token_ids=ids[part], decoded=decoded)
+
+    both = with_fields(docs, there_and_back(text_of(text_column)))
+    return both.withColumn("n_tokens", token_count(F.col("token_ids")))
