@@ -22,7 +22,7 @@ from loglens.llm.hashing import Words, gram_hashes, is_visible
 from loglens.llm.licence_texts import CLOSINGS, LOOK_ALIKES, OPENINGS, TEMPLATES
 from loglens.llm.ragged import Ragged, map_blocks, run_starts
 from loglens.llm.softmax import SparseLogistic, fit_sparse_logistic, softmax
-from loglens.llm.tables import text_of
+from loglens.llm.tables import hash_sample, text_of
 
 UNKNOWN = "unknown"
 BACKGROUND_PARAGRAPHS = 1000
@@ -141,7 +141,7 @@ def sample_background(
     text = text_of(text_column)
     middle = (F.length(text) / 2).cast("int")
     passage = F.substring(text, middle, _BACKGROUND_CHARS).alias("passage")
-    chosen = docs.select(passage).orderBy(F.xxhash64("passage")).limit(size)
+    chosen = hash_sample(docs.select(passage), "passage", size)
     return [row.passage for row in chosen.collect()]
 
 

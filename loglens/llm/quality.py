@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm.boosting import BoostingSettings, Forest, constant_forest, fit_forest
 from loglens.llm.ragged import Ragged, map_blocks, struct_of
-from loglens.llm.tables import evaluated_once, text_of, with_fields
+from loglens.llm.tables import evaluated_once, hash_sample, text_of, with_fields
 from loglens.llm.text_statistics import count_statistics
 from loglens.schema import column
 
@@ -78,16 +78,15 @@ def fit_quality_model(
         return map_blocks(_training_rows, texts)
 
     texts = docs.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
-    chosen = (
+    labelled = (
         labels.select(column(id_column), column(label_column).cast("int"))
         .toDF("id", "label")
         .where(F.col("label").isin(0, 1))
         .groupBy("id")
         .agg(F.min("label").alias("label"))
         .join(texts.select("id"), "id", "left_semi")
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(max_training_rows)
     )
+    chosen = hash_sample(labelled, "id", max_training_rows)
     sample = (
         with_fields(texts.join(F.broadcast(chosen), "id"), evaluated_once(measure)("text"))
         .where(F.col("n_words") >= MIN_WORDS)

@@ -68,6 +68,16 @@ def summary_by(table: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return grouped.agg(F.first(key).alias(key), *aggregates).drop("grouping_key")
 
 
+def hash_sample(table: DataFrame, key: str, size: int) -> DataFrame:
+    """Up to `size` distinct rows, those whose key has the lowest hashes.
+
+    A sort with a limit alone would gather `size` rows from every partition, so most go beforehand.
+    """
+    share = min(1.0, 2 * size / max(table.count(), 1))
+    draw = F.xxhash64(key)
+    return table.where(draw / 2.0**64 + 0.5 <= share).distinct().orderBy(draw, key).limit(size)
+
+
 def unused_name(table: DataFrame, name: str) -> str:
     """A name for a working column that clashes with none of the table's."""
     taken = {existing.lower() for existing in table.columns}
