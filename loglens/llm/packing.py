@@ -3,12 +3,14 @@
 A hash deals the pieces into lanes of even size, whatever their source or content. Each lane streams
 through a packer of its own that keeps a fixed number of sequences open. Within a lane the pieces
 come in waves, each from long to short, so that short pieces fill the gaps that long ones leave.
-The order depends only on the rows, so a retried task packs them the same way.
+A task works through its lanes one after another, so the shuffle is no wider than the session's.
+The order depends only on the rows, so a retried task, or another cluster, packs them the same way.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from loglens.llm.bpe import ID_TYPE, token_count
 from loglens.llm.ragged import struct_of
 from loglens.llm.tables import unused_name, with_fields
+from loglens.operators.skew import shuffle_partitions
 from loglens.schema import column
 
 SEQUENCE_TOKENS = 2048
@@ -110,10 +113,11 @@ def pack(
 
     @F.arrow_udf("sequence_id long, offset long")
     def best_fit(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        packers = defaultdict(lambda: BestFitPacker(capacity, open_bins))
+        # Rows come lane by lane, so only the latest lane's packer is still needed.
+        packer_of = lru_cache(maxsize=1)(lambda lane: BestFitPacker(capacity, open_bins))
         for lane_numbers, lengths in batches:
             rows = zip(lane_numbers.to_pylist(), lengths.to_pylist())
-            places = [packers[lane].place(length) for lane, length in rows]
+            places = [packer_of(lane).place(length) for lane, length in rows]
             bins, offsets = np.array(places, np.int64).reshape(-1, 2).T
             yield struct_of(sequence_id=bins * lanes + lane_numbers.to_numpy(), offset=offsets)
 
@@ -121,7 +125,9 @@ def pack(
     length = F.coalesce(F.col("length").cast("long"), F.lit(0))
     lane = F.pmod(F.xxhash64(*keys, length), F.lit(lanes)).cast("int")
     wave = F.pmod(F.xxhash64(F.lit("wave"), *keys, length), F.lit(waves))
-    queued = pieces.repartitionById(lanes, lane).sortWithinPartitions(wave, length.desc(), *keys)
+    tasks = min(lanes, shuffle_partitions(pieces.sparkSession))
+    dealt = pieces.repartitionById(tasks, lane % tasks)
+    queued = dealt.sortWithinPartitions(lane, wave, length.desc(), *keys)
     # The packer has state, so the optimiser must neither repeat it nor move filters below it.
     return with_fields(queued, best_fit.asNondeterministic()(lane, length))
 

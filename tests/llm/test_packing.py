@@ -90,3 +90,22 @@ def test_many_lanes_pack_tightly_and_alike_under_any_partitioning(spark):
 def test_the_sample_corpus_needs_hardly_more_sequences_than_its_tokens_fill(spark, data_dir):
     fills = sequence_fills(queries.packed_pieces(spark, data_dir).collect())
     assert len(fills) <= math.ceil(sum(fills) / packing.SEQUENCE_TOKENS) + 1
+
+
+def test_lanes_share_tasks_without_changing_any_place(spark):
+    pieces = spark.range(600).selectExpr("id AS doc_id", "0 AS piece", "id * 37 % 90 + 1 AS length")
+
+    def places(n_tasks):
+        chosen = {
+            "spark.sql.shuffle.partitions": str(n_tasks),
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+        }
+        with settings(spark, chosen):
+            packed = packing.pack(pieces, capacity=100, open_bins=25)
+            rows = packed.selectExpr("*", "spark_partition_id() AS task").collect()
+        assert len({row.task for row in rows}) == n_tasks
+        return {row.doc_id: (row.sequence_id, row.offset) for row in rows}
+
+    one_lane_each = places(6)
+    assert len(set(one_lane_each.values())) == 600
+    assert places(1) == places(4) == one_lane_each
