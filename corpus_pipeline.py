@@ -13,8 +13,8 @@ from loglens.llm.queries import packed_documents
 from loglens.llm.tables import stored, stored_outcome
 from loglens.sources.tables import read_table
 
-# A shared passage of over fifty words should go, and so many words take at least about this much.
-MIN_PASSAGE_BYTES = 250
+# A shared passage of over fifty words should go. It is this long if they average three letters.
+MIN_PASSAGE_BYTES = 200
 
 
 def _wrapped(docs: DataFrame, *names: str) -> DataFrame:
