@@ -33,10 +33,9 @@ def prose(seed, n_words, line_words=12):
     """Made-up words in lines that end like sentences; other seeds share no five words in a row."""
     rng = random.Random(seed)
     syllables = "ka lo mi nu re sé ta vo wi zü".split()
+    stop_words = ["the", "of", "and"]
     words = [
-        "".join(
-            rng.choices(syllables, k=rng.randint(2, 4))
-        ) if at % 3 else rng.choice(["the", "of", "and"])
+        "".join(rng.choices(syllables, k=rng.randint(2, 4))) if at % 3 else rng.choice(stop_words)
         for at in range(n_words)
     ]
     lines = (words[at : at + line_words] for at in range(0, n_words, line_words))

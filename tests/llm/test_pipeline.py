@@ -30,9 +30,8 @@ def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
     documents(spark, TEXTS).write.parquet(str(path / "documents.parquet"))
     labels = [(n, int(n < len(CLEAN))) for n in range(5, 39)]
-    spark.createDataFrame(
-        labels, "doc_id long, quality int"
-    ).write.parquet(str(path / "labels.parquet"))
+    labelled = spark.createDataFrame(labels, "doc_id long, quality int")
+    labelled.write.parquet(str(path / "labels.parquet"))
     return str(path)
 
 
@@ -64,6 +63,13 @@ def test_documents_that_lose_all_their_text_go_but_those_without_any_stay(spark,
         assert sorted(stage(spark, docs, folder).collect()) == docs.take(3)
 
 
+def test_a_shared_passage_of_fifty_one_short_words_goes_but_a_shared_sentence_stays(spark, folder):
+    passage, sentence = " ".join(f"w{n:02}" for n in range(51)), prose("saying", 12)
+    texts = [f"{n}{passage}{n} {sentence}{n}" for n in range(2)]
+    cut = corpus_pipeline.remove_repeated_passages(spark, documents(spark, texts), folder)
+    assert [row.text for row in sorted(cut.collect())] == [t.replace(passage, "") for t in texts]
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_takes_an_empty_table(spark, folder, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, documents(spark, []), folder).collect() == []
