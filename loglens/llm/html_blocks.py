@@ -32,6 +32,7 @@ _ENDS_OPEN = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -103,6 +104,7 @@ class _Segmenter(HTMLParser):
         self._link: Element | None = None
         self._parts: list[str] = []
         self._link_chars = 0
+        self._closed_since_text: list[Element] = []
         self._after_break = False
         self._least_depth = 0
 
@@ -114,6 +116,8 @@ class _Segmenter(HTMLParser):
             tag = self._open_blocks[-1] if self._open_blocks else "body"
             self.page.blocks.append(Block(text, link_share, tag, self._least_depth))
             self._parts, self._link_chars, self._least_depth = [], 0, len(self._open_blocks)
+            while self._closed_since_text:
+                self._closed_since_text.pop().stop = len(self.page.blocks)
 
     def _close_innermost(self) -> str:
         element = self._open.pop()
@@ -123,6 +127,9 @@ class _Segmenter(HTMLParser):
             self._open_blocks.pop()
             self._least_depth = min(self._least_depth, len(self._open_blocks))
         element.stop = len(self.page.blocks)
+        if self._parts:
+            # It encloses the unfinished block too, unless more text follows in that block.
+            self._closed_since_text.append(element)
         self._open_tags[element.tag] -= 1
         if element is self._silenced_by:
             self._silenced_by = None
@@ -172,6 +179,7 @@ class _Segmenter(HTMLParser):
             return
         if not data.isspace():
             self._after_break = False
+            self._closed_since_text.clear()
             if self._link:
                 self._link_chars += sum(map(len, data.split()))
         elif not self._parts:
@@ -183,6 +191,10 @@ class _Segmenter(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def close(self):
+        # Browsers drop a tag or comment that never ends. The base class would keep it as text, and
+        # search the rest of the page again for each `<` in it, which takes quadratic time.
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_block()
         while self._open:

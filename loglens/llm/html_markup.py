@@ -39,16 +39,28 @@ def _name_words(element: Element) -> set[str]:
     return set(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))))
 
 
+def _story(page: Page, chars: list[int]) -> Element | None:
+    """The longest article, by the running totals `chars`, if the page's headlines are all in it."""
+    articles = filter(is_article, page.elements)
+    longest = max(articles, key=lambda each: chars[each.stop] - chars[each.first], default=None)
+    headlines = [place for place, block in enumerate(page.blocks) if block.tag == "h1"]
+    if longest and headlines and longest.first <= headlines[0] and headlines[-1] < longest.stop:
+        return longest
+    return None
+
+
 def without_furniture(page: Page) -> Page:
     """Drop what is marked as menu, advert, comment and the like.
 
     An article's own header stays, and so does a wrapper, such as a form, around most of the page.
+    Around the story, a name such as `comments-open` or `sidebar-left` only describes the layout.
     """
     chars = [0, *accumulate(len(block.text) for block in page.blocks)]
     links = [0, *accumulate(block.link_share > 0 for block in page.blocks)]
     in_content = page.nesting(e for e in page.elements if is_article(e) or is_main(e))
     openings = {e.first for e in page.elements if e.tag == "h1" or is_main(e)}
     landmarks = [0, *accumulate(place in openings for place in range(len(page.blocks)))]
+    story = _story(page, chars)
 
     def is_furniture(element: Element) -> bool:
         def inside(totals: list[int]) -> int:
@@ -57,6 +69,8 @@ def without_furniture(page: Page) -> Page:
         words, role = _name_words(element), element.attributes.get("role")
         if element.tag in ("html", "body", "main"):
             return False
+        if story and element.first <= story.first and story.stop <= element.stop:
+            words = set()
         if element.tag in FURNITURE_TAGS or role in FURNITURE_ROLES or words & FURNITURE_WORDS:
             return not (inside(landmarks) and 2 * inside(chars) > chars[-1])
         if element.tag == "header" or "header" in words:

@@ -183,7 +183,8 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     """Add each page's `text` and its `n_chars`, replacing input columns of those names.
 
     White space inside a block becomes one space. Every row is read whole and for itself, repeated
-    or not. A page that is null, empty or without content gives the empty text.
+    or not. A page that is null, empty or without content gives the empty text. A tag or comment
+    that never ends takes the rest of its page with it, as in a browser.
     """
 
     @F.arrow_udf("string")

@@ -108,6 +108,31 @@ def test_very_long_and_very_deep_pages_are_read_whole():
     assert main_text(f"<article>a&#{'9' * 5000};b&#00000000065;") == "a�bA"
 
 
+@pytest.mark.parametrize("opening", ["<a ", "</a ", "<!--", "<?"])
+def test_markup_that_never_ends_is_dropped_however_long(opening):
+    assert main_text(f"<article><p>{FIRST}{opening * 30_000}") == FIRST
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<article class="post comments-open">{}</article>',
+        '<div class="content sidebar-left"><article>{}</article></div>',
+    ],
+)
+def test_a_layout_name_does_not_cost_a_story_that_is_shorter_than_its_comments(layout):
+    comments = f"<p>{SECOND}</p>" * 5
+    page = layout.format(f"<h1>Title</h1><p>{FIRST}</p>") + f'<div id="comments">{comments}</div>'
+    assert main_text(page) == f"Title\n{FIRST}"
+
+
+def test_an_inline_mark_counts_only_if_it_covers_its_whole_block():
+    advert = '<p> <span class="ad"><b>Buy now</b></span> </p>'
+    mentions = '<p><i class="ad">Sale</i> it said</p><p>It said <i class="ad">Sale</i></p>'
+    page = f"<article><p>{FIRST}</p>{advert}{mentions}</article>"
+    assert main_text(page) == f"{FIRST}\nSale it said\nIt said Sale"
+
+
 def test_raw_payloads_need_not_be_valid_utf_8(spark):
     pages = spark.createDataFrame([(b"<article>caf\xe9</article>",)], "payload binary")
     assert extract_main_text(pages, "payload").first().text == "caf\ufffd"
