@@ -149,11 +149,16 @@ class TrainingStatistics:
                 f"{self.negatives} with label 0 and {self.positives} with label 1"
             )
 
-    def balanced_weight(self) -> Column:
-        """The row weight that gives each class the same total and has the mean 1."""
+    @property
+    def class_weights(self) -> tuple[float, float]:
+        """The `balanced_weight` of a row with label 0, and of one with label 1."""
         sizes = (self.negatives, self.positives)
         n_classes = sum(size > 0 for size in sizes)
-        harmless, attack = (self.n_rows / (n_classes * size) if size else 0.0 for size in sizes)
+        return tuple(self.n_rows / (n_classes * size) if size else 0.0 for size in sizes)
+
+    def balanced_weight(self) -> Column:
+        """The row weight that gives each class the same total and has the mean 1."""
+        harmless, attack = self.class_weights
         return F.when(F.col("label") == 1, attack).otherwise(harmless)
 
 

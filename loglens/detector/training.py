@@ -1,24 +1,29 @@
-"""Fitting, saving and loading L2-regularised logistic regressions with MLlib."""
+"""Fitting, saving and loading L2-regularised logistic regressions as MLlib pipelines."""
 
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseVector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.detector import blocks, newton
 from loglens.detector.examples import Examples, feature_value
 from loglens.detector.scaling import Scale, TrainingStatistics
 from loglens.detector.scoring import Detector, Term
+from loglens.functions.numbers import sigmoid
+from loglens.schema import column
 from loglens.sources import files
+from loglens.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -30,8 +35,8 @@ MAX_ITERATIONS = 1000
 STANDARDIZED_TOLERANCE = 1e-6
 UNSCALED_TOLERANCE = 1e-12
 
-# Every iteration is a job, and a task with fewer rows takes longer to launch than to run.
-MIN_ROWS_PER_TASK = 200_000
+# Every iteration is a job, and a task with far fewer rows takes longer to launch than to run.
+ROWS_PER_TASK = 200_000
 
 
 class FeatureScaler(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
@@ -74,6 +79,39 @@ class FeatureScaler(Transformer, HasInputCols, DefaultParamsReadable, DefaultPar
         return dataset.withColumns(scaled).withColumn("features", vector).drop(*scaled)
 
 
+class LogisticClassifier(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Pipeline stage that applies known coefficients, adding the columns of MLlib's model."""
+
+    weights = Param(Params._dummy(), "weights", "one per feature", TypeConverters.toListFloat)
+    offset = Param(Params._dummy(), "offset", "log odds at zero", TypeConverters.toFloat)
+
+    def __init__(self, weights: Sequence[float] = (), offset: float = 0.0):
+        super().__init__()
+        self._set(weights=list(weights), offset=offset)
+
+    @property
+    def coefficients(self) -> DenseVector:
+        """The weight of each entry of `features`."""
+        return DenseVector(self.getOrDefault(self.weights))
+
+    @property
+    def intercept(self) -> float:
+        """The log odds of a row whose `features` are all 0."""
+        return self.getOrDefault(self.offset)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        weights = F.lit(self.getOrDefault(self.weights))
+        terms = F.zip_with(vector_to_array(F.col("features")), weights, lambda x, w: x * w)
+        log_odds = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
+        return dataset.withColumns(
+            {
+                "rawPrediction": array_to_vector(F.array(-log_odds, log_odds)),
+                "probability": array_to_vector(F.array(sigmoid(-log_odds), sigmoid(log_odds))),
+                "prediction": (log_odds > 0).cast("double"),
+            }
+        )
+
+
 @dataclass(frozen=True)
 class Fit:
     """A fitted pipeline of scaler and classifier, and how the fit went."""
@@ -88,6 +126,13 @@ class Fit:
         return as_detector(self.model)
 
 
+def _in_even_tasks(examples: Examples, n_rows: int) -> DataFrame:
+    """The labels and features, about `ROWS_PER_TASK` to a partition however they are stored."""
+    rows = examples.rows.select("label", *map(column, examples.features))
+    n_tasks = math.ceil(n_rows / ROWS_PER_TASK)
+    return rows.repartition(n_tasks) if n_tasks > 1 else rows.coalesce(1)
+
+
 def fit_logistic(
     examples: Examples,
     c: float = DEFAULT_C,
@@ -110,11 +155,8 @@ def fit_logistic(
     else:
         scaler = FeatureScaler(dict.fromkeys(examples.features, Scale()))
     weight = statistics.balanced_weight() if balanced else F.lit(1.0)
-    training_rows = (
-        scaler.transform(examples.rows)
-        .select("label", "features", weight.alias("weight"))
-        .coalesce(math.ceil(statistics.n_rows / MIN_ROWS_PER_TASK))
-    )
+    scaled = scaler.transform(_in_even_tasks(examples, statistics.n_rows))
+    training_rows = scaled.select("label", "features", weight.alias("weight"))
     # MLlib averages the loss over the weights, which add up to the number of rows either way.
     classifier = LogisticRegression(
         regParam=1 / (c * statistics.n_rows),
@@ -126,14 +168,59 @@ def fit_logistic(
     ).fit(training_rows)
 
     converged = classifier.summary.totalIterations < max_iterations
+    return _finished([scaler, classifier], statistics.n_rows, converged, max_iterations)
+
+
+def _finished(stages: list[Transformer], n_rows: int, converged: bool, max_iterations: int) -> Fit:
     if not converged:
         logger.warning("The fit did not converge within %d iterations", max_iterations)
-    return Fit(PipelineModel([scaler, classifier]), statistics.n_rows, converged)
+    return Fit(PipelineModel(stages), n_rows, converged)
+
+
+def fit_together(
+    examples: Examples,
+    tasks: Sequence[tuple[Collection[int], float]],
+    max_iterations: int = MAX_ITERATIONS,
+) -> list[Fit]:
+    """Fit one baseline detector per pair of a set of folds and a `c`, in passes that all share.
+
+    The objective is that of `fit_logistic`, and each fit draws on the rows of its own folds alone.
+    """
+
+    def problem(own: TrainingStatistics, folds: Collection[int], c: float) -> newton.Problem:
+        own.require_rows_per_class(1)
+        means, scales = np.array(list(own.scales.values())).T
+        return newton.Problem(tuple(folds), means, scales, c * np.array(own.class_weights))
+
+    def fit(own: TrainingStatistics, descent: newton.Descent) -> Fit:
+        *weights, intercept = descent.point.tolist()
+        stages = [FeatureScaler(own.scales), LogisticClassifier(weights, intercept)]
+        return _finished(stages, own.n_rows, descent.converged, max_iterations)
+
+    if any(c <= 0 for _, c in tasks):
+        raise ValueError("Every c must be positive")
+    with scratch_scope(examples.rows.sparkSession):
+        packed = blocks.pack(examples)
+        by_fold = blocks.moments_by_fold(packed, len(examples.features))
+        statistics = [
+            TrainingStatistics.of_parts(examples.features, (by_fold.get(n, {}) for n in folds))
+            for folds, _ in tasks
+        ]
+        problems = [problem(own, *task) for own, task in zip(statistics, tasks)]
+        return list(map(fit, statistics, newton.minimise(packed, problems, max_iterations)))
+
+
+def exceeds_one_task(examples: Examples) -> bool:
+    """Whether the examples are so many that passes over them, not jobs, set the time of a fit."""
+    return examples.rows.count() > ROWS_PER_TASK
 
 
 def fit_baseline(examples: Examples, c: float = DEFAULT_C) -> Fit:
     """The baseline detector: standardised features, and both classes weighing the same."""
-    return fit_logistic(examples, c)
+    if not exceeds_one_task(examples):
+        return fit_logistic(examples, c)
+    in_one_fold = examples.with_rows(examples.rows.withColumn("fold", F.lit(0)))
+    return fit_together(in_one_fold, [([0], c)])[0]
 
 
 def fit_plain(examples: Examples, c: float = DEFAULT_C) -> Fit:
