@@ -1,14 +1,18 @@
 """Fits to more rows than one task should hold: how the work is spread, and that it stays exact."""
 
+import uuid
+from contextlib import contextmanager
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from loglens.detector import newton, training
+from loglens.detector import newton, training, validation
 from loglens.detector.examples import make_examples
-from tests.brute_force import ExactLogistic
+from loglens.operators import splits
+from tests.brute_force import ExactLogistic, average_precision, roc_auc
 
 FEATURES = ["count_per_ip", "hour", "secs_since_prev_event"]
 N_ROWS = 600
@@ -49,14 +53,33 @@ def exact_fit(rows, c=1.0):
     return ExactLogistic(rows[FEATURES].to_numpy(), rows["label"].to_numpy(), c)
 
 
+def exact_scores(trained_on, scored, c=1.0):
+    return exact_fit(trained_on, c).score(scored[FEATURES].to_numpy())
+
+
 def reached(exact, fit):
     return exact.objective([*(term.weight for term in fit.detector.terms), fit.detector.intercept])
 
 
+def in_order(table):
+    return table.toArrow().to_pandas().sort_values("row_id", ignore_index=True)
+
+
 def in_three_folds(examples):
     return examples.with_rows(examples.rows.withColumn("fold", F.col("row_id") % 3))
 
 
+@contextmanager
+def counted_jobs(spark):
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def test_rows_of_one_file_are_dealt_to_even_tasks(examples):
     trained_on = training.fit_logistic(examples).model.stages[-1].summary.predictions
     sizes = trained_on.groupBy(F.spark_partition_id()).count().collect()
@@ -103,3 +126,22 @@ def test_steps_that_overshoot_are_shortened():
         height = np.hypot(1, x)
         descent.advance(np.array([height, x / height, height**-3]))
     assert descent.point == pytest.approx([0], abs=1e-9)
+
+
+def test_more_fits_take_no_more_passes(spark, examples):
+    tasks = [([0, 1], 1.0), ([1, 2], 0.01)]
+    with counted_jobs(spark) as few:
+        validation.fit_each(in_three_folds(examples), tasks)
+    with counted_jobs(spark) as many:
+        validation.fit_each(in_three_folds(examples), tasks * 4)
+    assert len(many) == len(few) > 0
+
+
+def test_shared_passes_tune_as_exact_fits_do(examples, frame, uncached):
+    folds = in_order(splits.with_stratified_folds(examples.rows))["fold"]
+    for row in validation.tune(examples).collect():
+        scores = np.zeros(N_ROWS)
+        for held in (folds == fold for fold in range(5)):
+            scores[held] = exact_scores(frame[~held], frame[held], row.c)
+        assert row.cv_roc_auc == pytest.approx(roc_auc(frame["label"], scores), abs=1e-9)
+        assert row.cv_pr_auc == pytest.approx(average_precision(frame["label"], scores), abs=1e-9)
