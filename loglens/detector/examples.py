@@ -18,6 +18,9 @@ logger = logging.getLogger(__name__)
 
 PROXY_LABEL = "label_proxy"
 
+# Examples compress so well that millions would fit in a row group, which only one task can read.
+ROWS_PER_FILE = 200_000
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -40,7 +43,7 @@ class Examples:
 
     def materialized(self) -> "Examples":
         """The examples computed once, for work that passes over them several times."""
-        return self.with_rows(materialize(self.rows))
+        return self.with_rows(materialize(self.rows, ROWS_PER_FILE))
 
 
 def ensure_label(table: DataFrame, label_column: str | None = None) -> tuple[DataFrame, str]:

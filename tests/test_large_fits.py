@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
+from loglens.detector import examples as examples_module
 from loglens.detector import newton, training, validation
 from loglens.detector.examples import make_examples
 from loglens.operators import splits
@@ -145,3 +146,12 @@ def test_shared_passes_tune_as_exact_fits_do(examples, frame, uncached):
             scores[held] = exact_scores(frame[~held], frame[held], row.c)
         assert row.cv_roc_auc == pytest.approx(roc_auc(frame["label"], scores), abs=1e-9)
         assert row.cv_pr_auc == pytest.approx(average_precision(frame["label"], scores), abs=1e-9)
+
+
+def test_training_spreads_a_large_partition_over_tasks(examples, frame, monkeypatch):
+    monkeypatch.setattr(examples_module, "ROWS_PER_FILE", 100)
+    fit, scored = validation.hold_out_and_cross_validate(examples, 0.25, 5, seed=42)
+    assert len(scored.inputFiles()) == 6
+    exact = exact_fit(frame[in_order(scored)["fold"].notna()])
+    assert fit.n_rows == 450
+    assert reached(exact, fit) == pytest.approx(exact.minimum, rel=1e-10)
