@@ -13,6 +13,7 @@ from loglens.detector import examples as examples_module
 from loglens.detector import newton, training, validation
 from loglens.detector.examples import make_examples
 from loglens.operators import splits
+from loglens.plans import experiments
 from tests.brute_force import ExactLogistic, average_precision, roc_auc
 
 FEATURES = ["count_per_ip", "hour", "secs_since_prev_event"]
@@ -155,3 +156,12 @@ def test_training_spreads_a_large_partition_over_tasks(examples, frame, monkeypa
     exact = exact_fit(frame[in_order(scored)["fold"].notna()])
     assert fit.n_rows == 450
     assert reached(exact, fit) == pytest.approx(exact.minimum, rel=1e-10)
+
+
+def test_every_seed_of_a_large_sweep_is_exact(examples, frame, uncached, tmp_path):
+    for run in experiments.sweep_seeds(examples, str(tmp_path / "runs"), [42, 1337], folds=2):
+        split = splits.with_stratified_split(examples.rows, seed=run.seed)
+        held = in_order(split)["split"] == "test"
+        area = roc_auc(frame["label"][held], exact_scores(frame[~held], frame[held]))
+        assert run.status == "ok"
+        assert run.metrics["roc_auc_test"] == pytest.approx(area, abs=1e-9)
