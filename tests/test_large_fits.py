@@ -165,3 +165,9 @@ def test_every_seed_of_a_large_sweep_is_exact(examples, frame, uncached, tmp_pat
         area = roc_auc(frame["label"][held], exact_scores(frame[~held], frame[held]))
         assert run.status == "ok"
         assert run.metrics["roc_auc_test"] == pytest.approx(area, abs=1e-9)
+
+
+def test_shared_passes_keep_each_fold_out_of_its_own_model(examples, frame, uncached):
+    found = in_order(validation.out_of_fold(examples))
+    for held in (found["fold"] == fold for fold in range(5)):
+        assert np.abs(found["score"][held] - exact_scores(frame[~held], frame[held])).max() < 1e-6
