@@ -179,7 +179,10 @@ def run_seed_sweep(
 ) -> list[SeedResult]:
     """Repeat the training on a saved feature table for several seeds, in a new run folder."""
     with scratch_scope(spark):
-        examples = make_examples(read_input(spark, input_path), label_column).materialized()
+        examples = make_examples(read_input(spark, input_path), label_column)
+        # Each seed writes its own copy with the folds, so a shared one pays off only for several.
+        if len(set(seeds)) > 1:
+            examples = examples.materialized()
         origin = Origin(files.qualified(spark, input_path), label_column)
         return sweep_seeds(examples, output_root, seeds, folds, origin)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loglens.detector import examples as examples_module
 from loglens.detector import newton, training, validation
-from loglens.detector.examples import make_examples
+from loglens.detector.examples import Examples, make_examples
 from loglens.operators import splits
 from loglens.plans import experiments
 from tests.brute_force import ExactLogistic, average_precision, roc_auc
@@ -171,3 +171,12 @@ def test_shared_passes_keep_each_fold_out_of_its_own_model(examples, frame, unca
     found = in_order(validation.out_of_fold(examples))
     for held in (found["fold"] == fold for fold in range(5)):
         assert np.abs(found["score"][held] - exact_scores(frame[~held], frame[held])).max() < 1e-6
+
+
+def test_a_sweep_of_one_seed_copies_its_examples_once(spark, examples, tmp_path, monkeypatch):
+    copies, materialized = [], Examples.materialized
+    monkeypatch.setattr(Examples, "materialized", lambda own: copies.append(1) or materialized(own))
+    features, root = str(tmp_path / "features.parquet"), str(tmp_path / "runs")
+    experiments.run_seed_sweep(spark, features, root, [42], folds=2, label_column="label")
+    (run,) = experiments.run_history(spark, root).collect()
+    assert (run.status, run.n_train, len(copies)) == ("ok", 450, 1)
