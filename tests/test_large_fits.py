@@ -180,3 +180,12 @@ def test_a_sweep_of_one_seed_copies_its_examples_once(spark, examples, tmp_path,
     experiments.run_seed_sweep(spark, features, root, [42], folds=2, label_column="label")
     (run,) = experiments.run_history(spark, root).collect()
     assert (run.status, run.n_train, len(copies)) == ("ok", 450, 1)
+
+
+def test_a_large_saved_table_is_scored_by_its_model(spark, examples, frame, uncached, tmp_path):
+    features, trained = str(tmp_path / "features.parquet"), tmp_path / "trained"
+    experiments.run_training(spark, features, str(trained), "label", folds=2)
+    model = str(trained / experiments.MODEL_FOLDER)
+    found = in_order(experiments.run_scoring(spark, features, str(tmp_path / "scores"), model))
+    split = in_order(splits.with_stratified_split(examples.rows))["split"]
+    assert np.abs(found["score"] - exact_scores(frame[split == "train"], frame)).max() < 1e-6
