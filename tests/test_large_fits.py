@@ -189,3 +189,17 @@ def test_a_large_saved_table_is_scored_by_its_model(spark, examples, frame, unca
     found = in_order(experiments.run_scoring(spark, features, str(tmp_path / "scores"), model))
     split = in_order(splits.with_stratified_split(examples.rows))["split"]
     assert np.abs(found["score"] - exact_scores(frame[split == "train"], frame)).max() < 1e-6
+
+
+def test_a_large_backtest_learns_from_the_past_alone(spark, uncached):
+    # A made-up log of one row a minute. Attacks come from a malformed address, until they stop.
+    row_id = F.col("id")
+    logs = spark.range(0, 400, numPartitions=2).select(
+        row_id.alias("row_id"),
+        F.timestamp_seconds(60 * row_id).alias("timestamp"),
+        F.when(row_id % 4 == 0, "nowhere").otherwise("192.0.2.1").alias("ip"),
+        ((row_id % 4 == 0) & (row_id < 300)).cast("int").alias("is_attack"),
+    )
+    found = in_order(validation.backtest(logs, "is_attack"))
+    assert found["row_id"].tolist() == list(range(300, 400))
+    assert found["prediction"].tolist() == [1, 0, 0, 0] * 25
