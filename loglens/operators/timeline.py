@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from loglens.functions.numbers import flag, or_zero
 from loglens.functions.times import MICROS_PER_MINUTE, seconds_between
 from loglens.operators import running
-from loglens.operators.skew import Slicing, plan_slices, shuffle_partitions, sort_key
+from loglens.operators.skew import (
+    Slicing,
+    in_bounded_tasks,
+    plan_slices,
+    shuffle_partitions,
+    sort_key,
+    tasks_needed,
+)
 from loglens.schema import ROW_ID, TIME
 from loglens.sources.scratch import materialize
 
@@ -87,11 +94,13 @@ class Timelines:
     def of(cls, logs: DataFrame, *keys: str) -> "Timelines":
         """Group a log that has `row_id` and `timestamp_parsed` by columns that are never null."""
         logs = logs.withColumn(_MICROS, F.unix_micros(TIME))
-        slicing = plan_slices(logs, keys, [F.col(_MICROS), F.col(ROW_ID)])
+        n_rows = logs.count()
+        slicing = plan_slices(logs, keys, [F.col(_MICROS), F.col(ROW_ID)], n_rows)
         if slicing is None:
-            return cls(keys, logs)
+            return cls(keys, in_bounded_tasks(logs, keys, n_rows))
+        ordinary = in_bounded_tasks(logs.where(~slicing.is_oversized), keys, n_rows)
         oversized = materialize(slicing.with_slice_number(logs.where(slicing.is_oversized), _SLICE))
-        return cls(keys, logs.where(~slicing.is_oversized), oversized, oversized, slicing)
+        return cls(keys, ordinary, oversized, oversized, slicing)
 
     def rows(self) -> DataFrame:
         """Every input row, with the columns that were added."""
@@ -131,9 +140,8 @@ class Timelines:
             return result
         instants = _instants(self.oversized_input.withColumns(weights), self.keys, counters)
         surroundings = _surroundings(instants, self.keys, counters, span, self.slicing)
-        sums = _sum_by_instant(
-            self.oversized.withColumns(weights), surroundings, self.keys, counters
-        )
+        weighted = self.oversized.withColumns(weights)
+        sums = _sum_by_instant(weighted, surroundings, self.keys, counters, self.slicing.n_rows)
         return replace(result, oversized=_neighbour_columns(sums, counters, span_minutes))
 
     def with_count(self, name: str) -> "Timelines":
@@ -194,7 +202,7 @@ def _slicing_of_marks(of_rows: Slicing, place: Column, span: int) -> Slicing:
     instants = {(cut["k0"], cut["k1"]) for cut in map(json.loads, of_rows.cuts) if "k1" in cut}
     shifted = {(group, time + shift) for group, time in instants for shift in (-span, 0, span)}
     cuts = [json.dumps({"k0": group, "k1": time}) for group, time in sorted(shifted)[::3]]
-    return Slicing(F.lit(True), place, cuts)
+    return Slicing(F.lit(True), place, cuts, of_rows.n_rows)
 
 
 def _surroundings(
@@ -239,7 +247,11 @@ def _surroundings(
 
 
 def _sum_by_instant(
-    rows: DataFrame, surroundings: DataFrame, keys: Sequence[str], counters: Sequence[_Counter]
+    rows: DataFrame,
+    surroundings: DataFrame,
+    keys: Sequence[str],
+    counters: Sequence[_Counter],
+    n_rows: int,
 ) -> DataFrame:
     """The working columns of oversized keys: those of the instant, plus the rows that tie in it."""
     instant = [*keys, _SLICE, _MICROS]
@@ -250,8 +262,9 @@ def _sum_by_instant(
         tied = F.last(counter.time_if_counted(), True).over(running.rows_before(in_instant))
         columns[counter.so_far] = F.col(counter.so_far) + own
         columns[counter.previous] = F.coalesce(tied, counter.previous)
+    spark = rows.sparkSession
     # Copies compress so well that Spark, going by bytes, would merge their slices again.
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *instant)
+    spread = rows.repartition(max(shuffle_partitions(spark), tasks_needed(spark, n_rows)), *instant)
     return spread.join(surroundings, instant, "left").withColumns(columns)
 
 

@@ -148,6 +148,29 @@ def test_a_third_of_all_rows_on_one_key_is_spread_over_tasks(spark, sliced, time
     assert max(task.size for task in tasks) < n_rows / 12
 
 
+@pytest.mark.parametrize("busy_rows", [0, 8000])
+def test_a_large_table_gets_more_tasks_than_the_session_has_partitions(spark, sliced, busy_rows):
+    row_id = F.col("id")
+    table = spark.range(24_000).select(
+        row_id.alias("row_id"),
+        F.when(row_id < busy_rows, 0).otherwise(row_id - row_id % 10).alias("key"),
+        F.timestamp_micros(row_id).alias(TIME),
+    )
+    few_partitions = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.adaptive.enabled": "false",
+        skew.MAX_TASK_ROWS_SETTING: "1000",
+    }
+    with settings(spark, few_partitions):
+        features = Timelines.of(table, "key").with_neighbours().rows()
+        ranked = running.with_running(table, ["key"], [F.col(TIME)], {"n": running.position()})
+        for result, n_ahead in ((features, F.col("events_prev_10min")), (ranked, F.col("n") - 1)):
+            is_right = n_ahead == F.col("row_id") - F.col("key")
+            tasks = result.groupBy(F.spark_partition_id()).agg(F.count_if(is_right)).collect()
+            assert sum(size for _, size in tasks) == 24_000
+            assert max(size for _, size in tasks) < 3000
+
+
 def test_salted_totals_reach_every_row_once(spark, sliced):
     rows = timeline_table(spark, random_rows(3, TIME_PATTERNS["burst"]))
     totals = rows.groupBy("key").count()
