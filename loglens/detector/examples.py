@@ -26,16 +26,18 @@ ROWS_PER_FILE = 200_000
 class Examples:
     """Rows with an integer `label` and one finite double column per name in `features`.
 
-    `label_source` names the column that the label was taken from.
+    `label_source` names the column that the label was taken from. Rows that are `stored` come
+    straight from Parquet files, so a pass over them costs only a scan.
     """
 
     rows: DataFrame
     features: tuple[str, ...]
     label_source: str = "label"
+    stored: bool = False
 
     def with_rows(self, rows: DataFrame) -> "Examples":
         """The same features over other rows."""
-        return replace(self, rows=rows)
+        return replace(self, rows=rows, stored=False)
 
     def where(self, condition: Column) -> "Examples":
         """The examples that meet a condition."""
@@ -43,7 +45,9 @@ class Examples:
 
     def materialized(self) -> "Examples":
         """The examples computed once, for work that passes over them several times."""
-        return self.with_rows(materialize(self.rows, ROWS_PER_FILE))
+        if self.stored:
+            return self
+        return replace(self, rows=materialize(self.rows, ROWS_PER_FILE), stored=True)
 
 
 def ensure_label(table: DataFrame, label_column: str | None = None) -> tuple[DataFrame, str]:

@@ -180,7 +180,7 @@ def run_seed_sweep(
     """Repeat the training on a saved feature table for several seeds, in a new run folder."""
     with scratch_scope(spark):
         examples = make_examples(read_input(spark, input_path), label_column)
-        # Each seed writes its own copy with the folds, so a shared one pays off only for several.
+        # A copy that a seed makes goes when that seed ends, so several seeds get a shared one.
         if len(set(seeds)) > 1:
             examples = examples.materialized()
         origin = Origin(files.qualified(spark, input_path), label_column)

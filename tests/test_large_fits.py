@@ -203,3 +203,22 @@ def test_a_large_backtest_learns_from_the_past_alone(spark, uncached):
     found = in_order(validation.backtest(logs, "is_attack"))
     assert found["row_id"].tolist() == list(range(300, 400))
     assert found["prediction"].tolist() == [1, 0, 0, 0] * 25
+
+
+def test_out_of_fold_scores_derive_each_example_once(spark, examples):
+    derived = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            derived.add(len(batch))
+            yield batch
+
+    costly = examples.with_rows(examples.rows.mapInArrow(counted, examples.rows.schema))
+    assert validation.out_of_fold(costly, folds=2).where("score >= 0").count() == N_ROWS
+    assert derived.value == N_ROWS
+
+
+def test_seeds_share_one_copy_of_the_examples(examples):
+    stored = examples.materialized()
+    _, scored = validation.hold_out_and_cross_validate(stored, 0.25, 2, seed=1337)
+    assert set(scored.inputFiles()) == set(stored.rows.inputFiles())
