@@ -188,8 +188,7 @@ def with_chronological_split(rows: DataFrame, test_share: float = DEFAULT_TEST_S
     if not n_rows:
         return rows.withColumn("split", F.lit(TRAIN))
     n_train = n_rows - held_out_quotas({0: n_rows}, test_share)[0]
-    ranked = running.with_running(rows, [], order, {"rank": running.position()})
-    first_test_row = ranked.where(F.col("rank") == n_train + 1).select(*order).collect()[0]
+    first_test_row = running.values_at(rows, order, n_train)
     is_test = sort_key(order) >= sort_key([F.lit(value).cast("long") for value in first_test_row])
     return rows.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
 

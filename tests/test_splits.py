@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from loglens.operators import splits
+from loglens.operators import running, splits
 from loglens.queries import examples
 from loglens.sources.tables import read_table
 from tests.support import run_query, settings
@@ -107,6 +107,21 @@ def test_a_chronological_split_breaks_ties_by_row_id(spark):
     assert held_out == {*range(-50, -40), *range(35, 51)}
 
 
+@pytest.mark.parametrize(("n_rows", "n_test"), [(1, 1), (2, 1), (7, 2), (4001, 1001)])
+def test_a_chronological_split_does_not_rank_all_rows(spark, sliced, monkeypatch, n_rows, n_test):
+    def refuse(*_):
+        raise AssertionError("All rows would be shuffled and sorted")
+
+    monkeypatch.setattr(running, "with_running", refuse)
+    table = spark.range(n_rows).select(
+        F.col("id").alias("row_id"),
+        F.timestamp_seconds(F.floor(F.col("id") / 700)).alias("timestamp_parsed"),
+    )
+    sides = assignment(splits.with_chronological_split(table))
+    held_out = {key for key, side in sides.items() if side == "test"}
+    assert held_out == set(range(n_rows - n_test, n_rows))
+
+
 def test_bad_input_fails_clearly(spark):
     with pytest.raises(ValueError, match="Class 1 has only one row"):
         splits.with_stratified_split(labelled(spark, 10, 1))
