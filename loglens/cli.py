@@ -51,6 +51,7 @@ PARAMETERS = {
     "job": {"choices": list(stores.STREAMING_JOBS)},
     "result": {"choices": list(stores.RESULTS)},
     "label_column": {"help": "column with the true label; without it the proxy label is used"},
+    "keep": {"nargs": "+", "help": "input columns to save beside the scores"},
     "test_share": {"type": float, "help": f"share of rows held out (default {DEFAULT_TEST_SHARE})"},
     "seed": {"type": int, "help": f"seed of the split and the folds (default {DEFAULT_SEED})"},
     "seeds": {"type": int, "nargs": "+", "help": f"one run per seed (default {DEFAULT_SEED})"},

@@ -31,6 +31,27 @@ MAX_ROWS_PER_BLOCK = 10_000
 # Spark decodes thousands of values of a file at once, so this bounds the memory of a reader.
 BLOCKS_PER_FILE = 16
 
+# Most features are flags or small counts, and every byte of a block is copied in every pass.
+_NUMBER_TYPES = ("u1", "<u2", "<f4", "<f8")
+
+
+def _encoded(matrix: np.ndarray) -> bytes:
+    """A type number per row of the matrix, then each row in the narrowest type that is exact."""
+    with np.errstate(invalid="ignore", over="ignore"):
+        types = [next(t for t in _NUMBER_TYPES if (row.astype(t) == row).all()) for row in matrix]
+    rows = (row.astype(kind).tobytes() for row, kind in zip(matrix, types))
+    return bytes(map(_NUMBER_TYPES.index, types)) + b"".join(rows)
+
+
+def _decoded(block: bytes, height: int) -> np.ndarray:
+    types = [np.dtype(_NUMBER_TYPES[number]) for number in block[:height]]
+    matrix = np.empty((height, (len(block) - height) // sum(kind.itemsize for kind in types)))
+    start = height
+    for row, kind in zip(matrix, types):
+        row[:] = np.frombuffer(block, kind, len(row), start)
+        start += len(row) * kind.itemsize
+    return matrix
+
 
 def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for some in batched(batches, BATCHES_PER_PACKING):
@@ -41,7 +62,7 @@ def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = np.flatnonzero(folds == fold)
             for start in range(0, len(own), MAX_ROWS_PER_BLOCK):
                 block = matrix.take(own[start : start + MAX_ROWS_PER_BLOCK], axis=1)
-                yield pa.record_batch({"fold": [fold], "block": [block.tobytes()]})
+                yield pa.record_batch({"fold": [fold], "block": [_encoded(block)]})
 
 
 def pack(examples: Examples) -> DataFrame:
@@ -58,7 +79,7 @@ def unpacked(
     """The fold, the labels and the values of each block; the values have a row per feature."""
     for batch in batches:
         for fold, block in zip(batch["fold"].to_pylist(), batch["block"]):
-            matrix = np.frombuffer(block.as_buffer(), "<f8").reshape(n_features + 1, -1)
+            matrix = _decoded(block.as_py(), n_features + 1)
             yield fold, matrix[0].astype(int), matrix[1:]
 
 

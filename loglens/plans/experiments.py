@@ -3,7 +3,7 @@
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from itertools import count
 from pathlib import PurePosixPath
@@ -17,11 +17,11 @@ from loglens.detector.examples import Examples, feature_value, make_examples
 from loglens.detector.validation import hold_out_and_cross_validate
 from loglens.operators import metrics, runs
 from loglens.operators.splits import DEFAULT_FOLDS, DEFAULT_SEED, DEFAULT_TEST_SHARE
-from loglens.schema import ROW_ID, require_columns
+from loglens.schema import ROW_ID, column, require_columns
 from loglens.sources import files
 from loglens.sources.csv import write_csv
 from loglens.sources.documents import read_run_documents, write_run_documents
-from loglens.sources.inputs import read_input
+from loglens.sources.inputs import is_parquet, read_input
 from loglens.sources.parquet import write_parquet
 from loglens.sources.scratch import materialize, scratch_scope
 from loglens.sources.tables import constant_table
@@ -130,6 +130,7 @@ def run_training(
     """Train the detector on a saved feature table, check it and save model, metrics and curves."""
     with scratch_scope(spark):
         examples = make_examples(read_input(spark, input_path), label_column)
+        examples = replace(examples, stored=is_parquet(spark, input_path))
         origin = Origin(files.qualified(spark, input_path), label_column)
         return train_and_save(examples, output_dir, test_share, seed, folds, origin)
 
@@ -225,14 +226,23 @@ def _new_run_folder(spark: SparkSession, output_root: str, started_at: datetime)
 
 
 def run_scoring(
-    spark: SparkSession, input_path: str, output_path: str, model_path: str
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    model_path: str,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Score a saved feature table with a saved model, and save the scores as Parquet."""
+    """Score a saved feature table with a saved model, and save the scores as Parquet.
+
+    The columns in `keep` are saved unchanged beside the scores, which spares a join to get them.
+    """
     files.require_apart(spark, input_path, output_path)
     detector = training.as_detector(training.load_model(spark, model_path))
-    table = require_columns(read_input(spark, input_path), detector.features)
-    values = table.select(ROW_ID, *[feature_value(name).alias(name) for name in detector.features])
-    return write_parquet(detector.apply(values).select(ROW_ID, "score", "prediction"), output_path)
+    table = require_columns(read_input(spark, input_path), [*detector.features, *keep])
+    kept = F.struct(*map(column, dict.fromkeys([ROW_ID, *keep]))).alias("_kept")
+    values = table.select(kept, *[feature_value(name).alias(name) for name in detector.features])
+    scores = detector.apply(values).select("_kept.*", "score", "prediction")
+    return write_parquet(scores, output_path)
 
 
 def run_evaluation(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:

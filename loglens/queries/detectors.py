@@ -137,10 +137,9 @@ def score_saved_features(spark: SparkSession, data_dir: str) -> DataFrame:
     features, trained = _saved_features(spark, data_dir), scratch_path(spark)
     experiments.run_training(spark, features, trained, "is_attack")
     model = files.join(trained, experiments.MODEL_FOLDER)
-    scores = experiments.run_scoring(spark, features, scratch_path(spark), model)
-    label = as_label(F.col("is_attack")).alias("label")
-    labels = spark.read.parquet(features).select(ROW_ID, label)
-    return with_stratified_split(labels).join(scores, ROW_ID)
+    scores = experiments.run_scoring(spark, features, scratch_path(spark), model, ["is_attack"])
+    labelled = scores.withColumn("label", as_label(F.col("is_attack")))
+    return with_stratified_split(labelled).select(ROW_ID, "label", "split", "score", "prediction")
 
 
 def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
+from loglens.detector import blocks, newton, training, validation
 from loglens.detector import examples as examples_module
-from loglens.detector import newton, training, validation
 from loglens.detector.examples import Examples, make_examples
 from loglens.operators import splits
 from loglens.plans import experiments
@@ -222,3 +222,32 @@ def test_seeds_share_one_copy_of_the_examples(examples):
     stored = examples.materialized()
     _, scored = validation.hold_out_and_cross_validate(stored, 0.25, 2, seed=1337)
     assert set(scored.inputFiles()) == set(stored.rows.inputFiles())
+
+
+def test_blocks_are_narrow_and_change_no_value(spark):
+    edges = [255.0, 256.0, 65_535.0, 65_536.0, -1.0, 0.5, 2.0**24 + 1, 0.1, 1e300]
+    names = tuple(f"f{n}" for n in range(len(edges)))
+    values = [(F.col("id") % 2 * edge).alias(name) for name, edge in zip(names, edges)]
+    rows = spark.range(0, 100, numPartitions=1).select(
+        F.lit(0).alias("fold"), (F.col("id") % 2).alias("label"), *values
+    )
+    packed = blocks.pack(Examples(rows, names)).toArrow()
+    ((_, labels, found),) = blocks.unpacked(packed.to_batches(), len(names))
+    assert labels.tolist() == [0, 1] * 50
+    assert found.tolist() == [[0, edge] * 50 for edge in edges]
+    assert len(packed["block"][0].as_py()) < 100 * 43
+
+
+def test_a_saved_table_is_neither_copied_nor_joined_to_its_scores(
+    spark, examples, frame, tmp_path, monkeypatch
+):
+    def refuse(*_):
+        raise AssertionError("The saved table would be copied")
+
+    monkeypatch.setattr(examples_module, "materialize", refuse)
+    features, trained = str(tmp_path / "features.parquet"), tmp_path / "trained"
+    experiments.run_training(spark, features, str(trained), "label", folds=2)
+    model, keep = str(trained / experiments.MODEL_FOLDER), ["label", "hour"]
+    found = in_order(experiments.run_scoring(spark, features, str(tmp_path / "out"), model, keep))
+    assert list(found) == ["row_id", *keep, "score", "prediction"]
+    assert found[keep].equals(frame[keep])
