@@ -239,8 +239,10 @@ def _surroundings(
         readings[counter.reached] = at(_SPAN_END, so_far)
         readings[counter.previous] = at(_INSTANT, F.col(counter.previous))
     slicing = _slicing_of_marks(slicing, sort_key([F.xxhash64(*keys), mark_time]), span)
+    sums = running.with_running(marks, keys, [mark_time, mark, F.col(_SLICE)], along_time, slicing)
+    # The rows that are joined to this aggregate take on its partitions.
     return (
-        running.with_running(marks, keys, [mark_time, mark, F.col(_SLICE)], along_time, slicing)
+        in_bounded_tasks(sums, [*keys, _SLICE, _MICROS], slicing.n_rows)
         .groupBy(*keys, _SLICE, _MICROS)
         .agg(*[F.max(reading).alias(name) for name, reading in readings.items()])
     )
