@@ -91,4 +91,18 @@ def test_the_query_reports_the_sample_documents(spark, small_data_dir):
         docs, rows, without_repeats([d.text for d in docs]), strict=True
     ):
         size, digest = len(doc.text.encode()), hashlib.sha256(kept).hexdigest()
-        assert row == (doc.doc_id, size, size - len(kept), len(spans), digest)
+        edges = [0, *(edge for span in spans for edge in span), size]
+        parts = [doc.text.encode()[start:end] for start, end in zip(edges[::2], edges[1::2])]
+        text = "".join(part.decode(errors="ignore") for part in parts)
+        assert row == (doc.doc_id, size, size - len(kept), len(spans), digest, text)
+
+
+def test_the_query_returns_each_text_without_its_repeats(spark, tmp_path):
+    passage, too_short = prose("passage", 120), prose("short", 51)
+    assert len(too_short.encode()) < 400 <= len(passage.encode())
+    untouched = [prose("clean", 200), f"({too_short})", f"[{too_short}]", "", None]
+    docs = documents(spark, [f"({passage})", f"[{passage}]", *untouched])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.repeat_removal(spark, str(tmp_path))
+    assert result.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+    assert [row.text for row in in_order(result)] == ["()", "[]", *untouched[:-1], ""]
