explain_alerts: stop repeating work for every scored row

Symptom: Explaining the alerts of 2 million log rows took 143 CPU seconds, 136 of them in the stage that scores rows and ranks their reasons.
Evidence: Spark copied the score into the alert filter, which made a 15,440-byte generated method that the JVM does not compile (its limit is 8,000); each alert also built a map and searched it three times per term.
Fix: Compute the score once before filtering, find each term's feature once per model, and work out each contribution once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2334 -> 998 s, shuffle 0.75 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.70 GB, longest task 162 -> 34 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 10363 -> 3162 s, shuffle 4.45 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 4.41 GB, longest task 45 -> 21 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2949 -> 1122 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 144 -> 30 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -25,22 +25,33 @@ def alert_reasons(table: DataFrame, models: DataFrame) -> DataFrame:
     """
     values = _feature_values(table, ROW_ID)
     names = values.columns[1:]
-    by_name = F.map_from_arrays(F.lit(names), F.array(*names))
+
+    def placed(term: Column) -> Column:
+        place = F.array_position(F.lit(names), term.feature) - 1
+        return term.withField("place", place.cast("int"))
 
     def reason(term: Column) -> Column:
-        value = F.col("values")[term.feature]
-        contribution = term.weight * (value - term.mean) / term.scale
-        fields = {"feature": term.feature, "value": value, "contribution": contribution}
-        return F.struct(-contribution, *[field.alias(name) for name, field in fields.items()])
+        value = F.get("values", term.place)
+        negated = -(term.weight * (value - term.mean) / term.scale)
+        fields = {"negated": negated, "feature": term.feature, "value": value}
+        return F.struct(*[field.alias(name) for name, field in fields.items()])
 
-    alerts = score_with_all(values, models, keep=values.columns).where(F.col("prediction") == 1)
+    # Spark would copy a plain column's score into the filter. That computes it twice, in a
+    # generated method too long for the JVM to compile.
+    alerts = (
+        score_with_all(values, models, keep=values.columns)
+        .withColumn("prediction", F.explode(F.array("prediction")))
+        .where(F.col("prediction") == 1)
+    )
+    terms = models.select("model_id", F.transform("terms", placed).alias("terms"))
     ranked = F.posexplode_outer(F.sort_array(F.transform("terms", reason)))
-    reasons = ("col.feature", (F.col("pos") + 1).alias("position"), "col.value", "col.contribution")
+    position = (F.col("pos") + 1).alias("position")
+    contribution = (-F.col("col.negated")).alias("contribution")
     return (
-        alerts.join(broadcast_if_small(models, MAX_BROADCAST_MODELS), "model_id")
-        .withColumn("values", by_name)
+        alerts.join(broadcast_if_small(terms, MAX_BROADCAST_MODELS), "model_id")
+        .withColumn("values", F.array(*names))
         .select("model_id", ROW_ID, "score", ranked)
-        .select("model_id", ROW_ID, *reasons, "score")
+        .select("model_id", ROW_ID, "col.feature", position, "col.value", contribution, "score")
     )
 
 
