@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from loglens.concurrency import side_by_side
 from loglens.functions.times import HOURS_PER_DAY
 from loglens.incremental import neighbours, totals
-from loglens.incremental.pruning import Reach, distinct_days, is_on
 from loglens.operators import features
 from loglens.operators.cleaning import fill_numeric
 from loglens.operators.skew import join_group_totals
@@ -26,12 +25,12 @@ def merge_features(commit: Commit, load: DataFrame) -> None:
     """Insert the load's rows and revise what they affect. Rows already stored are skipped."""
     require_columns(load, [ROW_ID, *LOG_COLUMNS])
     rows = features.with_row_features(load).select(ROW_ID, TIME, "date", "hour", ADDRESS, "user")
-    stored = commit.before(neighbours.ROWS)
-    if stored is not None:
-        same_dates = stored.where(is_on(F.col("date"), distinct_days(rows, F.col("date"))))
-        rows = rows.join(same_dates, ROW_ID, "anti")
     rows = materialize(rows)
-    reach = Reach.of(rows)
+    reach = neighbours.reach_of(rows)
+    repeats = neighbours.stored_ids(commit, rows, reach)
+    if repeats is not None:
+        rows = materialize(rows.join(repeats, ROW_ID, "anti"))
+        reach = neighbours.reach_of(rows)
     by_hour = {name: F.col("hour") == hour for hour, name in enumerate(_ROWS_BY_HOUR)}
     side_by_side(
         rows.sparkSession,

@@ -6,6 +6,8 @@ their address's first or last row of some other date. Those edge rows are kept i
 smaller table, filed by how far their gaps reach, so that the rest of the history is never read.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from loglens.incremental.pruning import CELL, Reach, date_at, distinct_days, is_
 from loglens.operators.cleaning import fill_numeric
 from loglens.operators.timeline import NEIGHBOUR_COLUMNS, SPAN_MICROS, Timelines
 from loglens.schema import ADDRESS, ROW_ID, TIME
+from loglens.sources.scratch import materialize
 from loglens.sources.store import Commit, Store, Table
 
 # `row_id` alone identifies a row. Its date and address, which never change, are for pruning.
@@ -22,18 +25,41 @@ _KEY = (ROW_ID, "date", ADDRESS)
 ROWS = Table("rows", key=_KEY, partition_by="date")
 DAY_EDGES = Table("day_edges", key=(*_KEY, CELL), partition_by=CELL)
 
+# Read without its key, the table also gives the versions that were replaced, and needs no shuffle.
+_ROW_VERSIONS = replace(ROWS, key=())
+
 _COLUMNS = (*_KEY, TIME, *NEIGHBOUR_COLUMNS)
 _GAPS = ("secs_since_prev_event", "secs_to_next_event")
 
 
+def reach_of(rows: DataFrame) -> Reach:
+    """The addresses of rows, their dates, and those on which their spans start and end."""
+    time = F.col(TIME)
+    spans = {"span_start": date_at(time, -SPAN_MICROS), "span_end": date_at(time, SPAN_MICROS)}
+    return Reach.of(rows.withColumns(spans), ["date", *spans])
+
+
+def stored_ids(commit: Commit, rows: DataFrame, reach: Reach) -> DataFrame | None:
+    """The `row_id`s of `rows` that are already stored on any of their dates; None if none is."""
+    stored = commit.before(_ROW_VERSIONS)
+    if stored is None:
+        return None
+    same_dates = stored.where(is_on(F.col("date"), distinct_days(reach.dates, F.col("date"))))
+    ids = materialize(rows.select(ROW_ID).join(same_dates, ROW_ID, "semi"))
+    return None if ids.isEmpty() else ids
+
+
 def merge_neighbours(commit: Commit, rows: DataFrame, reach: Reach) -> None:
-    """Insert new rows, which have their time, `date` and address added, and revise stored ones."""
+    """Insert new rows, which have their time, `date` and address added, and revise stored ones.
+
+    `reach` is what `reach_of` gives for these rows.
+    """
     new = rows.select(*_KEY, TIME)
     if commit.before(ROWS) is None:
         changed = Timelines.of(new, ADDRESS).with_neighbours().rows()
         changed = changed.withColumn("old_cell", F.lit(None).cast("string"))
     else:
-        changed = _revise(new, _affected(commit, new, reach))
+        changed = _revise(new, _affected(commit, reach))
     written = commit.write(ROWS, changed.select(*_COLUMNS, "old_cell", _edge_cell().alias(CELL)))
     moved = written.dropna(subset="old_cell").where(~F.col("old_cell").eqNullSafe(F.col(CELL)))
     commit.write(
@@ -59,10 +85,9 @@ def _edge_cell() -> Column:
     return F.when(is_edge, pruning.gap_cell(F.col("date"), longer_gap))
 
 
-def _affected(commit: Commit, new: DataFrame, reach: Reach) -> DataFrame:
+def _affected(commit: Commit, reach: Reach) -> DataFrame:
     """The stored rows that the new ones may change or depend on."""
-    time = F.col(TIME)
-    days = distinct_days(new, date_at(time, -SPAN_MICROS), date_at(time, SPAN_MICROS)) - {None}
+    days = distinct_days(reach.dates, F.col("span_start"), F.col("span_end")) - {None}
     touched = is_on(F.col("date"), days)
     near = commit.before(ROWS).where(touched).select(*_COLUMNS)
     edges = commit.before(DAY_EDGES).where(reach.in_cells_near(days) & ~touched).drop(CELL)

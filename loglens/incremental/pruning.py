@@ -1,6 +1,6 @@
 """Narrowing a stored table to the part that a load can affect."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loglens.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, utc_date
 from loglens.operators.skew import MAX_BROADCAST_ROWS
 from loglens.schema import ADDRESS
+from loglens.sources.scratch import materialize
 
 # A date as days since 1970, or None for null. Python's dates end where placeholder times such as
 # 9999-12-31 23:59:59 begin to look for their neighbours.
@@ -67,19 +68,27 @@ def gap_cell(date: Column, gap_days: Column) -> Column:
 
 @dataclass(frozen=True)
 class Reach:
-    """The addresses that a load mentions, as their buckets and, if few enough, their hashes."""
+    """The addresses that a load mentions, as their buckets and, if few enough, their hashes.
+
+    `hashes` and `dates` come from a stored summary, so using them never reads the load again.
+    """
 
     buckets: list[int]
     hashes: DataFrame | None
+    dates: DataFrame
 
     @classmethod
-    def of(cls, load: DataFrame) -> "Reach":
-        """Count the load's distinct addresses, bucket by bucket."""
-        hashed = load.select(F.xxhash64(ADDRESS).alias("_mentioned"), address_bucket())
-        mentioned = hashed.distinct()
+    def of(cls, load: DataFrame, date_columns: Sequence[str] = ()) -> "Reach":
+        """Find the load's distinct addresses, and the values of `date_columns`, in one pass."""
+        hashed = load.select("*", F.xxhash64(ADDRESS).alias("_mentioned"), address_bucket())
+        by_address = ["_mentioned", BUCKET]
+        groupings = [by_address, list(date_columns)] if date_columns else [by_address]
+        summary = materialize(hashed.groupingSets(groupings, *by_address, *date_columns).count())
+        mentioned = summary.where(F.col(BUCKET).isNotNull())
+        dates = summary.where(F.col(BUCKET).isNull()).select(*date_columns)
         counts = dict(mentioned.groupBy(BUCKET).count().collect())
         is_small = sum(counts.values()) <= MAX_BROADCAST_ROWS
-        return cls(sorted(counts), mentioned.drop(BUCKET) if is_small else None)
+        return cls(sorted(counts), mentioned.select("_mentioned") if is_small else None, dates)
 
     def of_addresses(self, stored: DataFrame) -> DataFrame:
         """Drop stored rows of other addresses, ahead of a shuffle.

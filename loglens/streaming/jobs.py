@@ -65,7 +65,7 @@ def _merge_address_totals(commit: Commit, batch: DataFrame) -> None:
 def _merge_backward_features(commit: Commit, batch: DataFrame) -> None:
     rows = with_address(with_time_parts(timed_rows(batch))).select(ROW_ID, ADDRESS, TIME, "date")
     rows = materialize(rows)
-    neighbours.merge_neighbours(commit, rows, Reach.of(rows))
+    neighbours.merge_neighbours(commit, rows, neighbours.reach_of(rows))
 
 
 def _read_backward_features(store: Store) -> DataFrame:

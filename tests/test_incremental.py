@@ -119,6 +119,27 @@ def test_a_late_row_rewrites_only_its_neighbours(spark, store):
     assert sorted(row.row_id for row in written.collect()) == [1, 208, 806]
 
 
+def test_only_ids_stored_on_the_dates_of_a_load_are_skipped(spark, store):
+    twice = made_up_log(spark, {3: None}).withColumn("ip", F.lit(None).cast("string"))
+    loads = [
+        made_up_log(spark, {1: "3/7/25 23:55", 2: None}),
+        made_up_log(spark, {}),
+        made_up_log(spark, {1: "3/8/25 0:01", 2: None}).union(twice).union(twice),
+        made_up_log(spark, {1: "3/7/25 9:00", None: "3/7/25 23:54"}),
+    ]
+    for load in loads:
+        merge(store, feature_table.merge_features, load.coalesce(1))
+    columns = ("row_id", "ip_clean", "count_per_ip", "secs_since_prev_event", "events_prev_10min")
+    assert sorted(map(tuple, feature_table.read_features(store).select(*columns).collect())) == [
+        (0, "192.0.2.1", 4, 0.0, 0),
+        (1, "192.0.2.1", 4, 60.0, 1),
+        (1, "192.0.2.1", 4, 360.0, 2),
+        (2, "192.0.2.1", 4, 0.0, 0),
+        (3, "nan", 2, 0.0, 0),
+        (3, "nan", 2, 0.0, 0),
+    ]
+
+
 def test_a_late_row_unites_two_sessions(spark, store):
     apart = {1: "3/7/25 23:50", 2: "3/8/25 0:10", 3: "2025-03-08 00:20:00.000001"}
     merge(store, sessions.merge_sessions, made_up_log(spark, apart))

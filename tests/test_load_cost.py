@@ -66,6 +66,45 @@ def test_every_scan_of_earlier_loads_has_a_partition_filter(
     assert all(first_character != "]" for _, first_character in scans)
 
 
+@pytest.fixture
+def plans_run(spark, monkeypatch):
+    """The plans of all tables that are collected, counted or written during a test."""
+    plans, frame = [], type(spark.range(0))
+
+    def keep_plans(owner, name):
+        action = getattr(owner, name)
+
+        def keep_plan_and_act(*arguments):
+            plans.append(arguments[-1]._jdf.queryExecution().sparkPlan().toString())
+            return action(*arguments)
+
+        monkeypatch.setattr(owner, name, keep_plan_and_act)
+
+    keep_plans(frame, "collect")
+    keep_plans(frame, "count")
+    keep_plans(DataFrameWriter, "__init__")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        yield plans
+
+
+def test_a_load_is_read_and_parsed_once(spark, tmp_path, plans_run):
+    store, path = Store(spark, str(tmp_path / "store")), str(tmp_path / "second_load")
+    daily_load(spark, 1).write.parquet(path)
+    for load in (daily_load(spark, 0), spark.read.parquet(path)):
+        with store.commit() as commit:
+            feature_table.merge_features(commit, load)
+    assert "".join(plans_run).count(path) == 1
+
+
+def test_narrowing_to_the_addresses_of_a_load_does_not_read_it_again(spark, tmp_path):
+    path = str(tmp_path / "load")
+    stored = with_address(daily_load(spark, 0))
+    stored.where("ip = '192.0.2.1'").write.parquet(path)
+    narrowed = Reach.of(spark.read.parquet(path)).of_addresses(stored)
+    assert not any(path in name for name in narrowed.inputFiles())
+    assert narrowed.count() == 3
+
+
 def test_the_files_and_rows_that_a_load_reads_level_off(spark, tmp_path):
     store, costs = Store(spark, str(tmp_path)), {}
     reach = Reach.of(with_address(daily_load(spark, 0)))
