@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.times import MICROS_PER_DAY, seconds_between
 from loglens.incremental import pruning
-from loglens.incremental.pruning import CELL, Reach, date_at, distinct_days, is_on
+from loglens.incremental.pruning import CELL, Day, Reach, date_at, distinct_days, is_on
 from loglens.operators.cleaning import fill_numeric
 from loglens.operators.timeline import NEIGHBOUR_COLUMNS, SPAN_MICROS, Timelines
 from loglens.schema import ADDRESS, ROW_ID, TIME
@@ -25,8 +25,9 @@ _KEY = (ROW_ID, "date", ADDRESS)
 ROWS = Table("rows", key=_KEY, partition_by="date")
 DAY_EDGES = Table("day_edges", key=(*_KEY, CELL), partition_by=CELL)
 
-# Read without its key, the table also gives the versions that were replaced, and needs no shuffle.
+# Read without its key, a table also gives the versions that were replaced, and needs no shuffle.
 _ROW_VERSIONS = replace(ROWS, key=())
+_EDGE_VERSIONS = replace(DAY_EDGES, key=())
 
 _COLUMNS = (*_KEY, TIME, *NEIGHBOUR_COLUMNS)
 _GAPS = ("secs_since_prev_event", "secs_to_next_event")
@@ -56,16 +57,20 @@ def merge_neighbours(commit: Commit, rows: DataFrame, reach: Reach) -> None:
     """
     new = rows.select(*_KEY, TIME)
     if commit.before(ROWS) is None:
-        changed = Timelines.of(new, ADDRESS).with_neighbours().rows()
+        changed = Timelines.of(new, ADDRESS, sizes=reach.sizes).with_neighbours().rows()
         changed = changed.withColumn("old_cell", F.lit(None).cast("string"))
     else:
-        changed = _revise(new, _affected(commit, reach))
+        days = distinct_days(reach.dates, F.col("span_start"), F.col("span_end")) - {None}
+        affected = _affected(commit, reach, days, ROWS, DAY_EDGES)
+        sizes = reach.sizes_with(_affected(commit, reach, days, _ROW_VERSIONS, _EDGE_VERSIONS))
+        changed = _revise(new, affected, sizes)
     written = commit.write(ROWS, changed.select(*_COLUMNS, "old_cell", _edge_cell().alias(CELL)))
-    moved = written.dropna(subset="old_cell").where(~F.col("old_cell").eqNullSafe(F.col(CELL)))
+    old_cell = F.col("old_cell")
+    moved = written.where(old_cell.isNotNull() & ~old_cell.eqNullSafe(F.col(CELL)))
     commit.write(
         DAY_EDGES,
         written.where(F.col(CELL).isNotNull()).select(*_COLUMNS, CELL),
-        remove=moved.withColumn(CELL, F.col("old_cell")),
+        remove=moved.withColumn(CELL, old_cell),
     )
 
 
@@ -85,23 +90,22 @@ def _edge_cell() -> Column:
     return F.when(is_edge, pruning.gap_cell(F.col("date"), longer_gap))
 
 
-def _affected(commit: Commit, reach: Reach) -> DataFrame:
+def _affected(commit: Commit, reach: Reach, days: set[Day], rows: Table, edges: Table) -> DataFrame:
     """The stored rows that the new ones may change or depend on."""
-    days = distinct_days(reach.dates, F.col("span_start"), F.col("span_end")) - {None}
     touched = is_on(F.col("date"), days)
-    near = commit.before(ROWS).where(touched).select(*_COLUMNS)
-    edges = commit.before(DAY_EDGES).where(reach.in_cells_near(days) & ~touched).drop(CELL)
-    return reach.of_addresses(near.unionByName(edges))
+    near = commit.before(rows).where(touched).select(*_COLUMNS)
+    far = commit.before(edges).where(reach.in_cells_near(days) & ~touched).drop(CELL)
+    return reach.of_addresses(near.unionByName(far))
 
 
-def _revise(new: DataFrame, affected: DataFrame) -> DataFrame:
+def _revise(new: DataFrame, affected: DataFrame, sizes: DataFrame) -> DataFrame:
     """The new rows, and those of the stored ones whose values change."""
     stored = affected.select(
         *_KEY, TIME, F.struct(*NEIGHBOUR_COLUMNS).alias("stored"), _edge_cell().alias("old_cell")
     )
     before = F.col("stored")
     together = (
-        Timelines.of(new.unionByName(stored, allowMissingColumns=True), ADDRESS)
+        Timelines.of(new.unionByName(stored, allowMissingColumns=True), ADDRESS, sizes=sizes)
         .with_neighbours({"arrival": before.isNull()})
         .rows()
     )

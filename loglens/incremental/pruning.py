@@ -70,12 +70,14 @@ def gap_cell(date: Column, gap_days: Column) -> Column:
 class Reach:
     """The addresses that a load mentions, as their buckets and, if few enough, their hashes.
 
-    `hashes` and `dates` come from a stored summary, so using them never reads the load again.
+    `sizes` has each address's `hash` and its `count` of rows. Like `hashes` and `dates` it comes
+    from a stored summary, so using them never reads the load again.
     """
 
     buckets: list[int]
     hashes: DataFrame | None
     dates: DataFrame
+    sizes: DataFrame
 
     @classmethod
     def of(cls, load: DataFrame, date_columns: Sequence[str] = ()) -> "Reach":
@@ -88,7 +90,15 @@ class Reach:
         dates = summary.where(F.col(BUCKET).isNull()).select(*date_columns)
         counts = dict(mentioned.groupBy(BUCKET).count().collect())
         is_small = sum(counts.values()) <= MAX_BROADCAST_ROWS
-        return cls(sorted(counts), mentioned.select("_mentioned") if is_small else None, dates)
+        hashes = mentioned.select("_mentioned") if is_small else None
+        sizes = mentioned.select(F.col("_mentioned").alias("hash"), "count")
+        return cls(sorted(counts), hashes, dates, sizes)
+
+    def sizes_with(self, stored: DataFrame) -> DataFrame:
+        """The `sizes` of the load and some stored rows together."""
+        ones = stored.select(F.xxhash64(ADDRESS).alias("hash"), F.lit(1).alias("count"))
+        both = self.sizes.unionByName(ones)
+        return materialize(both.groupBy("hash").agg(F.sum("count").alias("count")))
 
     def of_addresses(self, stored: DataFrame) -> DataFrame:
         """Drop stored rows of other addresses, ahead of a shuffle.

@@ -24,6 +24,7 @@ from loglens.functions.times import MICROS_PER_MINUTE, seconds_between
 from loglens.operators import running
 from loglens.operators.skew import (
     Slicing,
+    fair_share,
     in_bounded_tasks,
     plan_slices,
     shuffle_partitions,
@@ -91,11 +92,15 @@ class Timelines:
     totals: tuple[_Total, ...] = ()
 
     @classmethod
-    def of(cls, logs: DataFrame, *keys: str) -> "Timelines":
-        """Group a log that has `row_id` and `timestamp_parsed` by columns that are never null."""
+    def of(cls, logs: DataFrame, *keys: str, sizes: DataFrame | None = None) -> "Timelines":
+        """Group a log that has `row_id` and `timestamp_parsed` by columns that are never null.
+
+        `sizes` holds each key's `xxhash64` as `hash`, and no less than its rows as `count`. With
+        it, the log is not counted, and only keys that exceed a task's share are sampled.
+        """
         logs = logs.withColumn(_MICROS, F.unix_micros(TIME))
-        n_rows = logs.count()
-        slicing = plan_slices(logs, keys, [F.col(_MICROS), F.col(ROW_ID)], n_rows)
+        n_rows, candidates = (logs.count(), logs) if sizes is None else _sized(logs, keys, sizes)
+        slicing = plan_slices(candidates, keys, [F.col(_MICROS), F.col(ROW_ID)], n_rows)
         if slicing is None:
             return cls(keys, in_bounded_tasks(logs, keys, n_rows))
         ordinary = in_bounded_tasks(logs.where(~slicing.is_oversized), keys, n_rows)
@@ -169,6 +174,13 @@ class Timelines:
         return replace(self, ordinary=ordinary, totals=(*self.totals, total))
 
 
+def _sized(logs: DataFrame, keys: Sequence[str], sizes: DataFrame) -> tuple[int, DataFrame]:
+    """The size of a log, and the rows of its oversized keys, which are fewer than the tasks."""
+    n_rows = sizes.agg(F.sum("count")).first()[0] or 0
+    busy = sizes.where(F.col("count") > fair_share(logs.sparkSession, n_rows)).collect()
+    return n_rows, logs.where(F.xxhash64(*keys).isin([key.hash for key in busy]))
+
+
 def _sum_by_window(
     rows: DataFrame, keys: Sequence[str], counters: Sequence[_Counter], span: int
 ) -> DataFrame:

@@ -140,6 +140,18 @@ def test_only_ids_stored_on_the_dates_of_a_load_are_skipped(spark, store):
     ]
 
 
+def test_backward_features_of_a_busy_address_with_odd_batches(spark, store, either_route):
+    times = {n: f"3/7/25 9:{n * 7 % 60:02d}" if n % 9 else None for n in range(90)}
+    row_id = F.col("row_id")
+    logs = made_up_log(spark, times).withColumn("ip", F.when(row_id % 5 == 0, F.hex(row_id % 4)))
+    logs = materialize(logs.coalesce(1))
+    for batch in (logs.where(row_id % 2 == 0), logs.limit(0), logs.where(row_id % 2 == 1)):
+        merge(store, jobs.BACKWARD_FEATURES.merge, batch)
+    stored = jobs.BACKWARD_FEATURES.read(store)
+    expected = build_features(logs).dropna(subset="timestamp_parsed").select(stored.columns)
+    assert_same_rows(records(stored), records(expected))
+
+
 def test_a_late_row_unites_two_sessions(spark, store):
     apart = {1: "3/7/25 23:50", 2: "3/8/25 0:10", 3: "2025-03-08 00:20:00.000001"}
     merge(store, sessions.merge_sessions, made_up_log(spark, apart))

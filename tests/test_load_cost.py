@@ -12,6 +12,7 @@ from loglens.incremental import feature_table, neighbours, scores, sessions, tot
 from loglens.incremental.pruning import Reach, is_on
 from loglens.operators.features import with_address
 from loglens.sources.store import Store
+from loglens.streaming import jobs
 from tests.support import settings
 
 FIRST_DAY = (date(2025, 3, 1) - date(1970, 1, 1)).days
@@ -105,6 +106,16 @@ def test_narrowing_to_the_addresses_of_a_load_does_not_read_it_again(spark, tmp_
     assert narrowed.count() == 3
 
 
+def test_a_batch_finds_the_current_stored_rows_once(spark, tmp_path, plans_run):
+    store = Store(spark, str(tmp_path))
+    for number in range(3):
+        plans_run.clear()
+        with store.commit() as commit:
+            jobs.BACKWARD_FEATURES.merge(commit, daily_load(spark, number))
+    assert sum("rank(_commit" in plan for plan in plans_run) == 1
+    assert "PushedFilters: [IsNull(_removed), IsNotNull(old_cell)]" in plans_run[-1]
+
+
 def test_the_files_and_rows_that_a_load_reads_level_off(spark, tmp_path):
     store, costs = Store(spark, str(tmp_path)), {}
     reach = Reach.of(with_address(daily_load(spark, 0)))

@@ -171,6 +171,19 @@ def test_a_large_table_gets_more_tasks_than_the_session_has_partitions(spark, sl
             assert max(size for _, size in tasks) < 3000
 
 
+def test_known_sizes_have_only_the_busy_key_sliced(spark, sliced):
+    table = spark.range(30_000).select(
+        F.col("id").alias("row_id"),
+        F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500).alias("key"),
+        F.timestamp_micros("id").alias(TIME),
+    )
+    sizes = table.groupBy(F.xxhash64("key").alias("hash")).count()
+    timelines = Timelines.of(table, "key", sizes=sizes)
+    assert dict(timelines.oversized.groupBy("key").count().collect()) == {-1: 10_000}
+    slices = timelines.slicing.with_slice_number(timelines.oversized, "n").groupBy("n").count()
+    assert max(size for _, size in slices.collect()) <= skew.fair_share(spark, 30_000)
+
+
 def test_salted_totals_reach_every_row_once(spark, sliced):
     rows = timeline_table(spark, random_rows(3, TIME_PATTERNS["burst"]))
     totals = rows.groupBy("key").count()
